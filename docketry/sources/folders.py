@@ -29,8 +29,8 @@ class Folder:
         """The first number above those in use."""
         return max(self.numbers(key), default=-1) + 1
 
-    def mark(self, child: str) -> None:
-        """Create an empty child, whose name is all that it says."""
+    def create(self, child: str = "") -> None:
+        """Make the folder, or an empty child of it, unless it is there."""
         self._fs.mkdirs(self._as_path(f"{self.path}/{child}"))
 
     def create_once(self, child: str, write: Callable[[str], None]) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from docketry.functions.text import utf8_text
 from docketry.runtime import materialize
 from docketry.sources.batches import map_rows
+from docketry.sources.folders import Folder
 
 TEXT_FOLDER_SUFFIX = "_extracted_texts"
 ORIGINAL_FOLDER_SUFFIX = "_docs"
@@ -48,6 +49,7 @@ def write_files(rows: DataFrame, root: str, folder: Column, name: Column, conten
                     stream.write(file["content"] or b"")
             yield {"path": file["path"], "written": file["written"]}
 
+    Folder(rows.sparkSession, root).create()
     files = rows.select(
         F.concat_ws("/", folder, name).alias("path"),
         (_is_plain_name(folder) & _is_plain_name(name)).alias("written"),
