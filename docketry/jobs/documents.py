@@ -20,7 +20,7 @@ from docketry.operators.manifest import DOCUMENT
 from docketry.operators.volume import FILE, decoded_texts, describe_files
 from docketry.runtime import concurrently, materialize
 from docketry.sources.decoders import Decoder
-from docketry.sources.loose_files import export_texts, read_files
+from docketry.sources.loose_files import export_originals, export_texts, read_files
 from docketry.sources.store import Table, publish
 from docketry.sources.tables import SCHEMAS
 
@@ -34,10 +34,7 @@ def store_originals(file_responses: DataFrame, out_dir: str) -> DataFrame:
 
 
 def extract_delivered(downloads: DataFrame, decoders: Mapping[str, Decoder], out_dir: str) -> DataFrame:
-    """Decode every delivered file that has one of the decoders' extensions, and write the ``texts``.
-
-    Takes recorded answers, or a corpus's stored originals when a decoder for them turns up later.
-    """
+    """Decode every delivered file that has one of the decoders' extensions, and write the ``texts``."""
     path = F.col("file_path")
     wanted = downloads.where(delivered() & path.contains(".") & F.lower(paths.extension(path)).isin(*decoders))
     extracted = extract_text(wanted.withColumn("signature", signature(F.col("content"))), decoders)
@@ -84,11 +81,17 @@ def load_text_corpus(text_files: DataFrame, out_dir: str) -> DataFrame:
 
 
 def deliver_texts(text_files: DataFrame, out_dir: str) -> DataFrame:
-    """Write texts as loose files, and return the size and digest of each as read back.
+    """Write texts as loose files, and return the size and digest of each as read back."""
+    return _verify_export(export_texts(text_files, out_dir), out_dir)
+
+
+def deliver_originals(originals: DataFrame, out_dir: str) -> DataFrame:
+    """Write downloaded documents as loose files, and return the size and digest of each as read back."""
+    return _verify_export(export_originals(originals, out_dir), out_dir)
+
 
-    Names that no file can have are listed in the table ``refused_names``.
-    """
-    exported = export_texts(text_files, out_dir)
+def _verify_export(exported: DataFrame, out_dir: str) -> DataFrame:
+    """Read the written files back. Names that no file can have go to the table ``refused_names``."""
     refused = exported.where(~F.col("written")).select("path")
     if not refused.isEmpty():
         publish(refused, f"{out_dir}/refused_names")

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from docketry.functions.text import word_count
 from docketry.operators.downloads import Fetcher, delivered
 from docketry.operators.extraction import DEFAULT_DECODERS, as_text_files, extract_text
-from docketry.operators.keyed import earliest
+from docketry.operators.keyed import earliest, latest
 from docketry.operators.manifest import DOCUMENT
 from docketry.operators.pages import of_feeds, rejected_responses, valid_pages
 from docketry.operators.records import FILE_PATH, KIND, RECORD_ID, typed_records
 from docketry.operators.triage import decide, exclude_quarantined
 from docketry.runtime import concurrently, materialize
-from docketry.settings import DEFAULT_RULES, Rules
-from docketry.sources.corpus import INHERITED_LOAD, Corpus
+from docketry.settings import DEFAULT_RULES, TEXT_SUFFIX, Rules
+from docketry.sources.corpus import INHERITED_LOAD, Corpus, newest_files
 from docketry.sources.decoders import Decoder
 from docketry.sources.store import LOAD
+from docketry.sources.tables import empty_table
 
 PLACE = ["response_id", "pos"]
 
@@ -67,18 +68,54 @@ class Ingest:
         attempts = self._attempt(firsts.where(F.col("settled").isNull()).drop("settled"), load)
 
         results = attempts.select(*PLACE, "status", "n_words", "error", F.col("fetched_at").alias("logged_at"))
-        entries = records.join(results, PLACE).withColumn("batch_id", F.lit(load).cast("bigint"))
+        entries = records.join(results, PLACE)
+        outcomes, _ = concurrently(
+            spark,
+            partial(tables["outcomes"].append, _outcomes(records, firsts, attempts), load),
+            partial(self._record, attempts, entries, _errors(responses, records, entries), load),
+        )
+        tables["page_report"].append(_page_report(records, outcomes), load)
+
+    def decode_stored(self) -> DataFrame:
+        """Extract, as one new load, the stored originals that were waiting for one of this ingest's decoders.
+
+        Nothing is downloaded. Returns the new entries of the download log.
+        """
+        corpus, load = self.corpus, self.corpus.next_load()
+        own_log = corpus.read("download_log").where(F.col(LOAD) > INHERITED_LOAD)
+        waiting = latest(own_log, DOCUMENT, [LOAD]).where(F.col("status") == "no_decoder")
+        stored = corpus.read("originals").join(waiting.select(*DOCUMENT, LOAD, "record_id", "kind"), [*DOCUMENT, LOAD])
+        attempts = self._extract(stored.withColumn("logged_at", F.current_timestamp()))
+        attempts = attempts.where(F.col("status") != "no_decoder")
+        record = F.to_json(F.struct(F.col("record_id").alias(RECORD_ID.name), F.col("file_path").alias(FILE_PATH.name)))
+        self._record(attempts, attempts, attempts.where(F.col("status") == "error").withColumn("doc", record), load)
+        report = corpus.tables["page_report"]
+        report.append(empty_table(corpus.spark, report.schema), load)
+        return corpus.read("download_log").where(F.col(LOAD) == load).drop(LOAD)
+
+    def _record(self, attempts: DataFrame, entries: DataFrame, errors: DataFrame, load: int) -> None:
+        """Add the texts of ``attempts`` to the store and append to the three ledgers."""
+        batch_id = F.lit(load).cast("bigint")
         corrupt = attempts.where(F.col("status") == "corrupt").select("doc_name").distinct()
         additions = {
-            "outcomes": _outcomes(records, firsts, attempts),
-            "text_files": as_text_files(attempts.where(F.col("status") == "ok"), "fetched_at"),
-            "download_log": entries,
+            "text_files": self._changed(as_text_files(attempts.where(F.col("status") == "ok"), "fetched_at")),
+            "download_log": entries.withColumn("batch_id", batch_id),
+            "error_log": errors.withColumn("batch_id", batch_id),
             "quarantine": exclude_quarantined(corrupt, self.corpus.read("quarantine")),
-            "error_log": _errors(responses, records, entries).withColumn("batch_id", F.lit(load).cast("bigint")),
         }
-        writes = [partial(tables[name].append, rows, load) for name, rows in additions.items()]
-        outcomes, *_ = concurrently(spark, *writes)
-        tables["page_report"].append(_page_report(records, outcomes), load)
+        writes = [partial(self.corpus.tables[name].append, rows, load) for name, rows in additions.items()]
+        concurrently(self.corpus.spark, *writes)
+
+    def _changed(self, files: DataFrame) -> DataFrame:
+        """Leave out texts that the store holds unchanged.
+
+        The skip list never matches a document with ``.txt`` in its own name, so only those come again.
+        """
+        comes_again = F.col("file_name").like(f"%{TEXT_SUFFIX}%{TEXT_SUFFIX}")
+        identity = ["source", "file_name", "sha256"]
+        stored = newest_files(self.corpus.read("text_files").where(comes_again).select(*identity, LOAD))
+        files = files.withColumn("sha256", F.sha2("content", 256))
+        return files.where(~comes_again).unionByName(files.where(comes_again).join(stored, identity, "left_anti"))
 
     def _archive(self, responses: DataFrame, load: int) -> None:
         identity = ["range_id", "response_id", "received_at"]
@@ -107,7 +144,9 @@ class Ingest:
 
     def _attempt(self, queue: DataFrame, load: int) -> DataFrame:
         answers = self.fetch(queue).withColumn("content", F.when(delivered(), F.coalesce("content", F.lit(b""))))
-        stored = self.corpus.tables["originals"].append(answers, load)
+        return self._extract(self.corpus.tables["originals"].append(answers, load))
+
+    def _extract(self, stored: DataFrame) -> DataFrame:
         extracted = extract_text(stored, self.decoders).withColumn("n_words", word_count(F.col("text")))
         return materialize(extracted.drop("content"), "attempts")
 

@@ -13,7 +13,7 @@ from docketry.functions.odata import Field
 from docketry.operators.records import FILE_PATH, KIND, RECORD_ID
 from docketry.runtime import concurrently, materialize
 from docketry.sources.ledger_csv import parse_csv
-from docketry.sources.store import LOAD, Table, publish_csv
+from docketry.sources.store import CSV_FORMAT, LOAD, Table, publish_csv
 from docketry.sources.tables import SCHEMAS, empty_table
 
 DOWNLOAD_CSV = (RECORD_ID, KIND, FILE_PATH)
@@ -80,3 +80,13 @@ def append_quarantined(quarantine: Ledger, ledger_files: DataFrame, word_content
 def export_quarantine(quarantine: DataFrame, path: str) -> str:
     """Write the names as one-column CSV with the header ``doc_name``, and return the folder."""
     return publish_csv(quarantine.select("doc_name").dropna(), path)
+
+
+def export_log(log: DataFrame, path: str) -> DataFrame:
+    """Write a log as CSV, per source and newest entry first, and read it back.
+
+    A long log is split over several files, which are in that same order by name.
+    """
+    folder = publish_csv(log.orderBy("source", F.desc("logged_at")), path, ["source"])
+    reader = log.sparkSession.read.schema(log.schema).options(multiLine=True, **CSV_FORMAT)
+    return reader.csv(folder).select(*log.columns)

@@ -59,4 +59,4 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+    return (stream.mapInArrow(thin, stream.schema) if stream.isStreaming else stream).dropDuplicates()

@@ -182,3 +182,10 @@ def crawl_progress(responses: DataFrame) -> DataFrame:
         (~F.max(F.struct(*RECENCY, "valid"))["valid"]).alias("failing"),
         F.max("received_at").alias("last_received_at"),
     )
+
+
+def ranges_to_resume(ranges: DataFrame, progress: DataFrame) -> DataFrame:
+    """The ranges that :func:`crawl_progress` does not show as finished, each moved on to its latest link."""
+    cursors = ranges.join(progress.select("range_id", "next_link", "finished"), "range_id", "left")
+    unfinished = cursors.where(~F.col("finished").eqNullSafe(True))
+    return unfinished.withColumn("resume_link", F.coalesce("next_link", "resume_link")).select(*ranges.columns)

@@ -1,15 +1,19 @@
 """The end-to-end jobs: ingest, metadata archive and reports."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.jobs.archive import archive_feeds
 from docketry.jobs.build import build_corpus
-from docketry.jobs.ingest import ingest
+from docketry.jobs.ingest import Ingest, ingest
 from docketry.jobs.reports import report_archive_folder, report_volume
 from docketry.operators.downloads import recorded_fetcher
 from docketry.runtime import spread, work_dir
 from docketry.settings import DEFAULT_RULES, Rules
+from docketry.sources.corpus import Corpus
+from docketry.sources.decoders import Decoder, LegacyDecoder
 from docketry.sources.loose_files import export_pages
 from docketry.sources.tables import DataFolder
 
@@ -30,6 +34,18 @@ def corpus_ingest_rerun(
     return first.unionByName(second).groupBy("run", "source", "outcome").agg(F.count("*").alias("n_records"))
 
 
+def stored_original_decoding(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, decoder: Decoder | None = None
+) -> DataFrame:
+    """Ingest the crawl, then open the ``.doc`` originals that it could only store, without downloading them again."""
+    data = DataFolder(spark, data_dir)
+    corpus = Corpus(spark, out_dir or work_dir(spark, "corpus"), data.state())
+    first = Ingest(corpus, data["feeds"], recorded_fetcher(data["file_responses"]))
+    first.run(data["feed_responses"])
+    entries = replace(first, decoders={"doc": LegacyDecoder(decoder)}).decode_stored()
+    return entries.select("source", "doc_name", "status", "n_words")
+
+
 def metadata_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive every page that the links of the metadata feeds lead to."""
     data = DataFolder(spark, data_dir)

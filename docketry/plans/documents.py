@@ -79,6 +79,13 @@ def text_folder_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return documents.deliver_texts(files, out_dir or work_dir(spark, "text-folders"))
 
 
+def original_folder_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each delivered document's latest bytes as a loose file in its source's folder."""
+    answers = DataFolder(spark, data_dir)["file_responses"]
+    originals = downloads.copies_to_store(answers, downloads.summarize_attempts(answers))
+    return documents.deliver_originals(originals, out_dir or work_dir(spark, "original-folders"))
+
+
 def legacy_text_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the texts that an editor decoded later to the text store, leaving its files as they are."""
     data = DataFolder(spark, data_dir)

@@ -44,6 +44,11 @@ SELECT source, doc_name, n_attempts, last_status, fetch_id AS stored_fetch_id, o
 FROM attempts LEFT JOIN copies USING (source, doc_name)
 """
 
+ORIGINAL_FOLDER_EXPORT = f"""
+SELECT source || '_docs/' || doc_name AS path, n_bytes, sha256 FROM ({FETCH_DOCUMENTS})
+WHERE stored_fetch_id IS NOT NULL AND doc_name NOT IN ('', '.', '..') AND strlen(doc_name) <= 255
+"""
+
 FILE_SIGNATURE_AUDIT = """
 WITH files AS (
     SELECT source, lower(string_split(url, '.')[-1]) AS extension, coalesce(octet_length(content), 0) AS size,

@@ -99,3 +99,10 @@ def page_sizes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES)
 def feed_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the streaks of failed page requests and when each ended, as a basis for retry limits."""
     return pages.failure_streaks(DataFolder(spark, data_dir)["feed_responses"])
+
+
+def next_crawl_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the document ranges that the next crawl has to take up, each with the link to start from."""
+    data = DataFolder(spark, data_dir)
+    ranges = pages.of_feeds(data["feed_ranges"], data["feeds"]).select("range_id", "source", "resume_link")
+    return pages.ranges_to_resume(ranges, pages.crawl_progress(data["feed_responses"]))

@@ -116,3 +116,13 @@ SELECT first(response_id ORDER BY received_at, response_id) AS first_response_id
     max(received_at) FILTER (valid) AS recovered_at
 FROM numbered GROUP BY range_id, skip_token, streak HAVING n_failures > 0
 """
+
+NEXT_CRAWL_RANGES = f"""
+WITH {FEED},
+newest AS (
+    SELECT range_id, response_id, next_link FROM valid_pages
+    QUALIFY row_number() OVER (PARTITION BY range_id ORDER BY received_at DESC, response_id DESC) = 1)
+SELECT range_id, source, coalesce(next_link, resume_link) AS resume_link
+FROM feed_ranges LEFT JOIN newest USING (range_id)
+WHERE source IN {DOCUMENT_FEEDS} AND (response_id IS NULL OR next_link IS NOT NULL)
+"""

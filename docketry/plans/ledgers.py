@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.jobs.ledgers import Ledger, append_downloads, append_errors, append_quarantined, export_quarantine
+from docketry.jobs import ledgers
 from docketry.operators.coverage import review_quarantine
 from docketry.operators.ledgers import group_errors, split_into_runs
 from docketry.operators.triage import pending_retries
@@ -15,16 +15,21 @@ from docketry.sources.tables import DataFolder
 def download_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the rows of the download CSV files to the stored log."""
     data = DataFolder(spark, data_dir)
-    log = Ledger(spark, out_dir or work_dir(spark, "ledgers"), "download_log", data["download_log"])
-    append_downloads(log, data["ledger_files"])
+    log = ledgers.Ledger(spark, out_dir or work_dir(spark, "ledgers"), "download_log", data["download_log"])
+    ledgers.append_downloads(log, data["ledger_files"])
     return log.read()
 
 
+def download_log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the download log as CSV per source, newest entry first, for readers without Spark."""
+    return ledgers.export_log(DataFolder(spark, data_dir)["download_log"], out_dir or work_dir(spark, "log-csv"))
+
+
 def error_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the rows of the error CSV files to the stored log."""
     data = DataFolder(spark, data_dir)
-    log = Ledger(spark, out_dir or work_dir(spark, "ledgers"), "error_log", data["error_log"])
-    append_errors(log, data["ledger_files"])
+    log = ledgers.Ledger(spark, out_dir or work_dir(spark, "ledgers"), "error_log", data["error_log"])
+    ledgers.append_errors(log, data["ledger_files"])
     return log.read()
 
 
@@ -32,10 +37,10 @@ def quarantine_append(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Quarantine the documents that failed to open, and count each name's old and new entries."""
     data = DataFolder(spark, data_dir)
     out_dir = out_dir or work_dir(spark, "ledgers")
-    quarantine = Ledger(spark, out_dir, "quarantine", data["quarantine"])
-    append_quarantined(quarantine, data["ledger_files"], data["word_contents"])
+    quarantine = ledgers.Ledger(spark, out_dir, "quarantine", data["quarantine"])
+    ledgers.append_quarantined(quarantine, data["ledger_files"], data["word_contents"])
     entries = quarantine.read().dropna(subset="doc_name")
-    export_quarantine(entries, f"{out_dir}/quarantine_csv")
+    ledgers.export_quarantine(entries, f"{out_dir}/quarantine_csv")
     return entries.groupBy("doc_name").agg(F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new"))
 
 

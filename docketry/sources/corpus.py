@@ -17,7 +17,7 @@ CORPUS_SCHEMAS = {
         "source string, doc_name string, response_id bigint, pos int, file_path string, "
         "fetched_at timestamp, http_status int, error string, content binary"
     ),
-    "text_files": SCHEMAS["text_files"],
+    "text_files": f"{SCHEMAS['text_files']}, sha256 string",
     "download_log": f"{SCHEMAS['download_log']}, doc_name string, response_id bigint, n_words bigint",
     "error_log": SCHEMAS["error_log"],
     "quarantine": SCHEMAS["quarantine"],

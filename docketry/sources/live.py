@@ -6,25 +6,32 @@ Answers come back in the shape of the recorded tables, and every other job works
 
 import hashlib
 import json
-import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
+from time import sleep
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.runtime import materialize
+from docketry.functions.odata import link_token
+from docketry.runtime import materialize, work_dir
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.batches import map_rows
 from docketry.sources.loose_files import open_root, write_files
+from docketry.sources.store import LOAD, Table
+from docketry.sources.tables import RESPONSE_SCHEMA, ddl
 
 # A transport takes a URL and a timeout in seconds, returns status and body, and raises if there is no answer.
 Transport = Callable[[str, float], tuple[int, bytes]]
 
 RETRIED_STATUSES = (408, 429, 500, 502, 503, 504)
+PAGES_PER_LEG = 500
+
+# Each leg of a crawl numbers its responses in an interval of this width, so ids rise along a range.
+_IDS_PER_LEG = 2**48
 
 
 class HttpTransport:
@@ -100,7 +107,7 @@ class Client:
         """Ask for ``url`` again each time the caller wants another answer, up to the limit."""
         for attempt in range(self.max_attempts):
             if attempt:
-                time.sleep(self.backoff * 2 ** (attempt - 1))
+                sleep(self.backoff * 2 ** (attempt - 1))
             try:
                 answer = Answer(*self.transport(url, self.timeout), None, datetime.now(UTC))
             except Exception as error:
@@ -120,8 +127,7 @@ class Client:
         def fetch(requests: Iterator[dict]) -> Iterator[dict]:
             return (request | self.get(request["file_path"])._asdict() for request in requests)
 
-        columns = ", ".join(f"`{name}` {sql_type}" for name, sql_type in queue.dtypes)
-        schema = f"{columns}, http_status int, content binary, error string, fetched_at timestamp"
+        schema = f"{ddl(queue)}, http_status int, content binary, error string, fetched_at timestamp"
         return map_rows(queue.repartition(self.max_concurrent), fetch, schema)
 
 
@@ -133,40 +139,65 @@ def _as_page(body: str | None) -> dict | None:
     return page if isinstance(page, dict) and isinstance(page.get("value"), list) else None
 
 
-def _follow_links(client: Client, feed_url: str, link: str | None, stop_link: str | None) -> Iterator[dict]:
-    """Every answer along one chain, up to its last page, a loop, ``stop_link`` or a page that keeps failing."""
-    query = (link or "").partition("?$")[2]
-    seen = {stop_link.partition("?$")[2]} if stop_link else set()
-    while query not in seen:
-        seen.add(query)
+def _query_of(link: object) -> str:
+    return str(link or "").partition("?$")[2]
+
+
+def _follow_links(client: Client, feed_url: str, start: dict, max_pages: int) -> Iterator[dict]:
+    """Every answer along one chain, up to its last page, a loop, its stop link or a page that keeps failing.
+
+    If the chain goes on after ``max_pages``, the last answer carries the ``resume_link`` for the next leg.
+    """
+    query, closed = _query_of(start["resume_link"]), {"", _query_of(start.get("stop_link"))}
+    for page_no in range(1, max_pages + 1):
+        closed.add(query)
         token = query.partition("skiptoken=")[2] if query else None
         for answer in client.attempts(f"{feed_url}&${query}" if query else feed_url):
             body = None if answer.content is None else answer.content.decode("utf-8-sig", errors="replace")
-            yield {"skip_token": token, "received_at": answer.fetched_at, "body": body}
-            if page := _as_page(body):
+            page = _as_page(body)
+            link = page and page.get("odata.nextLink")
+            resume_link = link if page_no == max_pages and _query_of(link) not in closed else None
+            yield {"skip_token": token, "received_at": answer.fetched_at, "body": body, "resume_link": resume_link}
+            if page:
                 break
-        query = str(page.get("odata.nextLink") or "").partition("?$")[2] if page else ""
-        if not query:
+        if (query := _query_of(link)) in closed:
             return
 
 
-def crawl(ranges: DataFrame, client: Client, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def crawl(
+    ranges: DataFrame, client: Client, rules: Rules = DEFAULT_RULES, pages_per_leg: int = PAGES_PER_LEG
+) -> DataFrame:
     """Page through every range and return all answers, failed ones too, as ``feed_responses`` rows.
 
     A range starts at its ``resume_link``, or at the feed's start without one, and ends before its
     ``stop_link`` if it has that column. Only the service knows a page's successor, so one range is
-    serial and ranges run side by side. The answers are stored, so using them sends no new request.
+    serial and ranges run side by side. Answers are stored after every leg of ``pages_per_leg``
+    pages, so a lost executor repeats one leg at most, and using the result sends no request.
     """
 
     def follow(starts: Iterator[dict]) -> Iterator[dict]:
         for start in starts:
             feed_url = f"{rules.service_url}{start['source']}?$format=json"
-            for response in _follow_links(client, feed_url, start["resume_link"], start.get("stop_link")):
+            for response in _follow_links(client, feed_url, start, pages_per_leg):
                 yield {"range_id": start["range_id"], "source": start["source"]} | response
 
-    schema = "range_id bigint, source string, skip_token string, received_at timestamp, body string"
-    responses = map_rows(ranges.repartition(client.max_concurrent), follow, schema)
-    return materialize(responses.select(F.monotonically_increasing_id().alias("response_id"), "*"), "crawl")
+    spark = ranges.sparkSession
+    legs = Table(spark, work_dir(spark, "crawl"), f"{RESPONSE_SCHEMA}, resume_link string")
+    pending, leg_no = ranges, 0
+    while not pending.isEmpty():
+        answers = map_rows(pending.repartition(client.max_concurrent), follow, legs.schema)
+        leg = legs.append(answers.withColumn("response_id", F.monotonically_increasing_id() + leg_no * _IDS_PER_LEG))
+        cursors = (
+            leg.dropna(subset="resume_link")
+            .select("range_id", "resume_link", link_token(F.col("resume_link")).alias("skip_token"))
+            .join(legs.read(), ["range_id", "skip_token"], "left_anti")
+        )
+        pending, leg_no = ranges.drop("resume_link").join(cursors, "range_id"), leg_no + 1
+    # A task cannot see that a loop leads back into an earlier leg, so pages that it read again are left out here.
+    request = ["range_id", "skip_token"]
+    first_legs = legs.read().groupBy(*request).agg(F.min(LOAD).alias("first_leg"))
+    responses = legs.read().join(first_legs, request, "left").where(F.col(LOAD) == F.zeroifnull("first_leg"))
+    return responses.select("response_id", "range_id", "source", "skip_token", "received_at", "body")
 
 
 def request_counts(feeds: DataFrame, client: Client, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from docketry.operators.keyed import latest
 from docketry.sources.folders import Folder
-from docketry.sources.tables import empty_table
+from docketry.sources.tables import ddl, empty_table
 
 LOAD = "load"
+CSV_FORMAT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def publish(rows: DataFrame, path: str, *, per_source: bool = False, load: int | None = None) -> DataFrame:
@@ -29,7 +30,7 @@ def publish_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write ``rows`` as RFC 4180 CSV with a header, as the next load under ``path``. Returns its folder."""
     folder = Folder(rows.sparkSession, path)
     writer = rows.write.partitionBy(*partition_by).options(
-        header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_FORMAT
     )
     return folder.create_once(f"{LOAD}={folder.next_number(LOAD)}", writer.csv)
 
@@ -53,8 +54,7 @@ class Table:
     @classmethod
     def like(cls, rows: DataFrame, path: str, keys: Sequence[str] = (), *, per_source: bool = False) -> "Table":
         """The table at ``path`` that has the columns of ``rows``."""
-        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)
-        return cls(rows.sparkSession, path, schema, keys, per_source=per_source)
+        return cls(rows.sparkSession, path, ddl(rows), keys, per_source=per_source)
 
     def loads(self) -> list[int]:
         """The numbers of the loads written so far."""

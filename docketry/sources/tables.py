@@ -40,6 +40,11 @@ SCHEMAS = {
 STATE_TABLES = ("text_files", "quarantine", "download_log", "error_log")
 
 
+def ddl(rows: DataFrame) -> str:
+    """The schema of ``rows`` as text, to which more columns can be added."""
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer remove joins and unions with them."""
     return spark.createDataFrame([], schema).limit(0)

@@ -26,11 +26,11 @@ PATHS = [
     f"{FILES}16/readme",
     f"{FILES}0",
     f"{FILES}3/\U0001f600.docx",
-    f"{FILES}3/～.docx",
+    f"{FILES}3/\uff5e.docx",
     "https://www.example.org/view.ASPX?id=7",
 ]
 NAMES = sorted({path.rsplit("/", 1)[-1] for path in PATHS if path})
-TEXTS = ["", " \r\n", "a\xa0b c\x1cd", "a\r\x07\r\x07", "﻿", "\x07x\x00 \x9f\x7f", "​ ᠎", "one two"]
+TEXTS = ["", " \r\n", "a\xa0b\u2003c\x1cd", "a\r\x07\r\x07", "\ufeff", "\x07x\x00 \x9f\x7f", "\u200b \u180e", "one two"]
 BAD_BODIES = [
     None,
     "",
@@ -115,7 +115,7 @@ def odd_tables(seed=7):
         (page_id, pos, source, rng.randrange(25), pick([None, *range(6)]), pick([None, "minutes"]), pick([None, "t"]))
         + (pick(PATHS), pick([None, when()]), when())
         for source in SOURCES
-        for page_id in (f"{source}_1L", f"{source}_2L", f"{source}_9L", "last_json_1", "\U0001f600", "～")
+        for page_id in (f"{source}_1L", f"{source}_2L", f"{source}_9L", "last_json_1", "\U0001f600", "\uff5e")
         for pos in rng.sample(range(9), pick([1, 2, 6]))
     ]
     statuses = [None, "ok", "blank", "corrupt", "no_decoder", "http_error", "error"]

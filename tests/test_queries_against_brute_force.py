@@ -81,3 +81,14 @@ def test_quarantine_append(spark, any_data_dir):
     new.update(row["doc_name"] for row in read_rows(any_data_dir, "word_contents") if row["body"] is None)
     expected = Counter((name, old[name], new[name]) for name in old | new if name is not None)
     assert bag(ledgers.quarantine_append(spark, any_data_dir)) == expected
+
+
+def test_decoding_stored_originals(spark, any_data_dir):
+    crawl = Crawl(any_data_dir)
+    crawl.run()
+    expected = Counter()
+    for source, name, _, path, status, _ in crawl.log:
+        if status == "no_decoder" and not (crawl.answers[path]["content"] or b"").startswith((b"\xd0\xcf", b"{\\rtf")):
+            status, text, _ = read_docx(crawl.answers[path]["content"])
+            expected[source, name, status, text and len(text.split())] += 1
+    assert bag(corpus.stored_original_decoding(spark, any_data_dir)) == expected
