@@ -8,11 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.jobs.archive import ARCHIVE_KEY
 from docketry.jobs.build import build_from_service
 from docketry.jobs.documents import deliver_originals, deliver_texts
 from docketry.jobs.ledgers import QUARANTINE_CSV, export_log, export_quarantine
 from docketry.jobs.reports import report_archive_folder, report_volume
 from docketry.operators.extraction import DEFAULT_DECODERS
+from docketry.operators.keyed import latest
+from docketry.operators.pages import RECENCY
 from docketry.plans import audits, corpus, documents, estimates, feeds, ledgers, listings, streams, texts
 from docketry.runtime import build_session
 from docketry.settings import DEFAULT_RULES, Rules
@@ -20,7 +23,7 @@ from docketry.sources.corpus import Corpus, newest_files
 from docketry.sources.decoders import CommandDecoder, LegacyDecoder
 from docketry.sources.ledger_csv import read_csv_ledger
 from docketry.sources.live import Client, HttpTransport, MirrorTransport
-from docketry.sources.loose_files import read_text_folders
+from docketry.sources.loose_files import export_pages, read_text_folders
 from docketry.sources.store import publish
 from docketry.sources.tables import SCHEMAS
 
@@ -86,11 +89,13 @@ def run_volume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def run_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write a corpus's originals and texts as loose files, and its ledgers as CSV."""
+    """Write a corpus's pages, originals and texts as loose files, and its ledgers as CSV."""
     stored = Corpus(spark, args.corpus_dir)
     for name in ("download_log", "error_log"):
         export_log(stored.read(name), f"{args.out_dir}/{name}")
     export_quarantine(stored.read("quarantine"), f"{args.out_dir}/quarantine")
+    pages = latest(stored.read("pages"), ARCHIVE_KEY, RECENCY)
+    export_pages(pages, f"{args.out_dir}/pages", F.concat_ws("_", "range_id", F.url_encode("page_name")))
     files = deliver_originals(stored.originals(), args.out_dir)
     files = files.union(deliver_texts(newest_files(stored.read("text_files")), args.out_dir))
     return files.groupBy(F.substring_index("path", "/", 1).alias("folder")).count()

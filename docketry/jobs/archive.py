@@ -28,7 +28,8 @@ def merge_pages(archive: Table, responses: DataFrame, load: int | None = None) -
 def declared_counts(ranges: DataFrame) -> DataFrame:
     """The records that each feed declares, and how many of its ranges gave no usable count."""
     count = declared_count(F.col("count_text"))
-    return ranges.groupBy("source").agg(F.sum(count).alias("n_declared"), F.count_if(count.isNull()).alias("n_undeclared"))
+    per_feed = ranges.groupBy("source")
+    return per_feed.agg(F.try_sum(count).alias("n_declared"), F.count_if(count.isNull()).alias("n_undeclared"))
 
 
 def archive_feeds(responses: DataFrame, ranges: DataFrame, out_dir: str, starts: DataFrame | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions import paths
 from docketry.functions.text import byte_count, signature, word_count
 from docketry.operators.downloads import FETCH_ORDER, as_downloads, copies_to_store, delivered, summarize_attempts
 from docketry.operators.extraction import (
@@ -13,6 +12,7 @@ from docketry.operators.extraction import (
     as_text_files,
     destination,
     extract_text,
+    has_decoder,
     latest_opened_files,
 )
 from docketry.operators.keyed import latest
@@ -35,8 +35,7 @@ def store_originals(file_responses: DataFrame, out_dir: str) -> DataFrame:
 
 def extract_delivered(downloads: DataFrame, decoders: Mapping[str, Decoder], out_dir: str) -> DataFrame:
     """Decode every delivered file that has one of the decoders' extensions, and write the ``texts``."""
-    path = F.col("file_path")
-    wanted = downloads.where(delivered() & path.contains(".") & F.lower(paths.extension(path)).isin(*decoders))
+    wanted = downloads.where(delivered() & F.col("file_path").contains(".") & has_decoder(decoders))
     extracted = extract_text(wanted.withColumn("signature", signature(F.col("content"))), decoders)
     results = materialize(extracted.drop("content").withColumn("n_words", word_count(F.col("text"))), "extracted")
     publish(results.where(F.col("status") == "ok").drop("status", "error"), f"{out_dir}/texts", per_source=True)
@@ -47,18 +46,21 @@ def route_downloads(
     file_responses: DataFrame, out_dir: str, decoders: Mapping[str, Decoder] = DEFAULT_DECODERS
 ) -> DataFrame:
     """Judge each answer alone and send it to ``texts``, ``quarantine``, ``error_log`` or ``undecoded``."""
-    judged = extract_text(as_downloads(file_responses), decoders).withColumns(
-        {"destination": destination(), "content": F.when(F.col("status") == "no_decoder", F.col("content"))}
-    )
-    judged = materialize(judged, "judged")
+    downloads = as_downloads(file_responses)
+    # Bytes that no decoder is offered go straight from the input to their table, and are written only once.
+    turned_down = has_decoder(decoders) & (F.col("status") == "no_decoder")
+    routes = {"destination": destination(), "content": F.when(turned_down, F.col("content"))}
+    judged = materialize(extract_text(downloads, decoders).withColumns(routes), "judged")
+    not_offered = downloads.where(delivered() & ~has_decoder(decoders))
+    undecoded = not_offered.union(judged.where(turned_down).select(*downloads.columns))
 
     def having(status: str) -> DataFrame:
         return judged.where(F.col("status") == status)
 
-    texts = as_text_files(latest(having("ok").select(*DOCUMENT, *FETCH_ORDER, "text"), DOCUMENT, FETCH_ORDER), "fetched_at")
+    newest = latest(having("ok").select(*DOCUMENT, *FETCH_ORDER, "text"), DOCUMENT, FETCH_ORDER)
+    texts = as_text_files(newest, "fetched_at")
     request = F.to_json(F.struct("fetch_id", F.col("file_path").alias("FilePath"))).alias("doc")
     errors = having("error").select("source", request, "error", F.col("fetched_at").alias("logged_at"))
-    undecoded = having("no_decoder").select(*as_downloads(file_responses).columns)
     concurrently(
         judged.sparkSession,
         lambda: publish(texts, f"{out_dir}/texts", per_source=True),

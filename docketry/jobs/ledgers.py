@@ -20,6 +20,8 @@ DOWNLOAD_CSV = (RECORD_ID, KIND, FILE_PATH)
 ERROR_CSV = (Field("doc", "doc"), Field("error", "error"))
 QUARANTINE_CSV = (Field("doc_name", "doc_name"),)
 
+REJECTED_SCHEMA = "file_id bigint, line_no int, line string, reason string"
+
 
 class Ledger:
     """One stored ledger under ``out_dir``. Load 0 holds the entries that it started from, if any."""
@@ -27,7 +29,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, out_dir: str, name: str, earlier: DataFrame | None = None):
         schema = f"{SCHEMAS[name]}, origin string"
         self.entries = Table(spark, f"{out_dir}/{name}", schema, per_source=name == "download_log")
-        self.rejected = Table(spark, f"{out_dir}/{name}_rejected", "file_id bigint, line_no int, line string, reason string")
+        self.rejected = Table(spark, f"{out_dir}/{name}_rejected", REJECTED_SCHEMA)
         earlier = empty_table(spark, SCHEMAS[name]) if earlier is None else earlier
         self.entries.seed(earlier.withColumn("origin", F.lit(None).cast("string")))
 

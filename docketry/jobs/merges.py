@@ -20,7 +20,8 @@ CURRENT_VALUES = ["title", "file_path", "updated_at"]
 
 def manifest_store(manifest: DataFrame, out_dir: str) -> Table:
     """The stored manifest under ``out_dir``, started from ``manifest`` if it is new."""
-    store = Table(manifest.sparkSession, f"{out_dir}/manifest", f"{SCHEMAS['manifest']}, response_id bigint", per_source=True)
+    schema = f"{SCHEMAS['manifest']}, response_id bigint"
+    store = Table(manifest.sparkSession, f"{out_dir}/manifest", schema, per_source=True)
     store.seed(manifest.distinct().withColumn("response_id", F.lit(None).cast("bigint")))
     return store
 
@@ -51,7 +52,9 @@ def merged_manifest(store: Table) -> DataFrame:
     rows = store.read()
     copies = rows.groupBy(*PAGE).agg(F.min(LOAD).alias("oldest"), F.max(LOAD).alias("newest"))
     action = (
-        F.when(F.col("response_id").isNull(), "kept").when(F.col("oldest") < F.col(LOAD), "replaced").otherwise("inserted")
+        F.when(F.col("response_id").isNull(), "kept")
+        .when(F.col("oldest") < F.col(LOAD), "replaced")
+        .otherwise("inserted")
     )
     live = lookup(rows, copies, PAGE).where((F.col(LOAD) >= F.col("newest")) & F.col("pos").isNotNull())
     return live.withColumn("action", action).drop(LOAD, "oldest", "newest", "response_id")
@@ -74,8 +77,12 @@ def upsert_records(store: Table, responses: DataFrame) -> DataFrame:
 
 def merged_records(store: Table) -> DataFrame:
     """Each record's current version. ``action`` is ``kept``, ``updated`` or ``inserted``."""
-    versions = store.read().groupBy(*RECORD).agg(
-        F.max_by(F.struct(*CURRENT_VALUES), LOAD).alias("current"), F.min(LOAD).alias("oldest"), F.max(LOAD).alias("newest")
+    per_record = store.read().groupBy(*RECORD)
+    versions = per_record.agg(
+        F.max_by(F.struct(*CURRENT_VALUES), LOAD).alias("current"),
+        F.min(LOAD).alias("oldest"),
+        F.max(LOAD).alias("newest"),
     )
-    action = F.when(F.col("newest") == 0, "kept").when(F.col("oldest") < F.col("newest"), "updated").otherwise("inserted")
+    oldest, newest = F.col("oldest"), F.col("newest")
+    action = F.when(newest == 0, "kept").when(oldest < newest, "updated").otherwise("inserted")
     return versions.select(*RECORD, action.alias("action"), "current.*")

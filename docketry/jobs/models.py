@@ -4,9 +4,8 @@ Each is trained on four fifths of the labelled records, stored under ``model``,
 the stored copy. Its score on the other fifth is written to ``scores`` beside a baseline's.
 """
 
-from collections.abc import Sequence
-
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -64,23 +63,30 @@ def impute_terms(manifest: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
     train = _having_role(records, "train")
 
     sightings = train.select("own_term", F.explode(_term_cues()).alias("cue")).groupBy("cue", "own_term").count()
-    vote = F.struct(F.col("own_term").alias("term"), F.log1p(F.col("count") / CUE_SMOOTHING).cast("decimal(12,6)").alias("weight"))
+    # Whole-number weights add up to the same score in any order.
+    weight = (F.log1p(F.col("count") / CUE_SMOOTHING) * 1000).cast("int").alias("weight")
+    vote = F.struct(F.col("own_term").alias("term"), weight)
+    votes = sightings.groupBy("cue").agg(F.collect_list(vote).alias("votes"))
     weights, prior = concurrently(
         manifest.sparkSession,
-        lambda: publish(sightings.groupBy("cue").agg(F.collect_list(vote).alias("votes")), f"{out_dir}/model/weights"),
+        lambda: publish(votes, f"{out_dir}/model/weights"),
         lambda: publish(train.agg(F.mode("own_term", True).alias("term")), f"{out_dir}/model/commonest_term"),
     )
 
+    # A record's few cues are brought together first, so its many votes are summed without a shuffle.
+    # The highest score wins, and of equal scores the later term.
     winners = (
         lookup(records.select(*RECORD, F.explode(_term_cues()).alias("cue")), weights, ["cue"])
+        .repartition(*RECORD)
         .select(*RECORD, F.inline("votes"))
         .groupBy(*RECORD, "term")
         .agg(F.sum("weight").alias("score"))
         .groupBy(*RECORD)
-        .agg(F.max_by("term", F.struct("score", "term")).alias("voted"))
+        .agg(F.max_by("term", F.shiftleft("score", 32) + F.col("term")).alias("voted"))
     )
     predicted_term = F.coalesce("voted", F.lit(prior.first()["term"]).cast("int"))
-    predicted = materialize(records.join(winners, RECORD, "left").withColumn("predicted_term", predicted_term), "terms")
+    predicted = records.join(winners, RECORD, "left").withColumn("predicted_term", predicted_term)
+    predicted = materialize(predicted, "terms")
 
     page_guesses = train.groupBy(*PAGE).agg(F.min_by("own_term", "pos").alias("guess"))
     tested = lookup(_having_role(predicted, "test"), page_guesses, PAGE).fillna(UNKNOWN_TERM, ["guess"])
@@ -89,30 +95,46 @@ def impute_terms(manifest: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
     return predicted.select(*RECORD, "role", "own_term", "predicted_term")
 
 
+def _download_profile(rules: Rules) -> Column:
+    """What is known about a document before it is downloaded."""
+    path = F.col("file_path")
+    era = F.floor(paths.own_term(path, rules) / TERMS_PER_ERA).cast("string").alias("era")
+    return F.struct("source", "kind", paths.file_format(path).alias("file_format"), era)
+
+
+def _failure_chance() -> Column:
+    return vector_to_array(F.col("probability"))[1]
+
+
 def predict_failures(download_log: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimate by logistic regression how likely each logged record is never to yield a text."""
-    path = F.col("file_path")
     records = (
         download_log.dropna(subset="status")
         .groupBy(*RECORD)
-        .agg(F.every(F.col("status") != "ok").alias("failed"), F.min("kind").alias("kind"), F.min(path).alias("file_path"))
-        .withColumns(
-            {
-                "role": _role("failed"),
-                "label": F.col("failed").cast("double"),
-                "file_format": paths.file_format(path),
-                "era": F.floor(paths.own_term(path, rules) / TERMS_PER_ERA).cast("string"),
-            }
+        .agg(
+            F.every(F.col("status") != "ok").alias("failed"),
+            F.min("kind").alias("kind"),
+            F.min("file_path").alias("file_path"),
         )
+        .withColumns({"role": _role("failed"), "label": F.col("failed").cast("double")})
     )
-    learner = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4, family="binomial")
-    estimate = vector_to_array(F.col("probability"))[1]
-    predicted = _fit_and_apply(records, ["source", "kind", "file_format", "era"], learner, estimate, out_dir)
+    learner = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=25, tol=1e-4, family="binomial")
+    predicted = _fit_and_apply(records, _download_profile(rules), learner, _failure_chance(), out_dir)
     errors = ((F.col(name) - F.col("label")) ** 2 for name in ("estimate", "baseline"))
     _publish_scores(_having_role(predicted, "test"), "mean_squared_error", *errors, out_dir)
     return predicted.select(*RECORD, "role", "failed", F.col("estimate").alias("p_fail"))
 
 
+def rate_downloads(queue: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``p_fail`` by the newest model that :func:`predict_failures` stored in ``out_dir``, or null if none."""
+    folder = Folder(queue.sparkSession, f"{out_dir}/model")
+    if not (loads := folder.numbers(LOAD)):
+        return queue.withColumn("p_fail", F.lit(None).cast("double"))
+    model = LogisticRegressionModel.load(f"{folder.path}/{LOAD}={loads[-1]}")
+    profiled = materialize(queue.withColumn("profile", _download_profile(rules)), "queue")
+    return _apply(model, profiled, _failure_chance()).select(*queue.columns, F.col("estimate").alias("p_fail"))
+
+
 def predict_sizes(manifest: DataFrame, text_files: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Estimate each Word document's text size by ridge regression on its logarithm. Also writes ``backlog``."""
     documents = (
@@ -120,11 +142,11 @@ def predict_sizes(manifest: DataFrame, text_files: DataFrame, out_dir: str, rule
         .groupBy(*DOCUMENT)
         .agg(F.min("record_id").alias("record_id"), F.min("kind").alias("kind"))
         .join(stored_texts(text_files.withColumn("n_bytes", byte_count("content")), "n_bytes"), DOCUMENT, "left")
-        .withColumns({"role": _role("n_bytes"), "label": F.log1p("n_bytes"), "file_format": paths.file_format("doc_name")})
+        .withColumns({"role": _role("n_bytes"), "label": F.log1p("n_bytes")})
     )
-    learner = LinearRegression(regParam=0.01, solver="normal")
-    estimate = F.greatest("prediction", F.lit(0.0))
-    predicted = _fit_and_apply(documents, ["source", "kind", "file_format"], learner, estimate, out_dir)
+    profile = F.struct("source", "kind", paths.file_format("doc_name").alias("file_format"))
+    learner = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")
+    predicted = _fit_and_apply(documents, profile, learner, F.greatest("prediction", F.lit(0.0)), out_dir)
     predicted = predicted.withColumn("predicted_bytes", F.expm1("estimate"))
     errors = [F.abs(F.col(name) - F.col("label")) for name in ("estimate", "baseline")]
     concurrently(
@@ -154,20 +176,36 @@ def _backlog(predicted: DataFrame) -> DataFrame:
     )
 
 
-def _fit_and_apply(
-    rows: DataFrame, inputs: Sequence[str], learner: LogisticRegression | LinearRegression, estimate: Column, out_dir: str
-) -> DataFrame:
-    """Add the stored model's ``estimate`` of ``label``, and the training mean as ``baseline``."""
-    rows = materialize(rows, "examples")
-    mean = _having_role(rows, "train").agg(F.avg("label")).first()[0]
+def _fit_and_apply(rows: DataFrame, profile: Column, learner: Estimator, estimate: Column, out_dir: str) -> DataFrame:
+    """Add the stored model's ``estimate`` of ``label``, and the training mean as ``baseline``.
+
+    Rows that share a ``profile`` of categorical inputs are summed up into weighted examples first,
+    so the learner's repeated passes read a small table however many rows there are.
+    """
+    rows = materialize(rows.withColumn("profile", profile), "rows")
+    # Grouping by the whole part of the label keeps classes apart, and changes nothing for a mean.
+    alike = _having_role(rows, "train").groupBy("profile", F.floor("label").alias("level"))
+    examples = materialize(alike.agg(F.avg("label").alias("label"), F.count("*").alias("weight")), "examples")
+    mean = examples.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
     rows = rows.withColumn("baseline", F.lit(mean).cast("double"))
     if mean is None:
         return rows.withColumn("estimate", F.col("baseline"))
-    examples = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(inputs), outputCol="features").transform(rows)
-    model = learner.fit(_having_role(examples, "train"))
+    model = learner.fit(_with_features(examples))
     folder = Folder(rows.sparkSession, f"{out_dir}/model")
     stored = type(model).load(folder.create_once(f"{LOAD}={folder.next_number(LOAD)}", model.save))
-    return stored.transform(examples).select(*rows.columns, estimate.alias("estimate"))
+    return _apply(stored, rows, estimate)
+
+
+def _with_features(profiles: DataFrame) -> DataFrame:
+    inputs = profiles.schema["profile"].dataType.names
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=inputs, outputCol="features")
+    return hasher.transform(profiles.select("*", "profile.*"))
+
+
+def _apply(model: Model, rows: DataFrame, estimate: Column) -> DataFrame:
+    """Score each distinct profile once, and hand its ``estimate`` to the rows that have it."""
+    scored = model.transform(_with_features(rows.select("profile").distinct()))
+    return lookup(rows, materialize(scored.select("profile", estimate.alias("estimate")), "scores"), ["profile"])
 
 
 def _publish_scores(tested: DataFrame, metric: str, model: Column, baseline: Column, out_dir: str) -> None:

@@ -30,8 +30,11 @@ def report_formats(pages: DataFrame, feeds: DataFrame, out_dir: str, rules: Rule
     counts = copies.groupBy(*FORMAT_GROUP).agg(F.count("*").alias("n_files"), F.sum("count").alias("n_listed"))
     # Each source's counts end up in one ordered file, so they are numbered where they are gathered anyway.
     in_order = Window.partitionBy("source").orderBy("term", "file_format")
-    summary = publish(counts.withColumn("row_index", F.row_number().over(in_order).cast("bigint") - 1), f"{out_dir}/summary")
-    record_counts = summary.rollup("source").agg(F.sum("n_listed").alias("n_records"), F.sum("n_files").alias("n_distinct"))
+    row_index = F.row_number().over(in_order).cast("bigint") - 1
+    summary = publish(counts.withColumn("row_index", row_index), f"{out_dir}/summary")
+    record_counts = summary.rollup("source").agg(
+        F.sum("n_listed").alias("n_records"), F.sum("n_files").alias("n_distinct")
+    )
     concurrently(
         pages.sparkSession,
         lambda: write_summary_csv(summary, f"{out_dir}/summary_csv"),

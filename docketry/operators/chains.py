@@ -57,7 +57,9 @@ def walk_ranges(
         ranges = ranges.withColumn("start", F.lit(""))
     else:
         ranges = ranges.join(starts.select("range_id", "resume_link"), "range_id", "full").select(
-            "range_id", F.zeroifnull("n_stored").alias("n_stored"), token_key(link_token(F.col("resume_link"))).alias("start")
+            "range_id",
+            F.zeroifnull("n_stored").alias("n_stored"),
+            token_key(link_token(F.col("resume_link"))).alias("start"),
         )
 
     pages = lookup(links.where(F.col("response_id").isNotNull()), ranges, ["range_id"], "inner")

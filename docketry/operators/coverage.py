@@ -34,7 +34,9 @@ def colliding_names(manifest: DataFrame, text_files: DataFrame, rules: Rules = D
     return flag_members(collisions, stored_texts(text_files), "has_text")
 
 
-def catalog(manifest: DataFrame, download_log: DataFrame, measured: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def catalog(
+    manifest: DataFrame, download_log: DataFrame, measured: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """One row per Word document: its latest record, its last download status and the size of its text."""
     listings = word_documents(manifest, rules).select(*DOCUMENT, "record_id", "owner_id", "title", *ARCHIVE_ORDER)
     last_status = F.max(F.struct("logged_at", "status"))["status"].alias("last_status")

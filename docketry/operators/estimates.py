@@ -32,11 +32,16 @@ def distinct_paths_to_date(sketches: DataFrame) -> DataFrame:
         F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch")
     )
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("source").orderBy("day_start"))
-    estimates = {"approx_paths": F.hll_sketch_estimate("sketch"), "approx_paths_to_date": F.hll_sketch_estimate(to_date)}
+    estimates = {
+        "approx_paths": F.hll_sketch_estimate("sketch"),
+        "approx_paths_to_date": F.hll_sketch_estimate(to_date),
+    }
     return days.withColumns(estimates).drop("sketch")
 
 
-def length_quantiles(measured: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000) -> DataFrame:
+def length_quantiles(
+    measured: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
+) -> DataFrame:
     """Percentiles of words and bytes per source, off by at most ``1 / accuracy`` in rank."""
     shares = [pct / 100 for pct in percentiles]
     summaries = measured.groupBy("source").agg(

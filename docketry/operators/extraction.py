@@ -35,6 +35,15 @@ def _decode(decoder: Decoder, content: bytes | None) -> dict:
         return {"failure": "error", "message": f"{type(error).__name__}: {error}"}
 
 
+def _decoder_key() -> Column:
+    return F.lower(paths.extension("file_path"))
+
+
+def has_decoder(decoders: Mapping[str, Decoder]) -> Column:
+    """Whether one of the decoders is meant for the row's ``file_path``."""
+    return _decoder_key().isin(*decoders)
+
+
 def extract_text(downloads: DataFrame, decoders: Mapping[str, Decoder] = DEFAULT_DECODERS) -> DataFrame:
     """Give each fetched row a ``status`` and, if that is ``ok``, its ``text`` and ``n_boxes``.
 
@@ -47,8 +56,7 @@ def extract_text(downloads: DataFrame, decoders: Mapping[str, Decoder] = DEFAULT
         files = zip(formats.to_pylist(), contents)
         return pa.array([_decode(decoders[name], content.as_py()) if name else {} for name, content in files], _DECODED)
 
-    file_format = F.lower(paths.extension("file_path"))
-    readable = delivered() & file_format.isin(*decoders)
+    file_format, readable = _decoder_key(), delivered() & has_decoder(decoders)
     # Marked non-deterministic so that a later filter cannot make Spark decode a file twice.
     decoded = decode.asNondeterministic()(F.when(readable, file_format), F.when(readable, F.col("content")))
     merged = _merge(downloads.withColumn("_decoded", decoded), F.col("_decoded.body"), F.col("_decoded.boxes"))

@@ -66,46 +66,49 @@ def first_copies(enriched: DataFrame) -> DataFrame:
     )
 
 
-def count_formats(enriched: DataFrame) -> DataFrame:
-    """The number of distinct records per source, term and file format."""
-    records = enriched.select(*RECORD, "term", *RECORD_VALUES).distinct()
-    file_format = paths.file_format("file_path").alias("file_format")
-    return records.groupBy("source", "term", file_format).agg(F.count("*").alias("n_files"))
+def _digested(manifest: DataFrame, rules: Rules) -> DataFrame:
+    """Terms and format of each row with a path, and a SHA-256 ``digest`` that stands for its record in shuffles."""
+    # JSON would cut a time to milliseconds.
+    values = [F.unix_micros(name) if name == "updated_at" else name for name in RECORD_VALUES]
+    narrow = with_path(manifest).select(
+        *PAGE,
+        paths.file_format("file_path").alias("file_format"),
+        F.coalesce(paths.own_term(F.col("file_path"), rules), F.lit(UNKNOWN_TERM)).alias("record_term"),
+        F.unhex(F.sha2(F.to_json(F.struct("record_id", *values)), 256)).alias("digest"),
+    )
+    return with_page_term(narrow, manifest, rules)
+
+
+def count_formats(manifest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The number of distinct records with a path per source, page term and file format."""
+    records = _digested(manifest, rules)
+    return records.groupBy(*FORMAT_GROUP).agg(F.count_distinct("digest").alias("n_files"))
 
 
 def count_records(manifest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pages, rows, rows without a path and distinct records per source, beside the totals of all sources."""
-    has_path = F.col("file_path").isNotNull()
-    counts = (
-        with_page_term(manifest, manifest, rules)
-        .groupBy(*RECORD, "term", *RECORD_VALUES)
-        .count()
-        .groupBy("source")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(F.when(has_path, 0).otherwise(F.col("count"))).alias("n_rejected"),
-            F.count_if(has_path).alias("n_distinct"),
-        )
+    distinct = _digested(manifest, rules).groupBy("source")
+    counts = manifest.groupBy("source").agg(
+        F.count_distinct("page_id").alias("n_pages"),
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("file_path").isNull()).alias("n_rejected"),
     )
-    pages = manifest.groupBy("source").agg(F.count_distinct("page_id").alias("n_pages"))
+    counts = counts.join(distinct.agg(F.count_distinct("term", "digest").alias("n_distinct")), "source", "left")
     one_row_per_source = Window.partitionBy()
     totals = {f"total_{name}": F.sum(f"n_{name}").over(one_row_per_source) for name in ("rows", "distinct")}
-    return pages.join(counts, "source").withColumns(totals)
+    return counts.fillna(0).withColumns(totals)
 
 
-def compare_term_scopes(enriched: DataFrame) -> DataFrame:
+def compare_term_scopes(manifest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Distinct records per source, term and format, counted by the page's term and by their own."""
-    records = enriched.groupBy(*RECORD, *RECORD_VALUES, "record_term", "file_format").agg(
-        F.collect_set("term").alias("page_terms")
-    )
-    own = F.coalesce("record_term", F.lit(UNKNOWN_TERM))
+    scopes = F.explode(F.create_map(F.lit("page"), "term", F.lit("record"), "record_term")).alias("scope", "term")
     return (
-        records.withColumn("term", F.explode(F.array_union("page_terms", F.array(own))))
+        _digested(manifest, rules)
+        .select("source", "file_format", "digest", scopes)
+        .groupBy(*FORMAT_GROUP, "digest")
+        .agg(F.bool_or(F.col("scope") == "page").alias("page"), F.bool_or(F.col("scope") == "record").alias("record"))
         .groupBy(*FORMAT_GROUP)
-        .agg(
-            F.count_if(F.array_contains("page_terms", F.col("term"))).alias("n_by_page"),
-            F.count_if(F.col("term") == own).alias("n_by_record"),
-        )
+        .agg(F.count_if("page").alias("n_by_page"), F.count_if("record").alias("n_by_record"))
     )
 
 
@@ -160,7 +163,8 @@ def linked_groups(manifest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """
     names = materialize(word_documents(manifest, rules).select(*RECORD, "doc_name").distinct(), "names")
     anchors = names.groupBy(*DOCUMENT).agg(F.min("record_id").alias("peer"))
-    ties = materialize(lookup(names, anchors, DOCUMENT).select("source", F.col("record_id").alias("node"), "peer"), "ties")
+    ties = lookup(names, anchors, DOCUMENT).select("source", F.col("record_id").alias("node"), "peer")
+    ties = materialize(ties, "ties")
     stars = connected_groups(ties.where(F.col("node") != F.col("peer")).distinct())
     members = (
         ties.groupBy("source", "node")

@@ -89,3 +89,12 @@ def with_sessions(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds:
         *keys, "_period", F.count_if("starts").over(in_order).alias("session_no")
     )
     return lookup(timed, sessions, [*keys, "_period"]).drop("_period")
+
+
+def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """Cut all rows into ``count`` parts of similar size, rising in the id or time column ``order``."""
+    position = F.zeroifnull(F.col(order).cast("bigint"))
+    starts = rows.agg(F.percentile_approx(position, [part / count for part in range(count)])).first()[0]
+    cuts = (starts or [0] * count)[1:]
+    part_no = sum(((position >= cut).cast("int") for cut in cuts), F.lit(0))
+    return [rows.where(part_no == part) for part in range(count)]

@@ -20,7 +20,7 @@ def coverage_per_session(
 ) -> DataFrame:
     """Listed and extracted records of each session that the metadata knows or that owns a record."""
     in_source = F.col("source") == source
-    owned = manifest.where(in_source & F.col("owner_id").isNotNull()).withColumn("doc_name", paths.doc_name("file_path"))
+    owned = manifest.where(in_source).dropna(subset="owner_id").withColumn("doc_name", paths.doc_name("file_path"))
     counts = (
         flag_members(owned, stored_texts(text_files.where(in_source)), "extracted")
         .groupBy(F.col("owner_id").alias("session_id"), "record_id")
@@ -55,7 +55,9 @@ def check_terms(manifest: DataFrame, owners: DataFrame, rules: Rules = DEFAULT_R
     )
 
 
-def committee_totals(committees: DataFrame, manifest: DataFrame, source: str = OWNED_FEEDS[COMMITTEE_FEED]) -> DataFrame:
+def committee_totals(
+    committees: DataFrame, manifest: DataFrame, source: str = OWNED_FEEDS[COMMITTEE_FEED]
+) -> DataFrame:
     """Each committee's place in its tree, its own records, and those of its whole subtree."""
     owned = (
         manifest.where(F.col("source") == source)
@@ -64,4 +66,5 @@ def committee_totals(committees: DataFrame, manifest: DataFrame, source: str = O
     )
     nodes = committees.select("committee_id", "parent_id").toDF("id", "parent").join(owned, "id", "left")
     tree = roll_up_tree(materialize(nodes.fillna(0, ["own"]), "committees"))
-    return tree.select("id", "root", "depth", "own", "total").toDF("committee_id", "root_id", "depth", "n_own", "n_total")
+    names = {"id": "committee_id", "root": "root_id", "depth": "depth", "own": "n_own", "total": "n_total"}
+    return tree.select(*names).withColumnsRenamed(names)

@@ -68,7 +68,7 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 
 def validate_responses(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each response's verdict and, for a page, its size, feed, next request and archive name."""
+    """Each response's verdict. A page gets its size, feed, next request and name, and any other keeps its body."""
     return parse_responses(responses).select(
         "response_id",
         verdict().alias("verdict"),
@@ -76,6 +76,7 @@ def validate_responses(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
         odata.feed_name(F.col("metadata_url")).alias("feed_name"),
         odata.next_url(F.col("source"), F.col("next_link"), rules).alias("next_url"),
         "page_name",
+        F.when(~F.col("valid"), F.col("body")).alias("body"),
     )
 
 

@@ -40,7 +40,13 @@ SESSION_SCHEMA = (
 )
 
 COMMITTEE_FEED = "committee_list"
-COMMITTEE_SCHEMA = (Field("Id", "committee_id", "bigint"), TERM, NAME, Field("ParentId", "parent_id", "bigint"), UPDATED)
+COMMITTEE_SCHEMA = (
+    Field("Id", "committee_id", "bigint"),
+    TERM,
+    NAME,
+    Field("ParentId", "parent_id", "bigint"),
+    UPDATED,
+)
 
 # The document feed whose owners each metadata feed describes.
 OWNED_FEEDS = {SESSION_FEED: "plenum", COMMITTEE_FEED: "committees"}

@@ -59,7 +59,7 @@ def pending_downloads(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The first listing of each Word document that is not extracted, quarantined or already stored."""
-    listings = word_documents(manifest, rules).select(*DOCUMENT, "page_id", "pos", "file_path")
+    listings = word_documents(manifest, rules).select(*DOCUMENT, "page_id", "pos", "file_path", "kind")
     documents = earliest(listings, DOCUMENT, ["page_id", "pos"])
     unstored = documents.join(undecoded_names(download_log).distinct(), DOCUMENT, "left_anti")
     return exclude_quarantined(exclude_extracted(unstored, text_files), quarantine)

@@ -18,11 +18,14 @@ from docketry.sources.loose_files import export_pages
 from docketry.sources.tables import DataFolder
 
 
-def corpus_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def corpus_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Ingest the recorded crawl on top of what earlier runs left, and give each record's outcome."""
     data = DataFolder(spark, data_dir)
     fetch = recorded_fetcher(data["file_responses"])
-    return ingest(data["feed_responses"], data["feeds"], out_dir or work_dir(spark, "corpus"), fetch, data.state(), rules)
+    out_dir = out_dir or work_dir(spark, "corpus")
+    return ingest(data["feed_responses"], data["feeds"], out_dir, fetch, data.state(), rules)
 
 
 def corpus_ingest_rerun(
@@ -53,7 +56,9 @@ def metadata_archive(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return archive.select("range_id", "page_name", "source", "response_id", "n_records")
 
 
-def format_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def format_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Archive the responses as JSON files, then write from them one CSV of term and format counts per source."""
     data = DataFolder(spark, data_dir)
     out_dir = out_dir or work_dir(spark, "format-report")

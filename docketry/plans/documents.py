@@ -21,12 +21,14 @@ def triage_documents(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_
     return triage.decide(records, data["text_files"], data["quarantine"], rules).drop("file_path")
 
 
-def fetch_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def fetch_queue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Write the Word documents that are still to be downloaded, each once."""
     data = DataFolder(spark, data_dir)
     listings = of_feeds(data["manifest"], data["feeds"])
     queue = triage.pending_downloads(listings, data["text_files"], data["quarantine"], data["download_log"], rules)
-    return publish(queue, out_dir or work_dir(spark, "fetch-queue"), per_source=True)
+    return publish(queue.drop("kind"), out_dir or work_dir(spark, "fetch-queue"), per_source=True)
 
 
 def page_outcomes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -54,12 +56,15 @@ def legacy_doc_extraction(
     """Extract every delivered ``.doc`` file: binary ones with the caller's decoder, renamed DOCX files without."""
     answers = downloads.as_downloads(DataFolder(spark, data_dir)["file_responses"])
     results = documents.extract_delivered(answers, {"doc": LegacyDecoder(decoder)}, out_dir or work_dir(spark, "doc"))
-    return results.select("fetch_id", "source", "doc_name", "signature", "status", "text", "n_boxes", "n_words", "error")
+    return results.select(
+        "fetch_id", "source", "doc_name", "signature", "status", "text", "n_boxes", "n_words", "error"
+    )
 
 
 def route_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every download a status, and send it to the texts, the quarantine or the error log."""
-    return documents.route_downloads(DataFolder(spark, data_dir)["file_responses"], out_dir or work_dir(spark, "routes"))
+    answers = DataFolder(spark, data_dir)["file_responses"]
+    return documents.route_downloads(answers, out_dir or work_dir(spark, "routes"))
 
 
 def file_signature_audit(spark: SparkSession, data_dir: str) -> DataFrame:

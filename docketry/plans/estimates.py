@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.jobs import models
 from docketry.operators import estimates
+from docketry.operators.pages import of_feeds
+from docketry.operators.triage import pending_downloads
 from docketry.operators.volume import measure
 from docketry.runtime import spread, work_dir
 from docketry.settings import DEFAULT_RULES, Rules
@@ -49,6 +51,18 @@ def download_failure_model(
     return models.predict_failures(download_log, out_dir or work_dir(spark, "failures"), rules)
 
 
+def rated_fetch_queue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Give each pending download its chance of failing, by a model learned from the download log."""
+    data = DataFolder(spark, data_dir)
+    out_dir = out_dir or work_dir(spark, "failures")
+    models.predict_failures(data["download_log"], out_dir, rules)
+    listings = of_feeds(data["manifest"], data["feeds"])
+    queue = pending_downloads(listings, data["text_files"], data["quarantine"], data["download_log"], rules)
+    return models.rate_downloads(queue, out_dir, rules).select("source", "doc_name", "kind", "file_path", "p_fail")
+
+
 def backlog_size_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

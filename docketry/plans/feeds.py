@@ -7,11 +7,11 @@ from docketry.functions.odata import link_token
 from docketry.jobs.archive import merge_pages, page_archive
 from docketry.operators import pages, records
 from docketry.operators.chains import walk_ranges
-from docketry.runtime import work_dir
+from docketry.operators.ordered import instalments
+from docketry.runtime import materialize, work_dir
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.store import publish
 from docketry.sources.tables import DataFolder
-from docketry.streaming.replay import instalments
 
 
 def feed_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,9 +47,10 @@ def page_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Give every response a verdict, and keep those that are no pages in an error table."""
-    responses = DataFolder(spark, data_dir)["feed_responses"]
-    publish(pages.rejected_responses(responses), f"{out_dir or work_dir(spark, 'validation')}/rejected")
-    return pages.validate_responses(responses, rules)
+    verdicts = materialize(pages.validate_responses(DataFolder(spark, data_dir)["feed_responses"], rules), "verdicts")
+    rejected = verdicts.where(F.col("verdict") != "valid").select("response_id", "verdict", "body")
+    publish(rejected, f"{out_dir or work_dir(spark, 'validation')}/rejected")
+    return verdicts.drop("body")
 
 
 def page_archive_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_loads: int = 2) -> DataFrame:
@@ -81,7 +82,8 @@ def committee_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write the current version of each committee as a typed table, and check that its parent exists."""
     responses = DataFolder(spark, data_dir)["metadata_responses"]
     committees = records.current_records(responses, records.COMMITTEE_FEED, records.COMMITTEE_SCHEMA)
-    return records.check_parents(publish(committees, out_dir or work_dir(spark, "committees")))
+    checked = records.check_parents(materialize(committees, "committees"))
+    return publish(checked, out_dir or work_dir(spark, "committees"))
 
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def quarantine_append(spark: SparkSession, data_dir: str, out_dir: str | None =
     ledgers.append_quarantined(quarantine, data["ledger_files"], data["word_contents"])
     entries = quarantine.read().dropna(subset="doc_name")
     ledgers.export_quarantine(entries, f"{out_dir}/quarantine_csv")
-    return entries.groupBy("doc_name").agg(F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new"))
+    is_new = F.col("is_new")
+    return entries.groupBy("doc_name").agg(F.count_if(~is_new).alias("n_old"), F.count_if(is_new).alias("n_new"))
 
 
 def quarantine_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

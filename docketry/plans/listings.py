@@ -19,7 +19,7 @@ def _document_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_per_term_format(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count each document feed's distinct records per parliamentary term and file format."""
-    return manifest.count_formats(manifest.enrich(_document_listings(spark, data_dir), rules))
+    return manifest.count_formats(_document_listings(spark, data_dir), rules)
 
 
 def enrich_manifest(
@@ -52,7 +52,7 @@ def record_counts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 
 def term_scope_comparison(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show how the format counts change if each record has its own term instead of its page's."""
-    return manifest.compare_term_scopes(manifest.enrich(_document_listings(spark, data_dir), rules))
+    return manifest.compare_term_scopes(_document_listings(spark, data_dir), rules)
 
 
 def term_format_matrix(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -70,7 +70,8 @@ def manifest_page_replace(spark: SparkSession, data_dir: str, out_dir: str | Non
     data = DataFolder(spark, data_dir)
     store = merges.manifest_store(data["manifest"], out_dir or work_dir(spark, "manifest"))
     merges.replace_pages(store, data["feed_responses"])
-    return merges.merged_manifest(store).select(*manifest.PAGE, "pos", "record_id", "file_path", "archived_at", "action")
+    merged = merges.merged_manifest(store)
+    return merged.select(*manifest.PAGE, "pos", "record_id", "file_path", "archived_at", "action")
 
 
 def record_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

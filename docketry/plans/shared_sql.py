@@ -98,7 +98,8 @@ NEWEST_ARCHIVED = "archived_at DESC, page_id DESC, pos DESC"
 LOGGED_PATH = "json_extract_string(CASE WHEN json_valid(doc) THEN doc END, '$.FilePath')"
 
 # Conditions on a row named d.
-IS_DONE = "EXISTS (SELECT 1 FROM text_files t WHERE t.source = d.source AND replace(t.file_name, '.txt', '') = d.doc_name)"
+IS_DONE = """EXISTS (
+    SELECT 1 FROM text_files t WHERE t.source = d.source AND replace(t.file_name, '.txt', '') = d.doc_name)"""
 HAS_TEXT = "EXISTS (SELECT 1 FROM text_files t WHERE t.source = d.source AND t.file_name = d.doc_name || '.txt')"
 
 DECISION = f"""CASE WHEN d.file_path IS NULL THEN 'no_path'

@@ -23,14 +23,15 @@ def corpus_ingest_restart(
     out_dir = out_dir or work_dir(spark, "corpus-stream")
     corpus = Corpus(spark, f"{out_dir}/corpus", data.state())
     job = partial(ingest_stream, ingest=Ingest(corpus, data["feeds"], recorded_fetcher(data["file_responses"]), rules))
-    entries = backfill(job, [(data["feed_responses"], "response_id")], out_dir)
+    entries = backfill(job, [(data["feed_responses"], "response_id")], out_dir, count=3)
     return entries.select("source", "doc_name", "response_id", "file_path", "status", "n_words")
 
 
 def metadata_archive_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the metadata archive current from a stream of responses."""
     responses = DataFolder(spark, data_dir)["metadata_responses"]
-    archive = backfill(archive_stream, [(responses, "response_id")], out_dir or work_dir(spark, "metadata-stream"))
+    out_dir = out_dir or work_dir(spark, "metadata-stream")
+    archive = backfill(archive_stream, [(responses, "response_id")], out_dir, count=3)
     return archive.select("range_id", "page_name", "source", "response_id", "received_at", "n_records")
 
 

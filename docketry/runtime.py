@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the call site of every Column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams accept rows however late they come, so their state must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -193,11 +193,16 @@ def crawl(
             .join(legs.read(), ["range_id", "skip_token"], "left_anti")
         )
         pending, leg_no = ranges.drop("resume_link").join(cursors, "range_id"), leg_no + 1
-    # A task cannot see that a loop leads back into an earlier leg, so pages that it read again are left out here.
+    responses = _without_second_visits(legs.read()) if leg_no > 1 else legs.read()
+    return responses.drop("resume_link", LOAD)
+
+
+def _without_second_visits(responses: DataFrame) -> DataFrame:
+    """Leave out pages that were read again because a task cannot see a loop lead back into an earlier leg."""
     request = ["range_id", "skip_token"]
-    first_legs = legs.read().groupBy(*request).agg(F.min(LOAD).alias("first_leg"))
-    responses = legs.read().join(first_legs, request, "left").where(F.col(LOAD) == F.zeroifnull("first_leg"))
-    return responses.select("response_id", "range_id", "source", "skip_token", "received_at", "body")
+    first_legs = responses.groupBy(*request).agg(F.min(LOAD).alias("first_leg"))
+    visits = responses.join(first_legs, request, "left")
+    return visits.where(F.col(LOAD) == F.zeroifnull("first_leg")).select(*responses.columns)
 
 
 def request_counts(feeds: DataFrame, client: Client, rules: Rules = DEFAULT_RULES) -> DataFrame:

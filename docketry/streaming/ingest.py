@@ -22,7 +22,9 @@ def ingest_stream(responses: DataFrame, ingest: Ingest, out_dir: str) -> StreamJ
     if not start.numbers(LOAD):
         start.create(f"{LOAD}={ingest.corpus.next_load()}")
     first_load = start.numbers(LOAD)[0]
-    writer = for_each_batch(responses, out_dir, lambda batch, number: ingest.apply(batch, first_load + number, first_load))
+    writer = for_each_batch(
+        responses, out_dir, lambda batch, number: ingest.apply(batch, first_load + number, first_load)
+    )
     return StreamJob(writer, lambda: ingest.corpus.read("download_log").where(F.col(LOAD) >= first_load).drop(LOAD))
 
 

@@ -5,11 +5,10 @@ whole history. The job is stopped after each instalment and restarted from its k
 """
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from docketry.operators.ordered import instalments
 from docketry.sources.folders import Folder
 from docketry.streaming.sinks import StreamJob
 
@@ -30,18 +29,6 @@ class Inbox:
         self._folder.create_once(f"instalment-{number}", rows.write.parquet)
 
 
-def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Cut all rows into ``count`` parts of similar size, rising in the id or time column ``order``."""
-    position = F.zeroifnull(F.col(order).cast("bigint"))
-    shares = [part / count for part in range(count)]
-    starts = rows.agg(F.percentile_approx(position, shares)).first()[0] or [0] * count
-    bounds = [None, *starts[1:], None]
-    return [
-        rows.where(F.lit(True) if low is None else position >= low).where(F.lit(True) if high is None else position < high)
-        for low, high in pairwise(bounds)
-    ]
-
-
 def backfill(
     make_job: Callable[..., StreamJob], tables: Sequence[tuple[DataFrame, str]], out_dir: str, count: int = 2
 ) -> DataFrame:

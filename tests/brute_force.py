@@ -51,7 +51,9 @@ def judge(answer):
         return "error", None
     if answer["http_status"] != 200:
         return "http_error", None
-    return read_docx(answer["content"])[:2] if answer["url"].rpartition(".")[2].lower() == "docx" else ("no_decoder", None)
+    if answer["url"].rpartition(".")[2].lower() != "docx":
+        return "no_decoder", None
+    return read_docx(answer["content"])[:2]
 
 
 class Crawl:

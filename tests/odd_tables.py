@@ -103,7 +103,8 @@ def odd_tables(seed=7):
 
     def owner():
         term = pick([16, "17", "n/a", "", None, -1])
-        return shuffled({"Id": an_id(), "Term": term, "ParentId": an_id(), "Updated": pick(TIMES), "Start": pick(TIMES)})
+        record = {"Id": an_id(), "Term": term, "ParentId": an_id(), "Updated": pick(TIMES), "Start": pick(TIMES)}
+        return shuffled(record)
 
     def shape():
         return pick([None, {"type": pick([17, 17, 1, None]), "text": pick([None, *TEXTS])}])
@@ -140,7 +141,8 @@ def odd_tables(seed=7):
             for number in range(80)
         ],
         "text_files": [
-            (name + pick([".txt", ".txt", ".txt.txt", ".tmp"]), source, when(), pick(TEXTS).encode() + pick([b"", b"", b"\xff"]))
+            (name + pick([".txt", ".txt", ".txt.txt", ".tmp"]), source, when())
+            + (pick(TEXTS).encode() + pick([b"", b"", b"\xff"]),)
             for source in SOURCES
             for name in rng.sample(NAMES, 6)
         ],

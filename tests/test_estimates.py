@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docketry.jobs import models
 from docketry.operators.estimates import daily_path_sketches, distinct_paths_to_date, sample_files
 from docketry.plans import estimates
+from docketry.plans.documents_sql import FETCH_QUEUE
 from docketry.plans.shared_sql import LISTED, NEWEST_ARCHIVED
 from docketry.sources.tables import DataFolder
 from tests.brute_force import count_words
@@ -70,7 +71,8 @@ def test_sampled_words_are_within_ten_percent(spark, any_data_dir, tmp_path):
 
 def test_the_sample_does_not_depend_on_row_order(spark, data_dir, scattered):
     files = DataFolder(spark, data_dir)["text_files"]
-    assert bag(sample_files(files)) == bag(sample_files(files.repartition(5).sortWithinPartitions(F.desc("modified_at"))))
+    reordered = files.repartition(5).sortWithinPartitions(F.desc("modified_at"))
+    assert bag(sample_files(files)) == bag(sample_files(reordered))
 
 
 def test_term_model(spark, any_data_dir, tmp_path):
@@ -117,6 +119,23 @@ def test_failure_model(spark, any_data_dir, tmp_path):
         assert_scores(spark, tmp_path, model, baseline)
 
 
+def test_every_pending_download_is_rated(spark, any_data_dir):
+    rated = estimates.rated_fetch_queue(spark, any_data_dir).where("p_fail BETWEEN 0 AND 1")
+    queue = f"SELECT source, doc_name, file_path FROM ({FETCH_QUEUE})"
+    assert_matches_sql(rated.select("source", "doc_name", "file_path"), queue, any_data_dir)
+
+
+def test_the_stored_model_rates_new_downloads_by_what_it_learned(spark, tmp_path):
+    statuses = {"scan": "blank", "minutes": "ok"}
+    kinds = enumerate(list(statuses) * 20)
+    log = frame(spark, "download_log", [(1, "bills", n, kind, "a.doc", statuses[kind], at()) for n, kind in kinds])
+    models.predict_failures(log, str(tmp_path))
+    pending = [("bills", kind, "b.doc") for kind in (*statuses, None)]
+    queue = frame(spark, "source string, kind string, file_path string", pending)
+    chances = {row.kind: row.p_fail for row in models.rate_downloads(queue, str(tmp_path)).collect()}
+    assert chances["minutes"] < 0.1 < chances[None] < 0.9 < chances["scan"]
+
+
 def test_size_model(spark, any_data_dir, tmp_path):
     result = estimates.backlog_size_model(spark, any_data_dir, str(tmp_path))
     roles = f"""
@@ -160,9 +179,11 @@ def test_models_without_training_rows_predict_null(spark, tmp_path):
 def test_held_out_labels_never_reach_a_model(spark, tmp_path):
     paths = {1: f"{FILES}16/a.doc", 5: f"{FILES}20/b.doc"}
     manifest = frame(spark, "manifest", [("p", n, "bills", n, 1, None, None, paths[n], at(), at()) for n in paths])
-    log = frame(spark, "download_log", [(1, "bills", n, None, paths[n], "ok" if n == 1 else "error", at()) for n in paths])
+    statuses = {1: "ok", 5: "error"}
+    log = frame(spark, "download_log", [(1, "bills", n, None, paths[n], statuses[n], at()) for n in paths])
     texts = frame(spark, "text_files", [("a.doc.txt", "bills", at(), b"abc"), ("b.doc.txt", "bills", at(), b"x" * 999)])
     assert bag(models.impute_terms(manifest, f"{tmp_path}/a"), "predicted_term") == {(16,): 2}
-    assert [row.p_fail for row in models.predict_failures(log, f"{tmp_path}/b").collect()] == pytest.approx([0, 0], abs=0.01)
+    chances = models.predict_failures(log, f"{tmp_path}/b").collect()
+    assert [row.p_fail for row in chances] == pytest.approx([0, 0], abs=0.01)
     sizes = models.predict_sizes(manifest, texts, f"{tmp_path}/c").collect()
     assert [row.predicted_bytes for row in sizes] == pytest.approx([3, 3])

@@ -92,7 +92,8 @@ def test_command_line_from_crawl_to_loose_files(spark, tmp_path):
     mirror(spark, tmp_path / "mirror", service)
     cli.main(
         f"crawl {tmp_path}/out --feeds bills --metadata-feeds committee_list --resume bills ?$skiptoken=7L "
-        f"--mirror {tmp_path}/mirror --earlier-texts {tmp_path}/earlier --earlier-quarantine {tmp_path}/quarantine.csv".split()
+        f"--mirror {tmp_path}/mirror --earlier-texts {tmp_path}/earlier "
+        f"--earlier-quarantine {tmp_path}/quarantine.csv".split()
     )
 
     def table(name, *columns):

@@ -59,7 +59,8 @@ def log_entries(result):
 def test_download_log_append(spark, any_data_dir):
     old = [(*row.values(), False) for row in read_rows(any_data_dir, "download_log")]
     new = [
-        (file["batch_id"], file["source"], int(row["Id"]), row.get("Kind"), row["FilePath"], None, file["written_at"], True)
+        (file["batch_id"], file["source"], int(row["Id"]), row.get("Kind"), row["FilePath"])
+        + (None, file["written_at"], True)
         for file, row in ledger_rows(any_data_dir, "download")
         if re.fullmatch("[+-]?[0-9]+", row.get("Id", "")) and "FilePath" in row
     ]

@@ -109,7 +109,8 @@ def test_quarantine_inputs_are_applied_once_and_export_as_csv(spark, data, tmp_p
     once = bag(quarantine.read())
     ledgers.append_quarantined(quarantine, data["ledger_files"], data["word_contents"])
     assert bag(quarantine.read()) == once
-    exported = read_csv_ledger(spark, ledgers.export_quarantine(quarantine.read(), f"{tmp_path}/csv"), ledgers.QUARANTINE_CSV)
+    folder = ledgers.export_quarantine(quarantine.read(), f"{tmp_path}/csv")
+    exported = read_csv_ledger(spark, folder, ledgers.QUARANTINE_CSV)
     assert bag(exported) == bag(quarantine.read().select("doc_name").dropna())
 
 
@@ -128,9 +129,11 @@ def test_format_report_writes_an_ordered_csv_and_its_rejects(spark, tmp_path):
     report_archive_folder(f"{tmp_path}/json", frame(spark, "feeds", FEEDS), str(tmp_path))
 
     [summary] = tmp_path.glob("summary_csv/load=0/feed=bills/*.csv")
-    assert summary.read_text() == ",term,file_format,n_files,source\n0,2,tif,1,bills\n1,16,doc,1,bills\n2,16,pdf,1,bills\n"
+    lines = [",term,file_format,n_files,source", "0,2,tif,1,bills", "1,16,doc,1,bills", "2,16,pdf,1,bills"]
+    assert summary.read_text().splitlines() == lines
     assert set(bag(spark.read.parquet(f"{tmp_path}/record_counts").drop("load"))) == {("bills", 4, 3), (None, 4, 3)}
-    rejected = {(Path(row.page_id).name, row.pos, row.reason) for row in spark.read.parquet(f"{tmp_path}/rejected").collect()}
+    rejects = spark.read.parquet(f"{tmp_path}/rejected").collect()
+    rejected = {(Path(row.page_id).name, row.pos, row.reason) for row in rejects}
     assert rejected == {("0.json", 1, "no_path"), ("3.json", None, "malformed"), ("4.json", None, "no_source")}
 
 

@@ -2,12 +2,13 @@
 
 import pytest
 
+from docketry.operators.ordered import instalments
 from docketry.plans import streams_sql
 from docketry.sources.store import Table
 from docketry.sources.tables import DataFolder
 from docketry.streaming import monitors
 from docketry.streaming.ingest import archive_stream
-from docketry.streaming.replay import Inbox, instalments
+from docketry.streaming.replay import Inbox
 from tests.brute_force import page_records
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, write_folder
