@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from docketry.jobs.archive import ARCHIVE_KEY
 from docketry.jobs.build import build_from_service
 from docketry.jobs.documents import deliver_originals, deliver_texts
+from docketry.jobs.ingest import decode_stored
 from docketry.jobs.ledgers import QUARANTINE_CSV, export_log, export_quarantine
 from docketry.jobs.reports import report_archive_folder, report_volume
 from docketry.operators.extraction import DEFAULT_DECODERS
@@ -44,6 +45,10 @@ def _feeds(spark: SparkSession, document_feeds: Sequence[str], metadata_feeds: S
     return spark.createDataFrame(rows, SCHEMAS["feeds"])
 
 
+def _converter(command: str) -> LegacyDecoder:
+    return LegacyDecoder(CommandDecoder(tuple(shlex.split(command))))
+
+
 def run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a query on a folder of Parquet tables."""
     query = QUERIES[args.name]
@@ -65,7 +70,7 @@ def run_crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.earlier_quarantine:
         state["quarantine"] = read_csv_ledger(spark, args.earlier_quarantine, QUARANTINE_CSV)
     if args.doc_converter:
-        decoders["doc"] = LegacyDecoder(CommandDecoder(tuple(shlex.split(args.doc_converter))))
+        decoders["doc"] = _converter(args.doc_converter)
     return build_from_service(
         _feeds(spark, args.feeds, args.metadata_feeds),
         spark.createDataFrame(ranges, SCHEMAS["feed_ranges"]),
@@ -77,6 +82,12 @@ def run_crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def run_decode(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Extract a corpus's stored .doc files with a command that turns one on standard input into UTF-8 text."""
+    entries = decode_stored(Corpus(spark, args.corpus_dir), {"doc": _converter(args.doc_converter)})
+    return entries.groupBy("source", "status").count()
+
+
 def run_formats(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the records in a folder of JSON pages per term and format, with one CSV per feed."""
     summary = report_archive_folder(args.pages_dir, _feeds(spark, args.feeds), args.out_dir, _rules(args))
@@ -138,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     crawl.add_argument("--earlier-quarantine", metavar="CSV", help="names known to be corrupt")
     crawl.add_argument("--mirror", metavar="DIR", help="answer from this mirror folder instead of the network")
 
+    command("decode", run_decode, ["corpus_dir", "doc_converter"])
     command("formats", run_formats, ["pages_dir", "out_dir"], named_feeds, rules)
     command("volume", run_volume, ["texts_dir", "out_dir"], named_feeds)
     command("export", run_export, ["corpus_dir", "out_dir"])

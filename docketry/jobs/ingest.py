@@ -72,51 +72,10 @@ class Ingest:
         outcomes, _ = concurrently(
             spark,
             partial(tables["outcomes"].append, _outcomes(records, firsts, attempts), load),
-            partial(self._record, attempts, entries, _errors(responses, records, entries), load),
+            partial(_record, self.corpus, attempts, entries, _errors(responses, records, entries), load),
         )
         tables["page_report"].append(_page_report(records, outcomes), load)
 
-    def decode_stored(self) -> DataFrame:
-        """Extract, as one new load, the stored originals that were waiting for one of this ingest's decoders.
-
-        Nothing is downloaded. Returns the new entries of the download log.
-        """
-        corpus, load = self.corpus, self.corpus.next_load()
-        own_log = corpus.read("download_log").where(F.col(LOAD) > INHERITED_LOAD)
-        waiting = latest(own_log, DOCUMENT, [LOAD]).where(F.col("status") == "no_decoder")
-        stored = corpus.read("originals").join(waiting.select(*DOCUMENT, LOAD, "record_id", "kind"), [*DOCUMENT, LOAD])
-        attempts = self._extract(stored.withColumn("logged_at", F.current_timestamp()))
-        attempts = attempts.where(F.col("status") != "no_decoder")
-        record = F.to_json(F.struct(F.col("record_id").alias(RECORD_ID.name), F.col("file_path").alias(FILE_PATH.name)))
-        self._record(attempts, attempts, attempts.where(F.col("status") == "error").withColumn("doc", record), load)
-        report = corpus.tables["page_report"]
-        report.append(empty_table(corpus.spark, report.schema), load)
-        return corpus.read("download_log").where(F.col(LOAD) == load).drop(LOAD)
-
-    def _record(self, attempts: DataFrame, entries: DataFrame, errors: DataFrame, load: int) -> None:
-        """Add the texts of ``attempts`` to the store and append to the three ledgers."""
-        batch_id = F.lit(load).cast("bigint")
-        corrupt = attempts.where(F.col("status") == "corrupt").select("doc_name").distinct()
-        additions = {
-            "text_files": self._changed(as_text_files(attempts.where(F.col("status") == "ok"), "fetched_at")),
-            "download_log": entries.withColumn("batch_id", batch_id),
-            "error_log": errors.withColumn("batch_id", batch_id),
-            "quarantine": exclude_quarantined(corrupt, self.corpus.read("quarantine")),
-        }
-        writes = [partial(self.corpus.tables[name].append, rows, load) for name, rows in additions.items()]
-        concurrently(self.corpus.spark, *writes)
-
-    def _changed(self, files: DataFrame) -> DataFrame:
-        """Leave out texts that the store holds unchanged.
-
-        The skip list never matches a document with ``.txt`` in its own name, so only those come again.
-        """
-        comes_again = F.col("file_name").like(f"%{TEXT_SUFFIX}%{TEXT_SUFFIX}")
-        identity = ["source", "file_name", "sha256"]
-        stored = newest_files(self.corpus.read("text_files").where(comes_again).select(*identity, LOAD))
-        files = files.withColumn("sha256", F.sha2("content", 256))
-        return files.where(~comes_again).unionByName(files.where(comes_again).join(stored, identity, "left_anti"))
-
     def _archive(self, responses: DataFrame, load: int) -> None:
         identity = ["range_id", "response_id", "received_at"]
         unseen = responses.join(self.corpus.read("pages").select(*identity), identity, "left_anti")
@@ -137,18 +96,13 @@ class Ingest:
 
     def _settled(self, first_load: int) -> DataFrame:
         """The outcome of documents that need no request: tried in this run, or stored without a decoder."""
-        in_this_run = F.col(LOAD) >= first_load
-        stored = (F.col(LOAD) > INHERITED_LOAD) & (F.col("status") == "no_decoder")
-        outcome = F.when(F.bool_or(in_this_run), "repeat").otherwise("no_decoder").alias("settled")
-        return self.corpus.read("download_log").where(in_this_run | stored).groupBy(*DOCUMENT).agg(outcome)
+        last = _last_attempts(self.corpus, "status")
+        outcome = F.when(F.col(LOAD) >= first_load, "repeat").when(F.col("status") == "no_decoder", "no_decoder")
+        return last.select(*DOCUMENT, outcome.alias("settled"))
 
     def _attempt(self, queue: DataFrame, load: int) -> DataFrame:
         answers = self.fetch(queue).withColumn("content", F.when(delivered(), F.coalesce("content", F.lit(b""))))
-        return self._extract(self.corpus.tables["originals"].append(answers, load))
-
-    def _extract(self, stored: DataFrame) -> DataFrame:
-        extracted = extract_text(stored, self.decoders).withColumn("n_words", word_count(F.col("text")))
-        return materialize(extracted.drop("content"), "attempts")
+        return _extract(self.corpus.tables["originals"].append(answers, load), self.decoders)
 
 
 def ingest(
@@ -164,6 +118,59 @@ def ingest(
     return Ingest(Corpus(responses.sparkSession, out_dir, state), feeds, fetch, rules, decoders).run(responses)
 
 
+def decode_stored(corpus: Corpus, decoders: Mapping[str, Decoder]) -> DataFrame:
+    """Extract, as one new load, the stored originals that were waiting for one of ``decoders``.
+
+    Nothing is downloaded. Returns the new entries of the download log.
+    """
+    load = corpus.next_load()
+    waiting = _last_attempts(corpus, "status", "record_id", "kind").where(F.col("status") == "no_decoder")
+    stored = corpus.read("originals").join(waiting.drop("status"), [*DOCUMENT, LOAD])
+    attempts = _extract(stored.withColumn("logged_at", F.current_timestamp()), decoders)
+    attempts = attempts.where(F.col("status") != "no_decoder")
+    record = F.to_json(F.struct(F.col("record_id").alias(RECORD_ID.name), F.col("file_path").alias(FILE_PATH.name)))
+    _record(corpus, attempts, attempts, attempts.where(F.col("status") == "error").withColumn("doc", record), load)
+    report = corpus.tables["page_report"]
+    report.append(empty_table(corpus.spark, report.schema), load)
+    return corpus.read("download_log").where(F.col(LOAD) == load).drop(LOAD)
+
+
+def _last_attempts(corpus: Corpus, *columns: str) -> DataFrame:
+    """Each document's latest entry among those that the corpus wrote itself."""
+    own_entries = corpus.read("download_log").where(F.col(LOAD) > INHERITED_LOAD)
+    return latest(own_entries.select(*DOCUMENT, LOAD, *columns), DOCUMENT, [LOAD])
+
+
+def _extract(stored: DataFrame, decoders: Mapping[str, Decoder]) -> DataFrame:
+    extracted = extract_text(stored, decoders).withColumn("n_words", word_count(F.col("text")))
+    return materialize(extracted.drop("content"), "attempts")
+
+
+def _record(corpus: Corpus, attempts: DataFrame, entries: DataFrame, errors: DataFrame, load: int) -> None:
+    """Add the texts of ``attempts`` to the store and append to the three ledgers."""
+    batch_id = F.lit(load).cast("bigint")
+    corrupt = attempts.where(F.col("status") == "corrupt").select("doc_name").distinct()
+    additions = {
+        "text_files": _changed_files(corpus, as_text_files(attempts.where(F.col("status") == "ok"), "fetched_at")),
+        "download_log": entries.withColumn("batch_id", batch_id),
+        "error_log": errors.withColumn("batch_id", batch_id),
+        "quarantine": exclude_quarantined(corrupt, corpus.read("quarantine")),
+    }
+    concurrently(corpus.spark, *[partial(corpus.tables[name].append, rows, load) for name, rows in additions.items()])
+
+
+def _changed_files(corpus: Corpus, files: DataFrame) -> DataFrame:
+    """Leave out texts that the store holds unchanged.
+
+    The skip list never matches a document with ``.txt`` in its own name, so only those come again.
+    """
+    comes_again = F.col("file_name").like(f"%{TEXT_SUFFIX}%{TEXT_SUFFIX}")
+    identity = ["source", "file_name", "sha256"]
+    stored = newest_files(corpus.read("text_files").where(comes_again).select(*identity, LOAD))
+    files = files.withColumn("sha256", F.sha2("content", 256))
+    return files.where(~comes_again).unionByName(files.where(comes_again).join(stored, identity, "left_anti"))
+
+
 def _outcomes(records: DataFrame, firsts: DataFrame, attempts: DataFrame) -> DataFrame:
     results = firsts.join(attempts.select(*PLACE, "status", "n_words"), PLACE, "left").select(
         *PLACE, F.coalesce("status", "settled").alias("result"), "n_words"

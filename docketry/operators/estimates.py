@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.text import byte_count
@@ -66,34 +66,51 @@ def heavy_owners(manifest: DataFrame, k: int = 20) -> DataFrame:
     return heaviest.join(all_rows, "source").select("source", "place", "owner_id", "approx_rows", "n_rows")
 
 
+def _lot() -> Column:
+    """A file's place in a fixed random order."""
+    return F.xxhash64("file_name").alias("lot")
+
+
 def sample_files(text_files: DataFrame, one_in: int = 10, at_least: int = 200) -> DataFrame:
     """Choose one in ``one_in`` of each source's files, but ``at_least`` so many, by name and size alone.
 
     The largest files, which could each sway the total, make up a quarter of the sample and are
-    ``certain``. The rest is spaced evenly over the other files in order of size.
+    ``certain``. The rest is drawn by lot from the others.
     """
-    sizes = materialize(text_files.select(*FILE, byte_count("content").alias("size")), "sizes")
+    sizes = materialize(text_files.select(*FILE, byte_count("content").alias("size"), _lot()), "sizes")
     n_files = F.count("*")
-    wanted = F.least(n_files, F.greatest(F.ceil(n_files / one_in), F.lit(at_least)))
     plans = sizes.groupBy("source").agg(
         n_files.alias("n_files"),
         F.sum("size").alias("source_bytes"),
-        (n_files - F.floor(wanted / 4)).alias("pool"),
-        (wanted - F.floor(wanted / 4)).alias("draws"),
+        F.least(n_files, F.greatest(F.ceil(n_files / one_in), F.lit(at_least))).alias("wanted"),
     )
-    ranked = lookup(running_totals(sizes, ["source"], ["size", "file_name"], rank=F.lit(1)), plans, ["source"])
-    rank, pool, draws = F.col("rank"), F.col("pool"), F.col("draws")
-    drawn = (rank.cast("decimal(19)") * draws + F.floor(pool / 2)) % pool < draws
-    return ranked.where((rank > pool) | drawn).select(*FILE, (rank > pool).alias("certain"), "n_files", "source_bytes")
+    by_size = lookup(running_totals(sizes, ["source"], ["size", "file_name"], rank=F.lit(1)), plans, ["source"])
+    by_size = by_size.withColumn("drawn", F.col("rank") <= F.col("n_files") - F.floor(F.col("wanted") / 4))
+    in_turn = running_totals(by_size, ["source"], ["drawn", "lot", "file_name"], turn=F.lit(1))
+    chosen = in_turn.where(F.col("turn") <= F.col("wanted"))
+    return chosen.select(*FILE, "size", (~F.col("drawn")).alias("certain"), "n_files", "source_bytes")
 
 
 def estimate_words(text_files: DataFrame, sample: DataFrame) -> DataFrame:
-    """Count the sample's words, and give the other bytes the words per byte of the evenly drawn files."""
-    drawn = ~F.col("certain")
-    density = F.try_divide(F.sum(F.when(drawn, F.col("n_words"))), F.sum(F.when(drawn, F.col("n_bytes"))))
+    """Count the sample's words, and give the other bytes the words per byte of the files drawn by lot.
+
+    The sample is found again by two cut-offs per source, so one row per source moves and no text does.
+    """
+    certain = F.col("certain")
+    by_size, by_lot = F.struct("size", "file_name"), F.struct(_lot(), "file_name")
+    cut_offs = sample.groupBy("source", "n_files", "source_bytes").agg(
+        F.min(F.when(certain, by_size)).alias("least_certain"), F.max(F.when(~certain, by_lot)).alias("last_drawn")
+    )
+    sampled = (
+        lookup(text_files, materialize(cut_offs, "cut-offs"), ["source"], "inner")
+        .withColumn("size", byte_count("content"))
+        .withColumn("certain", (by_size >= F.col("least_certain")).eqNullSafe(True))
+        .where(certain | (by_lot <= F.col("last_drawn")))
+    )
+    density = F.try_divide(F.sum(F.when(~certain, F.col("n_words"))), F.sum(F.when(~certain, F.col("n_bytes"))))
     unread_words = F.zeroifnull(density) * (F.col("source_bytes") - F.sum("n_bytes"))
     return (
-        measure(text_files.join(sample, FILE))
+        measure(sampled)
         .groupBy("source", "n_files", "source_bytes")
         .agg(
             F.count("*").alias("n_sampled"),

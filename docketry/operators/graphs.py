@@ -57,7 +57,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     Arrow batch. A hub is only ever aggregated or looked up, never gathered with its neighbours.
     """
     edges = edges.select("source", "node", "peer")
-    edges = edges.sortWithinPartitions("source", "peer").mapInArrow(_contract_batches, edges.schema).distinct()
+    # The full sort gives a retried task the same batches, and so the same edges.
+    edges = edges.sortWithinPartitions("source", "peer", "node").mapInArrow(_contract_batches, edges.schema).distinct()
     while True:
         edges = materialize(edges, "groups")
         both_ways = edges.unionByName(edges.select("source", F.col("peer").alias("node"), F.col("node").alias("peer")))

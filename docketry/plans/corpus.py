@@ -1,13 +1,11 @@
 """The end-to-end jobs: ingest, metadata archive and reports."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.jobs.archive import archive_feeds
 from docketry.jobs.build import build_corpus
-from docketry.jobs.ingest import Ingest, ingest
+from docketry.jobs.ingest import decode_stored, ingest
 from docketry.jobs.reports import report_archive_folder, report_volume
 from docketry.operators.downloads import recorded_fetcher
 from docketry.runtime import spread, work_dir
@@ -41,11 +39,10 @@ def stored_original_decoding(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, decoder: Decoder | None = None
 ) -> DataFrame:
     """Ingest the crawl, then open the ``.doc`` originals that it could only store, without downloading them again."""
-    data = DataFolder(spark, data_dir)
-    corpus = Corpus(spark, out_dir or work_dir(spark, "corpus"), data.state())
-    first = Ingest(corpus, data["feeds"], recorded_fetcher(data["file_responses"]))
-    first.run(data["feed_responses"])
-    entries = replace(first, decoders={"doc": LegacyDecoder(decoder)}).decode_stored()
+    out_dir = out_dir or work_dir(spark, "corpus")
+    corpus_ingest(spark, data_dir, out_dir)
+    corpus = Corpus(spark, out_dir, DataFolder(spark, data_dir).state())
+    entries = decode_stored(corpus, {"doc": LegacyDecoder(decoder)})
     return entries.select("source", "doc_name", "status", "n_words")
 
 

@@ -14,6 +14,10 @@ class Folder:
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The full path with its scheme, which means the same place to programs other than Spark."""
+        return self._fs.makeQualified(self._as_path(self.path)).toString()
+
     def exists(self, child: str = "") -> bool:
         """Whether the folder, or the given child of it, is there."""
         return self._fs.exists(self._as_path(f"{self.path}/{child}"))

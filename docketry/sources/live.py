@@ -20,6 +20,7 @@ from docketry.functions.odata import link_token
 from docketry.runtime import materialize, work_dir
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.batches import map_rows
+from docketry.sources.folders import Folder
 from docketry.sources.loose_files import open_root, write_files
 from docketry.sources.store import LOAD, Table
 from docketry.sources.tables import RESPONSE_SCHEMA, ddl
@@ -69,7 +70,7 @@ def write_mirror(answers: DataFrame, root: str) -> MirrorTransport:
     """Store the ``content`` of each distinct ``url`` under ``root``, and return a transport that serves it."""
     name = F.sha2("url", 256)
     write_files(answers, root, F.substring(name, 1, 2), name, F.col("content"))
-    return MirrorTransport(root)
+    return MirrorTransport(Folder(answers.sparkSession, root).address())
 
 
 class Answer(NamedTuple):

@@ -16,11 +16,14 @@ from docketry.sources.folders import Folder
 TEXT_FOLDER_SUFFIX = "_extracted_texts"
 ORIGINAL_FOLDER_SUFFIX = "_docs"
 MAX_NAME_BYTES = 255
+SPLITS_PER_TASK = 16
 
 
 def open_root(root: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds ``root``, a URI or a mounted path, and the path within it."""
-    return fs.FileSystem.from_uri(root) if urlsplit(root).scheme else (fs.LocalFileSystem(), root)
+    if urlsplit(root).scheme in ("", "file"):
+        return fs.LocalFileSystem(), root.removeprefix("file:")
+    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
 
 
 def _is_plain_name(name: Column) -> Column:
@@ -35,9 +38,12 @@ def write_files(rows: DataFrame, root: str, folder: Column, name: Column, conten
     Returns each ``path``, relative to ``root``, and whether it was ``written``. A name that is
     too long for a file, or that could lead out of its folder, is not.
     """
+    destination = Folder(rows.sparkSession, root)
+    destination.create()
+    address = destination.address()
 
     def write(files: Iterator[dict]) -> Iterator[dict]:
-        system, base = open_root(root)
+        system, base = open_root(address)
         made = set()
         for file in files:
             if file["written"]:
@@ -49,7 +55,6 @@ def write_files(rows: DataFrame, root: str, folder: Column, name: Column, conten
                     stream.write(file["content"] or b"")
             yield {"path": file["path"], "written": file["written"]}
 
-    Folder(rows.sparkSession, root).create()
     files = rows.select(
         F.concat_ws("/", folder, name).alias("path"),
         (_is_plain_name(folder) & _is_plain_name(name)).alias("written"),
@@ -60,9 +65,10 @@ def write_files(rows: DataFrame, root: str, folder: Column, name: Column, conten
 
 def read_files(paths: DataFrame, root: str) -> DataFrame:
     """The whole ``content`` of each ``path`` under ``root``, empty and hidden files included."""
+    address = Folder(paths.sparkSession, root).address()
 
     def read(files: Iterator[dict]) -> Iterator[dict]:
-        system, base = open_root(root)
+        system, base = open_root(address)
         for file in files:
             with system.open_input_stream(f"{base}/{file['path']}", compression=None) as stream:
                 yield {"path": file["path"], "content": stream.read()}
@@ -89,7 +95,9 @@ def export_pages(pages: DataFrame, root: str, name: Column) -> DataFrame:
 
 def _scan_files(spark: SparkSession, pattern: str, name_filter: str = "*") -> DataFrame:
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_filter)
-    return reader.load(pattern)
+    files = reader.load(pattern)
+    # Spark plans as if every file were megabytes long, which gives small files far too many tasks.
+    return files.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // SPLITS_PER_TASK))
 
 
 def read_text_folders(spark: SparkSession, root: str) -> DataFrame:

@@ -60,6 +60,10 @@ class Table:
         """The numbers of the loads written so far."""
         return self._folder.numbers(LOAD)
 
+    def has_load(self, load: int) -> bool:
+        """Whether this load has been written."""
+        return self._folder.exists(f"{LOAD}={load}")
+
     def append(self, rows: DataFrame, load: int | None = None) -> DataFrame:
         """Add the table's columns of ``rows`` as one load, and read that load back."""
         columns = StructType.fromDDL(self.schema).names

@@ -37,7 +37,7 @@ def for_each_batch(
 
 def _store_batches(rows: DataFrame, table: Table, out_dir: str, mode: str) -> DataStreamWriter:
     def store(batch: DataFrame, batch_no: int) -> None:
-        if batch_no in table.loads():
+        if table.has_load(batch_no):
             # A replayed batch is already stored, but Spark's state only advances if the batch is run.
             batch.write.format("noop").mode("append").save()
         else:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docketry import Rules
 from docketry.jobs.build import build_corpus
-from docketry.jobs.ingest import Ingest
+from docketry.jobs.ingest import Ingest, decode_stored
 from docketry.operators.downloads import recorded_fetcher
 from docketry.sources.corpus import CORPUS_SCHEMAS, Corpus
 from docketry.sources.store import Table
@@ -131,10 +131,10 @@ def test_a_stream_that_dies_inside_a_batch_writes_nothing_twice(ingest, response
 
 def test_stored_originals_are_decoded_once_a_decoder_exists(ingest, responses):
     ingest.run(responses)
-    later = replace(ingest, fetch=None, decoders={"doc": lambda content: ("", ["from a box"])})
-    assert bag(later.decode_stored(), "doc_name", "status", "n_words") == {("old.doc", "ok", 3): 1}
+    decoders = {"doc": lambda content: ("", ["from a box"])}
+    assert bag(decode_stored(ingest.corpus, decoders), "doc_name", "status", "n_words") == {("old.doc", "ok", 3): 1}
     assert bag(ingest.corpus.read("text_files"), "file_name", "content") == TEXTS | {("old.doc.txt", b" from a box"): 1}
-    assert later.decode_stored().isEmpty()
+    assert decode_stored(ingest.corpus, decoders).isEmpty()
 
 
 def test_a_failing_source_does_not_stop_the_others(spark, ingest, responses, tmp_path):

@@ -1,5 +1,6 @@
 """The live crawl and the command line, against a made-up service. Nothing here opens a connection."""
 
+import sys
 from collections import Counter
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from docketry import cli
 from docketry.jobs.build import download_feeds
 from docketry.operators.pages import ranges_to_resume
 from docketry.sources.live import Client, HttpTransport, crawl, write_mirror
-from tests.support import FEEDS, FILES, SERVICE, bag, docx, frame, listing, page, paragraph
+from tests.support import FEEDS, FILES, LEGACY_BYTES, SERVICE, bag, docx, frame, listing, page, paragraph
 
 
 def feed_url(token=None, source="bills"):
@@ -86,7 +87,8 @@ def test_command_line_from_crawl_to_loose_files(spark, tmp_path):
     service = {
         f"{SERVICE}committee_list/$count": "1",
         feed_url(source="committee_list"): page([{"Id": 1}], source="committee_list"),
-        feed_url("7L"): listing("new.docx", "done.docx", "bad.docx"),
+        feed_url("7L"): listing("new.docx", "done.docx", "bad.docx", "old.doc"),
+        f"{FILES}16/old.doc": LEGACY_BYTES,
         f"{FILES}16/new.docx": original,
     }
     mirror(spark, tmp_path / "mirror", service)
@@ -99,16 +101,20 @@ def test_command_line_from_crawl_to_loose_files(spark, tmp_path):
     def table(name, *columns):
         return bag(spark.read.parquet(f"{tmp_path}/{name}"), *columns)
 
-    assert table("out/corpus/outcomes", "outcome") == Counter([("ok",), ("already_downloaded",), ("corrupted",)])
+    outcomes = ["ok", "already_downloaded", "corrupted", "no_decoder"]
+    assert table("out/corpus/outcomes", "pos", "outcome") == Counter(enumerate(outcomes))
     assert table("out/metadata/declared_counts", "source", "n_declared") == {("committee_list", 1): 1}
     assert table("out/metadata/pages", "page_name") == {("last_json",): 1}
-    assert table("out/format_report/summary", "term", "n_files") == {(16, 3): 1}
+    assert table("out/format_report/summary", "term", "n_files") == {(16, 3): 1, (16, 1): 1}
     assert table("out/volume_report/summary", "n_files", "n_words") == {(2, 3): 1}
 
+    cli.main(["decode", f"{tmp_path}/out/corpus", f"{sys.executable} -c 'print(1, 2, 3)'"])
     cli.main(["export", f"{tmp_path}/out/corpus", f"{tmp_path}/loose"])
     assert (tmp_path / "loose" / "bills_docs" / "new.docx").read_bytes() == original
     cli.main(["volume", f"{tmp_path}/loose", f"{tmp_path}/again", "--feeds", "bills"])
-    assert table("again/summary", "n_files", "n_words") == {(1, 2): 1}
+    assert table("again/summary", "n_files", "n_words") == {(2, 5): 1}
+    cli.main(["formats", f"{tmp_path}/loose/pages", f"{tmp_path}/formats", "--feeds", "bills"])
+    assert table("formats/summary", "file_format", "n_files") == {("docx", 3): 1, ("doc", 1): 1}
 
 
 def test_command_line_lists_and_runs_queries(spark, data_dir, tmp_path, capsys):
