@@ -99,18 +99,23 @@ def decode_docx(content: bytes) -> tuple[str, list[str]]:
 
 @dataclass(frozen=True)
 class CommandDecoder:
-    """Decodes with a converter on the executors that reads standard input and prints UTF-8 text."""
+    """Decodes with a converter on the executors that reads standard input and prints UTF-8 text.
+
+    Only the exit statuses in ``corrupt_statuses`` quarantine a file. Any other failure is an error
+    that is tried again, so a converter that is set up wrongly cannot block sound documents for good.
+    """
 
     command: tuple[str, ...]
     timeout: float = 120.0
+    corrupt_statuses: tuple[int, ...] = ()
 
     def __call__(self, content: bytes) -> tuple[str, list[str]]:
         done = subprocess.run(self.command, input=content, capture_output=True, timeout=self.timeout, check=False)
         message = done.stderr.decode(errors="replace").strip()
-        if done.returncode < 0:
-            raise ChildProcessError(f"The converter was killed by signal {-done.returncode}. {message}")
-        if done.returncode > 0:
+        if done.returncode in self.corrupt_statuses:
             raise CorruptDocument(message)
+        if done.returncode:
+            raise ChildProcessError(f"The converter ended with status {done.returncode}. {message}")
         return done.stdout.decode(errors="replace"), []
 
 

@@ -49,8 +49,11 @@ def test_any_flipped_byte_gives_the_text_or_corrupt():
 def test_command_decoder():
     shout = CommandDecoder((sys.executable, "-c", "import sys; sys.stdout.write(sys.stdin.read().upper())"))
     assert shout(b"words") == ("WORDS", [])
+    failing = (sys.executable, "-c", "raise SystemExit('unreadable')")
     with pytest.raises(CorruptDocument, match="unreadable"):
-        CommandDecoder((sys.executable, "-c", "raise SystemExit('unreadable')"))(b"")
+        CommandDecoder(failing, corrupt_statuses=(1,))(b"")
+    with pytest.raises(ChildProcessError, match="unreadable"):
+        CommandDecoder(failing)(b"")
 
 
 def test_legacy_files_go_to_the_callers_decoder(spark, tmp_path):
