@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 1 << 20
 
@@ -99,3 +100,10 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     filled = pc.binary_length(words).to_numpy() > 0
     offsets = split.offsets.to_numpy()
     return words.filter(filled), offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word. Each distinct word is hashed once."""
+    words = words.cast(pa.binary()).dictionary_encode()
+    kinds = words.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, kinds), np.uint64, len(kinds))[words.indices.to_numpy()]

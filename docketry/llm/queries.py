@@ -1,15 +1,22 @@
 """Each operator applied, with its production settings, to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm import byte_bpe
+from docketry.llm.columns import in_fold
 from docketry.llm.exact_dedup import find_exact_copies
+from docketry.llm.language_model import score_documents, train_language_model
 from docketry.llm.mixing import cycled_weights, plan_mix
+from docketry.llm.near_dedup import Resemblance, find_near_copies
+from docketry.llm.quality import cotrain, describe_documents, score_quality
+from docketry.llm.suffix_dedup import remove_repeats
+from docketry.llm.toxicity import score_toxicity, train_toxicity
 from docketry.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from docketry.runtime import spread
 
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
+TOXICITY_THRESHOLD = 0.3
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -24,17 +31,70 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def label_held_out() -> Column:
+    """Whether a document is in the quarter whose labels no classifier sees."""
+    return in_fold(2, 4)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from."""
+    return read_table(spark, data_dir, "labels").where(~label_held_out())
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of each document goes when passages of 100 bytes that came earlier are removed."""
+    return remove_repeats(spread(read_table(spark, data_dir, "documents"))).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, data_dir, "documents")
     return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels were held out."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir))).select(
+        "doc_id",
+        label_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+        F.size("clauses").alias("n_clauses"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality by its content, by its page and by both, and tell which to keep."""
+    features = describe_documents(spread(read_table(spark, data_dir, "documents")))
+    scores = score_quality(features, cotrain(features, training_labels(spark, data_dir)))
+    return scores.select("doc_id", "keep", "score", "content_score", "page_score", label_held_out().alias("held_out"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the number of its tokens and digests of both results."""
     docs = spread(read_table(spark, data_dir, "documents"))
     return byte_bpe.encode(docs, byte_bpe.Vocabulary.from_rank_file(), round_trip=True).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's log10 probability under a model learned from six sevenths of them."""
+    docs, held_out = spread(read_table(spark, data_dir, "documents")), in_fold(2, 7)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
 
@@ -43,6 +103,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that a similarity of 0.85 or more in three-word shingles links."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return find_near_copies(docs, Resemblance(shingle_words=3, threshold=0.85)).drop("variant")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for every document the one with the same text that stays."""
     return find_exact_copies(read_table(spark, data_dir, "documents")).drop("variant")
