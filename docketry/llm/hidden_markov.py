@@ -17,7 +17,8 @@ _STRETCH = 128
 _STRETCHES_AT_ONCE = 2048
 # States that begin by lasting long are told apart by whole stretches, and so specialise within few passes.
 _INITIAL_STAY = 0.999
-_INITIAL_NOISE = 1.0
+# The halves of a split state begin by favouring each other, or nothing would lead them to differ in order.
+_SPLIT_NUDGE = 0.7
 
 
 @dataclass(frozen=True)
@@ -93,16 +94,24 @@ def baum_welch(
 ) -> HiddenMarkov:
     """Fit a model to every row's packed ``symbols``. Each pass sums one table of the model's size per task.
 
-    States begin as random variations of the ``background`` probabilities of the symbols, and are
-    smoothed towards them with one pseudo-count per symbol on average.
+    Training begins with half the states, as long-lasting random variations of the ``background``
+    probabilities of the symbols, which soon become languages and registers. Halfway each is split in
+    two that follow each other freely, and these learn word order. States are smoothed towards the
+    background with one pseudo-count per symbol on average.
     """
-    noise = np.random.default_rng(seed).normal(0, _INITIAL_NOISE, (len(background), n_states))
-    moves = np.eye(n_states) * _INITIAL_STAY + (1 - _INITIAL_STAY) / n_states
-    model = _normalised(np.ones(n_states), moves, background[:, None] * np.exp(noise))
-    for _ in range(n_passes):
-        counts = _summed_counts(sequences, model)
-        emissions = counts[1 + n_states :] + len(background) * background[:, None]
-        model = _normalised(counts[0] + 1, counts[1 : 1 + n_states] + 1, emissions)
+    draw = np.random.default_rng(seed)
+    n_lasting = -(-n_states // 2)
+    moves = np.eye(n_lasting) * _INITIAL_STAY + (1 - _INITIAL_STAY) / n_lasting
+    noise = draw.lognormal(size=(len(background), n_lasting))
+    model = _normalised(np.ones(n_lasting), moves, background[:, None] * noise)
+    for pass_no in range(n_passes):
+        if pass_no == n_passes // 2:
+            parents = np.arange(n_states) % n_lasting
+            noise = draw.lognormal(size=(len(background), n_states))
+            moves = model.moves[np.ix_(parents, parents)] * (1 - _SPLIT_NUDGE * np.eye(n_states))
+            model = _normalised(model.start[parents], moves, model.emissions[:, parents] * noise)
+        start, moves, emissions = np.split(_summed_counts(sequences, model), [1, 1 + len(model.start)])
+        model = _normalised(start[0] + 1, moves + 1, emissions + len(background) * background[:, None])
     return model
 
 

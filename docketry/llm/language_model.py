@@ -51,7 +51,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, n_states: int = 8, n_passes: int = 6, max_symbols: int = 2**16 - 1, seed: int = 0
+    docs: DataFrame, n_states: int = 14, n_passes: int = 8, max_symbols: int = 2**16 - 1, seed: int = 0
 ) -> LanguageModel:
     """Count all tokens of ``docs``, then run ``n_passes`` of Baum-Welch over all of them.
 
