@@ -27,13 +27,15 @@ def json_object(text: Column, schema: str) -> Column:
 
     ``from_json`` stops at the end of the first value and ignores what follows. So the text is read
     as the first item of a list, and is accepted only if the very next item is the list's end mark.
+    The mark is a digest of the text, which the text therefore cannot hold.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_of_text":true}]}'))
-    frame = F.from_json(framed, f"items array<struct<{schema}, _end_of_text: boolean>>, damage string", _STRICT)
+    mark = F.sha2(text, 256)
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_of_text":"'), mark, F.lit('"}]}'))
+    frame = F.from_json(framed, f"items array<struct<{schema}, _end_of_text: string>>, damage string", _STRICT)
 
     def first_item(parsed: Column) -> Column:
         items = parsed["items"]
-        whole = parsed["damage"].isNull() & (F.size(items) == 2) & F.get(items, 1)["_end_of_text"]
+        whole = parsed["damage"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["_end_of_text"] == mark)
         return F.when(whole, F.get(items, 0))
 
     return F.transform(F.array(frame), first_item)[0]
