@@ -101,6 +101,9 @@ def decode_docx(content: bytes) -> tuple[str, list[str]]:
 class CommandDecoder:
     """Decodes with a converter on the executors that reads standard input and prints UTF-8 text.
 
+    The converter prints the body and then each text box after a NUL character. Output that is not UTF-8
+    is an error, since a garbled text would count as done for good.
+
     Only the exit statuses in ``corrupt_statuses`` quarantine a file. Any other failure is an error
     that is tried again, so a converter that is set up wrongly cannot block sound documents for good.
     """
@@ -116,22 +119,23 @@ class CommandDecoder:
             raise CorruptDocument(message)
         if done.returncode:
             raise ChildProcessError(f"The converter ended with status {done.returncode}. {message}")
-        return done.stdout.decode(errors="replace"), []
+        body, *boxes = done.stdout.decode().split("\0")
+        return body, boxes
 
 
 @dataclass(frozen=True)
 class LegacyDecoder:
     """Opens a ``.doc`` file by what its bytes are, as a desktop editor does.
 
-    A renamed DOCX is read directly, and binary Word and RTF files go to the given decoders.
-    Anything else, such as a saved error page, is corrupt.
+    A renamed DOCX is read directly, and binary Word and RTF files go to the given decoders. Without one of
+    its own, RTF goes to that of binary files. Anything else, such as a saved error page, is corrupt.
     """
 
     binary: Decoder | None = None
     rtf: Decoder | None = None
 
     def __call__(self, content: bytes) -> tuple[str, list[str]]:
-        for kind, decode in (("zip", decode_docx), ("legacy", self.binary), ("rtf", self.rtf)):
+        for kind, decode in (("zip", decode_docx), ("legacy", self.binary), ("rtf", self.rtf or self.binary)):
             if content.startswith(SIGNATURES[kind]):
                 if decode is None:
                     raise UnsupportedDocument(f"no decoder for {kind} files")

@@ -56,6 +56,17 @@ def test_command_decoder():
         CommandDecoder(failing)(b"")
 
 
+def test_a_converter_gives_boxes_and_must_print_utf8(spark, tmp_path):
+    echo = CommandDecoder((sys.executable, "-c", "import sys; sys.stdout.buffer.write(sys.stdin.buffer.read()[8:])"))
+    contents = [LEGACY_BYTES[:8] + b"body\0one\0 \0two", LEGACY_BYTES[:8] + b"caf\xe9", b"{\\rtf1  rich"]
+    data_dir = write_folder(tmp_path, file_responses=[answer(n, f"{n}.doc", data) for n, data in enumerate(contents)])
+    assert sorted(bag(legacy_doc_extraction(spark, data_dir, decoder=echo), "fetch_id", "status", "text")) == [
+        (0, "ok", "body one\ntwo"),
+        (1, "error", None),
+        (2, "ok", "rich"),
+    ]
+
+
 def test_legacy_files_go_to_the_callers_decoder(spark, tmp_path):
     def decoder(content):
         if content.endswith(b"crash"):
@@ -69,7 +80,7 @@ def test_legacy_files_go_to_the_callers_decoder(spark, tmp_path):
         (0, "ok", "body boxed"),
         (1, "error", None),
         (2, "ok", "renamed\r"),
-        (3, "no_decoder", None),
+        (3, "ok", "body boxed"),
         (4, "corrupt", None),
         (5, "corrupt", None),
     ]
