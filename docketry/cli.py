@@ -8,22 +8,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.jobs.archive import ARCHIVE_KEY
 from docketry.jobs.build import build_from_service
+from docketry.jobs.crawl import PAGES_PER_LEG
 from docketry.jobs.documents import deliver_originals, deliver_texts
 from docketry.jobs.ingest import decode_stored
 from docketry.jobs.ledgers import QUARANTINE_CSV, export_log, export_quarantine
-from docketry.jobs.reports import report_archive_folder, report_volume
+from docketry.jobs.refresh import refresh_texts
+from docketry.jobs.reports import report_archive_folder, report_backlog, report_volume
 from docketry.operators.extraction import DEFAULT_DECODERS
-from docketry.operators.keyed import latest
-from docketry.operators.pages import RECENCY
+from docketry.operators.manifest import with_stop_links
 from docketry.plans import audits, corpus, documents, estimates, feeds, ledgers, listings, streams, texts
 from docketry.runtime import build_session
 from docketry.settings import DEFAULT_RULES, Rules
-from docketry.sources.corpus import Corpus, newest_files
-from docketry.sources.decoders import CommandDecoder, LegacyDecoder
+from docketry.sources.corpus import Corpus
+from docketry.sources.decoders import CommandDecoder, Decoder, LegacyDecoder
 from docketry.sources.ledger_csv import read_csv_ledger
-from docketry.sources.live import Client, HttpTransport, MirrorTransport
+from docketry.sources.live import Client, HttpTransport
 from docketry.sources.loose_files import export_pages, read_text_folders
 from docketry.sources.store import publish
 from docketry.sources.tables import SCHEMAS
@@ -50,7 +50,7 @@ def _converter(command: str) -> LegacyDecoder:
 
 
 def run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a query on a folder of Parquet tables."""
+    """Run a query on a folder of Parquet tables or on a corpus."""
     query = QUERIES[args.name]
     offered = {"out_dir": args.out_dir and f"{args.out_dir}/tables", "rules": _rules(args)}
     accepted = inspect.signature(query).parameters
@@ -58,30 +58,57 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return publish(result, f"{args.out_dir}/result") if args.out_dir else result
 
 
-def run_crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Crawl the live feeds, download and extract their documents, and write both reports."""
+def _client(args: argparse.Namespace) -> Client:
+    return Client(HttpTransport(), args.timeout, args.max_attempts, args.backoff, args.max_concurrent)
+
+
+def _decoders(args: argparse.Namespace) -> dict[str, Decoder]:
+    return dict(DEFAULT_DECODERS) | ({"doc": _converter(args.doc_converter)} if args.doc_converter else {})
+
+
+def _ranges(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The planned ranges of each feed that has some, else one. An id depends on feed and slice alone."""
     cursors = dict(args.resume)
-    ranges = [(number, name, None, cursors.get(name)) for number, name in enumerate(args.feeds + args.metadata_feeds)]
-    transport = MirrorTransport(args.mirror) if args.mirror else HttpTransport()
-    client = Client(transport, args.timeout, args.max_attempts, args.backoff, args.max_concurrent)
-    state, decoders = {}, dict(DEFAULT_DECODERS)
+    rows = [(name, 0, cursors.get(name)) for name in args.feeds + args.metadata_feeds]
+    ranges = spark.createDataFrame(rows, "source string, slice_no int, resume_link string")
+    if args.ranges:
+        planned = spark.read.parquet(args.ranges).select(*ranges.columns).where(~F.col("source").isin(*cursors))
+        ranges = planned.union(ranges.join(planned, "source", "left_anti"))
+    return with_stop_links(ranges).withColumn("range_id", F.shiftleft(F.crc32("source"), 31) + F.col("slice_no"))
+
+
+def run_crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Crawl the live feeds, or go on with a stopped crawl. Download and extract their documents, and report."""
+    earlier = {}
     if args.earlier_texts:
-        state["text_files"] = read_text_folders(spark, args.earlier_texts)
+        earlier["text_files"] = read_text_folders(spark, args.earlier_texts)
     if args.earlier_quarantine:
-        state["quarantine"] = read_csv_ledger(spark, args.earlier_quarantine, QUARANTINE_CSV)
-    if args.doc_converter:
-        decoders["doc"] = _converter(args.doc_converter)
+        earlier["quarantine"] = read_csv_ledger(spark, args.earlier_quarantine, QUARANTINE_CSV)
+    Corpus(spark, f"{args.out_dir}/corpus", earlier).adopt()
     return build_from_service(
         _feeds(spark, args.feeds, args.metadata_feeds),
-        spark.createDataFrame(ranges, SCHEMAS["feed_ranges"]),
-        client,
+        _ranges(spark, args),
+        _client(args),
         args.out_dir,
-        state,
-        _rules(args),
-        decoders,
+        rules=_rules(args),
+        decoders=_decoders(args),
+        pages_per_leg=args.pages_per_leg,
     )
 
 
+def run_refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Download again the documents of a corpus whose record changed after their text was extracted."""
+    stored, client = Corpus(spark, args.corpus_dir), _client(args)
+    manifest = stored.current("manifest")
+    outcomes = refresh_texts(stored, manifest, client.download, _rules(args), _decoders(args), client.downloads_per_leg)
+    return outcomes.groupBy("source", "outcome").count()
+
+
+def run_backlog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Tell what a corpus has extracted, and what is quarantined, awaits a decoder or is due for another try."""
+    return report_backlog(spark, args.corpus_dir, args.out_dir, _rules(args)).orderBy("source", "term")
+
+
 def run_decode(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Extract a corpus's stored .doc files with a command that turns one on standard input into UTF-8 text."""
     entries = decode_stored(Corpus(spark, args.corpus_dir), {"doc": _converter(args.doc_converter)})
@@ -105,10 +132,9 @@ def run_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     for name in ("download_log", "error_log"):
         export_log(stored.read(name), f"{args.out_dir}/{name}")
     export_quarantine(stored.read("quarantine"), f"{args.out_dir}/quarantine")
-    pages = latest(stored.read("pages"), ARCHIVE_KEY, RECENCY)
-    export_pages(pages, f"{args.out_dir}/pages", F.concat_ws("_", "range_id", F.url_encode("page_name")))
-    files = deliver_originals(stored.originals(), args.out_dir)
-    files = files.union(deliver_texts(newest_files(stored.read("text_files")), args.out_dir))
+    export_pages(stored.current("pages"), f"{args.out_dir}/pages")
+    files = deliver_originals(stored.current("originals"), args.out_dir)
+    files = files.union(deliver_texts(stored.current("text_files"), args.out_dir))
     return files.groupBy(F.substring_index("path", "/", 1).alias("folder")).count()
 
 
@@ -120,6 +146,12 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--word-extensions", nargs="+", default=DEFAULT_RULES.word_extensions, metavar="EXTENSION")
     named_feeds = argparse.ArgumentParser(add_help=False)
     named_feeds.add_argument("--feeds", nargs="+", required=True, metavar="FEED", help="the feeds that list documents")
+    live = argparse.ArgumentParser(add_help=False)
+    live.add_argument("--timeout", type=float, default=Client.timeout, help="seconds to wait for an answer")
+    live.add_argument("--max-attempts", type=int, default=Client.max_attempts, help="requests per URL")
+    live.add_argument("--backoff", type=float, default=Client.backoff, help="seconds before the first retry")
+    live.add_argument("--max-concurrent", type=int, default=Client.max_concurrent, help="requests in flight")
+    live.add_argument("--doc-converter", metavar="COMMAND", help="turns a .doc on standard input into UTF-8 text")
 
     parser = argparse.ArgumentParser(prog="docketry", description="Build and measure a document corpus with Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -137,18 +169,16 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("out_dir", nargs="?", help="where to write the whole result and the query's tables")
 
-    crawl = command("crawl", run_crawl, ["out_dir"], named_feeds, rules)
+    crawl = command("crawl", run_crawl, ["out_dir"], named_feeds, live, rules)
     crawl.add_argument("--metadata-feeds", nargs="+", default=[], metavar="FEED", help="feeds that are only archived")
     crawl.add_argument("--resume", nargs=2, action="append", default=[], metavar=("FEED", "LINK"), help="start cursor")
-    crawl.add_argument("--timeout", type=float, default=Client.timeout, help="seconds to wait for an answer")
-    crawl.add_argument("--max-attempts", type=int, default=Client.max_attempts, help="requests per URL")
-    crawl.add_argument("--backoff", type=float, default=Client.backoff, help="seconds before the first retry")
-    crawl.add_argument("--max-concurrent", type=int, default=Client.max_concurrent, help="requests in flight")
-    crawl.add_argument("--doc-converter", metavar="COMMAND", help="turns a .doc on standard input into UTF-8 text")
-    crawl.add_argument("--earlier-texts", metavar="DIR", help="folders of texts that need no new download")
-    crawl.add_argument("--earlier-quarantine", metavar="CSV", help="names known to be corrupt")
-    crawl.add_argument("--mirror", metavar="DIR", help="answer from this mirror folder instead of the network")
+    crawl.add_argument("--ranges", metavar="PARQUET", help="one result of plan_cursor_ranges, to crawl side by side")
+    crawl.add_argument("--pages-per-leg", type=int, default=PAGES_PER_LEG, help="pages of a range between two saves")
+    crawl.add_argument("--earlier-texts", metavar="DIR", help="folders of texts to take into the corpus, once")
+    crawl.add_argument("--earlier-quarantine", metavar="CSV", help="corrupt names to take into the corpus, once")
 
+    command("refresh", run_refresh, ["corpus_dir"], live, rules)
+    command("backlog", run_backlog, ["corpus_dir", "out_dir"], rules)
     command("decode", run_decode, ["corpus_dir", "doc_converter"])
     command("formats", run_formats, ["pages_dir", "out_dir"], named_feeds, rules)
     command("volume", run_volume, ["texts_dir", "out_dir"], named_feeds)

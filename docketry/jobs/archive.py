@@ -1,28 +1,19 @@
-"""Archives of feed pages, in which a page fetched again takes the place of its earlier copy."""
+"""Filling an archive of feed pages from responses."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.odata import declared_count
 from docketry.operators.chains import walk_ranges
-from docketry.operators.keyed import latest
-from docketry.operators.pages import RECENCY, valid_pages
+from docketry.operators.pages import summarize_responses
 from docketry.runtime import concurrently
-from docketry.sources.store import Table, publish
-from docketry.sources.tables import RESPONSE_SCHEMA
+from docketry.sources.page_archive import PageArchive
+from docketry.sources.store import publish
 
-ARCHIVE_KEY = ["range_id", "page_name"]
 
-
-def page_archive(spark: SparkSession, out_dir: str) -> Table:
-    """The archive under ``out_dir``: each page's JSON, unchanged, per source."""
-    schema = f"{RESPONSE_SCHEMA}, page_name string, n_records int"
-    return Table(spark, f"{out_dir}/pages", schema, ARCHIVE_KEY, per_source=True)
-
-
-def merge_pages(archive: Table, responses: DataFrame, load: int | None = None) -> None:
+def merge_pages(archive: PageArchive, responses: DataFrame, load: int | None = None) -> None:
     """Store the valid responses that are newer than the archive's copy of their page."""
-    archive.upsert(valid_pages(responses).drop("records"), RECENCY, load)
+    archive.merge(summarize_responses(responses).where("valid"), responses, load)
 
 
 def declared_counts(ranges: DataFrame) -> DataFrame:
@@ -35,18 +26,19 @@ def declared_counts(ranges: DataFrame) -> DataFrame:
 def archive_feeds(responses: DataFrame, ranges: DataFrame, out_dir: str, starts: DataFrame | None = None) -> DataFrame:
     """Walk the feeds in ``responses`` from their start, or from ``starts``, and archive every page reached.
 
-    Also writes ``declared_counts`` first and ``unfinished_ranges``. Returns the stored archive.
+    A rerun writes only the pages that have changed. Also writes ``declared_counts`` first and
+    ``unfinished_ranges``. Returns the stored archive.
     """
     spark = responses.sparkSession
     in_these_feeds = declared_counts(ranges).join(responses.select("source").distinct(), "source", "left_semi")
-    publish(in_these_feeds, f"{out_dir}/declared_counts")
-
-    walk = walk_ranges(responses, starts)
-    reached = valid_pages(responses.join(walk.pages.select("response_id", "page_no"), "response_id")).drop("records")
-    archive = page_archive(spark, out_dir)
+    _, walk = concurrently(
+        spark, lambda: publish(in_these_feeds, f"{out_dir}/declared_counts"), lambda: walk_ranges(responses, starts)
+    )
+    reached = summarize_responses(responses).join(walk.pages.select("response_id", "page_no"), "response_id")
+    archive = PageArchive(spark, out_dir)
     concurrently(
         spark,
-        lambda: archive.append(latest(reached, ARCHIVE_KEY, ["page_no"])),
+        lambda: archive.merge(reached, responses, order=["page_no"]),
         lambda: publish(walk.unfinished(), f"{out_dir}/unfinished_ranges"),
     )
     return archive.current()

@@ -9,17 +9,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.jobs.archive import archive_feeds
+from docketry.jobs.archive import archive_feeds, declared_counts
+from docketry.jobs.crawl import PAGES_PER_LEG, crawl_documents, crawl_pages
 from docketry.jobs.ingest import Ingest
 from docketry.jobs.reports import report_formats, report_volume
 from docketry.operators.downloads import Fetcher
 from docketry.operators.extraction import DEFAULT_DECODERS
-from docketry.operators.pages import configured, crawl_progress, of_feeds
+from docketry.operators.pages import configured, of_feeds
 from docketry.runtime import concurrently
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.corpus import CORPUS_SCHEMAS, Corpus
 from docketry.sources.decoders import Decoder
-from docketry.sources.live import Client, crawl, request_counts
+from docketry.sources.live import Client, request_counts
 from docketry.sources.store import publish
 from docketry.sources.tables import empty_table
 
@@ -56,14 +57,19 @@ def build_corpus(
         lambda: isolate_sources(archive, metadata_responses, feeds, "metadata", f"{out_dir}/metadata"),
         lambda: isolate_sources(ingest.run, responses, feeds, "document", f"{out_dir}/corpus"),
     )
-    pages = corpus.read("pages").select(F.concat_ws("/", "range_id", "page_name").alias("page_id"), "body")
+    records = reduce(DataFrame.unionByName, outcomes, empty_table(spark, CORPUS_SCHEMAS["outcomes"]))
+    written = records.groupBy("source").agg(F.count_if(F.col("outcome") == "ok").alias("n_written"))
+    return _report(corpus, feeds, written, out_dir, rules)
+
+
+def _report(corpus: Corpus, feeds: DataFrame, written: DataFrame, out_dir: str, rules: Rules) -> DataFrame:
+    """Write both reports on the corpus's current pages and texts, and give each feed's size beside ``n_written``."""
+    pages = corpus.current("pages").select(F.concat_ws("/", "range_id", "page_name").alias("page_id"), "body")
     _, volume = concurrently(
-        spark,
+        corpus.spark,
         lambda: report_formats(pages, feeds, f"{out_dir}/format_report", rules),
         lambda: report_volume(corpus.read("text_files"), feeds, f"{out_dir}/volume_report"),
     )
-    records = reduce(DataFrame.unionByName, outcomes, empty_table(spark, CORPUS_SCHEMAS["outcomes"]))
-    written = records.groupBy("source").agg(F.count_if(F.col("outcome") == "ok").alias("n_written"))
     sizes = volume.join(written, "source", "left").fillna(0)
     return sizes.select("source", "n_written", "n_files", "n_bytes", "volume_mb", "n_words")
 
@@ -100,21 +106,16 @@ def download_feeds(
     state: Mapping[str, DataFrame] | None = None,
     rules: Rules = DEFAULT_RULES,
     decoders: Mapping[str, Decoder] = DEFAULT_DECODERS,
+    pages_per_leg: int = PAGES_PER_LEG,
 ) -> DataFrame:
-    """Crawl the document ``ranges`` on the live service from their cursors, and ingest what they list.
+    """Crawl the document ``ranges`` on the live service and ingest what they list, leg by leg.
 
-    Writes and returns ``cursors``: each range's progress, where to resume it, and the texts it gave.
+    A run that was cut short is continued. After one that ended, ranges that stalled go on from their
+    cursors and the others are read afresh. Returns each range's progress.
     """
-    responses = crawl(of_feeds(ranges, feeds), client, rules)
     corpus = Corpus(feeds.sparkSession, f"{out_dir}/corpus", state)
-    yields = (
-        Ingest(corpus, feeds, client.download, rules, decoders)
-        .run(responses)
-        .join(responses.select("response_id", "range_id"), "response_id")
-        .groupBy("range_id")
-        .agg(F.count("*").alias("n_records"), F.count_if(F.col("outcome") == "ok").alias("n_texts"))
-    )
-    return publish(crawl_progress(responses).join(yields, "range_id", "left").fillna(0), f"{out_dir}/cursors")
+    ingest = Ingest(corpus, feeds, client.download, rules, decoders, client.downloads_per_leg)
+    return crawl_documents(ranges, client.pager(rules), ingest, out_dir, pages_per_leg, again=True)
 
 
 def build_from_service(
@@ -125,13 +126,13 @@ def build_from_service(
     state: Mapping[str, DataFrame] | None = None,
     rules: Rules = DEFAULT_RULES,
     decoders: Mapping[str, Decoder] = DEFAULT_DECODERS,
+    pages_per_leg: int = PAGES_PER_LEG,
 ) -> DataFrame:
-    """Crawl ``ranges`` on the live service from their cursors, then run :func:`build_corpus` on the answers."""
-    counts = publish(request_counts(feeds, client, rules), f"{out_dir}/feed_counts")
+    """Run :func:`download_feeds`, archive the live metadata feeds, and report as :func:`build_corpus` does."""
+    publish(declared_counts(request_counts(feeds, client, rules)), f"{out_dir}/declared_counts")
+    progress = download_feeds(feeds, ranges, client, out_dir, state, rules, decoders, pages_per_leg)
+    progress = publish(progress, f"{out_dir}/progress")
     metadata_ranges = of_feeds(ranges, feeds, "metadata")
-    metadata_responses = crawl(metadata_ranges, client, rules)
-    responses = crawl(of_feeds(ranges, feeds), client, rules)
-    publish(crawl_progress(responses), f"{out_dir}/cursors")
-    return build_corpus(
-        feeds, counts, responses, metadata_responses, client.download, out_dir, state, rules, decoders, metadata_ranges
-    )
+    crawl_pages(metadata_ranges, client.pager(rules), f"{out_dir}/metadata", pages_per_leg, again=True)
+    written = progress.groupBy("source").agg(F.sum("n_texts").alias("n_written"))
+    return _report(Corpus(feeds.sparkSession, f"{out_dir}/corpus", state), feeds, written, out_dir, rules)

@@ -1,11 +1,12 @@
 """Jobs that store originals and texts apart from a full ingest."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.functions.text import byte_count, signature, word_count
+from docketry.functions.text import byte_count, has_word, signature, utf8_text, word_count
 from docketry.operators.downloads import FETCH_ORDER, as_downloads, copies_to_store, delivered, summarize_attempts
 from docketry.operators.extraction import (
     DEFAULT_DECODERS,
@@ -17,13 +18,17 @@ from docketry.operators.extraction import (
 )
 from docketry.operators.keyed import latest
 from docketry.operators.manifest import DOCUMENT
+from docketry.operators.owners import annotate_texts
 from docketry.operators.volume import FILE, decoded_texts, describe_files
 from docketry.runtime import concurrently, materialize
+from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.decoders import Decoder
 from docketry.sources.loose_files import export_originals, export_texts, read_files
 from docketry.sources.store import Table, publish
 from docketry.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 
 def store_originals(file_responses: DataFrame, out_dir: str) -> DataFrame:
     """Write each document's latest delivery to ``originals``, and account for every document asked for."""
@@ -93,14 +98,29 @@ def deliver_originals(originals: DataFrame, out_dir: str) -> DataFrame:
 
 
 def _verify_export(exported: DataFrame, out_dir: str) -> DataFrame:
-    """Read the written files back. Names that no file can have go to the table ``refused_names``."""
-    refused = exported.where(~F.col("written")).select("path")
-    if not refused.isEmpty():
+    """Read the written files back. Those that could not be written are logged and listed in ``refused_names``."""
+    refused = exported.dropna(subset="refusal").select("path", "refusal")
+    if n_refused := refused.count():
         publish(refused, f"{out_dir}/refused_names")
-    files = read_files(exported.where("written"), out_dir)
+        log.warning("%d files could not be written under their names. See %s/refused_names.", n_refused, out_dir)
+    files = read_files(exported.where(F.col("refusal").isNull()), out_dir)
     return files.select("path", byte_count("content").alias("n_bytes"), F.sha2("content", 256).alias("sha256"))
 
 
+def publish_annotated(
+    text_files: DataFrame, manifest: DataFrame, owners: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Write every readable text with its record, term and owner as ``texts``, and the others as ``unusable_files``."""
+    texts = annotate_texts(decoded_texts(text_files).drop("doc_name"), manifest, owners, rules)
+    unusable = text_files.where(~has_word(utf8_text(F.col("content"))).eqNullSafe(True))
+    written, _ = concurrently(
+        text_files.sparkSession,
+        lambda: publish(texts, f"{out_dir}/texts", per_source=True),
+        lambda: publish(describe_files(unusable).select(*FILE, "state"), f"{out_dir}/unusable_files"),
+    )
+    return written
+
+
 def text_store(spark: SparkSession, out_dir: str) -> Table:
     """The text store under ``out_dir``. ``open_id`` tells which editor session a backfilled text came from."""
     return Table(spark, f"{out_dir}/text_files", f"{SCHEMAS['text_files']}, open_id bigint", FILE, per_source=True)

@@ -7,20 +7,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.text import word_count
-from docketry.operators.downloads import Fetcher, delivered
-from docketry.operators.extraction import DEFAULT_DECODERS, as_text_files, extract_text
-from docketry.operators.keyed import earliest, latest
+from docketry.jobs.attempts import download, extract, last_attempts, new_texts, record
+from docketry.operators.downloads import Fetcher
+from docketry.operators.extraction import DEFAULT_DECODERS
+from docketry.operators.keyed import earliest
+from docketry.operators.listings import manifest_changes
 from docketry.operators.manifest import DOCUMENT
-from docketry.operators.pages import of_feeds, rejected_responses, valid_pages
-from docketry.operators.records import FILE_PATH, KIND, RECORD_ID, typed_records
-from docketry.operators.triage import decide, exclude_quarantined
+from docketry.operators.pages import of_feeds, summarize_responses
+from docketry.operators.records import FILE_PATH, KIND, RECORD_ID, page_records
+from docketry.operators.triage import decide
 from docketry.runtime import concurrently, materialize
 from docketry.settings import DEFAULT_RULES, TEXT_SUFFIX, Rules
-from docketry.sources.corpus import INHERITED_LOAD, Corpus, newest_files
+from docketry.sources.corpus import Corpus, newest_files
 from docketry.sources.decoders import Decoder
+from docketry.sources.page_archive import page_changes
 from docketry.sources.store import LOAD
-from docketry.sources.tables import empty_table
 
 PLACE = ["response_id", "pos"]
 
@@ -31,10 +32,12 @@ class Ingest:
 
     Attributes:
         corpus: Where the results go and the skip lists come from.
-        feeds: The configured feeds. Responses of other sources are ignored.
+        feeds: The configured feeds. Responses of other sources only go into the manifest.
         fetch: Gets the documents, from the live file server or from its recorded answers.
         rules: The publisher's conventions.
         decoders: How to open each extension. Other Word files are stored for later.
+        downloads_per_leg: Store the downloads after about so many. By default a load's are stored together.
+        precedence: The columns of the responses that tell which listing of a document is its first.
     """
 
     corpus: Corpus
@@ -42,10 +45,12 @@ class Ingest:
     fetch: Fetcher
     rules: Rules = DEFAULT_RULES
     decoders: Mapping[str, Decoder] = field(default_factory=lambda: DEFAULT_DECODERS)
+    downloads_per_leg: int | None = None
+    precedence: tuple[str, ...] = ("response_id",)
 
     def run(self, responses: DataFrame) -> DataFrame:
         """Ingest ``responses`` as one new load, and return the outcome of each of their records."""
-        load = self.corpus.next_load()
+        load = self.corpus.begin_load()
         self.apply(responses, load, first_load=load)
         return self.corpus.read("outcomes").where(F.col(LOAD) == load).drop(LOAD)
 
@@ -53,40 +58,48 @@ class Ingest:
         """Write one load of the run that began with ``first_load``, or finish it if it was cut short.
 
         A run keeps the skip lists that it began with and tries each document once, so its result
-        does not depend on how it is cut into loads. Downloads are stored before anything reads
-        them, so neither a lost executor nor a replay asks the file server again after that.
+        does not depend on how it is cut into loads. Each page is parsed once. Downloads are stored
+        before anything reads them, so no lost executor, replay or rerun asks for them again.
         """
         if load in self.corpus.finished_loads():
             return
-        spark, tables = self.corpus.spark, self.corpus.tables
-        responses = of_feeds(responses, self.feeds)
-        records, _ = concurrently(
-            spark, partial(self._triage, responses, first_load), partial(self._archive, responses, load)
-        )
-        wanted = records.where(F.col("decision") == "fetch").select(*DOCUMENT, *PLACE, "file_path")
-        firsts = earliest(wanted, DOCUMENT, PLACE).join(self._settled(first_load), DOCUMENT, "left")
-        attempts = self._attempt(firsts.where(F.col("settled").isNull()).drop("settled"), load)
-
-        results = attempts.select(*PLACE, "status", "n_words", "error", F.col("fetched_at").alias("logged_at"))
-        entries = records.join(results, PLACE)
+        corpus, tables = self.corpus, self.corpus.tables
+        parsed = materialize(summarize_responses(responses), "pages")
+        wanted = of_feeds(parsed, self.feeds)
+
+        def archive() -> None:
+            tables["pages"].append(page_changes(corpus.read("pages"), wanted.where("valid"), responses, load), load)
+            tables["manifest"].append(manifest_changes(corpus.read("manifest"), parsed.where("valid")), load)
+            tables["feeds"].append(self.feeds, first_load)
+
+        report, _ = concurrently(corpus.spark, partial(self._try_documents, wanted, load, first_load), archive)
+        corpus.finish_load(load, report)
+
+    def _try_documents(self, parsed: DataFrame, load: int, first_load: int) -> DataFrame:
+        """Write the originals, texts, ledgers and outcomes of a load, and return its page report."""
+        records = self._triage(parsed.where("valid"), first_load)
+        wanted = records.where(F.col("decision") == "fetch").drop("decision")
+        firsts = earliest(wanted, DOCUMENT, [*self.precedence, "pos"]).join(self._settled(first_load), DOCUMENT, "left")
+        firsts = materialize(firsts, "queue")
+        queue = firsts.where(F.col("settled").isNull())
+        attempts = extract(download(self.corpus, queue, self.fetch, load, self.downloads_per_leg), self.decoders)
+
+        results = firsts.join(attempts.select(*DOCUMENT, "status", "n_words", "error", "fetched_at"), DOCUMENT, "left")
+        entries = results.dropna(subset="status").withColumn("logged_at", F.coalesce("fetched_at", "received_at"))
+        texts = _changed_files(self.corpus, new_texts(attempts))
         outcomes, _ = concurrently(
-            spark,
-            partial(tables["outcomes"].append, _outcomes(records, firsts, attempts), load),
-            partial(_record, self.corpus, attempts, entries, _errors(responses, records, entries), load),
+            self.corpus.spark,
+            partial(self.corpus.tables["outcomes"].append, _outcomes(records, results), load),
+            partial(record, self.corpus, texts, entries, load, _listing_errors(parsed, records)),
         )
-        tables["page_report"].append(_page_report(records, outcomes), load)
-
-    def _archive(self, responses: DataFrame, load: int) -> None:
-        identity = ["range_id", "response_id", "received_at"]
-        unseen = responses.join(self.corpus.read("pages").select(*identity), identity, "left_anti")
-        self.corpus.tables["pages"].append(valid_pages(unseen), load)
+        return _page_report(records, outcomes)
 
-    def _triage(self, responses: DataFrame, first_load: int) -> DataFrame:
+    def _triage(self, pages: DataFrame, first_load: int) -> DataFrame:
         """Each record with its ``decision``, and one row without ``pos`` or decision per empty page."""
         text_files, quarantine = (
             self.corpus.read(name).where(F.col(LOAD) < first_load) for name in ("text_files", "quarantine")
         )
-        listed = typed_records(responses, (RECORD_ID, KIND, FILE_PATH), keep_empty=True)
+        listed = page_records(pages, (RECORD_ID, KIND, FILE_PATH), *self.precedence, keep_empty=True)
         may_be_logged = F.col("decision").isin("fetch", "no_path")
         trimmed = {
             "record": F.when(may_be_logged, F.col("record")),
@@ -96,14 +109,10 @@ class Ingest:
 
     def _settled(self, first_load: int) -> DataFrame:
         """The outcome of documents that need no request: tried in this run, or stored without a decoder."""
-        last = _last_attempts(self.corpus, "status")
+        last = last_attempts(self.corpus, "status")
         outcome = F.when(F.col(LOAD) >= first_load, "repeat").when(F.col("status") == "no_decoder", "no_decoder")
         return last.select(*DOCUMENT, outcome.alias("settled"))
 
-    def _attempt(self, queue: DataFrame, load: int) -> DataFrame:
-        answers = self.fetch(queue).withColumn("content", F.when(delivered(), F.coalesce("content", F.lit(b""))))
-        return _extract(self.corpus.tables["originals"].append(answers, load), self.decoders)
-
 
 def ingest(
     responses: DataFrame,
@@ -123,42 +132,15 @@ def decode_stored(corpus: Corpus, decoders: Mapping[str, Decoder]) -> DataFrame:
 
     Nothing is downloaded. Returns the new entries of the download log.
     """
-    load = corpus.next_load()
-    waiting = _last_attempts(corpus, "status", "record_id", "kind").where(F.col("status") == "no_decoder")
-    stored = corpus.read("originals").join(waiting.drop("status"), [*DOCUMENT, LOAD])
-    attempts = _extract(stored.withColumn("logged_at", F.current_timestamp()), decoders)
-    attempts = attempts.where(F.col("status") != "no_decoder")
-    record = F.to_json(F.struct(F.col("record_id").alias(RECORD_ID.name), F.col("file_path").alias(FILE_PATH.name)))
-    _record(corpus, attempts, attempts, attempts.where(F.col("status") == "error").withColumn("doc", record), load)
-    report = corpus.tables["page_report"]
-    report.append(empty_table(corpus.spark, report.schema), load)
+    load = corpus.begin_load()
+    waiting = last_attempts(corpus, "status", "record_id", "kind", "response_id", "record")
+    stored = corpus.current("originals").join(waiting.where("status = 'no_decoder'").drop("status", LOAD), DOCUMENT)
+    attempts = extract(stored.withColumn("logged_at", F.current_timestamp()), decoders)
+    record(corpus, new_texts(attempts), attempts.where(F.col("status") != "no_decoder"), load)
+    corpus.finish_load(load)
     return corpus.read("download_log").where(F.col(LOAD) == load).drop(LOAD)
 
 
-def _last_attempts(corpus: Corpus, *columns: str) -> DataFrame:
-    """Each document's latest entry among those that the corpus wrote itself."""
-    own_entries = corpus.read("download_log").where(F.col(LOAD) > INHERITED_LOAD)
-    return latest(own_entries.select(*DOCUMENT, LOAD, *columns), DOCUMENT, [LOAD])
-
-
-def _extract(stored: DataFrame, decoders: Mapping[str, Decoder]) -> DataFrame:
-    extracted = extract_text(stored, decoders).withColumn("n_words", word_count(F.col("text")))
-    return materialize(extracted.drop("content"), "attempts")
-
-
-def _record(corpus: Corpus, attempts: DataFrame, entries: DataFrame, errors: DataFrame, load: int) -> None:
-    """Add the texts of ``attempts`` to the store and append to the three ledgers."""
-    batch_id = F.lit(load).cast("bigint")
-    corrupt = attempts.where(F.col("status") == "corrupt").select("doc_name").distinct()
-    additions = {
-        "text_files": _changed_files(corpus, as_text_files(attempts.where(F.col("status") == "ok"), "fetched_at")),
-        "download_log": entries.withColumn("batch_id", batch_id),
-        "error_log": errors.withColumn("batch_id", batch_id),
-        "quarantine": exclude_quarantined(corrupt, corpus.read("quarantine")),
-    }
-    concurrently(corpus.spark, *[partial(corpus.tables[name].append, rows, load) for name, rows in additions.items()])
-
-
 def _changed_files(corpus: Corpus, files: DataFrame) -> DataFrame:
     """Leave out texts that the store holds unchanged.
 
@@ -167,28 +149,24 @@ def _changed_files(corpus: Corpus, files: DataFrame) -> DataFrame:
     comes_again = F.col("file_name").like(f"%{TEXT_SUFFIX}%{TEXT_SUFFIX}")
     identity = ["source", "file_name", "sha256"]
     stored = newest_files(corpus.read("text_files").where(comes_again).select(*identity, LOAD))
-    files = files.withColumn("sha256", F.sha2("content", 256))
     return files.where(~comes_again).unionByName(files.where(comes_again).join(stored, identity, "left_anti"))
 
 
-def _outcomes(records: DataFrame, firsts: DataFrame, attempts: DataFrame) -> DataFrame:
-    results = firsts.join(attempts.select(*PLACE, "status", "n_words"), PLACE, "left").select(
-        *PLACE, F.coalesce("status", "settled").alias("result"), "n_words"
-    )
+def _outcomes(records: DataFrame, results: DataFrame) -> DataFrame:
+    firsts = results.select(*PLACE, F.coalesce("status", "settled").alias("result"), "n_words")
     fetched = F.coalesce("result", F.lit("repeat"))
     outcome = F.when(F.col("decision") == "fetch", fetched).otherwise(F.col("decision"))
-    return records.where(F.col("pos").isNotNull()).join(results, PLACE, "left").withColumn("outcome", outcome)
+    return records.where(F.col("pos").isNotNull()).join(firsts, PLACE, "left").withColumn("outcome", outcome)
 
 
-def _errors(responses: DataFrame, records: DataFrame, entries: DataFrame) -> DataFrame:
-    bad_pages = rejected_responses(responses).select(
+def _listing_errors(parsed: DataFrame, records: DataFrame) -> DataFrame:
+    bad_pages = parsed.where(~F.col("valid")).select(
         "source", "body", F.format_string("InvalidResponse: %s in response %d", "verdict", "response_id"), "received_at"
     )
     pathless = records.where(F.col("decision") == "no_path").select(
         "source", "record", F.lit("MissingPath: the record has no FilePath"), "received_at"
     )
-    failed = entries.where(F.col("status") == "error").select("source", "record", "error", "logged_at")
-    return failed.union(pathless).union(bad_pages).toDF("source", "doc", "error", "logged_at")
+    return pathless.union(bad_pages)
 
 
 def _page_report(records: DataFrame, outcomes: DataFrame) -> DataFrame:

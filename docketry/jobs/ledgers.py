@@ -90,5 +90,6 @@ def export_log(log: DataFrame, path: str) -> DataFrame:
     A long log is split over several files, which are in that same order by name.
     """
     folder = publish_csv(log.orderBy("source", F.desc("logged_at")), path, ["source"])
-    reader = log.sparkSession.read.schema(log.schema).options(multiLine=True, **CSV_FORMAT)
+    # With its default null value the reader would take a quoted empty string for null too.
+    reader = log.sparkSession.read.schema(log.schema).options(multiLine=True, nullValue="\0null", **CSV_FORMAT)
     return reader.csv(folder).select(*log.columns)

@@ -6,58 +6,31 @@ Both merges write only what changed, so their cost in writes follows the crawl a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.odata import LAST_PAGE_NAME, Field, page_name, typed_columns
-from docketry.operators.keyed import latest, lookup
-from docketry.operators.manifest import ARCHIVE_ORDER, PAGE, RECORD
-from docketry.operators.pages import RECENCY, explode_records, valid_pages
+from docketry.operators.keyed import latest
+from docketry.operators.listings import MANIFEST_STORE_SCHEMA, current_manifest, manifest_changes
+from docketry.operators.manifest import ARCHIVE_ORDER, RECORD
+from docketry.operators.pages import RECENCY, valid_pages
 from docketry.operators.records import DOCUMENT_FIELDS, typed_records
 from docketry.sources.store import LOAD, Table
-from docketry.sources.tables import SCHEMAS
 
-OWNER_FIELDS = tuple(Field(name, name, "bigint") for name in ("BillId", "SessionId", "CommitteeId"))
 CURRENT_VALUES = ["title", "file_path", "updated_at"]
 
 
 def manifest_store(manifest: DataFrame, out_dir: str) -> Table:
     """The stored manifest under ``out_dir``, started from ``manifest`` if it is new."""
-    schema = f"{SCHEMAS['manifest']}, response_id bigint"
-    store = Table(manifest.sparkSession, f"{out_dir}/manifest", schema, per_source=True)
+    store = Table(manifest.sparkSession, f"{out_dir}/manifest", MANIFEST_STORE_SCHEMA, per_source=True)
     store.seed(manifest.distinct().withColumn("response_id", F.lit(None).cast("bigint")))
     return store
 
 
 def replace_pages(store: Table, responses: DataFrame) -> DataFrame:
-    """Store the crawl's latest copy of each page, unless a crawl as recent has stored it. Returns the new rows.
-
-    An empty page is stored as one row without ``pos``, so that it too hides the earlier copy.
-    """
-    page_id = page_name(F.col("next_link"), F.concat_ws("_", F.lit(LAST_PAGE_NAME), "range_id")).alias("page_id")
-    pages = latest(valid_pages(responses).select("source", page_id, *RECENCY, "records"), PAGE, RECENCY)
-    crawled = store.read().where(F.col("response_id").isNotNull()).withColumnRenamed("archived_at", "received_at")
-    stored = crawled.groupBy(*PAGE).agg(F.max(F.struct(*RECENCY)).alias("stored"))
-    newer = pages.join(stored, PAGE, "left").where(F.col("stored").isNull() | (F.struct(*RECENCY) > F.col("stored")))
-    rows = explode_records(newer, keep_empty=True).select(
-        *PAGE,
-        "pos",
-        "response_id",
-        F.col("received_at").alias("archived_at"),
-        F.coalesce(*typed_columns(F.col("fields"), OWNER_FIELDS)).alias("owner_id"),
-        *typed_columns(F.col("fields"), DOCUMENT_FIELDS),
-    )
-    return store.append(rows)
+    """Store the crawl's latest copy of each page, unless a crawl as recent has stored it. Returns the new rows."""
+    return store.append(manifest_changes(store.read(), valid_pages(responses)))
 
 
 def merged_manifest(store: Table) -> DataFrame:
-    """The rows of each page's newest copy. ``action`` is ``kept``, ``replaced`` or ``inserted``."""
-    rows = store.read()
-    copies = rows.groupBy(*PAGE).agg(F.min(LOAD).alias("oldest"), F.max(LOAD).alias("newest"))
-    action = (
-        F.when(F.col("response_id").isNull(), "kept")
-        .when(F.col("oldest") < F.col(LOAD), "replaced")
-        .otherwise("inserted")
-    )
-    live = lookup(rows, copies, PAGE).where((F.col(LOAD) >= F.col("newest")) & F.col("pos").isNotNull())
-    return live.withColumn("action", action).drop(LOAD, "oldest", "newest", "response_id")
+    """The rows of each page's newest copy, with the ``action`` that put them there."""
+    return current_manifest(store.read())
 
 
 def record_store(manifest: DataFrame, out_dir: str) -> Table:

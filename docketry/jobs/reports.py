@@ -1,22 +1,55 @@
-"""The two reports on a corpus: records per term and format, and volume per source."""
+"""The reports on a corpus: records per term and format, volume per source, and the backlog."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.odata import feed_name
-from docketry.operators.manifest import FORMAT_GROUP
+from docketry.operators.coverage import backlog_per_term
+from docketry.operators.manifest import FORMAT_GROUP, count_records
 from docketry.operators.pages import of_feeds, parse_responses, records_with_page_term, verdict
+from docketry.operators.triage import pending_retries
 from docketry.operators.volume import FILE, measure, volume_per_source
 from docketry.runtime import concurrently, materialize
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.corpus import newest_files
+from docketry.sources.data_folder import DataFolder
+from docketry.sources.folders import Folder
 from docketry.sources.loose_files import read_page_files
 from docketry.sources.store import LOAD, publish, publish_csv
 
 
-def report_archive_folder(archive_dir: str, feeds: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Run :func:`report_formats` on a folder that holds one JSON file per page."""
-    return report_formats(read_page_files(feeds.sparkSession, archive_dir), feeds, out_dir, rules)
+def archive_as_json_lines(responses: DataFrame, path: str) -> str:
+    """Write each response as one line ``{"page_id": ..., "body": ...}``, as the next load. Returns its folder."""
+    pages = responses.select(F.concat_ws("/", "source", "response_id").alias("page_id"), "body")
+    folder = Folder(responses.sparkSession, path)
+    return folder.create_once(f"{LOAD}={folder.next_number(LOAD)}", pages.write.json)
+
+
+def report_archive_folder(
+    archive_dir: str, feeds: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES, *, json_lines: bool = False
+) -> DataFrame:
+    """Run :func:`report_formats` on a folder of one file per page, or of what :func:`archive_as_json_lines` wrote."""
+    spark = feeds.sparkSession
+    if json_lines:
+        pages = spark.read.json(archive_dir, "page_id string, body string", mode="FAILFAST")
+    else:
+        pages = read_page_files(spark, archive_dir)
+    return report_formats(pages, feeds, out_dir, rules)
+
+
+def report_backlog(spark: SparkSession, corpus_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Tell from a corpus folder alone what is done and what waits, and change nothing in it.
+
+    Writes the ``backlog`` per source and term, which it returns, ``retry_queue`` and ``record_counts``.
+    """
+    data = DataFolder(spark, corpus_dir)
+    manifest, state = data["manifest"], data.state()
+
+    def backlog() -> DataFrame:
+        retries = publish(pending_retries(**state), f"{out_dir}/retry_queue")
+        return publish(backlog_per_term(of_feeds(manifest, data["feeds"]), state, retries, rules), f"{out_dir}/backlog")
+
+    return concurrently(spark, backlog, lambda: publish(count_records(manifest, rules), f"{out_dir}/record_counts"))[0]
 
 
 def report_formats(pages: DataFrame, feeds: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -61,7 +94,7 @@ def write_summary_csv(summary: DataFrame, path: str) -> str:
     """Write one ordered CSV per source, under ``feed=<source>``, whose first column is an unnamed index."""
     rows = summary.withColumn("feed", F.col("source")).repartition("feed").sortWithinPartitions("feed", "row_index")
     columns = [F.col("row_index").alias(""), "term", "file_format", "n_files", "source", "feed"]
-    return publish_csv(rows.select(*columns), path, ["feed"])
+    return publish_csv(rows.select(*columns), path, ["feed"], empty_value="")
 
 
 def report_volume(text_files: DataFrame, feeds: DataFrame, out_dir: str) -> DataFrame:

@@ -5,20 +5,28 @@ walked by one task, over its links alone. Larger ranges are walked by pointer do
 spreads them over the cluster and takes a number of joins that is logarithmic in their length.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.odata import link_token
 from docketry.operators.keyed import earliest, lookup
 from docketry.operators.pages import RECENCY, parse_responses, token_key
 from docketry.runtime import materialize
+from docketry.sources.tables import RESPONSE_SCHEMA
 
 MAX_LINKS_PER_TASK = 100_000
 
+# A pager takes cursors (range_id, source, token, end_token, n_pages) and a number of pages, and returns the
+# answers for so many more pages of each range. A failed answer has no n_records, and the page_no that it lacks.
+# A page is paused if the number ran out there.
+Pager = Callable[[DataFrame, int], DataFrame]
+LEG_SCHEMA = f"{RESPONSE_SCHEMA}, page_no bigint, n_records int, next_token string, paused boolean"
+
 _NODE = ["range_id", "token"]
 _PAGE_COLUMNS = [*_NODE, "next_token", "source", "response_id", "n_records"]
 _WALK_SCHEMA = (
@@ -71,6 +79,46 @@ def walk_ranges(
     return Walk(visited, _endings(ranges, links, visited))
 
 
+def ranges_to_resume(ranges: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ranges whose chain does not lead from its first page to a last one, with where and why it ends.
+
+    A range that is ``resumable`` goes on from its ``resume_link``, or from its first page without one.
+    A loop is not: its link would only lead to pages that are there already.
+    """
+    listed = ranges.select("range_id", "source")
+    starts = listed.withColumn("resume_link", F.lit(None).cast("string"))
+    stopped = listed.join(walk_ranges(responses.join(listed, "range_id", "left_semi"), starts).unfinished(), "range_id")
+    resumable = F.col("end_state") != "loop"
+    link = F.when(resumable, F.concat(F.lit("?$skiptoken="), "stop_token"))
+    return stopped.withColumns({"resumable": resumable, "resume_link": link})
+
+
+def recorded_pager(responses: DataFrame, starts: DataFrame | None = None) -> Pager:
+    """A pager that serves each cursor's latest valid recorded answer, or else its failed ones.
+
+    The chains are walked once, from their first pages or from ``starts``, and each leg is cut from that walk.
+    """
+    walk = walk_ranges(responses, starts)
+    pages = walk.pages.select("range_id", "response_id", "page_no", "n_records", "next_token")
+    stalls = walk.endings.where(F.col("end_state") == "stalled").select(
+        "range_id", token_key(F.col("stop_token")).alias("token"), F.col("n_reached").alias("page_no")
+    )
+    failures = responses.select("range_id", token_key(F.col("skip_token")).alias("token"), "response_id")
+    served = pages.unionByName(failures.join(stalls, _NODE).drop("token"), allowMissingColumns=True)
+    served = materialize(served.withColumn("next_token", F.substr("next_token", F.lit(2))), "served")
+
+    def page(cursors: DataFrame, n_pages: int) -> DataFrame:
+        ahead = F.col("page_no") - F.col("n_pages")
+        leg = served.join(cursors.select("range_id", "n_pages", "end_token"), "range_id")
+        leg = leg.where(ahead.between(0, n_pages - 1)).withColumn("paused", ahead == n_pages - 1)
+        last_page = F.min(F.when(F.col("next_token") == F.col("end_token"), F.col("page_no")))
+        leg = leg.withColumn("beyond", F.col("page_no") > last_page.over(Window.partitionBy("range_id")))
+        leg = leg.where(~F.col("beyond").eqNullSafe(True)).drop("range_id", "n_pages", "end_token", "beyond")
+        return responses.join(materialize(leg, "leg"), "response_id")
+
+    return page
+
+
 def _links(responses: DataFrame) -> DataFrame:
     """One row per requested cursor. The page's columns are null if no answer to it was valid."""
     following = link_token(F.col("next_link"))

@@ -1,16 +1,20 @@
 """The manifest, the ledgers and the text store side by side: what is there, missing or out of date."""
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import paths
 from docketry.operators.keyed import flag_members, latest
 from docketry.operators.manifest import ARCHIVE_ORDER, DOCUMENT, RECORD, with_page_term, with_path, word_documents
+from docketry.operators.triage import undecoded_names
 from docketry.operators.volume import FILE, totals
 from docketry.settings import DEFAULT_RULES, TEXT_SUFFIX, UNKNOWN_TERM, Rules
 
+_STATES = ("extracted", "quarantined", "pending")
+
 
 def stored_texts(text_files: DataFrame, *kept: str) -> DataFrame:
     """The documents that have a file under exactly their name plus ``.txt``."""
@@ -48,28 +52,51 @@ def catalog(
     )
 
 
+def _listed_documents(manifest: DataFrame, text_files: DataFrame, quarantine: DataFrame, rules: Rules) -> DataFrame:
+    """Each listed Word document, once per term, and its ``state``: ``extracted``, ``quarantined`` or ``pending``."""
+    documents = with_page_term(word_documents(manifest, rules), manifest, rules).select(*DOCUMENT, "term").distinct()
+    documents = flag_members(documents, stored_texts(text_files), "extracted")
+    documents = flag_members(documents, quarantine.select("doc_name"), "quarantined")
+    state = F.when(F.col("extracted"), "extracted").when(F.col("quarantined"), "quarantined").otherwise("pending")
+    return documents.select(*DOCUMENT, "term", state.alias("state"))
+
+
+def _tallies(column: str, *values: str) -> list[Column]:
+    return [F.count_if(F.col(column) == value).alias(f"n_{value}") for value in values]
+
+
 def coverage_per_term(
     manifest: DataFrame, text_files: DataFrame, quarantine: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per source and term, how many listed Word documents are extracted, quarantined or pending."""
-    documents = with_page_term(word_documents(manifest, rules), manifest, rules).select(*DOCUMENT, "term").distinct()
-    documents = flag_members(documents, stored_texts(text_files), "extracted")
-    documents = flag_members(documents, quarantine.select("doc_name"), "quarantined")
-    extracted, quarantined = F.col("extracted"), F.col("quarantined")
-    return documents.groupBy("source", "term").agg(
-        F.count("*").alias("n_documents"),
-        F.count_if(extracted).alias("n_extracted"),
-        F.count_if(~extracted & quarantined).alias("n_quarantined"),
-        F.count_if(~extracted & ~quarantined).alias("n_pending"),
-        (F.count_if(extracted) / F.count("*")).alias("coverage"),
-    )
+    per_term = _listed_documents(manifest, text_files, quarantine, rules).groupBy("source", "term")
+    counts = per_term.agg(F.count("*").alias("n_documents"), *_tallies("state", *_STATES))
+    return counts.withColumn("coverage", F.col("n_extracted") / F.col("n_documents"))
+
+
+def backlog_per_term(
+    manifest: DataFrame, state: Mapping[str, DataFrame], retries: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The counts of :func:`coverage_per_term`, with pending documents split by what they wait for."""
+    documents = _listed_documents(manifest, state["text_files"], state["quarantine"], rules)
+    documents = flag_members(documents, undecoded_names(state["download_log"]), "undecoded")
+    documents = flag_members(documents, retries.select(*DOCUMENT), "failed")
+    reason = F.when(F.col("undecoded"), "awaiting_decoder").when(F.col("failed"), "retry").otherwise("other")
+    per_term = documents.withColumn("reason", F.when(F.col("state") == "pending", reason)).groupBy("source", "term")
+    reasons = _tallies("reason", "awaiting_decoder", "retry", "other")
+    return per_term.agg(F.count("*").alias("n_documents"), *_tallies("state", *_STATES), *reasons)
+
+
+def latest_listings(manifest: DataFrame, *kept: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each text file that a listing would give, the ``term`` and the ``kept`` columns of its latest listing."""
+    file_name = paths.text_name("doc_name").alias("file_name")
+    listings = with_path(manifest).select("source", file_name, *ARCHIVE_ORDER, *kept)
+    return with_page_term(latest(listings, FILE, ARCHIVE_ORDER), manifest, rules).select(*FILE, *kept, "term")
 
 
 def volume_by_term(measured: DataFrame, manifest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Files, bytes and words per source and term. A file has the term of its latest listing, else -1."""
-    listings = with_path(manifest).select("source", paths.text_name("doc_name").alias("file_name"), *ARCHIVE_ORDER)
-    terms = with_page_term(latest(listings, FILE, ARCHIVE_ORDER), manifest, rules).select(*FILE, "term")
-    files = measured.join(terms, FILE, "left").fillna(UNKNOWN_TERM, ["term"])
+    files = measured.join(latest_listings(manifest, rules=rules), FILE, "left").fillna(UNKNOWN_TERM, ["term"])
     return files.groupBy("source", "term").agg(*totals()).drop("n_unreadable")
 
 
@@ -107,12 +134,12 @@ def reconcile(text_files: DataFrame, download_log: DataFrame, manifest: DataFram
     )
 
 
-def outdated_texts(text_files: DataFrame, listings: DataFrame) -> DataFrame:
-    """The texts that are older than the latest ``updated_at`` among the listings of their document."""
+def outdated_texts(text_files: DataFrame, listings: DataFrame, *kept: str) -> DataFrame:
+    """The texts that are older than their document's latest listing, with its time, path and ``kept`` columns."""
     changes = (
         with_path(listings.where(F.col("updated_at").isNotNull()))
         .groupBy("source", paths.text_name("doc_name").alias("file_name"))
-        .agg(F.max(F.struct("updated_at", "file_path")).alias("change"))
+        .agg(F.max(F.struct("updated_at", "file_path", *kept)).alias("change"))
     )
     outdated = text_files.join(changes, FILE).where(F.col("change.updated_at") > F.col("modified_at"))
     return outdated.select(*FILE, "modified_at", "change.*")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docketry.functions import paths, text
 from docketry.functions.values import HOUR_SECONDS, period_start
 from docketry.operators.keyed import latest
+from docketry.runtime import materialize
 
 # Adds http_status, content, error and fetched_at to rows that have a file_path.
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -36,13 +37,17 @@ def latest_answers(file_responses: DataFrame) -> DataFrame:
 
 
 def recorded_fetcher(file_responses: DataFrame) -> Fetcher:
-    """A fetcher that serves each path's latest recorded answer. Bytes are joined last and move once."""
+    """A fetcher that serves each path's latest recorded answer.
+
+    The answers are chosen without their bytes and stored, so Spark knows how few they are and can
+    drop all other bytes where they are read.
+    """
 
     def fetch(queue: DataFrame) -> DataFrame:
-        bodies = as_downloads(file_responses).where(delivered()).select("file_path", "fetch_id", "content")
+        chosen = materialize(queue.join(latest_answers(file_responses), "file_path", "left"), "chosen")
+        bodies = file_responses.join(chosen.where(delivered()).select("fetch_id"), "fetch_id", "left_semi")
         return (
-            queue.join(latest_answers(file_responses), "file_path", "left")
-            .join(bodies, ["file_path", "fetch_id"], "left")
+            chosen.join(bodies.select(F.col("url").alias("file_path"), "content"), "file_path", "left")
             .withColumn("error", F.when(F.col("http_status").isNull(), NO_ANSWER))
             .drop("fetch_id")
         )
@@ -96,11 +101,14 @@ def hourly_health(file_responses: DataFrame) -> DataFrame:
     return hours.withColumn("failure_rate", (F.col("n_refused") + F.col("n_timeouts")) / F.col("n_attempts"))
 
 
-def delivery_delays(listings: DataFrame, file_responses: DataFrame, within_seconds: int = HOUR_SECONDS) -> DataFrame:
+def delivery_delays(
+    listings: DataFrame, file_responses: DataFrame, within_seconds: int = HOUR_SECONDS, n_salts: int = 8
+) -> DataFrame:
     """Match each listed record with the deliveries of its file that follow within the time limit.
 
     A match lies in the listing's clock period or the next, so the period is part of the join key.
-    That spreads a popular path over tasks and compares only rows that are close in time.
+    That compares only rows that are close in time. Spark cannot split a hot key of a stream, so each
+    path's listings are dealt to ``n_salts`` keys, and its deliveries go to all of them.
     """
     limit = within_seconds * 1_000_000
     listed_at, fetched_at = F.unix_micros("received_at"), F.unix_micros("fetched_at")
@@ -109,13 +117,15 @@ def delivery_delays(listings: DataFrame, file_responses: DataFrame, within_secon
         *["response_id", "pos", "source", "received_at"],
         F.col("file_path").alias("url"),
         F.explode(F.array(own_period, own_period + limit)).alias("period"),
+        F.pmod(F.hash("response_id", "pos"), F.lit(n_salts)).alias("salt"),
     )
     deliveries = file_responses.where(delivered()).select(
         *["fetch_id", "source", "url", "fetched_at"],
         F.unix_micros(period_start(F.col("fetched_at"), within_seconds)).alias("period"),
+        F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))).alias("salt"),
     )
     return (
-        listed.join(deliveries, ["source", "url", "period"])
+        listed.join(deliveries, ["source", "url", "period", "salt"])
         .where((fetched_at - listed_at).between(0, limit))
         .select("response_id", "pos", "fetch_id", "source", F.floor((fetched_at - listed_at) / 1000).alias("delay_ms"))
     )

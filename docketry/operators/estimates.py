@@ -66,48 +66,44 @@ def heavy_owners(manifest: DataFrame, k: int = 20) -> DataFrame:
     return heaviest.join(all_rows, "source").select("source", "place", "owner_id", "approx_rows", "n_rows")
 
 
-def _lot() -> Column:
-    """A file's place in a fixed random order."""
-    return F.xxhash64("file_name").alias("lot")
+def _turn() -> Column:
+    """A file's place in a fixed random order in which larger files tend to come earlier."""
+    lot = (F.shiftrightunsigned(F.xxhash64("file_name"), 11) + 1) / 2.0**53
+    return (lot / (F.col("n_bytes") + 1)).alias("turn")
 
 
-def sample_files(text_files: DataFrame, one_in: int = 10, at_least: int = 200) -> DataFrame:
-    """Choose one in ``one_in`` of each source's files, but ``at_least`` so many, by name and size alone.
+def sample_files(sizes: DataFrame, one_in: int = 10, at_least: int = 200) -> DataFrame:
+    """Choose one in ``one_in`` of each source's files, but ``at_least`` so many, by name and ``n_bytes`` alone.
 
-    The largest files, which could each sway the total, make up a quarter of the sample and are
-    ``certain``. The rest is drawn by lot from the others.
+    This is priority sampling (Duffield, Lund and Thorup, 2007). A file's chance follows its size, so
+    those that could each sway the total are all chosen, and one ranking is enough.
     """
-    sizes = materialize(text_files.select(*FILE, byte_count("content").alias("size"), _lot()), "sizes")
+    sizes = materialize(sizes.select(*FILE, "n_bytes", _turn()), "sizes")
     n_files = F.count("*")
     plans = sizes.groupBy("source").agg(
         n_files.alias("n_files"),
-        F.sum("size").alias("source_bytes"),
+        F.sum("n_bytes").alias("source_bytes"),
         F.least(n_files, F.greatest(F.ceil(n_files / one_in), F.lit(at_least))).alias("wanted"),
     )
-    by_size = lookup(running_totals(sizes, ["source"], ["size", "file_name"], rank=F.lit(1)), plans, ["source"])
-    by_size = by_size.withColumn("drawn", F.col("rank") <= F.col("n_files") - F.floor(F.col("wanted") / 4))
-    in_turn = running_totals(by_size, ["source"], ["drawn", "lot", "file_name"], turn=F.lit(1))
-    chosen = in_turn.where(F.col("turn") <= F.col("wanted"))
-    return chosen.select(*FILE, "size", (~F.col("drawn")).alias("certain"), "n_files", "source_bytes")
+    ranked = lookup(running_totals(sizes, ["source"], ["turn", "file_name"], rank=F.lit(1)), plans, ["source"])
+    return ranked.where(F.col("rank") <= F.col("wanted")).drop("rank", "wanted")
 
 
 def estimate_words(text_files: DataFrame, sample: DataFrame) -> DataFrame:
-    """Count the sample's words, and give the other bytes the words per byte of the files drawn by lot.
+    """Count the sample's words, and give the other bytes its words per byte.
 
-    The sample is found again by two cut-offs per source, so one row per source moves and no text does.
+    A file's rate weighs by the unread bytes that it stands for, which are none if it was sure to be chosen.
+    The sample is found again by one cut-off per source, so one row per source moves and no text does.
     """
-    certain = F.col("certain")
-    by_size, by_lot = F.struct("size", "file_name"), F.struct(_lot(), "file_name")
-    cut_offs = sample.groupBy("source", "n_files", "source_bytes").agg(
-        F.min(F.when(certain, by_size)).alias("least_certain"), F.max(F.when(~certain, by_lot)).alias("last_drawn")
-    )
+    last = F.max(F.struct("turn", "file_name")).alias("last")
+    cut_offs = sample.groupBy("source", "n_files", "source_bytes").agg(last)
     sampled = (
         lookup(text_files, materialize(cut_offs, "cut-offs"), ["source"], "inner")
-        .withColumn("size", byte_count("content"))
-        .withColumn("certain", (by_size >= F.col("least_certain")).eqNullSafe(True))
-        .where(certain | (by_lot <= F.col("last_drawn")))
+        .withColumn("n_bytes", byte_count("content"))
+        .where(F.struct(_turn(), "file_name") <= F.col("last"))
     )
-    density = F.try_divide(F.sum(F.when(~certain, F.col("n_words"))), F.sum(F.when(~certain, F.col("n_bytes"))))
+    unread_files = F.greatest(1 / (F.col("last.turn") * (F.col("n_bytes") + 1)) - 1, F.lit(0.0)).cast("decimal(24, 6)")
+    density = F.try_divide(*(F.sum(unread_files * F.col(name)).cast("double") for name in ("n_words", "n_bytes")))
     unread_words = F.zeroifnull(density) * (F.col("source_bytes") - F.sum("n_bytes"))
     return (
         measure(sampled)

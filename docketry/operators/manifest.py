@@ -124,10 +124,7 @@ def format_matrix(counts: DataFrame, formats: Sequence[str] = MAIN_FORMATS) -> D
 
 
 def cursor_ranges(manifest: DataFrame, n_slices: int = 16) -> DataFrame:
-    """Cut each feed into up to ``n_slices`` ranges of whole pages and similar size.
-
-    A range is crawled from its ``resume_link`` up to its ``stop_link``, where the next one starts.
-    """
+    """Cut each feed into up to ``n_slices`` ranges of whole pages and similar size, each with its ``resume_link``."""
     pages = manifest.groupBy(*PAGE).agg(F.count_distinct("pos").alias("size"), F.max("record_id").alias("last_id"))
     pages = materialize(pages, "page-sizes")
     totals = pages.groupBy("source").agg(F.sum("size").alias("total"))
@@ -136,9 +133,13 @@ def cursor_ranges(manifest: DataFrame, n_slices: int = 16) -> DataFrame:
         .groupBy("source", F.expr(f"int({n_slices:d} * (so_far - size) div total)").alias("slice_no"))
         .agg(F.count("*").alias("n_pages"), F.sum("size").alias("n_records"), F.max("last_id").alias("last_record_id"))
     )
-    in_order = Window.partitionBy("source").orderBy("slice_no")
-    resume_link = F.concat(F.lit("?$skiptoken="), F.lag("last_record_id").over(in_order).cast("string"), F.lit("L"))
-    return slices.withColumn("resume_link", resume_link).withColumn("stop_link", F.lead("resume_link").over(in_order))
+    last_before = F.lag("last_record_id").over(Window.partitionBy("source").orderBy("slice_no"))
+    return slices.withColumn("resume_link", F.concat(F.lit("?$skiptoken="), last_before.cast("string"), F.lit("L")))
+
+
+def with_stop_links(slices: DataFrame) -> DataFrame:
+    """Give each of the :func:`cursor_ranges` the ``stop_link`` at which the next one of its feed starts."""
+    return slices.withColumn("stop_link", F.lead("resume_link").over(Window.partitionBy("source").orderBy("slice_no")))
 
 
 def version_history(manifest: DataFrame) -> DataFrame:

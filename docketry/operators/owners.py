@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import paths
-from docketry.operators.coverage import stored_texts
+from docketry.functions.odata import Field
+from docketry.operators.coverage import latest_listings, stored_texts
 from docketry.operators.graphs import roll_up_tree
 from docketry.operators.keyed import flag_members, lookup
 from docketry.operators.manifest import PAGE, with_page_term
-from docketry.operators.records import COMMITTEE_FEED, OWNED_FEEDS, RECORD_ID, SESSION_FEED, TERM, current_records
+from docketry.operators.records import COMMITTEE_FEED, NAME, OWNED_FEEDS, RECORD_ID, SESSION_FEED, TERM, current_records
+from docketry.operators.volume import FILE
 from docketry.runtime import materialize
-from docketry.settings import DEFAULT_RULES, Rules
+from docketry.settings import DEFAULT_RULES, UNKNOWN_TERM, Rules
 
 
 def coverage_per_session(
@@ -32,16 +34,32 @@ def coverage_per_session(
     return known.join(counts, "session_id", "full").fillna({"in_metadata": False, "n_records": 0, "n_extracted": 0})
 
 
-def owner_terms(metadata_responses: DataFrame, owned_feeds: dict[str, str] = OWNED_FEEDS) -> DataFrame:
-    """Each owner's ``owner_term`` by the metadata, under the ``source`` of the documents that it owns."""
-    schema = (RECORD_ID._replace(column="owner_id"), TERM._replace(column="owner_term"))
+def owner_table(metadata_responses: DataFrame, owned_feeds: dict[str, str] = OWNED_FEEDS) -> DataFrame:
+    """Each session and committee by the metadata, under the ``source`` of the documents that it owns."""
+    schema = [field._replace(column=f"owner_{field.name.lower()}") for field in (RECORD_ID, NAME, TERM)]
+    start = Field("Start", "session_started_at", "timestamp")
     per_feed = [
-        current_records(metadata_responses, feed, schema).withColumn("source", F.lit(source))
+        current_records(metadata_responses, feed, (*schema, start)).withColumns(
+            {"source": F.lit(source), start.column: F.when(F.lit(feed == SESSION_FEED), F.col(start.column))}
+        )
         for feed, source in owned_feeds.items()
     ]
     return reduce(DataFrame.unionByName, per_feed)
 
 
+def owner_terms(metadata_responses: DataFrame, owned_feeds: dict[str, str] = OWNED_FEEDS) -> DataFrame:
+    """The ``owner_term`` of each row of :func:`owner_table`."""
+    return owner_table(metadata_responses, owned_feeds).select("owner_id", "owner_term", "source")
+
+
+def annotate_texts(texts: DataFrame, manifest: DataFrame, owners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Give each text its latest record, term and owner. These are put together first, so a text is joined once."""
+    listings = latest_listings(manifest, "record_id", "owner_id", "kind", "title", rules=rules)
+    columns = [*listings.columns, *owners.drop("source", "owner_id").columns]
+    notes = lookup(listings, owners, ["source", "owner_id"]).select(*columns)
+    return texts.join(notes, FILE, "left").fillna(UNKNOWN_TERM, ["term"])
+
+
 def check_terms(manifest: DataFrame, owners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per source and page term, how many rows have an owner of the same term, of another, or of none."""
     rows = with_page_term(manifest.select(*PAGE, "pos", "owner_id").distinct(), manifest, rules)

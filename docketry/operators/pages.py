@@ -67,6 +67,12 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     return parse_responses(responses).where(~F.col("valid")).select(*responses.columns, verdict().alias("verdict"))
 
 
+def summarize_responses(responses: DataFrame) -> DataFrame:
+    """The parsed responses with their ``verdict`` and the ``sha256`` of their body, which only rejected ones keep."""
+    kept = {"verdict": verdict(), "sha256": F.sha2("body", 256), "body": F.when(~F.col("valid"), F.col("body"))}
+    return parse_responses(responses).withColumns(kept)
+
+
 def validate_responses(responses: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each response's verdict. A page gets its size, feed, next request and name, and any other keeps its body."""
     return parse_responses(responses).select(
@@ -183,10 +189,3 @@ def crawl_progress(responses: DataFrame) -> DataFrame:
         (~F.max(F.struct(*RECENCY, "valid"))["valid"]).alias("failing"),
         F.max("received_at").alias("last_received_at"),
     )
-
-
-def ranges_to_resume(ranges: DataFrame, progress: DataFrame) -> DataFrame:
-    """The ranges that :func:`crawl_progress` does not show as finished, each moved on to its latest link."""
-    cursors = ranges.join(progress.select("range_id", "next_link", "finished"), "range_id", "left")
-    unfinished = cursors.where(~F.col("finished").eqNullSafe(True))
-    return unfinished.withColumn("resume_link", F.coalesce("next_link", "resume_link")).select(*ranges.columns)

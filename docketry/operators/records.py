@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.odata import Field, typed_columns
+from docketry.functions.odata import Field, record_fields, typed_columns
 from docketry.operators.keyed import flag_members, latest
 from docketry.operators.pages import RECENCY, explode_records, valid_pages
 
@@ -52,11 +52,27 @@ COMMITTEE_SCHEMA = (
 OWNED_FEEDS = {SESSION_FEED: "plenum", COMMITTEE_FEED: "committees"}
 
 
-def typed_records(responses: DataFrame, schema: Sequence[Field], *, keep_empty: bool = False) -> DataFrame:
-    """Every record of every valid response, with its place, its JSON and the columns of ``schema``."""
-    return explode_records(valid_pages(responses), keep_empty=keep_empty).select(
-        "response_id", "pos", "source", "received_at", "record", *typed_columns(F.col("fields"), schema)
-    )
+def page_records(pages: DataFrame, schema: Sequence[Field], *kept: str, keep_empty: bool = False) -> DataFrame:
+    """Every record of parsed pages, with its place, its JSON, the columns of ``schema`` and those ``kept``."""
+    columns = dict.fromkeys(["response_id", "pos", "source", "received_at", "record", *kept])
+    return explode_records(pages, keep_empty=keep_empty).select(*columns, *typed_columns(F.col("fields"), schema))
+
+
+def typed_records(responses: DataFrame, schema: Sequence[Field]) -> DataFrame:
+    """The :func:`page_records` of every valid response."""
+    return page_records(valid_pages(responses), schema)
+
+
+def dated_listings(manifest: DataFrame, responses: DataFrame) -> DataFrame:
+    """Path, id, kind and time of change of every record, archived or newly crawled."""
+    columns = ["source", "file_path", "updated_at", "record_id", "kind"]
+    return manifest.select(columns).union(typed_records(responses, DOCUMENT_FIELDS).select(columns))
+
+
+def logged_fields(download_log: DataFrame) -> DataFrame:
+    """One row per entry and non-null field of the whole ``record`` that it keeps. Entries without one give none."""
+    fields = F.explode(record_fields(F.col("record"))).alias("field_name", "field_value")
+    return download_log.select("source", "doc_name", "status", "logged_at", fields).dropna(subset="field_value")
 
 
 def stack_feeds(responses: DataFrame, schemas: Mapping[str, Sequence[Field]] = DOCUMENT_SCHEMAS) -> DataFrame:

@@ -8,8 +8,8 @@ from docketry.operators.pages import of_feeds
 from docketry.operators.volume import measure
 from docketry.runtime import spread, work_dir
 from docketry.settings import DEFAULT_RULES, Rules
+from docketry.sources.data_folder import DataFolder
 from docketry.sources.store import publish
-from docketry.sources.tables import DataFolder
 
 
 def document_catalog(
@@ -44,9 +44,7 @@ def store_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None
 def stale_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the texts whose record has changed since they were extracted."""
     data = DataFolder(spark, data_dir)
-    columns = ["source", "file_path", "updated_at"]
-    crawled = records.typed_records(data["feed_responses"], [records.FILE_PATH, records.UPDATED])
-    return coverage.outdated_texts(data["text_files"], data["manifest"].select(columns).union(crawled.select(columns)))
+    return coverage.outdated_texts(data["text_files"], records.dated_listings(data["manifest"], data["feed_responses"]))
 
 
 def session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,21 @@ from pyspark.sql import functions as F
 
 from docketry.jobs.archive import archive_feeds
 from docketry.jobs.build import build_corpus
-from docketry.jobs.ingest import decode_stored, ingest
-from docketry.jobs.reports import report_archive_folder, report_volume
+from docketry.jobs.crawl import crawl_documents
+from docketry.jobs.documents import publish_annotated
+from docketry.jobs.ingest import Ingest, decode_stored, ingest
+from docketry.jobs.refresh import refresh_texts
+from docketry.jobs.reports import archive_as_json_lines, report_archive_folder, report_backlog, report_volume
+from docketry.operators.chains import recorded_pager
 from docketry.operators.downloads import recorded_fetcher
+from docketry.operators.owners import owner_table
+from docketry.operators.pages import of_feeds
+from docketry.operators.records import dated_listings, logged_fields
 from docketry.runtime import spread, work_dir
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.corpus import Corpus
+from docketry.sources.data_folder import DataFolder
 from docketry.sources.decoders import Decoder, LegacyDecoder
-from docketry.sources.loose_files import export_pages
-from docketry.sources.tables import DataFolder
 
 
 def corpus_ingest(
@@ -46,6 +52,59 @@ def stored_original_decoding(
     return entries.select("source", "doc_name", "status", "n_words")
 
 
+def resumable_crawl(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Crawl every recorded document range, with a stop after two pages of each and a restart from the cursors."""
+    data = DataFolder(spark, data_dir)
+    out_dir = out_dir or work_dir(spark, "crawl")
+    corpus = Corpus(spark, f"{out_dir}/corpus", data.state())
+    job = Ingest(corpus, data["feeds"], recorded_fetcher(data["file_responses"]), rules)
+    ranges, pager = data["feed_ranges"].drop("resume_link"), recorded_pager(data["feed_responses"])
+    crawl_documents(ranges, pager, job, out_dir, pages_per_leg=2, max_legs=1)
+    return crawl_documents(ranges, pager, job, out_dir)
+
+
+def crawled_corpus_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Ingest the crawl into a corpus that adopts the earlier tables, and tell from it what is done and what waits."""
+    data = DataFolder(spark, data_dir)
+    out_dir = out_dir or work_dir(spark, "backlog")
+    corpus = Corpus(spark, f"{out_dir}/corpus", data.state() | {"manifest": data["manifest"].distinct()})
+    corpus.adopt()
+    Ingest(corpus, data["feeds"], recorded_fetcher(data["file_responses"]), rules).run(data["feed_responses"])
+    return report_backlog(spark, f"{out_dir}/corpus", f"{out_dir}/reports", rules)
+
+
+def download_log_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Ingest the crawl, and read every field of each attempted record back from the download log."""
+    out_dir = out_dir or work_dir(spark, "corpus")
+    corpus_ingest(spark, data_dir, out_dir, rules)
+    return logged_fields(Corpus(spark, out_dir).read("download_log"))
+
+
+def stale_text_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Download again the documents whose record changed after extraction. A failed attempt keeps the old text."""
+    data = DataFolder(spark, data_dir)
+    corpus = Corpus(spark, out_dir or work_dir(spark, "corpus"), data.state())
+    listings = dated_listings(data["manifest"], data["feed_responses"])
+    return refresh_texts(corpus, listings, recorded_fetcher(data["file_responses"]), rules)
+
+
+def annotated_corpus(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish every readable text with its record, parliamentary term and session or committee, as one table."""
+    data = DataFolder(spark, data_dir)
+    text_files, owners = of_feeds(data["text_files"], data["feeds"]), owner_table(data["metadata_responses"])
+    return publish_annotated(text_files, data["manifest"], owners, out_dir or work_dir(spark, "annotated"), rules)
+
+
 def metadata_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive every page that the links of the metadata feeds lead to."""
     data = DataFolder(spark, data_dir)
@@ -59,8 +118,8 @@ def format_report(
     """Archive the responses as JSON files, then write from them one CSV of term and format counts per source."""
     data = DataFolder(spark, data_dir)
     out_dir = out_dir or work_dir(spark, "format-report")
-    export_pages(spread(data["feed_responses"]), f"{out_dir}/json", F.col("response_id").cast("string"))
-    return report_archive_folder(f"{out_dir}/json", data["feeds"], out_dir, rules)
+    archive_dir = archive_as_json_lines(spread(data["feed_responses"]), f"{out_dir}/json")
+    return report_archive_folder(archive_dir, data["feeds"], out_dir, rules, json_lines=True)
 
 
 def volume_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,9 +9,9 @@ from docketry.operators import downloads, extraction, triage
 from docketry.operators.pages import of_feeds
 from docketry.runtime import work_dir
 from docketry.settings import DEFAULT_RULES, Rules
+from docketry.sources.data_folder import DataFolder
 from docketry.sources.decoders import Decoder, LegacyDecoder
 from docketry.sources.store import publish
-from docketry.sources.tables import DataFolder
 
 
 def triage_documents(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -9,8 +9,8 @@ from docketry.operators.triage import pending_downloads
 from docketry.operators.volume import measure
 from docketry.runtime import spread, work_dir
 from docketry.settings import DEFAULT_RULES, Rules
+from docketry.sources.data_folder import DataFolder
 from docketry.sources.store import publish
-from docketry.sources.tables import DataFolder
 
 
 def approx_distinct_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,9 +31,9 @@ def approx_heavy_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_word_estimate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate each source's words from a tenth of its files, and write which files those were."""
-    text_files = DataFolder(spark, data_dir)["text_files"]
-    sample = publish(estimates.sample_files(text_files), out_dir or work_dir(spark, "sample"))
-    return estimates.estimate_words(text_files, sample)
+    data = DataFolder(spark, data_dir)
+    sample = publish(estimates.sample_files(data.text_sizes()), out_dir or work_dir(spark, "sample"))
+    return estimates.estimate_words(data["text_files"], sample)
 
 
 def term_imputation(

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.odata import link_token
-from docketry.jobs.archive import merge_pages, page_archive
+from docketry.jobs.archive import merge_pages
 from docketry.operators import pages, records
-from docketry.operators.chains import walk_ranges
+from docketry.operators.chains import ranges_to_resume, walk_ranges
 from docketry.operators.ordered import instalments
 from docketry.runtime import materialize, work_dir
 from docketry.settings import DEFAULT_RULES, Rules
+from docketry.sources.data_folder import DataFolder
+from docketry.sources.page_archive import PageArchive
 from docketry.sources.store import publish
-from docketry.sources.tables import DataFolder
 
 
 def feed_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,7 +56,7 @@ def page_validation(
 
 def page_archive_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_loads: int = 2) -> DataFrame:
     """Merge the responses into the page archive load by load, so that each page's newest copy remains."""
-    archive = page_archive(spark, out_dir or work_dir(spark, "archive"))
+    archive = PageArchive(spark, out_dir or work_dir(spark, "archive"))
     for responses in instalments(DataFolder(spark, data_dir)["feed_responses"], "response_id", n_loads):
         merge_pages(archive, responses)
     return archive.current().select("range_id", "page_name", "source", "response_id", "received_at", "body")
@@ -104,7 +105,6 @@ def feed_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_crawl_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the document ranges that the next crawl has to take up, each with the link to start from."""
+    """List the document ranges whose chain breaks off, each with the link to go on from, and mark those that loop."""
     data = DataFolder(spark, data_dir)
-    ranges = pages.of_feeds(data["feed_ranges"], data["feeds"]).select("range_id", "source", "resume_link")
-    return pages.ranges_to_resume(ranges, pages.crawl_progress(data["feed_responses"]))
+    return ranges_to_resume(pages.of_feeds(data["feed_ranges"], data["feeds"]), data["feed_responses"])

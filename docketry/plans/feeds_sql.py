@@ -118,11 +118,8 @@ FROM numbered GROUP BY range_id, skip_token, streak HAVING n_failures > 0
 """
 
 NEXT_CRAWL_RANGES = f"""
-WITH {FEED},
-newest AS (
-    SELECT range_id, response_id, next_link FROM valid_pages
-    QUALIFY row_number() OVER (PARTITION BY range_id ORDER BY received_at DESC, response_id DESC) = 1)
-SELECT range_id, source, coalesce(next_link, resume_link) AS resume_link
-FROM feed_ranges LEFT JOIN newest USING (range_id)
-WHERE source IN {DOCUMENT_FEEDS} AND (response_id IS NULL OR next_link IS NOT NULL)
+SELECT range_id, source, coalesce(a.end_state, 'missing') AS end_state, stop_token,
+    a.end_state IS DISTINCT FROM 'loop' AS resumable, if(resumable, '?$skiptoken=' || stop_token, NULL) AS resume_link
+FROM feed_ranges LEFT JOIN ({FEED_CHAIN_AUDIT}) a USING (range_id)
+WHERE source IN {DOCUMENT_FEEDS} AND a.end_state IS DISTINCT FROM 'complete'
 """

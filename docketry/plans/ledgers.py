@@ -8,8 +8,8 @@ from docketry.operators.coverage import review_quarantine
 from docketry.operators.ledgers import group_errors, split_into_runs
 from docketry.operators.triage import pending_retries
 from docketry.runtime import work_dir
+from docketry.sources.data_folder import DataFolder
 from docketry.sources.store import publish
-from docketry.sources.tables import DataFolder
 
 
 def download_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

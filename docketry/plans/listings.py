@@ -8,8 +8,8 @@ from docketry.operators import manifest
 from docketry.operators.pages import of_feeds
 from docketry.runtime import concurrently, work_dir
 from docketry.settings import DEFAULT_RULES, Rules
+from docketry.sources.data_folder import DataFolder
 from docketry.sources.store import publish
-from docketry.sources.tables import DataFolder
 
 
 def _document_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def term_format_matrix(spark: SparkSession, data_dir: str, rules: Rules = DEFAUL
 
 def plan_cursor_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each document feed into cursor ranges of similar size, for a parallel crawl."""
-    return manifest.cursor_ranges(_document_listings(spark, data_dir)).drop("stop_link")
+    return manifest.cursor_ranges(_document_listings(spark, data_dir))
 
 
 def manifest_page_replace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

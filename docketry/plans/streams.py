@@ -1,5 +1,6 @@
-"""The stream jobs, backfilled from a data folder with a stop and a restart between instalments."""
+"""The stream jobs over a data folder: read in place, or backfilled with a stop and a restart between instalments."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,16 @@ from docketry.operators.downloads import recorded_fetcher
 from docketry.runtime import work_dir
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.corpus import Corpus
-from docketry.sources.tables import DataFolder
+from docketry.sources.data_folder import STREAM_BATCH_BYTES, DataFolder
 from docketry.streaming import monitors
 from docketry.streaming.ingest import archive_stream, ingest_stream
 from docketry.streaming.replay import backfill
 
 
+def _n_instalments(data: DataFolder, name: str, at_least: int = 2) -> int:
+    return max(at_least, math.ceil(data.stored_bytes(name) / STREAM_BATCH_BYTES))
+
+
 def corpus_ingest_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -23,15 +28,15 @@ def corpus_ingest_restart(
     out_dir = out_dir or work_dir(spark, "corpus-stream")
     corpus = Corpus(spark, f"{out_dir}/corpus", data.state())
     job = partial(ingest_stream, ingest=Ingest(corpus, data["feeds"], recorded_fetcher(data["file_responses"]), rules))
-    entries = backfill(job, [(data["feed_responses"], "response_id")], out_dir, count=3)
+    entries = backfill(job, data["feed_responses"], "response_id", out_dir, _n_instalments(data, "feed_responses", 3))
     return entries.select("source", "doc_name", "response_id", "file_path", "status", "n_words")
 
 
 def metadata_archive_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the metadata archive current from a stream of responses."""
-    responses = DataFolder(spark, data_dir)["metadata_responses"]
+    data, name = DataFolder(spark, data_dir), "metadata_responses"
     out_dir = out_dir or work_dir(spark, "metadata-stream")
-    archive = backfill(archive_stream, [(responses, "response_id")], out_dir, count=3)
+    archive = backfill(archive_stream, data[name], "response_id", out_dir, _n_instalments(data, name, 3))
     return archive.select("range_id", "page_name", "source", "response_id", "received_at", "n_records")
 
 
@@ -40,14 +45,14 @@ def stream_format_counts(
 ) -> DataFrame:
     """Keep the counts per term and format current as pages arrive."""
     data = DataFolder(spark, data_dir)
-    job = partial(monitors.track_formats, feeds=data["feeds"], rules=rules)
-    return backfill(job, [(data["feed_responses"], "received_at")], out_dir or work_dir(spark, "formats"))
+    out_dir = out_dir or work_dir(spark, "formats")
+    return monitors.track_formats(data.stream("feed_responses"), data["feeds"], out_dir, rules).caught_up()
 
 
 def stream_corpus_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track the corpus's daily growth as texts land."""
-    text_files = DataFolder(spark, data_dir)["text_files"]
-    return backfill(monitors.track_volume, [(text_files, "modified_at")], out_dir or work_dir(spark, "growth"))
+    text_files = DataFolder(spark, data_dir).stream("text_files")
+    return monitors.track_volume(text_files, out_dir or work_dir(spark, "growth")).caught_up()
 
 
 def stream_fetch_queue(
@@ -58,29 +63,31 @@ def stream_fetch_queue(
     standing = {name: data[name] for name in ("feeds", "text_files", "quarantine")}
     listings = data["manifest"].select("source", "file_path", "archived_at")
     job = partial(monitors.request_downloads, rules=rules, **standing)
-    return backfill(job, [(listings, "archived_at")], out_dir or work_dir(spark, "requests"))
+    out_dir = out_dir or work_dir(spark, "requests")
+    return backfill(job, listings, "archived_at", out_dir, _n_instalments(data, "manifest"))
 
 
 def stream_download_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each document's latest download status from the stream of log entries."""
-    download_log = DataFolder(spark, data_dir)["download_log"]
-    return backfill(monitors.track_downloads, [(download_log, "batch_id")], out_dir or work_dir(spark, "statuses"))
+    data, name = DataFolder(spark, data_dir), "download_log"
+    out_dir = out_dir or work_dir(spark, "statuses")
+    return backfill(monitors.track_downloads, data[name], "batch_id", out_dir, _n_instalments(data, name))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the file server's hourly failure rate and delivered volume."""
-    file_responses = DataFolder(spark, data_dir)["file_responses"]
-    return backfill(monitors.track_health, [(file_responses, "fetched_at")], out_dir or work_dir(spark, "health"))
+    file_responses = DataFolder(spark, data_dir).stream("file_responses")
+    return monitors.track_health(file_responses, out_dir or work_dir(spark, "health")).caught_up()
 
 
 def stream_crawl_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each range's progress and the link from which its crawl can go on."""
-    responses = DataFolder(spark, data_dir)["feed_responses"]
-    return backfill(monitors.track_crawl, [(responses, "received_at")], out_dir or work_dir(spark, "cursors"))
+    responses = DataFolder(spark, data_dir).stream("feed_responses")
+    return monitors.track_crawl(responses, out_dir or work_dir(spark, "cursors")).caught_up()
 
 
 def stream_fetch_delay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join the streams of listings and downloads, to measure how soon a listed document is delivered."""
     data = DataFolder(spark, data_dir)
-    tables = [(data["feed_responses"], "received_at"), (data["file_responses"].drop("content"), "fetched_at")]
-    return backfill(monitors.match_deliveries, tables, out_dir or work_dir(spark, "delays"))
+    out_dir = out_dir or work_dir(spark, "delays")
+    return monitors.match_deliveries(data.stream("feed_responses"), data.stream("file_responses"), out_dir).caught_up()

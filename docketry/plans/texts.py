@@ -7,7 +7,7 @@ from docketry.operators import coverage, volume
 from docketry.operators.pages import of_feeds
 from docketry.runtime import spread, work_dir
 from docketry.settings import DEFAULT_RULES, Rules
-from docketry.sources.tables import DataFolder
+from docketry.sources.data_folder import DataFolder
 
 
 def text_corpus_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

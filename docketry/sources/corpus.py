@@ -1,38 +1,46 @@
 """The tables that make up a corpus."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.functions.text import byte_count
 from docketry.operators.keyed import latest
+from docketry.operators.listings import MANIFEST_STORE_SCHEMA, current_manifest
+from docketry.runtime import concurrently, materialize
+from docketry.sources.folders import Folder
+from docketry.sources.page_archive import ARCHIVE_SCHEMA, current_pages
 from docketry.sources.store import LOAD, Table
-from docketry.sources.tables import RESPONSE_SCHEMA, SCHEMAS
+from docketry.sources.tables import SCHEMAS, empty_table
 
 INHERITED_LOAD = -1
 
 CORPUS_SCHEMAS = {
-    "pages": f"{RESPONSE_SCHEMA}, page_name string, n_records int",
+    "feeds": SCHEMAS["feeds"],
+    "pages": ARCHIVE_SCHEMA,
+    "manifest": MANIFEST_STORE_SCHEMA,
     "originals": (
-        "source string, doc_name string, response_id bigint, pos int, file_path string, "
-        "fetched_at timestamp, http_status int, error string, content binary"
+        "source string, doc_name string, file_path string, fetched_at timestamp, http_status int, error string, "
+        "content binary"
     ),
-    "text_files": f"{SCHEMAS['text_files']}, sha256 string",
-    "download_log": f"{SCHEMAS['download_log']}, doc_name string, response_id bigint, n_words bigint",
+    "text_files": f"{SCHEMAS['text_files']}, n_bytes bigint, sha256 string",
+    "download_log": f"{SCHEMAS['download_log']}, doc_name string, response_id bigint, n_words bigint, record string",
     "error_log": SCHEMAS["error_log"],
     "quarantine": SCHEMAS["quarantine"],
     "outcomes": "response_id bigint, pos int, source string, doc_name string, outcome string, n_words bigint",
     "page_report": "response_id bigint, source string, n_records bigint, outcomes map<string, bigint>",
 }
-_PER_SOURCE = ("pages", "originals", "text_files", "download_log")
+_PER_SOURCE = ("pages", "manifest", "originals", "text_files", "download_log")
 
 
 class Corpus:
-    """Pages, originals, texts and ledgers in one folder, to which each ingest adds one load.
+    """Pages, manifest, originals, texts and ledgers in one folder, to which each ingest adds one load.
 
     A load counts only once its ``page_report``, which is written last, is there. So an ingest that
     dies halfway changes nothing that a reader sees. ``inherited`` holds tables that earlier runs
-    left elsewhere. They are read where they lie, as the oldest load, and are never copied.
+    left elsewhere. They are read where they lie, as the oldest load, unless the corpus adopts them.
     """
 
     def __init__(self, spark: SparkSession, path: str, inherited: Mapping[str, DataFrame] | None = None):
@@ -43,30 +51,79 @@ class Corpus:
             for name, schema in CORPUS_SCHEMAS.items()
         }
 
+    def adopt(self) -> None:
+        """Copy the inherited tables in, once, so that the folder alone holds the whole corpus."""
+
+        def copy(name: str, rows: DataFrame) -> None:
+            rows = rows.withColumn("n_bytes", byte_count("content")) if name == "text_files" else rows
+            table = self.tables[name]
+            table.append(rows.unionByName(empty_table(self.spark, table.schema), True), INHERITED_LOAD)
+
+        concurrently(self.spark, *[partial(copy, name, rows) for name, rows in self.inherited.items()])
+
     def finished_loads(self) -> list[int]:
         """The loads that were written to the end."""
         return self.tables["page_report"].loads()
 
-    def next_load(self) -> int:
-        """A load number that no ingest, finished or not, has used."""
-        return max((load for table in self.tables.values() for load in table.loads()), default=-1) + 1
+    def begin_load(self) -> int:
+        """Reserve a load number that no ingest, finished or not, has used."""
+        load = max((load for table in self.tables.values() for load in table.loads()), default=-1) + 1
+        self._legs(load).create()
+        return load
+
+    def finish_load(self, load: int, page_report: DataFrame | None = None) -> None:
+        """Make everything that ``load`` has written visible."""
+        table = self.tables["page_report"]
+        table.append(empty_table(self.spark, table.schema) if page_report is None else page_report, load)
+
+    def add_originals(self, answers: DataFrame, load: int) -> None:
+        """Store one more leg of a load's downloads."""
+        legs, columns = self._legs(load), empty_table(self.spark, CORPUS_SCHEMAS["originals"]).columns
+        legs.create_once(f"leg={legs.next_number('leg')}", answers.select(*columns).write.partitionBy("source").parquet)
+
+    def _legs(self, load: int) -> Folder:
+        return Folder(self.spark, f"{self.tables['originals'].path}/{LOAD}={load}")
 
     def read(self, name: str) -> DataFrame:
-        """The inherited and finished rows of one table, each with its ``load``."""
-        table = self.tables[name]
-        rows = table.read()
-        if unfinished := set(table.loads()) - set(self.finished_loads()):
-            rows = rows.where(~F.col(LOAD).isin(*unfinished))
-        if name in self.inherited:
+        """The inherited and finished rows of one table, each with its ``load``.
+
+        The originals of a load that died show once a later load has finished, since that one uses them.
+        """
+        table, finished = self.tables[name], self.finished_loads()
+        rows, loads = table.read(), table.loads()
+        hidden = set(loads) - {INHERITED_LOAD, *finished}
+        if name == "originals":
+            hidden = {load for load in hidden if load > max(finished, default=INHERITED_LOAD)}
+        if hidden:
+            rows = rows.where(~F.col(LOAD).isin(*hidden))
+        if name in self.inherited and INHERITED_LOAD not in loads:
             older = self.inherited[name].withColumn(LOAD, F.lit(INHERITED_LOAD))
             rows = rows.unionByName(older, allowMissingColumns=True)
         return rows
 
-    def originals(self) -> DataFrame:
-        """The latest delivered bytes of each document."""
-        return latest(self.read("originals").where(F.col("http_status") == 200), ["source", "doc_name"], [LOAD])
+    def current(self, name: str) -> DataFrame:
+        """One table as it stands now: without the feeds, pages, listings and files that later loads replaced."""
+        rows = self.read(name)
+        if name == "pages":
+            return current_pages(rows)
+        if name == "manifest":
+            return current_manifest(rows).drop("action")
+        if name == "feeds":
+            rows = latest(rows, ["source"], [LOAD])
+        elif name == "text_files":
+            rows = _without_replaced(rows, ["source", "file_name"])
+        elif name == "originals":
+            rows = _without_replaced(rows.where(F.col("http_status") == 200), ["source", "doc_name"])
+        return rows.drop(LOAD)
+
+
+def _without_replaced(files: DataFrame, keys: list[str]) -> DataFrame:
+    """Few files are ever replaced. They are found on keys and stored, so Spark can filter the bytes in place."""
+    copies = files.select(*keys, LOAD)
+    replaced = copies.join(copies.groupBy(*keys).agg(F.max(LOAD).alias(LOAD)), [*keys, LOAD], "left_anti")
+    return files.join(materialize(replaced, "replaced"), [*keys, LOAD], "left_anti").select(*files.columns)
 
 
 def newest_files(files: DataFrame) -> DataFrame:
-    """Of a corpus's text files, those that no later load replaced. Measure them first if only sizes matter."""
+    """Of the names or measures of a corpus's text files, those that no later load replaced."""
     return latest(files, ["source", "file_name"], [LOAD]).drop(LOAD)

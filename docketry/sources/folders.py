@@ -22,6 +22,10 @@ class Folder:
         """Whether the folder, or the given child of it, is there."""
         return self._fs.exists(self._as_path(f"{self.path}/{child}"))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._as_path(self.path)).getLength()
+
     def numbers(self, key: str) -> list[int]:
         """The numbers of the children named ``<key>=<number>``, in rising order."""
         if not self.exists():

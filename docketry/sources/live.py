@@ -4,7 +4,6 @@ Each task sends one request at a time, so the number of tasks is the limit on co
 Answers come back in the shape of the recorded tables, and every other job works on them as it is.
 """
 
-import hashlib
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -16,23 +15,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.odata import link_token
-from docketry.runtime import materialize, work_dir
+from docketry.operators.chains import LEG_SCHEMA, Pager
+from docketry.runtime import materialize
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.batches import map_rows
-from docketry.sources.folders import Folder
-from docketry.sources.loose_files import open_root, write_files
-from docketry.sources.store import LOAD, Table
-from docketry.sources.tables import RESPONSE_SCHEMA, ddl
+from docketry.sources.tables import ddl
 
 # A transport takes a URL and a timeout in seconds, returns status and body, and raises if there is no answer.
 Transport = Callable[[str, float], tuple[int, bytes]]
 
 RETRIED_STATUSES = (408, 429, 500, 502, 503, 504)
-PAGES_PER_LEG = 500
-
-# Each leg of a crawl numbers its responses in an interval of this width, so ids rise along a range.
-_IDS_PER_LEG = 2**48
+DOWNLOADS_PER_TASK = 500
 
 
 class HttpTransport:
@@ -50,29 +43,6 @@ class HttpTransport:
         return response.status_code, response.content
 
 
-@dataclass
-class MirrorTransport:
-    """Answers from a folder made by :func:`write_mirror`, to rehearse a crawl without a network."""
-
-    root: str
-
-    def __call__(self, url: str, timeout: float) -> tuple[int, bytes]:
-        system, base = open_root(self.root)
-        name = hashlib.sha256(url.encode()).hexdigest()
-        try:
-            with system.open_input_stream(f"{base}/{name[:2]}/{name}") as stream:
-                return 200, stream.read()
-        except FileNotFoundError:
-            return 404, b""
-
-
-def write_mirror(answers: DataFrame, root: str) -> MirrorTransport:
-    """Store the ``content`` of each distinct ``url`` under ``root``, and return a transport that serves it."""
-    name = F.sha2("url", 256)
-    write_files(answers, root, F.substring(name, 1, 2), name, F.col("content"))
-    return MirrorTransport(Folder(answers.sparkSession, root).address())
-
-
 class Answer(NamedTuple):
     """The result of one request. Without an answer the status is None and ``error`` says why."""
 
@@ -131,81 +101,55 @@ class Client:
         schema = f"{ddl(queue)}, http_status int, content binary, error string, fetched_at timestamp"
         return map_rows(queue.repartition(self.max_concurrent), fetch, schema)
 
+    @property
+    def downloads_per_leg(self) -> int:
+        """After how many downloads to store them, so that a lost executor repeats only minutes of work."""
+        return self.max_concurrent * DOWNLOADS_PER_TASK
+
+    def pager(self, rules: Rules = DEFAULT_RULES) -> Pager:
+        """Pages through the live feeds. Only the service knows a page's successor, so one range is serial."""
+
+        def page(cursors: DataFrame, n_pages: int) -> DataFrame:
+            def follow(starts: Iterator[dict]) -> Iterator[dict]:
+                return (answer for start in starts for answer in _follow_links(self, rules, start, n_pages))
+
+            answers = map_rows(cursors.repartition(self.max_concurrent), follow, f"{LEG_SCHEMA}, attempt int")
+            return answers.withColumn("response_id", F.xxhash64("range_id", "page_no", "attempt", "received_at"))
+
+        return page
+
 
 def _as_page(body: str | None) -> dict | None:
     try:
-        page = json.loads(body or "")
-    except ValueError:
+        # NaN and Infinity are not JSON, and reading them as integers fails as it should.
+        page = json.loads(body or "", parse_constant=int)
+    except (ValueError, RecursionError):
         return None
     return page if isinstance(page, dict) and isinstance(page.get("value"), list) else None
 
 
-def _query_of(link: object) -> str:
-    return str(link or "").partition("?$")[2]
-
-
-def _follow_links(client: Client, feed_url: str, start: dict, max_pages: int) -> Iterator[dict]:
-    """Every answer along one chain, up to its last page, a loop, its stop link or a page that keeps failing.
-
-    If the chain goes on after ``max_pages``, the last answer carries the ``resume_link`` for the next leg.
-    """
-    query, closed = _query_of(start["resume_link"]), {"", _query_of(start.get("stop_link"))}
-    for page_no in range(1, max_pages + 1):
-        closed.add(query)
-        token = query.partition("skiptoken=")[2] if query else None
-        for answer in client.attempts(f"{feed_url}&${query}" if query else feed_url):
+def _follow_links(client: Client, rules: Rules, cursor: dict, n_pages: int) -> Iterator[dict]:
+    """Every answer along one chain, up to its last page, a loop, its end token or a page that keeps failing."""
+    feed_url = f"{rules.service_url}{cursor['source']}?$format=json"
+    token, closed = cursor["token"], {None, cursor["end_token"]}
+    for step in range(n_pages):
+        closed.add(token)
+        request = {"range_id": cursor["range_id"], "source": cursor["source"], "skip_token": token}
+        url = feed_url if token is None else f"{feed_url}&$skiptoken={token}"
+        for attempt, answer in enumerate(client.attempts(url)):
             body = None if answer.content is None else answer.content.decode("utf-8-sig", errors="replace")
-            page = _as_page(body)
-            link = page and page.get("odata.nextLink")
-            resume_link = link if page_no == max_pages and _query_of(link) not in closed else None
-            yield {"skip_token": token, "received_at": answer.fetched_at, "body": body, "resume_link": resume_link}
+            row = request | {"page_no": cursor["n_pages"] + step, "attempt": attempt, "body": body}
+            if page := _as_page(body):
+                _, linked, following = str(page.get("odata.nextLink")).partition("skiptoken=")
+                token = following if linked else None
+                row |= {"n_records": len(page["value"]), "next_token": token, "paused": step == n_pages - 1}
+            yield row | {"received_at": answer.fetched_at}
             if page:
                 break
-        if (query := _query_of(link)) in closed:
+        if token in closed:
             return
 
 
-def crawl(
-    ranges: DataFrame, client: Client, rules: Rules = DEFAULT_RULES, pages_per_leg: int = PAGES_PER_LEG
-) -> DataFrame:
-    """Page through every range and return all answers, failed ones too, as ``feed_responses`` rows.
-
-    A range starts at its ``resume_link``, or at the feed's start without one, and ends before its
-    ``stop_link`` if it has that column. Only the service knows a page's successor, so one range is
-    serial and ranges run side by side. Answers are stored after every leg of ``pages_per_leg``
-    pages, so a lost executor repeats one leg at most, and using the result sends no request.
-    """
-
-    def follow(starts: Iterator[dict]) -> Iterator[dict]:
-        for start in starts:
-            feed_url = f"{rules.service_url}{start['source']}?$format=json"
-            for response in _follow_links(client, feed_url, start, pages_per_leg):
-                yield {"range_id": start["range_id"], "source": start["source"]} | response
-
-    spark = ranges.sparkSession
-    legs = Table(spark, work_dir(spark, "crawl"), f"{RESPONSE_SCHEMA}, resume_link string")
-    pending, leg_no = ranges, 0
-    while not pending.isEmpty():
-        answers = map_rows(pending.repartition(client.max_concurrent), follow, legs.schema)
-        leg = legs.append(answers.withColumn("response_id", F.monotonically_increasing_id() + leg_no * _IDS_PER_LEG))
-        cursors = (
-            leg.dropna(subset="resume_link")
-            .select("range_id", "resume_link", link_token(F.col("resume_link")).alias("skip_token"))
-            .join(legs.read(), ["range_id", "skip_token"], "left_anti")
-        )
-        pending, leg_no = ranges.drop("resume_link").join(cursors, "range_id"), leg_no + 1
-    responses = _without_second_visits(legs.read()) if leg_no > 1 else legs.read()
-    return responses.drop("resume_link", LOAD)
-
-
-def _without_second_visits(responses: DataFrame) -> DataFrame:
-    """Leave out pages that were read again because a task cannot see a loop lead back into an earlier leg."""
-    request = ["range_id", "skip_token"]
-    first_legs = responses.groupBy(*request).agg(F.min(LOAD).alias("first_leg"))
-    visits = responses.join(first_legs, request, "left")
-    return visits.where(F.col(LOAD) == F.zeroifnull("first_leg")).select(*responses.columns)
-
-
 def request_counts(feeds: DataFrame, client: Client, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Ask each ``source`` how many records it has. ``count_text`` is its raw answer, if it gave one."""
     requests = feeds.select("source", F.concat(F.lit(rules.service_url), "source", F.lit("/$count")).alias("file_path"))

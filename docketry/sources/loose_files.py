@@ -1,7 +1,16 @@
-"""One file per document or page, for people and tools that do not read Parquet."""
+"""One file per document or page, for people and tools that do not read Parquet.
 
+Files are listed, read and written on the executors. Spark's own file sources would list them all in
+the application's main process, and pass over those that are empty or whose name starts with ``_`` or ``.``.
+"""
+
+import errno
+import math
+import os
 import posixpath
 from collections.abc import Iterator
+from datetime import UTC, datetime
+from functools import reduce
 from urllib.parse import urlsplit
 
 from pyarrow import fs
@@ -9,14 +18,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.text import utf8_text
+from docketry.functions.values import text_after
 from docketry.runtime import materialize
 from docketry.sources.batches import map_rows
 from docketry.sources.folders import Folder
+from docketry.sources.tables import ddl
 
 TEXT_FOLDER_SUFFIX = "_extracted_texts"
 ORIGINAL_FOLDER_SUFFIX = "_docs"
-MAX_NAME_BYTES = 255
-SPLITS_PER_TASK = 16
+
+# A reading task gets about so many bytes, and opening a file counts as much as reading this many.
+BYTES_PER_TASK = 128 * 1024 * 1024
+OPENING_BYTES = 32 * 1024
+
+_LISTING_SCHEMA = "path string, is_folder boolean, n_bytes bigint, modified_at timestamp"
+# How storage says that no file can have a name. Any other error may pass, so it fails the task, which is retried.
+_NAME_ERRORS = (errno.ENAMETOOLONG, errno.EINVAL, errno.EILSEQ, errno.EISDIR)
 
 
 def open_root(root: str) -> tuple[fs.FileSystem, str]:
@@ -28,15 +45,14 @@ def open_root(root: str) -> tuple[fs.FileSystem, str]:
 
 def _is_plain_name(name: Column) -> Column:
     """Whether ``name`` can only ever mean one entry directly inside a folder."""
-    plain = ~name.isin("", ".", "..") & ~name.rlike(r"[/\x00]") & (F.octet_length(name) <= MAX_NAME_BYTES)
-    return F.coalesce(plain, F.lit(False))
+    return F.coalesce(~name.isin("", ".", "..") & ~name.rlike(r"[/\x00]"), F.lit(False))
 
 
 def write_files(rows: DataFrame, root: str, folder: Column, name: Column, content: Column) -> DataFrame:
     """Write each row to ``<root>/<folder>/<name>`` from the executors, over any earlier copy.
 
-    Returns each ``path``, relative to ``root``, and whether it was ``written``. A name that is
-    too long for a file, or that could lead out of its folder, is not.
+    Returns each ``path``, relative to ``root``, its ``n_bytes``, and a ``refusal`` if it was not
+    written: because the name could lead out of its folder, or because the storage turned it down.
     """
     destination = Folder(rows.sparkSession, root)
     destination.create()
@@ -46,34 +62,78 @@ def write_files(rows: DataFrame, root: str, folder: Column, name: Column, conten
         system, base = open_root(address)
         made = set()
         for file in files:
-            if file["written"]:
-                target = f"{base}/{file['path']}"
-                if (parent := posixpath.dirname(target)) not in made:
-                    system.create_dir(parent)
-                    made.add(parent)
-                with system.open_output_stream(target, compression=None) as stream:
-                    stream.write(file["content"] or b"")
-            yield {"path": file["path"], "written": file["written"]}
+            target, data = f"{base}/{file['path']}", file.pop("content") or b""
+            try:
+                if file["refusal"] is None:
+                    if (parent := posixpath.dirname(target)) not in made:
+                        system.create_dir(parent)
+                        made.add(parent)
+                    with system.open_output_stream(target, compression=None) as stream:
+                        stream.write(data)
+            except OSError as error:
+                if error.errno not in _NAME_ERRORS:
+                    raise
+                file["refusal"] = os.strerror(error.errno)
+            yield file | {"n_bytes": len(data)}
 
     files = rows.select(
         F.concat_ws("/", folder, name).alias("path"),
-        (_is_plain_name(folder) & _is_plain_name(name)).alias("written"),
+        F.when(~(_is_plain_name(folder) & _is_plain_name(name)), "Not the name of one file").alias("refusal"),
         content.cast("binary").alias("content"),
     )
-    return materialize(map_rows(files, write, "path string, written boolean"), "exported")
+    return materialize(map_rows(files, write, "path string, n_bytes bigint, refusal string"), "exported")
+
 
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None, datetime | None]]:
+    """Name, whether it is a folder, size and time of each entry. A mounted folder's entries are streamed."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                facts = entry.stat()
+                yield entry.name, entry.is_dir(), facts.st_size, datetime.fromtimestamp(facts.st_mtime, UTC)
+    else:
+        for info in system.get_file_info(fs.FileSelector(folder)):
+            yield info.base_name, not info.is_file, info.size, info.mtime
 
-def read_files(paths: DataFrame, root: str) -> DataFrame:
-    """The whole ``content`` of each ``path`` under ``root``, empty and hidden files included."""
-    address = Folder(paths.sparkSession, root).address()
 
-    def read(files: Iterator[dict]) -> Iterator[dict]:
+def list_files(spark: SparkSession, root: str, folder_suffix: str = "") -> DataFrame:
+    """The ``path``, ``n_bytes`` and ``modified_at`` of every file under ``root``, one level of folders at a time.
+
+    Of the folders directly in ``root``, only those whose name ends in ``folder_suffix`` are entered.
+    """
+    address = Folder(spark, root).address()
+
+    def list_folders(folders: Iterator[dict]) -> Iterator[dict]:
         system, base = open_root(address)
-        for file in files:
+        for folder in folders:
+            for name, is_folder, size, time in _entries(system, posixpath.join(base, folder["path"])):
+                if folder["path"] or not is_folder or name.endswith(folder_suffix):
+                    path = posixpath.join(folder["path"], name)
+                    yield {"path": path, "is_folder": is_folder, "n_bytes": size, "modified_at": time}
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    while True:
+        levels.append(materialize(map_rows(folders, list_folders, _LISTING_SCHEMA), "listing"))
+        folders = levels[-1].where("is_folder").select("path")
+        if not (n_folders := folders.count()):
+            return reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder")
+        folders = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))
+
+
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """Add the whole ``content`` of each ``path`` under ``root``. Tasks are sized by the files' ``n_bytes``."""
+    spark = files.sparkSession
+    address = Folder(spark, root).address()
+
+    def read(listed: Iterator[dict]) -> Iterator[dict]:
+        system, base = open_root(address)
+        for file in listed:
             with system.open_input_stream(f"{base}/{file['path']}", compression=None) as stream:
-                yield {"path": file["path"], "content": stream.read()}
+                yield file | {"content": stream.read()}
 
-    return map_rows(paths.select("path"), read, "path string, content binary")
+    work = files.agg(F.sum(F.col("n_bytes") + OPENING_BYTES)).first()[0] or 0
+    n_tasks = max(math.ceil(work / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    return map_rows(files.repartition(n_tasks, "path"), read, f"{ddl(files)}, content binary")
 
 
 def export_texts(text_files: DataFrame, root: str) -> DataFrame:
@@ -88,33 +148,32 @@ def export_originals(originals: DataFrame, root: str) -> DataFrame:
     return write_files(originals, root, folder, F.col("doc_name"), F.col("content"))
 
 
-def export_pages(pages: DataFrame, root: str, name: Column) -> DataFrame:
-    """Write each body, unchanged, to ``<source>/<name>.json``."""
-    return write_files(pages, root, F.col("source"), F.concat(name, F.lit(".json")), F.col("body"))
-
+def export_pages(pages: DataFrame, root: str) -> DataFrame:
+    """Write each body, unchanged, to ``<source>_pages/<range_id>_<page_name>.json``, with both names URL-encoded.
 
-def _scan_files(spark: SparkSession, pattern: str, name_filter: str = "*") -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_filter)
-    files = reader.load(pattern)
-    # Spark plans as if every file were megabytes long, which gives small files far too many tasks.
-    return files.coalesce(max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // SPLITS_PER_TASK))
+    Fails if the storage refuses a page, since a report on the folder would then count too little.
+    """
+    folder = F.concat(F.url_encode("source"), F.lit("_pages"))
+    name = F.format_string("%d_%s.json", "range_id", F.url_encode("page_name"))
+    exported = write_files(pages, root, folder, name, F.col("body"))
+    if refused := exported.dropna(subset="refusal").first():
+        raise OSError(f"Could not write {refused.path}: {refused.refusal}.")
+    return exported
 
 
 def read_text_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The ``<source>_extracted_texts`` folders under ``root``, in the shape of ``text_files``.
-
-    Spark passes over files that are empty or whose name starts with a dot or an underscore.
-    """
-    folder = F.element_at(F.split("path", "/"), -2)
-    return _scan_files(spark, f"{root}/*{TEXT_FOLDER_SUFFIX}").select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.regexp_replace(folder, f"{TEXT_FOLDER_SUFFIX}$", "").alias("source"),
-        F.col("modificationTime").alias("modified_at"),
+    """Every file of the ``<source>_extracted_texts`` folders under ``root``, in the shape of ``text_files``."""
+    folder = F.substring_index("path", "/", 1)
+    files = list_files(spark, root, TEXT_FOLDER_SUFFIX).where(F.col("path").contains("/"))
+    return read_files(files, root).select(
+        text_after(F.col("path"), "/").alias("file_name"),
+        F.left(folder, F.length(folder) - len(TEXT_FOLDER_SUFFIX)).alias("source"),
+        "modified_at",
         "content",
     )
 
 
 def read_page_files(spark: SparkSession, root: str) -> DataFrame:
-    """Each JSON file under ``root`` as a ``body``, with its path as ``page_id``."""
-    files = _scan_files(spark, root, "*.json")
+    """Every file under ``root`` as a ``body``, with its path as ``page_id``."""
+    files = read_files(list_files(spark, root), root)
     return files.select(F.col("path").alias("page_id"), utf8_text(F.col("content")).alias("body"))

@@ -26,11 +26,14 @@ def publish(rows: DataFrame, path: str, *, per_source: bool = False, load: int |
     return rows.sparkSession.read.schema(rows.schema).parquet(written).select(*rows.columns)
 
 
-def publish_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``rows`` as RFC 4180 CSV with a header, as the next load under ``path``. Returns its folder."""
+def publish_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), empty_value: str = '""') -> str:
+    """Write ``rows`` as RFC 4180 CSV with a header, as the next load under ``path``. Returns its folder.
+
+    Null is written as nothing, and the empty string as ``empty_value``.
+    """
     folder = Folder(rows.sparkSession, path)
     writer = rows.write.partitionBy(*partition_by).options(
-        emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_FORMAT
+        emptyValue=empty_value, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_FORMAT
     )
     return folder.create_once(f"{LOAD}={folder.next_number(LOAD)}", writer.csv)
 

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.sources.folders import Folder
-
 RESPONSE_SCHEMA = (
     "response_id bigint, range_id bigint, source string, skip_token string, received_at timestamp, body string"
 )
@@ -48,21 +46,3 @@ def ddl(rows: DataFrame) -> str:
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer remove joins and unions with them."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-class DataFolder:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a directory."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def __getitem__(self, name: str) -> DataFrame:
-        location = f"{self.path}/{name}.parquet"
-        if name in STATE_TABLES and not Folder(self.spark, location).exists():
-            return empty_table(self.spark, SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(location)
-
-    def state(self) -> dict[str, DataFrame]:
-        """The texts and ledgers of earlier runs, by table name."""
-        return {name: self[name] for name in STATE_TABLES}

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.jobs.archive import merge_pages, page_archive
+from docketry.jobs.archive import merge_pages
 from docketry.jobs.ingest import Ingest
 from docketry.operators.pages import rejected_responses
 from docketry.runtime import concurrently
 from docketry.sources.folders import Folder
+from docketry.sources.page_archive import PageArchive
 from docketry.sources.store import LOAD, Table
 from docketry.sources.tables import RESPONSE_SCHEMA
 from docketry.streaming.sinks import StreamJob, for_each_batch
@@ -20,7 +21,7 @@ def ingest_stream(responses: DataFrame, ingest: Ingest, out_dir: str) -> StreamJ
     """
     start = Folder(responses.sparkSession, f"{out_dir}/start")
     if not start.numbers(LOAD):
-        start.create(f"{LOAD}={ingest.corpus.next_load()}")
+        start.create(f"{LOAD}={ingest.corpus.begin_load()}")
     first_load = start.numbers(LOAD)[0]
     writer = for_each_batch(
         responses, out_dir, lambda batch, number: ingest.apply(batch, first_load + number, first_load)
@@ -31,7 +32,7 @@ def ingest_stream(responses: DataFrame, ingest: Ingest, out_dir: str) -> StreamJ
 def archive_stream(responses: DataFrame, out_dir: str) -> StreamJob:
     """Keep the newest copy of every page, and each invalid response once in ``rejected``."""
     spark = responses.sparkSession
-    archive = page_archive(spark, out_dir)
+    archive = PageArchive(spark, out_dir)
     rejected = Table(spark, f"{out_dir}/rejected", f"{RESPONSE_SCHEMA}, verdict string")
 
     def store(batch: DataFrame, number: int) -> None:

@@ -1,10 +1,11 @@
-"""Backfilling a stream job from stored tables.
+"""Backfilling a stream job from a stored table, in order and with stops on the way.
 
 The rows are handed to the job's inbox in instalments, unchanged, so that no batch has to take the
-whole history. The job is stopped after each instalment and restarted from its kept position.
+whole history. The job is stopped after each instalment and restarted from its kept position. A job that
+needs neither reads the table where it lies, through ``DataFolder.stream``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -29,14 +30,11 @@ class Inbox:
         self._folder.create_once(f"instalment-{number}", rows.write.parquet)
 
 
-def backfill(
-    make_job: Callable[..., StreamJob], tables: Sequence[tuple[DataFrame, str]], out_dir: str, count: int = 2
-) -> DataFrame:
-    """Feed ``(table, order)`` pairs through ``make_job(*streams, out_dir=...)`` and return what it stored."""
-    inboxes = [Inbox(rows, f"{out_dir}/inbox-{number}") for number, (rows, _) in enumerate(tables)]
-    job = make_job(*[inbox.stream() for inbox in inboxes], out_dir=out_dir)
-    for number, parts in enumerate(zip(*[instalments(rows, order, count) for rows, order in tables])):
-        for inbox, part in zip(inboxes, parts):
-            inbox.deliver(part, number)
+def backfill(make_job: Callable[..., StreamJob], rows: DataFrame, order: str, out_dir: str, count: int) -> DataFrame:
+    """Feed ``rows``, rising in ``order``, through ``make_job(stream, out_dir=...)`` and return what it stored."""
+    inbox = Inbox(rows, f"{out_dir}/inbox")
+    job = make_job(inbox.stream(), out_dir=out_dir)
+    for number, part in enumerate(instalments(rows, order, count)):
+        inbox.deliver(part, number)
         job.catch_up()
     return job.result()

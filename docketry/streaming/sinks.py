@@ -23,6 +23,11 @@ class StreamJob(NamedTuple):
         """Start, work through everything that has arrived, and stop."""
         self.writer.trigger(availableNow=True).start().awaitTermination()
 
+    def caught_up(self) -> DataFrame:
+        """Catch up, and read what is stored then."""
+        self.catch_up()
+        return self.result()
+
 
 def for_each_batch(
     stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, int], object], mode: str = "append"

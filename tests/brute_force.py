@@ -3,10 +3,13 @@
 import csv
 import io
 import json
+import re
 import zipfile
+from collections import defaultdict
+from operator import itemgetter
 from xml.etree import ElementTree
 
-from tests.support import read_rows
+from tests.support import FILES, read_rows
 
 W = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 FALLBACK = "{http://schemas.openxmlformats.org/markup-compatibility/2006}Fallback"
@@ -67,6 +70,7 @@ class Crawl:
         self.files = {(row["source"], row["file_name"]): row["content"] for row in read_rows(data_dir, "text_files")}
         self.quarantine = {row["doc_name"] for row in read_rows(data_dir, "quarantine")}
         self.log = []
+        self.logged_records = []
 
     def run(self):
         done = {(source, name.replace(".txt", "")) for source, name in self.files}
@@ -88,6 +92,7 @@ class Crawl:
                     tried.add((source, name))
                     outcome, n_words = self._download(source, name, path)
                     self.log.append((source, name, row["response_id"], path, outcome, n_words))
+                    self.logged_records.append(record)
                 outcomes.append((row["response_id"], pos, source, name, outcome, n_words))
         return outcomes
 
@@ -100,6 +105,35 @@ class Crawl:
         return status, text and len(text.split())
 
 
+def walk(responses, token=None):
+    """The pages that the links of one range lead through from ``token``, why the walk ends, and at which token."""
+    answers = sorted(responses, key=lambda row: (row["received_at"], row["response_id"]))
+    pages, visited = {row["skip_token"]: row for row in answers if page_records(row["body"]) is not None}, {}
+    while token in pages and token not in visited:
+        visited[token] = pages[token]
+        _, linked, token = (json.loads(pages[token]["body"]).get("odata.nextLink") or "").partition("skiptoken=")
+        if not linked:
+            return list(visited.values()), "complete", None
+    answered = any(row["skip_token"] == token for row in answers)
+    return list(visited.values()), "loop" if token in visited else "stalled" if answered else "missing", token
+
+
+def listed_rows(pages):
+    """Each row of pages, which map a key to rows, that has a path, with its ``doc_name`` and its page's ``term``."""
+    for rows in pages.values():
+        rows = [row for row in sorted(rows, key=lambda row: row["pos"]) if row["file_path"] is not None]
+        segments = [row["file_path"].partition(FILES)[2].partition("/")[0] for row in rows]
+        terms = [int(text) for text in segments if re.fullmatch("[+-]?[0-9]+", text) and -(2**31) <= int(text) < 50]
+        yield from (row | {"doc_name": row["file_path"].rpartition("/")[2], "term": [*terms, -1][0]} for row in rows)
+
+
+def grouped(rows, *keys):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[itemgetter(*keys)(row)].append(row)
+    return groups
+
+
 def count_words(content):
     try:
         return len(content.decode().split())

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from docketry.sources.store import Table
 from docketry.sources.tables import SCHEMAS
 
 FILES = "https://files.example.org//"
@@ -63,6 +64,18 @@ def assert_matches_sql(result, sql, data_dir):
     assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], [])
 
 
+def fail_to_write(patch, name, from_load=0):
+    """Make every write to a table of this name fail, from a load on."""
+    append = Table.append
+
+    def failing(table, rows, load=None):
+        if table.path.endswith(name) and load >= from_load:
+            raise OSError("storage is away")
+        return append(table, rows, load)
+
+    patch.setattr(Table, "append", failing)
+
+
 def page(records, next_token=None, source="bills"):
     body = {"odata.metadata": f"{SERVICE}$metadata#{source}", "value": records}
     return json.dumps(body | ({} if next_token is None else {"odata.nextLink": f"{source}?$skiptoken={next_token}"}))

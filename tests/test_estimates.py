@@ -1,7 +1,7 @@
 """Estimates stay within their error bounds, and models beat their baselines on held-out rows."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from statistics import fmean
 
 import pytest
@@ -12,18 +12,11 @@ from docketry.operators.estimates import daily_path_sketches, distinct_paths_to_
 from docketry.plans import estimates
 from docketry.plans.documents_sql import FETCH_QUEUE
 from docketry.plans.shared_sql import LISTED, NEWEST_ARCHIVED
-from docketry.sources.tables import DataFolder
-from tests.brute_force import count_words
+from docketry.sources.data_folder import DataFolder
+from tests.brute_force import count_words, grouped
 from tests.support import FILES, assert_matches_sql, at, bag, frame, read_rows
 
 
-def grouped(rows, key):
-    groups = defaultdict(list)
-    for row in rows:
-        groups[row[key]].append(row)
-    return groups
-
-
 def test_distinct_paths_are_within_five_percent(spark, any_data_dir):
     listed = grouped((row for row in read_rows(any_data_dir, "manifest") if row["file_path"] is not None), "source")
     result = estimates.approx_distinct_documents(spark, any_data_dir).collect()
@@ -70,8 +63,8 @@ def test_sampled_words_are_within_ten_percent(spark, any_data_dir, tmp_path):
 
 
 def test_the_sample_does_not_depend_on_row_order(spark, data_dir, scattered):
-    files = DataFolder(spark, data_dir)["text_files"]
-    reordered = files.repartition(5).sortWithinPartitions(F.desc("modified_at"))
+    files = DataFolder(spark, data_dir).text_sizes()
+    reordered = files.repartition(5).sortWithinPartitions(F.desc("n_bytes"))
     assert bag(sample_files(files)) == bag(sample_files(reordered))
 
 

@@ -9,17 +9,33 @@ from pyspark.sql import functions as F
 from docketry import Rules
 from docketry.jobs.build import build_corpus
 from docketry.jobs.ingest import Ingest, decode_stored
+from docketry.jobs.refresh import refresh_texts
 from docketry.operators.downloads import recorded_fetcher
 from docketry.sources.corpus import CORPUS_SCHEMAS, Corpus
-from docketry.sources.store import Table
+from docketry.sources.data_folder import DataFolder
 from docketry.streaming.ingest import ingest_stream
 from docketry.streaming.replay import Inbox
-from tests.support import FEEDS, LEGACY_BYTES, answer, bag, docx, frame, listing, paragraph, response
+from tests.support import (
+    FEEDS,
+    FILES,
+    LEGACY_BYTES,
+    answer,
+    at,
+    bag,
+    docx,
+    fail_to_write,
+    frame,
+    listing,
+    page,
+    paragraph,
+    response,
+    write_folder,
+)
 
 RESPONSES = [
     response(1, listing("ok.docx", "ok.docx", "bad.docx", "blank.docx", "scan.pdf", None, next_token="6L")),
     response(2, "<html>busy</html>", "6L"),
-    response(3, listing("old.doc", "gone.docx", "slow.docx", "ok.docx", "odd.txt.docx"), "6L"),
+    response(3, listing("old.doc", "gone.docx", "slow.docx", "ok.docx", "odd.txt.docx", "unknown.docx"), "6L"),
     response(4, listing(source="plenum"), range_id=2, source="plenum"),
     response(5, listing("bad.docx", source="plenum"), range_id=3, source="plenum"),
     response(6, listing("ok.docx", source="agendas"), range_id=4, source="agendas"),
@@ -42,6 +58,7 @@ LOG = {
     ("bills", "gone.docx", "http_error"): 1,
     ("bills", "slow.docx", "error"): 1,
     ("bills", "odd.txt.docx", "ok"): 1,
+    ("bills", "unknown.docx", "error"): 1,
     ("plenum", "bad.docx", "corrupt"): 1,
 }
 
@@ -64,24 +81,14 @@ def refusing(fetch, condition):
     return lambda queue: fetch(queue.where(allowed))
 
 
-def fail_before_the_last_write(patch):
-    append = Table.append
-
-    def failing(table, rows, load=None):
-        if table.path.endswith("page_report"):
-            raise OSError("storage is away")
-        return append(table, rows, load)
-
-    patch.setattr(Table, "append", failing)
-
-
 def assert_holds_one_ingest(corpus):
     assert bag(corpus.read("download_log"), "source", "doc_name", "status") == LOG
     assert bag(corpus.read("text_files"), "file_name", "content") == TEXTS
     assert bag(corpus.read("quarantine"), "doc_name") == {("bad.docx",): 1}
     assert bag(corpus.read("pages"), "body") == Counter((RESPONSES[index][-1],) for index in (0, 2, 3, 4))
     causes = bag(corpus.read("error_log"), F.substring_index("error", ":", 1))
-    assert causes == {("InvalidResponse",): 1, ("MissingPath",): 1, ("Timeout",): 1}
+    assert causes == {("InvalidResponse",): 1, ("MissingPath",): 1, ("Timeout",): 2}
+    assert all(corpus.read(name).where("logged_at IS NULL").isEmpty() for name in ("download_log", "error_log"))
 
 
 def test_first_ingest_fills_every_table(ingest, responses):
@@ -106,13 +113,79 @@ def test_second_ingest_asks_only_for_failed_documents(ingest, responses):
 
 def test_a_load_that_dies_is_invisible_and_is_finished_without_new_requests(ingest, responses, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        fail_before_the_last_write(patch)
+        fail_to_write(patch, "page_report")
         ingest.run(responses)
     assert all(ingest.corpus.read(name).isEmpty() for name in CORPUS_SCHEMAS)
-    replace(ingest, fetch=refusing(ingest.fetch, F.col("pos") >= 0)).apply(responses, load=0, first_load=0)
+    replace(ingest, fetch=refusing(ingest.fetch, F.col("doc_name") != "")).run(responses)
+    assert_holds_one_ingest(ingest.corpus)
+    assert ingest.corpus.read("originals").count() == len(LOG)
+
+
+def test_downloads_are_stored_leg_by_leg(ingest, responses):
+    asked = []
+
+    def fetch(queue):
+        if len(asked) == 2:
+            asked.append(Counter())
+            raise OSError("the network is away")
+        asked.append(bag(queue, "source", "doc_name"))
+        return ingest.fetch(queue)
+
+    in_legs = replace(ingest, fetch=fetch, downloads_per_leg=3)
+    with pytest.raises(OSError):
+        in_legs.run(responses)
+    in_legs.run(responses)
+    assert asked[0] + asked[1]
+    assert sum(asked, Counter()) == {entry[:2]: 1 for entry in LOG}
     assert_holds_one_ingest(ingest.corpus)
 
 
+def test_a_page_crawled_again_replaces_its_earlier_copy(spark, ingest, tmp_path):
+    ranges, metadata = frame(spark, "feed_ranges", []), frame(spark, "metadata_responses", [])
+    for crawl, titles in enumerate([["Draft", "Draft"], ["Final"]]):
+        bodies = [page([{"Id": 1, "Title": title, "FilePath": f"{FILES}16/a.pdf"}]) for title in titles]
+        responses = frame(spark, "feed_responses", [response(9 * crawl + n, body) for n, body in enumerate(bodies)])
+        build_corpus(ingest.feeds, ranges, responses, metadata, ingest.fetch, str(tmp_path))
+        assert bag(ingest.corpus.current("pages"), "body") == {(bodies[-1],): 1}
+        assert bag(ingest.corpus.current("manifest"), "title") == {(titles[-1],): 1}
+        assert bag(spark.read.parquet(f"{tmp_path}/format_report/summary/load={crawl}"), "n_files") == {(1,): 1}
+
+
+def test_bytes_that_are_not_queued_enter_no_exchange(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    answers = DataFolder(spark, write_folder(tmp_path, file_responses=ANSWERS))["file_responses"]
+    fetched = recorded_fetcher(answers)(frame(spark, "file_path string", [(f"{FILES}16/ok.docx",)]))
+
+    def paths_to_the_bytes(node):
+        if node.nodeName().startswith("Scan") and "content" in node.schema().fieldNames():
+            yield []
+        for child in range(node.children().size()):
+            yield from ([*below, node.simpleString(99)] for below in paths_to_the_bytes(node.children().apply(child)))
+
+    [upwards] = paths_to_the_bytes(fetched._jdf.queryExecution().executedPlan())
+    assert "LeftSemi" in next(step for step in upwards if "Exchange" in step or "Join" in step)
+
+
+def test_a_refresh_replaces_a_text_only_with_a_text(spark, ingest, tmp_path):
+    names = ["ok.docx", "bad.docx", "blank.docx", "slow.docx", "unknown.docx", "scan.pdf", "blocked.docx", "fresh.docx"]
+    state = {
+        "text_files": frame(spark, "text_files", [(f"{name}.txt", "bills", at(-5), b"old") for name in names]),
+        "quarantine": frame(spark, "quarantine", [("blocked.docx",)]),
+    }
+    listings = [
+        {"source": "bills", "record_id": 7, "file_path": f"{FILES}16/{name}", "updated_at": at(-5 + (name != names[-1]))}
+        for name in names * 2
+    ]
+    corpus = Corpus(spark, str(tmp_path), state)
+    refresh_texts(corpus, frame(spark, "manifest", listings), ingest.fetch)
+    texts = dict.fromkeys(names, b"old") | {"ok.docx": b"two words\r"}
+    assert bag(corpus.current("text_files"), "file_name", "content") == {(f"{n}.txt", texts[n]): 1 for n in names}
+    assert bag(corpus.read("originals"), "doc_name") == {(name,): 1 for name in names[:5]}
+    statuses = bag(corpus.read("download_log").dropna(subset=["record_id", "logged_at"]), "status")
+    assert statuses == {("ok",): 1, ("corrupt",): 1, ("blank",): 1, ("error",): 2}
+    assert (corpus.read("error_log").count(), corpus.read("quarantine").count()) == (2, 2)
+
+
 def test_a_stream_that_dies_inside_a_batch_writes_nothing_twice(ingest, responses, tmp_path, monkeypatch):
     inbox = Inbox(responses, f"{tmp_path}/inbox")
 
@@ -123,7 +196,7 @@ def test_a_stream_that_dies_inside_a_batch_writes_nothing_twice(ingest, response
     start()
     inbox.deliver(responses.where("response_id >= 3"), 1)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="storage is away"):
-        fail_before_the_last_write(patch)
+        fail_to_write(patch, "page_report")
         start()
     start()
     assert_holds_one_ingest(ingest.corpus)

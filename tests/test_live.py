@@ -8,18 +8,40 @@ import pytest
 
 from docketry import cli
 from docketry.jobs.build import download_feeds
-from docketry.operators.pages import ranges_to_resume
-from docketry.sources.live import Client, HttpTransport, crawl, write_mirror
-from tests.support import FEEDS, FILES, LEGACY_BYTES, SERVICE, bag, docx, frame, listing, page, paragraph
+from docketry.jobs.crawl import CrawlRun
+from docketry.operators.chains import ranges_to_resume, recorded_pager
+from docketry.plans import audits, estimates, ledgers
+from docketry.sources.corpus import Corpus
+from docketry.sources.live import Client, HttpTransport
+from tests.support import (
+    FEEDS,
+    FILES,
+    LEGACY_BYTES,
+    SERVICE,
+    bag,
+    docx,
+    fail_to_write,
+    frame,
+    listing,
+    page,
+    paragraph,
+    response,
+)
 
 
 def feed_url(token=None, source="bills"):
     return f"{SERVICE}{source}?$format=json" + (f"&$skiptoken={token}" if token else "")
 
 
-def mirror(spark, root, answers):
-    rows = [(url, body.encode() if isinstance(body, str) else body) for url, body in answers.items()]
-    transport = write_mirror(frame(spark, "url string, content binary", rows), str(root))
+def serving(answers, journal):
+    """A client whose requests are answered from a dict and noted in the file ``journal``."""
+
+    def transport(url, timeout):
+        with open(journal, "a") as lines:
+            lines.write(f"{url}\n")
+        body = answers.get(url)
+        return (404, b"") if body is None else (200, body.encode() if isinstance(body, str) else body)
+
     return Client(transport, max_attempts=2, backoff=0, max_concurrent=2)
 
 
@@ -50,36 +72,86 @@ def test_downloads_run_in_no_more_tasks_than_allowed(spark):
     assert answers.where("string(content) = file_path").count() == 40
 
 
-@pytest.mark.parametrize("pages_per_leg", [1, 2, 500])
-def test_crawl_ends_at_last_pages_loops_stop_links_and_failures(spark, tmp_path, pages_per_leg):
+@pytest.mark.parametrize(("pages_per_leg", "live"), [(1, True), (2, True), (500, True), (1, False), (500, False)])
+def test_crawl_ends_at_last_pages_loops_stop_links_and_failures(spark, tmp_path, pages_per_leg, live):
     links = {None: "a", "a": "b", "b": None, "x": "y", "y": "z", "z": "x", "p": "gone"}
-    client = mirror(spark, tmp_path, {feed_url(token): page([], following) for token, following in links.items()})
+    bodies = {token: page([], following) for token, following in links.items()} | {"gone": "<html>"}
     starts = [(None, None), (None, "?$skiptoken=b"), ("?$skiptoken=x", None), ("?$skiptoken=p", None)]
     ranges = frame(
         spark,
         "range_id bigint, source string, resume_link string, stop_link string",
         [(number, "bills", *start) for number, start in enumerate(starts)],
     )
+    if live:
+        pager = serving({feed_url(token): body for token, body in bodies.items()}, tmp_path / "journal").pager()
+    else:
+        asked = [(range_id, token) for range_id in range(len(starts)) for token in [*bodies, "gone"]]
+        recorded = [response(n, bodies[token], token, range_id=range_id) for n, (range_id, token) in enumerate(asked)]
+        pager = recorded_pager(frame(spark, "feed_responses", recorded), ranges)
     requests = {}
-    for row in crawl(ranges, client, pages_per_leg=pages_per_leg).orderBy("response_id").collect():
-        requests.setdefault(row.range_id, []).append(row.skip_token)
+
+    def note(answers, leg):
+        for row in answers.orderBy("page_no").collect():
+            requests.setdefault(row.range_id, []).append(row.skip_token)
+
+    run = CrawlRun.open(ranges, str(tmp_path))
+    run.advance(pager, note, pages_per_leg)
     assert requests == {0: [None, "a", "b"], 1: [None, "a"], 2: ["x", "y", "z"], 3: ["p", "gone", "gone"]}
+    endings = sorted(bag(run.cursors(), "range_id", "n_pages", "end_state"))
+    assert endings == [(0, 3, "complete"), (1, 2, "complete"), (2, 3, "loop"), (3, 1, "stalled")]
 
 
 def test_a_stalled_crawl_goes_on_from_its_stored_cursor(spark, tmp_path):
     feeds, ranges = frame(spark, "feeds", FEEDS), frame(spark, "feed_ranges", [(1, "bills", None, None)])
-    files = {f"{FILES}16/{name}.docx": docx(paragraph(name)) for name in "ab"}
-    client = mirror(spark, tmp_path / "mirror", files | {feed_url(): listing("a.docx", next_token="1L")})
-    cursors = download_feeds(feeds, ranges, client, str(tmp_path))
-    assert bag(cursors, "n_responses", "finished", "failing", "n_texts") == {(3, False, True, 1): 1}
+    service = {f"{FILES}16/{name}.docx": docx(paragraph(name)) for name in "ab"}
+    service[feed_url()] = listing("a.docx", next_token="1L")
+    progress = download_feeds(feeds, ranges, serving(service, tmp_path / "first"), str(tmp_path))
+    assert bag(progress, "n_pages", "end_state", "stop_token", "n_texts") == {(1, "stalled", "1L", 1): 1}
 
-    mirror(spark, tmp_path / "mirror", {feed_url("1L"): listing("a.docx", "b.docx")})
-    cursors = download_feeds(feeds, ranges_to_resume(ranges, cursors), client, str(tmp_path))
-    assert bag(cursors, "n_responses", "finished", "n_records", "n_texts") == {(1, True, 2, 1): 1}
-    assert ranges_to_resume(ranges, cursors).isEmpty()
+    service[feed_url("1L")] = listing("a.docx", "b.docx")
+    progress = download_feeds(feeds, ranges, serving(service, tmp_path / "second"), str(tmp_path))
+    assert bag(progress, "n_pages", "end_state", "n_records", "n_texts") == {(1, "complete", 2, 1): 1}
+    assert (tmp_path / "second").read_text().split() == [feed_url("1L"), f"{FILES}16/b.docx"]
 
 
-def test_command_line_from_crawl_to_loose_files(spark, tmp_path):
+@pytest.mark.parametrize("failing_table", ["download_log", "cursors"])
+def test_a_crawl_that_dies_asks_for_nothing_twice(spark, tmp_path, monkeypatch, failing_table):
+    feeds, ranges = frame(spark, "feeds", FEEDS), frame(spark, "feed_ranges", [(1, "bills", None, None)])
+    service = {f"{FILES}16/{name}.docx": docx(paragraph(name)) for name in "ab"}
+    service |= {feed_url(): listing("a.docx", next_token="1L"), feed_url("1L"): listing("a.docx", "b.docx")}
+
+    def crawl():
+        return download_feeds(feeds, ranges, serving(service, tmp_path / "journal"), str(tmp_path), pages_per_leg=1)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is away"):
+        fail_to_write(patch, failing_table, from_load=1)
+        crawl()
+    corpus = Corpus(spark, f"{tmp_path}/corpus")
+    assert bag(corpus.read("text_files"), "file_name") == {("a.docx.txt",): 1}
+    assert bag(crawl(), "n_pages", "n_records", "n_attempts", "n_texts", "end_state") == {(2, 3, 2, 2, "complete"): 1}
+    assert Counter((tmp_path / "journal").read_text().split()) == dict.fromkeys(service, 1)
+    assert {corpus.read(name).count() for name in ("pages", "originals", "text_files", "download_log")} == {2}
+
+
+def test_only_ranges_whose_chain_breaks_are_resumed(spark):
+    chains = {
+        1: [(None, "a"), ("b", None)],
+        2: [(None, "a"), ("b", None), ("a", "b")],
+        3: [(None, "a"), ("a", "a")],
+        4: [],
+    }
+    links = [(range_id, *link) for range_id, chain in chains.items() for link in chain]
+    responses = [response(n, page([], link[2]), link[1], range_id=link[0]) for n, link in enumerate(links)]
+    ranges = frame(spark, "feed_ranges", [(range_id, "bills", None, None) for range_id in chains])
+    resumed = ranges_to_resume(ranges, frame(spark, "feed_responses", responses))
+    assert sorted(bag(resumed, "range_id", "end_state", "resumable", "resume_link")) == [
+        (1, "missing", True, "?$skiptoken=a"),
+        (3, "loop", False, None),
+        (4, "missing", True, None),
+    ]
+
+
+def test_command_line_from_crawl_to_loose_files(spark, tmp_path, monkeypatch):
     (tmp_path / "earlier" / "bills_extracted_texts").mkdir(parents=True)
     (tmp_path / "earlier" / "bills_extracted_texts" / "done.docx.txt").write_text("one")
     (tmp_path / "quarantine.csv").write_text("doc_name\nbad.docx\n")
@@ -87,34 +159,48 @@ def test_command_line_from_crawl_to_loose_files(spark, tmp_path):
     service = {
         f"{SERVICE}committee_list/$count": "1",
         feed_url(source="committee_list"): page([{"Id": 1}], source="committee_list"),
-        feed_url("7L"): listing("new.docx", "done.docx", "bad.docx", "old.doc"),
+        feed_url("7L"): listing("new.docx", "done.docx", "bad.docx", "old.doc", "gone.DOC"),
+        feed_url(source="plenum"): page([], "5L", "plenum"),
+        feed_url("5L", "plenum"): page([], source="plenum"),
         f"{FILES}16/old.doc": LEGACY_BYTES,
         f"{FILES}16/new.docx": original,
     }
-    mirror(spark, tmp_path / "mirror", service)
+    monkeypatch.setattr(cli, "HttpTransport", lambda: serving(service, tmp_path / "journal").transport)
+    planned = [("plenum", 0, None), ("plenum", 1, "?$skiptoken=5L")]
+    frame(spark, "source string, slice_no int, resume_link string", planned).write.parquet(f"{tmp_path}/ranges")
     cli.main(
-        f"crawl {tmp_path}/out --feeds bills --metadata-feeds committee_list --resume bills ?$skiptoken=7L "
-        f"--mirror {tmp_path}/mirror --earlier-texts {tmp_path}/earlier "
+        f"crawl {tmp_path}/out --feeds bills plenum --metadata-feeds committee_list --resume bills ?$skiptoken=7L "
+        f"--ranges {tmp_path}/ranges --earlier-texts {tmp_path}/earlier "
         f"--earlier-quarantine {tmp_path}/quarantine.csv".split()
     )
 
     def table(name, *columns):
         return bag(spark.read.parquet(f"{tmp_path}/{name}"), *columns)
 
-    outcomes = ["ok", "already_downloaded", "corrupted", "no_decoder"]
+    outcomes = ["ok", "already_downloaded", "corrupted", "no_decoder", "http_error"]
     assert table("out/corpus/outcomes", "pos", "outcome") == Counter(enumerate(outcomes))
-    assert table("out/metadata/declared_counts", "source", "n_declared") == {("committee_list", 1): 1}
+    assert table("out/declared_counts", "source", "n_declared")["committee_list", 1] == 1
+    assert table("out/progress", "source", "n_pages") == {("bills", 1): 1, ("plenum", 1): 2}
     assert table("out/metadata/pages", "page_name") == {("last_json",): 1}
-    assert table("out/format_report/summary", "term", "n_files") == {(16, 3): 1, (16, 1): 1}
-    assert table("out/volume_report/summary", "n_files", "n_words") == {(2, 3): 1}
+    assert table("out/format_report/summary", "term", "n_files") == {(16, 3): 1, (16, 2): 1}
+    assert table("out/volume_report/summary", "n_files", "n_words") == {(2, 3): 1, (0, 0): 1}
+
+    corpus_dir = f"{tmp_path}/out/corpus"
+    assert bag(audits.corpus_coverage(spark, corpus_dir)) == {("bills", 16, 5, 2, 1, 2, 0.4): 1}
+    assert bag(ledgers.retry_queue(spark, corpus_dir), "doc_name") == {("gone.DOC",): 1}
+    assert ledgers.download_runs(spark, corpus_dir).count() == 1
+    assert bag(estimates.sampled_word_estimate(spark, corpus_dir)) == {("bills", 2, 13, 2, 3): 1}
+    cli.main(["refresh", corpus_dir])
+    cli.main(["backlog", corpus_dir, f"{tmp_path}/backlog"])
+    assert table("backlog/backlog", "n_awaiting_decoder", "n_retry", "n_other") == {(1, 1, 0): 1}
 
     cli.main(["decode", f"{tmp_path}/out/corpus", f"{sys.executable} -c 'print(1, 2, 3)'"])
     cli.main(["export", f"{tmp_path}/out/corpus", f"{tmp_path}/loose"])
     assert (tmp_path / "loose" / "bills_docs" / "new.docx").read_bytes() == original
     cli.main(["volume", f"{tmp_path}/loose", f"{tmp_path}/again", "--feeds", "bills"])
-    assert table("again/summary", "n_files", "n_words") == {(2, 5): 1}
+    assert table("again/summary", "n_files", "n_words") == {(3, 6): 1}
     cli.main(["formats", f"{tmp_path}/loose/pages", f"{tmp_path}/formats", "--feeds", "bills"])
-    assert table("formats/summary", "file_format", "n_files") == {("docx", 3): 1, ("doc", 1): 1}
+    assert table("formats/summary", "file_format", "n_files") == {("docx", 3): 1, ("doc", 2): 1}
 
 
 def test_command_line_lists_and_runs_queries(spark, data_dir, tmp_path, capsys):

@@ -1,10 +1,12 @@
 """The queries that decode files or CSV return exactly what a plain Python version does."""
 
+import hashlib
+import json
 import re
 from collections import Counter
 
-from docketry.plans import corpus, documents, ledgers, streams
-from tests.brute_force import Crawl, count_words, judge, ledger_rows, read_docx
+from docketry.plans import audits, corpus, documents, feeds, ledgers, streams
+from tests.brute_force import Crawl, count_words, grouped, judge, ledger_rows, listed_rows, page_records, read_docx, walk
 from tests.support import bag, read_rows
 
 
@@ -35,6 +37,106 @@ def test_build_and_report(spark, any_data_dir):
     assert bag(corpus.corpus_build_and_report(spark, any_data_dir)) == expected
 
 
+def test_resumable_crawl(spark, any_data_dir):
+    crawl = Crawl(any_data_dir)
+    recorded = grouped(crawl.responses, "range_id")
+    ranges = {row["range_id"]: row["source"] for row in read_rows(any_data_dir, "feed_ranges")}
+    walks = {range_id: walk(recorded[range_id]) for range_id, source in ranges.items() if source in crawl.feeds}
+    places = {(n, range_id): row for range_id, (pages, *_) in walks.items() for n, row in enumerate(pages)}
+    crawl.responses = [places[place] for place in sorted(places)]
+    crawl.run()
+    expected = Counter()
+    for range_id, (pages, *ending) in walks.items():
+        ids, n_records = {row["response_id"] for row in pages}, sum(len(page_records(row["body"])) for row in pages)
+        words = [entry[5] or 0 for entry in crawl.log if entry[2] in ids]
+        counts = (len(pages), n_records, len(words), sum(map(bool, words)), sum(words))
+        expected[range_id, ranges[range_id], *counts, *ending] += 1
+    assert bag(corpus.resumable_crawl(spark, any_data_dir)) == expected
+    unfinished = {(row[0], *row[-2:]): 1 for row in expected if row[-2] != "complete"}
+    assert bag(feeds.next_crawl_ranges(spark, any_data_dir), "range_id", "end_state", "stop_token") == unfinished
+
+
+def test_download_log_keeps_whole_records(spark, any_data_dir):
+    crawl = Crawl(any_data_dir)
+    crawl.run()
+    expected = Counter(
+        (*entry[:2], entry[4], name, value if isinstance(value, str) else json.dumps(value, separators=",:"))
+        for entry, record in zip(crawl.log, crawl.logged_records)
+        for name, value in record.items()
+        if value is not None
+    )
+    assert bag(corpus.download_log_records(spark, any_data_dir).dropna().drop("logged_at")) == expected
+
+
+def test_backlog_of_a_crawled_corpus(spark, any_data_dir, tmp_path):
+    crawl = Crawl(any_data_dir)
+    crawl.run()
+    pages = grouped(read_rows(any_data_dir, "manifest"), "source", "page_id")
+    for row in sorted(crawl.responses, key=lambda row: (row["received_at"], row["response_id"])):
+        if (records := page_records(row["body"])) is not None:
+            link = json.loads(row["body"]).get("odata.nextLink")
+            page_id = f"last_json_{row['range_id']}" if link is None else link.replace("?$skiptoken=", "_")
+            pages[row["source"], page_id] = [
+                {"source": row["source"], "pos": pos, "file_path": record.get("FilePath")}
+                for pos, record in enumerate(records)
+            ]
+    log = {(row[0], row[1], row[4]) for row in crawl.log} | {
+        (row["source"], row["file_path"].rpartition("/")[2], row["status"])
+        for row in read_rows(any_data_dir, "download_log")
+    }
+    failed = {entry[:2] for entry in log if entry[2] in ("blank", "http_error", "error")}
+    failed |= set(bag(ledgers.retry_queue(spark, any_data_dir), "source", "doc_name"))
+    failed -= {(source, name.replace(".txt", "")) for source, name in crawl.files}
+    counts = {}
+    for source, term, name in grouped(filter(is_word, listed_rows(pages)), "source", "term", "doc_name"):
+        extracted, blocked = (source, f"{name}.txt") in crawl.files, name in crawl.quarantine
+        states = [extracted, blocked, (source, name, "no_decoder") in log, (source, name) in failed, True]
+        counts.setdefault((source, term), [0] * 5)[states.index(True)] += 1
+    expected = {(*key, sum(n), *n[:2], sum(n[2:]), *n[2:]): 1 for key, n in counts.items() if key[0] in crawl.feeds}
+    assert bag(corpus.crawled_corpus_report(spark, any_data_dir, str(tmp_path))) == expected
+    retries = bag(spark.read.parquet(f"{tmp_path}/reports/retry_queue"), "source", "doc_name")
+    assert retries == {document: 1 for document in failed if document[1] not in crawl.quarantine}
+    n_rows = sum(row.n_rows for row in spark.read.parquet(f"{tmp_path}/reports/record_counts").collect())
+    assert n_rows == sum(len({row["pos"] for row in rows}) for rows in pages.values())
+
+
+def is_word(row):
+    return row["file_path"].rpartition(".")[2] in ("doc", "DOC", "docx", "DOCX")
+
+
+def test_stale_text_refresh(spark, any_data_dir):
+    crawl, expected = Crawl(any_data_dir), Counter()
+    for row in audits.stale_texts(spark, any_data_dir).toArrow().to_pylist():
+        file, path = (row["source"], row["file_name"]), row["file_path"]
+        outcome, text = judge(crawl.answers.get(path))
+        if not is_word(row) or path.rpartition("/")[2] in crawl.quarantine:
+            outcome, text = "corrupted" if is_word(row) else "unsupported_format", None
+        content = text.encode() if text else crawl.files[file]
+        time = crawl.answers[path]["fetched_at"] if text else row["modified_at"]
+        expected[*file, path, outcome, time, len(content), hashlib.sha256(content).hexdigest()] += 1
+    assert log_entries(corpus.stale_text_refresh(spark, any_data_dir)) == expected
+
+
+def test_annotated_corpus(spark, any_data_dir, tmp_path):
+    crawl = Crawl(any_data_dir)
+    rows = listed_rows(grouped(read_rows(any_data_dir, "manifest"), "source", "page_id"))
+    rows = sorted(rows, key=lambda row: (row["archived_at"], row["page_id"], row["pos"]))
+    listings = {(row["source"], f"{row['doc_name']}.txt"): row for row in rows}
+    sessions, committees = feeds.plenum_session_table(spark, any_data_dir), feeds.committee_table(spark, any_data_dir)
+    owners = {("plenum", row.session_id): (row.name, row.term, row.started_at) for row in sessions.collect()}
+    owners |= {("committees", row.committee_id): (row.name, row.term, None) for row in committees.collect()}
+    expected, unusable = Counter(), Counter()
+    for file, content in crawl.files.items():
+        if file[0] in crawl.feeds and count_words(content):
+            row = listings.get(file, {"term": -1})
+            record = map(row.get, ("record_id", "owner_id", "kind", "title", "term"))
+            expected[*file, content.decode(), *record, *owners.get((file[0], row.get("owner_id")), [None] * 3)] += 1
+        elif file[0] in crawl.feeds:
+            unusable[file] += 1
+    assert bag(corpus.annotated_corpus(spark, any_data_dir, str(tmp_path))) == expected
+    assert bag(spark.read.parquet(f"{tmp_path}/unusable_files"), "source", "file_name") == unusable
+
+
 def test_docx_extraction(spark, any_data_dir):
     answers = read_rows(any_data_dir, "file_responses")
     wanted = [row for row in answers if row["http_status"] == 200 and row["url"].lower().endswith(".docx")]

@@ -1,6 +1,7 @@
 """What the jobs leave on storage, and that applying the same input again changes nothing."""
 
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketry.jobs import ledgers, merges
-from docketry.jobs.archive import archive_feeds, merge_pages, page_archive
+from docketry.jobs.archive import archive_feeds, merge_pages
 from docketry.jobs.documents import backfill_texts, deliver_texts, load_text_corpus, text_store
 from docketry.jobs.reports import report_archive_folder, report_volume
 from docketry.runtime import materialize, shared_root
+from docketry.sources.data_folder import DataFolder
 from docketry.sources.ledger_csv import parse_csv, read_csv_ledger
-from docketry.sources.loose_files import read_text_folders
+from docketry.sources.loose_files import export_pages, read_page_files, read_text_folders
+from docketry.sources.page_archive import PageArchive
 from docketry.sources.store import Table
-from docketry.sources.tables import DataFolder
 from tests.odd_tables import odd_tables
 from tests.support import FEEDS, FILES, at, bag, frame, listing, page, response, write_folder
 
@@ -52,12 +54,21 @@ def test_absent_state_is_empty(spark, tmp_path):
 
 def test_page_archive_does_not_depend_on_how_responses_are_loaded(spark, data, tmp_path):
     responses = data["feed_responses"]
-    at_once, in_parts = page_archive(spark, f"{tmp_path}/a"), page_archive(spark, f"{tmp_path}/b")
+    at_once, in_parts = PageArchive(spark, f"{tmp_path}/a"), PageArchive(spark, f"{tmp_path}/b")
     merge_pages(at_once, responses)
     merge_pages(in_parts, responses.where(F.col("received_at") > at(30)))
     merge_pages(in_parts, responses.where(F.col("received_at") <= at(30)))
     merge_pages(in_parts, responses)
-    assert bag(in_parts.current()) == bag(at_once.current()) == bag(in_parts.read().drop("load"))
+    archives = [rows.drop("load", "body_load") for rows in (in_parts.current(), at_once.current(), in_parts.read())]
+    assert bag(archives[0]) == bag(archives[1]) == bag(archives[2])
+
+
+def test_an_unchanged_page_is_not_written_again(spark, tmp_path):
+    archive, bodies = PageArchive(spark, str(tmp_path)), [page([{"Id": number}]) for number in (1, 1, 2, 2, 1)]
+    for number, body in enumerate(bodies):
+        merge_pages(archive, frame(spark, "feed_responses", [response(number, body)]))
+        assert bag(archive.current(), "response_id", "body") == {(number, body): 1}
+    assert sorted(bag(archive.read().dropna(subset="body"), "load")) == [(0,), (2,), (4,)]
 
 
 def test_metadata_archive_reports_counts_and_unfinished_ranges(spark, tmp_path):
@@ -72,6 +83,8 @@ def test_metadata_archive_reports_counts_and_unfinished_ranges(spark, tmp_path):
     second = [*first, response(4, page([{}, {}], "b"), "a"), response(5, page([]), "b")]
     archive = archive_feeds(frame(spark, "metadata_responses", second), ranges, str(tmp_path))
     assert bag(archive, "page_name", "n_records") == {("bills_a", 1): 1, ("bills_b", 2): 1, ("last_json", 0): 1}
+    archive_feeds(frame(spark, "metadata_responses", second), ranges, str(tmp_path))
+    assert PageArchive(spark, str(tmp_path)).read().where("load = 2").isEmpty()
 
 
 def test_merging_a_crawl_again_writes_nothing(data, tmp_path):
@@ -157,3 +170,32 @@ def test_loose_texts_keep_their_names_and_stay_in_their_folder(spark, tmp_path):
     assert spark.read.parquet(f"{out_dir}/refused_names/load=1").count() == len(strays)
     read_back = bag(read_text_folders(spark, str(out_dir)), "source", "file_name", "content")
     assert read_back == {("bills", name, b"a\r\nb\r"): 1 for name in names}
+
+
+def test_only_the_storage_decides_which_names_are_too_long(spark, tmp_path):
+    longest = "x" * os.pathconf(tmp_path, "PC_NAME_MAX")
+    rows = [(name, "bills", at(), b"") for name in (longest, f"{longest}x")]
+    assert bag(deliver_texts(frame(spark, "text_files", rows), str(tmp_path)), "path") == {
+        (f"bills_extracted_texts/{longest}",): 1
+    }
+    assert bag(spark.read.parquet(f"{tmp_path}/refused_names"), "refusal") == {("File name too long",): 1}
+
+
+def test_empty_and_hidden_files_are_read(spark, tmp_path):
+    files = {"a.txt": b"one", "empty.txt": b"", "_x.txt": b"two", ".x.txt": b"three"}
+    for folder in ("_bills_extracted_texts", "bills_docs"):
+        (tmp_path / folder).mkdir()
+        for name, content in files.items():
+            (tmp_path / folder / name).write_bytes(content)
+    texts = read_text_folders(spark, str(tmp_path))
+    assert bag(texts, "source", "file_name", "content") == {("_bills", *file): 1 for file in files.items()}
+    assert read_page_files(spark, str(tmp_path)).count() == 2 * len(files)
+
+
+def test_every_page_is_exported_or_the_export_fails(spark, tmp_path):
+    schema = "source string, range_id bigint, page_name string, body string"
+    rows = [(source, 1, "a/b", source) for source in ("bills", "_retry", "a/b", "", "..")]
+    export_pages(frame(spark, schema, rows), str(tmp_path))
+    assert bag(read_page_files(spark, str(tmp_path)), "body") == {(row[0],): 1 for row in rows}
+    with pytest.raises(OSError, match="too long"):
+        export_pages(frame(spark, schema, [("bills", 1, "x" * 5000, "{}")]), str(tmp_path))

@@ -4,14 +4,14 @@ import pytest
 
 from docketry.operators.ordered import instalments
 from docketry.plans import streams_sql
+from docketry.sources.data_folder import DataFolder
 from docketry.sources.store import Table
-from docketry.sources.tables import DataFolder
 from docketry.streaming import monitors
 from docketry.streaming.ingest import archive_stream
 from docketry.streaming.replay import Inbox
 from tests.brute_force import page_records
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, write_folder
+from tests.support import assert_matches_sql, at, bag, frame, write_folder
 
 RESPONSES = ("feed_responses", "received_at")
 ANSWERS = ("file_responses", "fetched_at")
@@ -59,3 +59,14 @@ def test_late_rows_and_a_replayed_batch(spark, tmp_path, monkeypatch, make_job,
         n_invalid = sum(page_records(row[-1]) is None for row in odd_tables()["metadata_responses"])
         assert spark.read.parquet(f"{tmp_path}/out/rejected").count() == n_invalid
     assert_matches_sql(result, sql, data.path)
+
+
+def test_a_table_is_streamed_in_place_in_bounded_batches(spark, tmp_path):
+    data = DataFolder(spark, str(tmp_path))
+    for first in (0, 2):
+        files = frame(spark, "text_files", [(f"{number}.txt", "bills", at(), b"a b") for number in (first, first + 1)])
+        files.write.option("maxRecordsPerFile", 1).mode("append").parquet(f"{tmp_path}/text_files.parquet")
+        volume = monitors.track_volume(data.stream("text_files", batch_bytes=1), f"{tmp_path}/out").caught_up()
+        assert bag(volume, "n_files", "n_words") == {(first + 2, 2 * first + 4): 1}
+    assert len(list(tmp_path.glob("out/table/load=*"))) >= 4
+    assert {path.name for path in tmp_path.glob("out/*")} == {"position", "table"}
