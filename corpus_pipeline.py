@@ -5,6 +5,7 @@ so a lost executor never costs more than the stage that is running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketry.llm.byte_bpe import Vocabulary, encode
 from docketry.llm.exact_dedup import drop_exact_copies
@@ -38,8 +39,9 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``doc_id, n_tokens, token_ids`` for every row of the mix."""
-    return encode(docs, Vocabulary.from_rank_file())
+    """Give ``doc_id, n_tokens, token_ids`` for every row of the mix, and the digest of what the ids decode to."""
+    encoded = encode(docs, Vocabulary.from_rank_file(), round_trip=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
