@@ -91,10 +91,15 @@ def with_sessions(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds:
     return lookup(timed, sessions, [*keys, "_period"]).drop("_period")
 
 
-def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Cut all rows into ``count`` parts of similar size, rising in the id or time column ``order``."""
+def instalment_no(rows: DataFrame, order: str, count: int) -> Column:
+    """Which of ``count`` parts of similar size, rising in the id or time column ``order``, a row falls into."""
     position = F.zeroifnull(F.col(order).cast("bigint"))
     starts = rows.agg(F.percentile_approx(position, [part / count for part in range(count)])).first()[0]
-    cuts = (starts or [0] * count)[1:]
-    part_no = sum(((position >= cut).cast("int") for cut in cuts), F.lit(0))
+    cuts = F.lit((starts or [0] * count)[1:]).cast("array<bigint>")
+    return F.size(F.filter(cuts, lambda cut: cut <= position))
+
+
+def instalments(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """All rows, cut into the parts of :func:`instalment_no`."""
+    part_no = instalment_no(rows, order, count)
     return [rows.where(part_no == part) for part in range(count)]

@@ -50,6 +50,10 @@ class Folder:
         if not self.exists(child):
             draft = f"{self.path}/.draft-{uuid.uuid4().hex}"
             write(draft)
-            if not self._fs.rename(self._as_path(draft), self._as_path(target)):
-                raise OSError(f"Could not publish {draft} as {target}.")
+            self.take_in(draft, child)
         return target
+
+    def take_in(self, draft: str, child: str) -> None:
+        """Make the finished folder ``draft`` a child, in one step."""
+        if not self._fs.rename(self._as_path(draft), self._as_path(f"{self.path}/{child}")):
+            raise OSError(f"Could not publish {draft} as {self.path}/{child}.")

@@ -5,11 +5,11 @@ whole history. The job is stopped after each instalment and restarted from its k
 needs neither reads the table where it lies, through ``DataFolder.stream``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
-from docketry.operators.ordered import instalments
+from docketry.operators.ordered import instalment_no
 from docketry.sources.folders import Folder
 from docketry.streaming.sinks import StreamJob
 
@@ -29,12 +29,28 @@ class Inbox:
         """Add an instalment, unless the one with this number has arrived."""
         self._folder.create_once(f"instalment-{number}", rows.write.parquet)
 
+    def deliver_in_turn(self, rows: DataFrame, order: str, count: int) -> Iterator[int]:
+        """Cut ``rows`` into instalments in one pass, and add the next one at each step.
+
+        The cut is stored, so a later call goes on with the instalments that have not arrived.
+        """
+
+        def cut(path: str) -> None:
+            numbered = rows.withColumn("instalment", instalment_no(rows, order, count))
+            numbered.write.partitionBy("instalment").parquet(path)
+
+        waiting = Folder(rows.sparkSession, self._folder.create_once("waiting", cut))
+        for number in waiting.numbers("instalment"):
+            self._folder.take_in(f"{waiting.path}/instalment={number}", f"instalment-{number}")
+            yield number
+
 
 def backfill(make_job: Callable[..., StreamJob], rows: DataFrame, order: str, out_dir: str, count: int) -> DataFrame:
     """Feed ``rows``, rising in ``order``, through ``make_job(stream, out_dir=...)`` and return what it stored."""
     inbox = Inbox(rows, f"{out_dir}/inbox")
     job = make_job(inbox.stream(), out_dir=out_dir)
-    for number, part in enumerate(instalments(rows, order, count)):
-        inbox.deliver(part, number)
+    if Folder(rows.sparkSession, out_dir).exists("inbox"):
+        job.catch_up()
+    for _ in inbox.deliver_in_turn(rows, order, count):
         job.catch_up()
     return job.result()

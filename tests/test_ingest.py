@@ -173,7 +173,7 @@ def test_a_refresh_replaces_a_text_only_with_a_text(spark, ingest, tmp_path):
         "quarantine": frame(spark, "quarantine", [("blocked.docx",)]),
     }
     listings = [
-        {"source": "bills", "record_id": 7, "file_path": f"{FILES}16/{name}", "updated_at": at(-5 + (name != names[-1]))}
+        {"source": "bills", "record_id": 7, "file_path": f"{FILES}16/{name}", "updated_at": at(-5 * ("fresh" in name))}
         for name in names * 2
     ]
     corpus = Corpus(spark, str(tmp_path), state)

@@ -6,7 +6,17 @@ import re
 from collections import Counter
 
 from docketry.plans import audits, corpus, documents, feeds, ledgers, streams
-from tests.brute_force import Crawl, count_words, grouped, judge, ledger_rows, listed_rows, page_records, read_docx, walk
+from tests.brute_force import (
+    Crawl,
+    count_words,
+    grouped,
+    judge,
+    ledger_rows,
+    listed_rows,
+    page_records,
+    read_docx,
+    walk,
+)
 from tests.support import bag, read_rows
 
 

@@ -39,8 +39,8 @@ def test_records_without_a_path_are_set_aside(spark, tmp_path):
 
 
 def test_the_compacted_quarantine_holds_what_is_not_released(spark, tmp_path):
-    names = [("a.doc",), ("a.doc",), ("unlisted.doc",), (None,)]
-    _, written = run(spark, tmp_path, ledgers.quarantine_review, manifest=[listed(0, f"{FILES}a.doc")], quarantine=names)
+    manifest, names = [listed(0, f"{FILES}a.doc")], [("a.doc",), ("a.doc",), ("unlisted.doc",), (None,)]
+    _, written = run(spark, tmp_path, ledgers.quarantine_review, manifest=manifest, quarantine=names)
     assert written("compacted", "doc_name") == {("a.doc",): 1}
 
 

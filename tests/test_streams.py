@@ -3,7 +3,7 @@
 import pytest
 
 from docketry.operators.ordered import instalments
-from docketry.plans import streams_sql
+from docketry.plans import streams, streams_sql
 from docketry.sources.data_folder import DataFolder
 from docketry.sources.store import Table
 from docketry.streaming import monitors
@@ -11,7 +11,7 @@ from docketry.streaming.ingest import archive_stream
 from docketry.streaming.replay import Inbox
 from tests.brute_force import page_records
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, at, bag, frame, write_folder
+from tests.support import assert_matches_sql, at, bag, fail_to_write, frame, write_folder
 
 RESPONSES = ("feed_responses", "received_at")
 ANSWERS = ("file_responses", "fetched_at")
@@ -70,3 +70,12 @@ def test_a_table_is_streamed_in_place_in_bounded_batches(spark, tmp_path):
         assert bag(volume, "n_files", "n_words") == {(first + 2, 2 * first + 4): 1}
     assert len(list(tmp_path.glob("out/table/load=*"))) >= 4
     assert {path.name for path in tmp_path.glob("out/*")} == {"position", "table"}
+
+
+def test_a_backfill_that_dies_goes_on_with_the_instalments_it_had_cut(spark, tmp_path, monkeypatch):
+    data_dir = write_folder(tmp_path / "data", **odd_tables())
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="storage is away"):
+        fail_to_write(patch, "table", from_load=1)
+        streams.stream_download_state(spark, data_dir, f"{tmp_path}/out")
+    result = streams.stream_download_state(spark, data_dir, f"{tmp_path}/out")
+    assert_matches_sql(result, streams_sql.STREAM_DOWNLOAD_STATE, data_dir)
