@@ -34,7 +34,7 @@ def assert_like_tiktoken(spark, vocabulary, texts):
 
 def test_odd_texts(spark, vocabulary):
     draw = random.Random(0)
-    alphabet = [*"ab e'stlrd019.!\n\r\t\x00\x0b\x1c\x1f\x85\xa0 ​　﻿▁éЖא中😀²", "  ", "'ll"]
+    alphabet = [*"ab e'stlrd019.!\n\r\t\x00\x0b\x1c\x1f\x85\xa0\u2003\u200b\u3000\ufeff▁éЖא中😀²", "  ", "'ll"]
     texts = [None, "", " ", "<|endoftext|> <unk> <s>", "it's  we'LL\n\n x ", "a" * 20_000, prose(0, 120_000)]
     texts += ["".join(draw.choices(alphabet, k=draw.randrange(60))) for _ in range(500)]
     texts.append("".join(f"e{chr(point)}s {chr(point)}\n\n{chr(point)}1" for point in range(0x3100)))

@@ -77,7 +77,7 @@ def test_states_learn_word_order(spark):
 
 
 def test_odd_rows_and_words_without_a_symbol(spark):
-    training = [None, "", "The THE the\x0bÉ é", "a b </s>", "x" * 500, "x" * 500, prose(0, 30_000, 300)]
+    training = [None, "", "The THE the\x0bÉ é", "a\u00a0b </s>", "x" * 500, "x" * 500, prose(0, 30_000, 300)]
     model = train_language_model(with_clashes(documents(spark, training)), n_passes=2, max_symbols=20)
     texts = [*training, "never seen", " \n"]
     found = by_id(score_documents(with_clashes(documents(spark, texts)), model))

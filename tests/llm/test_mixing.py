@@ -45,7 +45,7 @@ def assert_balanced(plan):
 @pytest.fixture(scope="module")
 def uneven(spark):
     draw = random.Random(0)
-    counts = {"": 2, "Z": 300, "a": 40, "é": 55, "￿": 1, "😀": 30, None: 25}
+    counts = {"": 2, "Z": 300, "a": 40, "é": 55, "\uffff": 1, "😀": 30, None: 25}
     texts = [("w " * int(draw.lognormvariate(3, 1.2)), source) for source, n in counts.items() for _ in range(n)]
     texts += [(None, "a"), ("", "only empty"), ("w " * 5000, "Z"), *[("same size", "ties")] * 500]
     return documents(spark, [(number, *row) for number, row in enumerate(texts)])

@@ -42,7 +42,7 @@ def test_threshold_chains_and_odd_texts(spark):
     chain = [prose(0, 300)]
     for step in range(8):
         chain.append(edited(chain[-1], step, 6))
-    texts = [None, "", " \t\n", "A b", "a\x0bB ", "É", "é", "a b", *chain[::-1]]
+    texts = [None, "", " \t\n", "A b", "a\x0bB ", "É", "é", "a\u00a0b", *chain[::-1]]
     texts += [" ".join(words), " ".join(words[:19]), " ".join(words[4:]), prose(1, 50_000), prose(1, 49_000)]
     result = find_near_copies(with_clashes(documents(spark, texts)), Resemblance(3, 0.85))
     assert bag(result, *COLUMNS) == brute_force(dict(enumerate(texts)), 3, 85)
