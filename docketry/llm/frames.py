@@ -48,4 +48,7 @@ def label_sample(labels: DataFrame, name: str, max_rows: int) -> DataFrame:
     """
     known = labels.select(doc_id(), (F.col(name).cast("int") > 0).cast("int").alias("label")).dropna()
     once = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    return store(once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "labels")
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Thinning first keeps every partition from sending ``max_rows`` rows to the one task that picks them.
+    likely = once.where(lot * once.count() <= 2 * max_rows + 100)
+    return store(likely.orderBy(lot, "doc_id").limit(max_rows), "labels")

@@ -65,8 +65,7 @@ def train_language_model(
     vocabulary = store(counted.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
     n_ends = F.sum(F.when(F.col("token") == END, F.col("count")))
     n_tokens, n_distinct, n_docs = vocabulary.agg(F.sum("count"), F.count("*"), n_ends).fillna(0).first()
-    eligible = vocabulary.where((F.col("count") > 1) & F.octet_length("token").between(1, _MAX_SYMBOL_BYTES))
-    words = store(eligible.orderBy(F.desc("count"), "token").limit(max_symbols - 2), "symbols").toArrow()
+    words = _most_frequent(vocabulary, max_symbols - 2)
     frequent = pa.concat_tables([pa.table([[END], [n_docs]], schema=words.schema), words.sort_by("token")])
     known = frequent["token"].combine_chunks()
 
@@ -126,6 +125,18 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _most_frequent(vocabulary: DataFrame, n_words: int) -> pa.Table:
+    """The most frequent words that occur twice or more. The least count that can make it is found first.
+
+    Otherwise every partition of the vocabulary would send ``n_words`` candidates to one task.
+    """
+    eligible = vocabulary.where((F.col("count") > 1) & F.octet_length("token").between(1, _MAX_SYMBOL_BYTES))
+    levels = eligible.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).limit(n_words).toArrow()
+    enough = levels["count"].to_numpy()[np.cumsum(levels["n"].to_numpy()) >= n_words]
+    likely = eligible.where(F.col("count") >= int(enough.max(initial=0)))
+    return store(likely.orderBy(F.desc("count"), "token").limit(n_words), "symbols").toArrow()
+
+
 def _smoothed_counts(frequent: pa.Table, n_tokens: int, n_distinct: int) -> np.ndarray:
     """Per symbol, the counts plus one of its tokens. The last symbol holds the unknown token too."""
     own = frequent["count"].to_numpy() + 1

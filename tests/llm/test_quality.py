@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from docketry.llm.frames import label_sample
 from docketry.llm.logistic import fit_logistic, sigmoid
 from docketry.llm.quality import cotrain, describe_documents, score_quality
 from docketry.llm.queries import quality_scores
@@ -19,6 +20,12 @@ def test_logistic_fit_recovers_its_weights():
     assert fit_logistic(features, labels, ridge=0.1) == pytest.approx([2.0, -1.0, 0.5], abs=0.1)
 
 
+def test_the_label_sample_is_bounded_and_ignores_row_order(spark):
+    labels = spark.range(3000).selectExpr("id % 2000 AS doc_id", "id % 2 AS quality")
+    first, second = (bag(label_sample(rows, "quality", 50)) for rows in (labels, labels.repartition(5)))
+    assert first == second and len(first) == first.total() == 50
+
+
 def test_the_page_view_teaches_the_content_view_a_new_kind_of_junk(spark):
     kinds = [(str, "press"), (str.upper, "farm"), (lambda text: text.replace("w", "#"), "farm")]
     rows = [(n, kinds[n % 3][0](prose(n, 100)), kinds[n % 3][1]) for n in range(1500) if n < 1200 or n % 3 != 1]
