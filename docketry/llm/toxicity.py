@@ -163,9 +163,9 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _entries_of(words: pa.Array) -> list[pa.Array]:
-    """The words themselves, then their stems of each length, or null where a word is shorter."""
+    """The words themselves, then their stems of each length, or null where a word is no longer."""
     lengths = pc.utf8_length(words)
-    stems = [pc.if_else(pc.less(lengths, n), None, pc.utf8_slice_codeunits(words, 0, n)) for n in _STEM_LENGTHS]
+    stems = [pc.if_else(pc.greater(lengths, n), pc.utf8_slice_codeunits(words, 0, n), None) for n in _STEM_LENGTHS]
     return [words, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)]
 
 
@@ -216,9 +216,14 @@ def _evidence(toxic_share: float) -> Column:
 
 
 def _weigh(sightings: DataFrame, evidence: Column) -> dict[str, float]:
-    """Weigh each entry by its chance of being an insult. Copies of a text or a passage count as one sighting."""
-    independent = F.least(F.count_distinct("variant"), F.count_distinct("before", "word", "after"))
-    per_label = sightings.groupBy("entry", "label").agg(independent.alias("n"), F.count_distinct("word").alias("forms"))
+    """Weigh each entry by its chance of being an insult. Copies of a text or a passage count as one sighting.
+
+    So do repeats within a text, except that each form of a stem counts once several texts have that stem.
+    """
+    texts, forms = F.count_distinct("variant"), F.count_distinct("word")
+    apart = F.least(texts, F.count_distinct("before", "word", "after"))
+    independent = F.greatest(apart, F.when(texts > 1, forms))
+    per_label = sightings.groupBy("entry", "label").agg(independent.alias("n"), forms.alias("forms"))
     tallies = per_label.groupBy("entry").agg(
         F.sum(F.col("n") * F.col("label")).alias("toxic"),
         F.sum(F.col("n") * (1 - F.col("label"))).alias("clean"),
