@@ -2,11 +2,7 @@
 
 from docketry.plans.shared_sql import IS_DONE, LISTED, LOGGED_PATH, QUARANTINED
 
-# CSV cannot tell an empty value from a missing one.
-DOWNLOAD_LOG_EXPORT = """
-SELECT * REPLACE (nullif(kind, '') AS kind, nullif(file_path, '') AS file_path, nullif(status, '') AS status)
-FROM download_log
-"""
+DOWNLOAD_LOG_EXPORT = "SELECT * FROM download_log"
 
 QUARANTINE_REVIEW = f"""
 WITH {LISTED},
