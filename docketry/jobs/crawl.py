@@ -5,9 +5,9 @@ and only then do the cursors move. So a cursor never passes a page whose documen
 and no stored page is asked for again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
-from itertools import count, islice
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from docketry.sources.folders import Folder
 from docketry.sources.page_archive import PageArchive
 from docketry.sources.store import LOAD, Table
 
+# The pages by which a range advances in every leg, or in each of so many legs.
+LegSizes = int | Iterable[int]
 PAGES_PER_LEG = 500
 ATTEMPT_OUTCOMES = ("error", "http_error", "no_decoder", "corrupt", "blank", "ok")
 
@@ -79,17 +81,16 @@ class CrawlRun:
         """The cursors of the ranges that are still open."""
         return self.cursors().where(F.col("end_state").isNull())
 
-    def advance(
-        self, pager: Pager, handle: Callable[[DataFrame, int], object], pages_per_leg: int, max_legs: int | None = None
-    ) -> None:
-        """Crawl until no range is open, or for ``max_legs``. ``handle(answers, leg)`` may see a leg a second time."""
-        if pages_per_leg < 1:
-            raise ValueError("pages_per_leg must be at least 1.")
-        for leg in islice(count(self._cursors.loads()[-1]), max_legs):
+    def advance(self, pager: Pager, handle: Callable[[DataFrame, int], object], pages_per_leg: LegSizes) -> None:
+        """Crawl until no range is open or the sizes run out. ``handle(answers, leg)`` may see a leg a second time."""
+        sizes = repeat(pages_per_leg) if isinstance(pages_per_leg, int) else pages_per_leg
+        for leg, n_pages in enumerate(sizes, self._cursors.loads()[-1]):
+            if n_pages < 1:
+                raise ValueError("A leg must have at least one page.")
             if self.pending().isEmpty():
                 return
             if not self.legs.has_load(leg):
-                self.legs.append(pager(self.pending(), pages_per_leg), leg)
+                self.legs.append(pager(self.pending(), n_pages), leg)
             answers = self._new_answers(leg)
             handle(answers, leg)
             self._cursors.append(self._moved(answers, leg), leg + 1)
@@ -142,8 +143,7 @@ def crawl_documents(
     pager: Pager,
     ingest: Ingest,
     out_dir: str,
-    pages_per_leg: int = PAGES_PER_LEG,
-    max_legs: int | None = None,
+    pages_per_leg: LegSizes = PAGES_PER_LEG,
     *,
     again: bool = False,
 ) -> DataFrame:
@@ -162,7 +162,7 @@ def crawl_documents(
             noted.create(f"{LOAD}={corpus.begin_load()}")
         return noted.numbers(LOAD)[0]
 
-    run.advance(pager, lambda answers, leg: ingest.apply(answers, load_of(leg), load_of(0)), pages_per_leg, max_legs)
+    run.advance(pager, lambda answers, leg: ingest.apply(answers, load_of(leg), load_of(0)), pages_per_leg)
 
     outcomes = corpus.read("outcomes").where(F.col(LOAD).isin(*map(load_of, run.legs.loads())))
     yields = outcomes.join(run.legs.read().select("response_id", "range_id"), "response_id").groupBy("range_id")
@@ -178,7 +178,7 @@ def crawl_documents(
 
 
 def crawl_pages(
-    ranges: DataFrame, pager: Pager, out_dir: str, pages_per_leg: int = PAGES_PER_LEG, *, again: bool = False
+    ranges: DataFrame, pager: Pager, out_dir: str, pages_per_leg: LegSizes = PAGES_PER_LEG, *, again: bool = False
 ) -> DataFrame:
     """Walk ``ranges`` and merge each leg's pages into the archive under ``out_dir``. Returns the cursors."""
     run, archive = CrawlRun.open(ranges, out_dir, again=again), PageArchive(ranges.sparkSession, out_dir)

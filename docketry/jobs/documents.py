@@ -110,7 +110,10 @@ def _verify_export(exported: DataFrame, out_dir: str) -> DataFrame:
 def publish_annotated(
     text_files: DataFrame, manifest: DataFrame, owners: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write every readable text with its record, term and owner as ``texts``, and the others as ``unusable_files``."""
+    """Write every readable text with its record, term and owner as ``texts``, and the others as ``unusable_files``.
+
+    A rerun replaces both in one step each, as ``read_published`` sees them.
+    """
     texts = annotate_texts(decoded_texts(text_files).drop("doc_name"), manifest, owners, rules)
     unusable = text_files.where(~has_word(utf8_text(F.col("content"))).eqNullSafe(True))
     written, _ = concurrently(

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.odata import link_token
@@ -109,12 +109,12 @@ def recorded_pager(responses: DataFrame, starts: DataFrame | None = None) -> Pag
 
     def page(cursors: DataFrame, n_pages: int) -> DataFrame:
         ahead = F.col("page_no") - F.col("n_pages")
-        leg = served.join(cursors.select("range_id", "n_pages", "end_token"), "range_id")
+        leg = lookup(served, cursors.select("range_id", "n_pages", "end_token"), ["range_id"], "inner")
         leg = leg.where(ahead.between(0, n_pages - 1)).withColumn("paused", ahead == n_pages - 1)
-        last_page = F.min(F.when(F.col("next_token") == F.col("end_token"), F.col("page_no")))
-        leg = leg.withColumn("beyond", F.col("page_no") > last_page.over(Window.partitionBy("range_id")))
-        leg = leg.where(~F.col("beyond").eqNullSafe(True)).drop("range_id", "n_pages", "end_token", "beyond")
-        return responses.join(materialize(leg, "leg"), "response_id")
+        at_end = leg.where(F.col("next_token") == F.col("end_token"))
+        leg = lookup(leg, at_end.groupBy("range_id").agg(F.min("page_no").alias("last_page")), ["range_id"])
+        leg = leg.where(F.col("page_no") <= F.coalesce("last_page", "page_no")).select(*served.columns, "paused")
+        return responses.join(materialize(leg.drop("range_id"), "leg"), "response_id")
 
     return page
 

@@ -1,11 +1,13 @@
 """The end-to-end jobs: ingest, metadata archive and reports."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.jobs.archive import archive_feeds
 from docketry.jobs.build import build_corpus
-from docketry.jobs.crawl import crawl_documents
+from docketry.jobs.crawl import PAGES_PER_LEG, crawl_documents
 from docketry.jobs.documents import publish_annotated
 from docketry.jobs.ingest import Ingest, decode_stored, ingest
 from docketry.jobs.refresh import refresh_texts
@@ -61,8 +63,9 @@ def resumable_crawl(
     corpus = Corpus(spark, f"{out_dir}/corpus", data.state())
     job = Ingest(corpus, data["feeds"], recorded_fetcher(data["file_responses"]), rules)
     ranges, pager = data["feed_ranges"].drop("resume_link"), recorded_pager(data["feed_responses"])
-    crawl_documents(ranges, pager, job, out_dir, pages_per_leg=2, max_legs=1)
-    return crawl_documents(ranges, pager, job, out_dir)
+    crawl_documents(ranges, pager, job, out_dir, pages_per_leg=[2])
+    # Recorded pages are served in parallel, so legs can grow, and the longest chain takes only a few.
+    return crawl_documents(ranges, pager, job, out_dir, (PAGES_PER_LEG * 8**leg for leg in count()))
 
 
 def crawled_corpus_report(

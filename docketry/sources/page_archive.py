@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from docketry.operators.keyed import latest
 from docketry.operators.pages import RECENCY
+from docketry.runtime import materialize
 from docketry.sources.store import LOAD, Table
 from docketry.sources.tables import RESPONSE_SCHEMA
 
@@ -44,12 +45,12 @@ def page_changes(
     same_body = F.col("sha256").eqNullSafe(F.col("held.sha256"))
     replaces = recency > held_recency if tuple(order) == RECENCY else (recency != held_recency) | ~same_body
     winners = offered.join(held, ARCHIVE_KEY, "left").where(F.col("held").isNull() | replaces)
-    winners = winners.select(
-        *_VERSION,
-        F.when(same_body, F.col("held.body_load")).otherwise(load).alias("body_load"),
-        F.when(~same_body, F.col("response_id")).alias("body_id"),
-    )
-    return winners.join(responses.select(F.col("response_id").alias("body_id"), "body"), "body_id", "left")
+    body_load = F.when(same_body, F.col("held.body_load")).otherwise(load).alias("body_load")
+    # Stored, the winners show Spark how few they are, so other bodies are dropped where they are read.
+    winners = materialize(winners.select(*_VERSION, body_load), "winners")
+    changed = F.col("body_load") == load
+    with_body = responses.select("response_id", "body").join(winners.where(changed), "response_id")
+    return with_body.unionByName(winners.where(~changed), allowMissingColumns=True)
 
 
 class PageArchive(Table):

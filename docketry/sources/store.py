@@ -26,6 +26,11 @@ def publish(rows: DataFrame, path: str, *, per_source: bool = False, load: int |
     return rows.sparkSession.read.schema(rows.schema).parquet(written).select(*rows.columns)
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """A table that is published whole each time: its newest load, which replaces the earlier ones."""
+    return spark.read.parquet(f"{path}/{LOAD}={Folder(spark, path).next_number(LOAD) - 1}")
+
+
 def publish_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), empty_value: str = '""') -> str:
     """Write ``rows`` as RFC 4180 CSV with a header, as the next load under ``path``. Returns its folder.
 

@@ -4,6 +4,7 @@ import csv
 from collections import Counter
 
 from docketry.plans import corpus, documents, feeds, ledgers, listings
+from docketry.sources.store import read_published
 from tests.support import FILES, answer, at, bag, docx, listing, page, paragraph, response, write_folder
 
 
@@ -56,6 +57,12 @@ def test_extracted_texts_are_stored(spark, tmp_path):
     assert written("texts", "source", "doc_name", "text") == {("bills", "a.docx", "words\r"): 1}
 
 
+def test_a_rerun_replaces_the_annotated_corpus(spark, tmp_path):
+    for content in (b"old", b"new"):
+        run(spark, tmp_path, corpus.annotated_corpus, text_files=[("a.doc.txt", "bills", at(), content)])
+    assert bag(read_published(spark, f"{tmp_path}/out/texts"), "source", "text", "term") == {("bills", "new", -1): 1}
+
+
 def test_an_error_file_applied_twice_adds_its_rows_and_rejects_once(spark, tmp_path):
     files = [(5, 1, "error", "bills", at(), "doc,error\n{},Timeout\nonly one field\n")]
     for _ in range(2):
