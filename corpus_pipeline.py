@@ -2,6 +2,11 @@
 
 Each stage works on all that the one before kept, and is stored as Parquet before the next reads it,
 so a lost executor never costs more than the stage that is running.
+
+Texts of any length are read whole, and a null text is the empty one: it is clean, one such document
+stays, and it has no tokens. Repeated rows become one in the exact dedup. A null source is a source of
+its own, and a row without an id is never a near copy. All stages but the last pass further columns on
+unchanged, whatever their names. No rows give none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
