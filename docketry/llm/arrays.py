@@ -19,7 +19,9 @@ def even_cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """``texts`` in consecutive parts of about ``max_bytes``."""
-    return (texts[start:stop] for start, stop in even_cuts(pc.binary_length(texts).to_numpy(), max_bytes))
+    for start, stop in even_cuts(pc.binary_length(texts).to_numpy(), max_bytes):
+        yield texts[start:stop]
+    _return_free_memory()
 
 
 def slices(
@@ -29,6 +31,13 @@ def slices(
     for batch in batches:
         for start, stop in even_cuts(pc.binary_length(batch[column]).to_numpy(), max_bytes):
             yield batch[start:stop]
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """A worker outlives its task, and would hold on to its peak memory while the executor needs it for others."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

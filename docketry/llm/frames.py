@@ -7,6 +7,7 @@ from docketry.llm.columns import doc_id, variant
 from docketry.runtime import materialize
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = 8 * 1024 * 1024
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -24,6 +25,19 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         conf.set(_FREE_SHUFFLE_FILES, before)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, once their session's Arrow batches are limited to 8 MiB.
+
+    The JVM and the worker each hold several copies of a batch outside the heap, which with whole
+    documents and Spark's default of 64 MiB exceeds a small executor's overhead. The setting stays,
+    since it is read only when a query runs.
+    """
+    session = docs.sparkSession
+    if not 0 < session._jconf.arrowMaxBytesPerBatch() <= _BATCH_BYTES:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+    return docs
+
+
 def spare_name(docs: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``docs`` has."""
     return spare_name(docs, f"{stem}_") if stem.lower() in map(str.lower, docs.columns) else stem

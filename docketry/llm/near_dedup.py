@@ -33,7 +33,7 @@ from docketry.llm.arrays import (
     word_hashes,
 )
 from docketry.llm.columns import doc_id, variant, whole_text
-from docketry.llm.frames import keep_documents, store
+from docketry.llm.frames import in_small_batches, keep_documents, store
 from docketry.operators.graphs import connected_groups
 from docketry.operators.keyed import earliest, lookup
 
@@ -123,7 +123,7 @@ def find_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance(),
     id is kept and unlinked. Repeated rows get the same result each. An id with several texts has the
     links of every set that no smaller id has. Other columns are ignored, and no rows give none.
     """
-    texts = docs.select(doc_id(), variant(), whole_text())
+    texts = in_small_batches(docs).select(doc_id(), variant(), whole_text())
     sketched = store(_sketch(texts, resemblance), "sketches")
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     sets = store(earliest(sketched.where(linkable), ["digest"], ["doc_id", "variant"]), "sets")

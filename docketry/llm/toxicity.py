@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from docketry.llm.arrays import binaries, flat_bytes, owners, slices, text_slices
 from docketry.llm.clause_grammar import GRAMMAR_WORDS, Clause, Grammar, Symbol
 from docketry.llm.columns import count_words, doc_id, variant, whole_text
-from docketry.llm.frames import label_sample, store
+from docketry.llm.frames import in_small_batches, label_sample, store
 from docketry.llm.logistic import chance_of, fit_logistic, sigmoid
 
 # English insults that count until labels say otherwise.
@@ -76,12 +76,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     text matches no clause. Ids are only passed on, so they may be null or repeated. Other columns are
     ignored, and no rows give none.
     """
-    return docs.select(doc_id(), model.assess().alias("found")).select("doc_id", "found.*")
+    return in_small_batches(docs).select(doc_id(), model.assess().alias("found")).select("doc_id", "found.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns unchanged."""
-    return docs.where(model.assess()["score"] < threshold)
+    return in_small_batches(docs).where(model.assess()["score"] < threshold)
 
 
 def train_toxicity(
@@ -94,7 +94,7 @@ def train_toxicity(
     clean documents the default model is returned.
     """
     sample = label_sample(labels, "toxic", max_labelled)
-    texts = docs.select(doc_id(), variant(), F.make_valid_utf8(whole_text()).alias("text"))
+    texts = in_small_batches(docs).select(doc_id(), variant(), F.make_valid_utf8(whole_text()).alias("text"))
     labelled = texts.join(F.broadcast(sample), "doc_id").select("variant", "label", "text")
     words = dict(labelled.groupBy("label").agg(F.sum(count_words(F.col("text")))).collect())
     if not (words.get(0) and words.get(1)):
