@@ -1,6 +1,9 @@
 """Steps on whole DataFrames that the operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm.columns import doc_id, variant
@@ -10,19 +13,24 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = 8 * 1024 * 1024
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back.
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action at its end, for actions whose result is kept elsewhere.
 
-    Nothing can need the write's shuffle files afterwards, so Spark is told to free them at once.
     A job's executors then need disk for its largest step, not for the sum of its steps.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLE_FILES)
-    conf.set(_FREE_SHUFFLE_FILES, "true")
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows, label)
+        yield
     finally:
-        conf.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to shared storage, free the shuffle files that this took, and read them back."""
+    with freeing_shuffle_files(rows.sparkSession):
+        return materialize(rows, label)
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:

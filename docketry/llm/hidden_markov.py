@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.arrays import even_cuts, flat_bytes, ranges, slices
+from docketry.llm.frames import freeing_shuffle_files
 
 SYMBOL_TYPE = np.dtype("<u2")
 
@@ -55,36 +56,35 @@ class HiddenMarkov:
         stops = np.repeat(offsets[1:], n_stretches)
         long_run = self.start @ np.linalg.matrix_power(self.moves, _STRETCH)
         n_symbols, n_states = self.emissions.shape
-        counts = np.zeros((1 + n_states + n_symbols, n_states))
+        counts = np.zeros((1 + n_states + n_symbols, n_states), order="F")
         for low, high in even_cuts(np.ones(len(starts), int), _STRETCHES_AT_ONCE):
             places = starts[low:high] + np.arange(_STRETCH)[:, None]
             real, opens = places < stops[low:high], numbers[low:high] == 0
             grid = np.where(real, symbols.take(places, mode="clip").astype(np.intp), n_symbols)
-            states, moves = self._forward_backward(grid, real, np.where(opens[:, None], self.start, long_run))
-            counts[0] += states[0, opens].sum(axis=0)
+            states, moves = self._forward_backward(grid, real, np.where(opens, self.start[:, None], long_run[:, None]))
+            counts[0] += states[0][:, opens].sum(axis=1)
             counts[1 : 1 + n_states] += moves
             for state in range(n_states):
-                emitted = np.bincount(grid.ravel(), states[..., state].ravel(), n_symbols + 1)
-                counts[1 + n_states :, state] += emitted[:-1]
+                counts[1 + n_states :, state] += np.bincount(grid.ravel(), states[:, state].ravel(), n_symbols + 1)[:-1]
         return counts
 
     def _forward_backward(
         self, grid: np.ndarray, real: np.ndarray, belief: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """State posteriors and expected moves for a grid of symbols by step and stretch. Padding fits every state."""
+        """Posteriors by step, state and stretch, and the expected moves. The padding of ``grid`` fits every state."""
         moves, belief = self.moves.astype(np.float32), belief.astype(np.float32)
-        summing = np.ones_like(moves)
-        fits = np.vstack([self.emissions, summing[0]], dtype=np.float32).take(grid, axis=0)
-        states = np.empty_like(fits)
-        for step in range(len(grid)):
-            fits[step] /= (belief * fits[step]) @ summing
-            belief = np.multiply(belief, fits[step], out=states[step]) @ moves
+        emissions = np.vstack([self.emissions, np.ones(len(moves))], dtype=np.float32)
+        fits, states = np.empty((2, len(grid), *belief.shape), np.float32)
+        for step, symbols in enumerate(grid):
+            fits[step] = emissions.take(symbols, axis=0).T
+            fits[step] *= 1 / np.einsum("sm,sm->m", belief, fits[step])
+            belief = moves.T @ np.multiply(belief, fits[step], out=states[step])
         crossings, future = np.zeros(moves.shape), np.ones_like(belief)
         for step in range(len(grid) - 1, 0, -1):
-            ahead = fits[step] * future
-            future = ahead @ moves.T
-            ahead[~real[step]] = 0
-            crossings += states[step - 1].T @ ahead
+            ahead = np.multiply(fits[step], future, out=future)
+            future = moves @ ahead
+            ahead *= real[step].astype(np.float32)
+            crossings += states[step - 1] @ ahead.T
             states[step - 1] *= future
         return states, crossings * self.moves
 
@@ -130,10 +130,11 @@ def _summed_counts(sequences: DataFrame, model: HiddenMarkov) -> np.ndarray:
             data, offsets = flat_bytes(batch["symbols"])
             counts += shared.value.expected_counts(data.view(SYMBOL_TYPE), offsets // SYMBOL_TYPE.itemsize)
         rows = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([rows, *np.ascontiguousarray(counts[rows].T)], names=["row", *names])
+        yield pa.record_batch([rows, *np.ascontiguousarray(counts[rows].T, np.float32)], names=["row", *names])
 
-    per_task = sequences.select("symbols").mapInArrow(count, ", ".join(["row bigint", *map("{} double".format, names)]))
-    summed = per_task.groupBy("row").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
+    per_task = sequences.select("symbols").mapInArrow(count, ", ".join(["row bigint", *map("{} float".format, names)]))
+    with freeing_shuffle_files(sequences.sparkSession):
+        summed = per_task.groupBy("row").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
     shared.unpersist()
     totals = np.zeros(shape)
     totals[summed["row"].to_numpy()] = np.column_stack([summed[name].to_numpy() for name in names])
