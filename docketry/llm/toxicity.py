@@ -95,7 +95,7 @@ def train_toxicity(
     """
     sample = label_sample(labels, "toxic", max_labelled)
     texts = in_small_batches(docs).select(doc_id(), variant(), F.make_valid_utf8(whole_text()).alias("text"))
-    labelled = texts.join(F.broadcast(sample), "doc_id").select("variant", "label", "text")
+    labelled = store(texts.join(F.broadcast(sample), "doc_id").select("variant", "label", "text"), "labelled")
     words = dict(labelled.groupBy("label").agg(F.sum(count_words(F.col("text")))).collect())
     if not (words.get(0) and words.get(1)):
         return ToxicityModel()
