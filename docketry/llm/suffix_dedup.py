@@ -4,13 +4,14 @@ A *window* is the first ``min_length`` bytes of a suffix. Its *anchor* is the q-
 least hash, so equal windows have equal anchors, and the anchors deal all suffixes into buckets that
 can be sorted apart. Neighbouring windows mostly share their anchor and travel together as a *piece*.
 
-1. Anchors are counted, without any text. A bucket of one piece is already sorted and repeats nothing.
+1. Anchors are counted, without any text, and identical texts count as one. A bucket of one piece is
+   already sorted and repeats nothing.
 2. The other pieces are cut out, and copies of a piece are merged before they are shuffled.
 3. A bucket that is still too large for a task is dealt anew by longer q-grams.
 4. Each task sorts the suffixes of its buckets (Schürmann and Stoye, 2007). Equal windows are then
    neighbours, are compared byte for byte, and only the earliest of them stays.
 
-Hashes only decide where a suffix is sorted, so the result is exact.
+Anchors only decide where a suffix is sorted, so no repeat depends on chance to be found.
 """
 
 from collections.abc import Iterable, Iterator
@@ -33,7 +34,7 @@ from docketry.llm.arrays import (
     slices,
 )
 from docketry.llm.columns import doc_id, variant, whole_text
-from docketry.llm.frames import store
+from docketry.llm.frames import in_small_batches, store
 from docketry.operators.keyed import lookup
 
 Batches = Iterable[pa.RecordBatch]
@@ -43,6 +44,7 @@ _PLACE = "owner bigint, variant bigint, start bigint"
 _PIECES = f"{_PLACE}, anchor bigint, text binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 _BLOCK_BYTES = 1 << 18
+_COUNTED_AT_ONCE = 1 << 24
 _REFINED_AT_ONCE = 1 << 14
 _WORD_BYTES = 8
 
@@ -61,10 +63,11 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, max_bucket_bytes: int
     if min_length < 1:
         raise ValueError("min_length must be at least 1.")
     owner = F.coalesce(doc_id(), F.lit(2**63 - 1)).alias("owner")
-    texts = docs.select(doc_id(), owner, variant(), whole_text().cast("binary").alias("text"))
+    texts = in_small_batches(docs).select(doc_id(), owner, variant(), whole_text().cast("binary").alias("text"))
     gram_lengths = [max(1, round(min_length * share)) for share in (0.32, 0.72, 1.0)]
 
-    shared = store(_shared_windows(texts, gram_lengths[0], min_length), "shared")
+    copies = _later_copies(texts, min_length)
+    shared = store(_shared_windows(texts, gram_lengths[0], min_length).join(copies, _TEXT, "left_anti"), "shared")
     pieces = lookup(texts, shared, _TEXT, "inner").mapInArrow(partial(_cut_out, min_length=min_length), _PIECES)
     buckets = _bounded_buckets(pieces, gram_lengths[1:], min_length, max_bucket_bytes)
     earliest = (
@@ -74,7 +77,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, max_bucket_bytes: int
         .groupBy(*_TEXT)
         .agg(F.collect_list(F.struct("start", "count")).alias("earliest"))
     )
-    marks = store(shared.join(earliest, _TEXT, "left"), "marks")
+    runs = shared.withColumn("shared", F.transform("shared", lambda piece: piece.dropFields("anchor"))).union(copies)
+    marks = store(runs.join(earliest, _TEXT, "left"), "marks")
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
     return lookup(texts, marks, _TEXT).mapInArrow(partial(_apply_marks, min_length=min_length), schema)
 
@@ -109,11 +113,21 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
+def _later_copies(texts: DataFrame, min_length: int) -> DataFrame:
+    """The texts that an earlier document has too. All their windows are ``shared``, and none is the earliest."""
+    n_windows = (F.length("text") - min_length + 1).cast("bigint").alias("count")
+    digests = store(texts.select(*_TEXT, F.unhex(F.sha2("text", 256)).alias("digest"), n_windows), "digests")
+    firsts = digests.groupBy("digest").agg(F.min("owner").alias("first"))
+    later = lookup(digests, firsts, ["digest"]).where("owner > first AND count > 0").distinct()
+    return later.select(*_TEXT, F.array(F.struct(F.lit(0).cast("bigint").alias("start"), "count")).alias("shared"))
+
+
 def _shared_windows(texts: DataFrame, gram_length: int, min_length: int) -> DataFrame:
-    """Per text, the runs of windows whose anchor occurs more than once in the corpus."""
+    """Per text, the runs of windows whose anchor occurs again, in it or in a different text."""
 
     def list_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=128 * _BLOCK_BYTES):
+        for batch in slices(batches, max_bytes=_COUNTED_AT_ONCE):
+            batch = batch.take(run_starts(batch["variant"].to_numpy()))
             rows, starts, counts, anchors, repeats = _find_pieces(batch["text"], gram_length, min_length)
             _, firsts, kinds, tallies = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
             # One piece per anchor reports to its bucket. The others know their answer and go anywhere.
@@ -129,8 +143,12 @@ def _shared_windows(texts: DataFrame, gram_length: int, min_length: int) -> Data
             table = pa.table({name: batch[name].take(rows) for name in _TEXT} | found)
             yield from table.to_batches(_BLOCK_BYTES)
 
-    anchors = texts.mapInArrow(list_anchors, f"{_PLACE}, count bigint, route bigint, detour bigint, repeats boolean")
-    shared = F.col("repeats") | (F.count("*").over(Window.partitionBy("route")) > 1)
+    # Cuts and routes depend on a batch's order. The sort gives a retried task the same, and puts copies together.
+    anchors = texts.sortWithinPartitions("variant", "owner").mapInArrow(
+        list_anchors, f"{_PLACE}, count bigint, route bigint, detour bigint, repeats boolean"
+    )
+    bucket = Window.partitionBy("route")
+    shared = F.max("repeats").over(bucket) | (F.min("variant").over(bucket) != F.max("variant").over(bucket))
     piece = F.struct("start", "count", F.col("route").bitwiseXOR(F.col("detour")).alias("anchor"))
     per_text = anchors.withColumn("shared", shared).where("shared").groupBy(*_TEXT)
     return per_text.agg(F.collect_set(piece).alias("shared"))
@@ -148,7 +166,8 @@ def _bounded_buckets(pieces: DataFrame, gram_lengths: list[int], min_length: int
             break
         parts.append(lookup(pieces, crowded, ["anchor"], "left_anti"))
         deal_again = partial(_deal_again, gram_length=gram_length, min_length=min_length)
-        pieces = lookup(pieces, crowded, ["anchor"], "left_semi").mapInArrow(deal_again, _PIECES)
+        in_fixed_order = lookup(pieces, crowded, ["anchor"], "left_semi").sortWithinPartitions("text")
+        pieces = in_fixed_order.mapInArrow(deal_again, _PIECES)
     return reduce(DataFrame.unionByName, parts, pieces).drop("n_bytes")
 
 
