@@ -1,10 +1,13 @@
 """Logistic models, fitted on a bounded sample of labelled rows and applied as column expressions."""
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MAX_STEPS = 100
+_ROWS_AT_ONCE = 2048
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -18,18 +21,26 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float, prior:
     ``ridge`` pulls the weights towards ``prior``, by default zero. So no rows, rows of one class and
     rows that can be separated all give finite weights.
     """
-    design = np.column_stack([features, np.ones(len(features))])
-    prior = np.zeros(design.shape[1]) if prior is None else np.asarray(prior, float)
+    prior = np.zeros(features.shape[1] + 1) if prior is None else np.asarray(prior, float)
+
+    def blocks(weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for start in range(0, len(features), _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            design = np.column_stack([features[rows], np.ones(len(labels[rows]))])
+            yield design, design @ weights, labels[rows]
 
     def loss(weights: np.ndarray) -> float:
-        log_odds = design @ weights
-        return np.sum(np.logaddexp(0, log_odds) - labels * log_odds) + ridge / 2 * np.sum((weights - prior) ** 2)
+        misfit = sum(np.sum(np.logaddexp(0, log_odds) - truth * log_odds) for _, log_odds, truth in blocks(weights))
+        return misfit + ridge / 2 * np.sum((weights - prior) ** 2)
 
     weights = prior
     for _ in range(_MAX_STEPS):
-        chances = sigmoid(design @ weights)
-        gradient = design.T @ (chances - labels) + ridge * (weights - prior)
-        step = np.linalg.solve(design.T * (chances * (1 - chances)) @ design + ridge * np.eye(len(prior)), gradient)
+        gradient, hessian = ridge * (weights - prior), ridge * np.eye(len(prior))
+        for design, log_odds, truth in blocks(weights):
+            chances = sigmoid(log_odds)
+            gradient += design.T @ (chances - truth)
+            hessian += design.T * (chances * (1 - chances)) @ design
+        step = np.linalg.solve(hessian, gradient)
         if gradient @ step < 1e-8:
             break
         before = loss(weights)

@@ -29,7 +29,7 @@ from docketry.llm.arrays import (
     word_hashes,
 )
 from docketry.llm.columns import doc_id, variant, whole_text
-from docketry.llm.frames import label_sample, store
+from docketry.llm.frames import in_small_batches, label_sample, store
 from docketry.llm.logistic import chance_of, fit_logistic, log_odds_of
 
 # Bytes fall into these classes, after class 0 for lower-case and non-ASCII letters.
@@ -74,7 +74,8 @@ def describe_documents(docs: DataFrame, metadata: Sequence[str] = ("source", "la
             features = {view: rows_as_lists(matrix.astype(np.float32)) for view, matrix in views.items()}
             yield pa.record_batch({"doc_id": batch["doc_id"], "variant": batch["variant"]} | features)
 
-    rows = docs.select(doc_id(), variant(), whole_text(), F.array(*buckets).cast("array<bigint>").alias("buckets"))
+    hashed = F.array(*buckets).cast("array<bigint>").alias("buckets")
+    rows = in_small_batches(docs).select(doc_id(), variant(), whole_text(), hashed)
     schema = "doc_id bigint, variant bigint, content array<float>, page array<float>"
     return store(rows.mapInArrow(describe, schema).withColumn("row_no", F.monotonically_increasing_id()), "features")
 
@@ -95,9 +96,8 @@ def cotrain(
     """
     sample = label_sample(labels, "quality", max_labelled)
     labelled = features.join(F.broadcast(sample), "doc_id").orderBy("doc_id", "variant").limit(max_labelled)
-    labelled = store(labelled, "labelled").toArrow()
-    spared = labelled["variant"].to_numpy() % _CALIBRATION_FOLDS == 0
-    taught = labelled.filter(~spared)
+    labelled, is_spared = store(labelled, "labelled"), F.col("variant") % _CALIBRATION_FOLDS == 0
+    taught = labelled.where(~is_spared).toArrow()
     examples = {view: taught.select([view, "label"]) for view in _WIDTHS}
     weights = {view: _fit_view(view, examples[view]) for view in _WIDTHS}
 
@@ -112,7 +112,7 @@ def cotrain(
             examples[view] = pa.concat_tables([examples[view], received], promote_options="default")
             weights[view] = _fit_view(view, examples[view])
         pool, n_pseudo_labels = pool.join(F.broadcast(picks), "row_no", "left_anti"), n_pseudo_labels + len(handed)
-    return QualityModel(*_calibrate(weights, labelled.filter(spared)), n_pseudo_labels)
+    return QualityModel(*_calibrate(weights, labelled.where(is_spared).toArrow()), n_pseudo_labels)
 
 
 def score_quality(features: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -151,7 +151,7 @@ def _fit_view(view: str, examples: pa.Table) -> np.ndarray:
     if not len(examples):
         return np.zeros(_WIDTHS[view] + 1)
     features = lists_as_rows(examples[view], _WIDTHS[view])
-    centre, scale = features.mean(axis=0, dtype=float), np.maximum(features.std(axis=0, dtype=float), 0.02)
+    centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.02)
     weights = fit_logistic((features - centre) / scale, examples["label"].to_numpy(), _RIDGE)
     return np.append(weights[:-1] / scale, weights[-1] - weights[:-1] / scale @ centre)
 
