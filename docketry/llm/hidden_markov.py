@@ -122,13 +122,14 @@ def _normalised(start: np.ndarray, moves: np.ndarray, emissions: np.ndarray) ->
 def _summed_counts(sequences: DataFrame, model: HiddenMarkov) -> np.ndarray:
     n_symbols, n_states = model.emissions.shape
     shape, names = (1 + n_states + n_symbols, n_states), [f"state_{state}" for state in range(n_states)]
-    shared = sequences.sparkSession.sparkContext.broadcast(model)
+    # A broadcast names classes instead of carrying them, so it holds plain arrays and executors need no install.
+    shared = sequences.sparkSession.sparkContext.broadcast((model.start, model.moves, model.emissions))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
+        chain, counts = HiddenMarkov(*shared.value), np.zeros(shape)
         for batch in slices(batches, "symbols", 1 << 22):
             data, offsets = flat_bytes(batch["symbols"])
-            counts += shared.value.expected_counts(data.view(SYMBOL_TYPE), offsets // SYMBOL_TYPE.itemsize)
+            counts += chain.expected_counts(data.view(SYMBOL_TYPE), offsets // SYMBOL_TYPE.itemsize)
         rows = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([rows, *np.ascontiguousarray(counts[rows].T, np.float32)], names=["row", *names])
 

@@ -1,6 +1,7 @@
 """The hidden Markov model against sums over all state paths, and the counts against plain counting."""
 
 import math
+import pickle
 import zlib
 from collections import Counter
 from itertools import pairwise, product
@@ -93,6 +94,13 @@ def test_odd_rows_and_words_without_a_symbol(spark):
     assert sum(chances) == pytest.approx(model.chain.start * (1 - ends) @ model.chain.moves @ ends)
 
 
+def test_executors_need_no_install_to_read_the_broadcast_model(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    train_language_model(documents(spark, ["a a"]), n_passes=1)
+    assert sent and b"docketry" not in pickle.dumps(sent)
+
+
 def test_no_training_rows(spark):
     scored = score_documents(documents(spark, ["a b"]), train_language_model(documents(spark, []), n_passes=1))
     assert bag(scored, "n_tokens", "n_known", "base_score") == {(3, 0, 0.0): 1}
