@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from docketry.functions.odata import link_token
 from docketry.operators.keyed import earliest, lookup
 from docketry.operators.pages import RECENCY, parse_responses, token_key
-from docketry.runtime import materialize
+from docketry.runtime import LoopStore, materialize
 from docketry.sources.tables import RESPONSE_SCHEMA
 
 MAX_LINKS_PER_TASK = 100_000
@@ -158,16 +158,17 @@ def _walk_by_doubling(pages: DataFrame) -> DataFrame:
         ["range_id", "target"],
         "left_semi",
     )
+    jump_store, reach_store = LoopStore("jumps"), LoopStore("reached")
     stride, n_reached = 1, reached.count()
     while True:
-        jumps = materialize(jumps, "jumps")
+        jumps = jump_store.replace(jumps)
         further = reached.join(jumps, _NODE).select(
             "range_id",
             F.col("target").alias("token"),
             (F.col("page_no") + stride).alias("page_no"),
             (F.col("records_before") + F.col("passed")).alias("records_before"),
         )
-        reached = materialize(earliest(reached.unionByName(further), _NODE, ["page_no"]), "reached")
+        reached = reach_store.replace(earliest(reached.unionByName(further), _NODE, ["page_no"]))
         n_before, n_reached = n_reached, reached.count()
         if n_reached == n_before:
             return pages.select(*_PAGE_COLUMNS).join(reached, _NODE)

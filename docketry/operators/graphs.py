@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.operators.keyed import lookup
-from docketry.runtime import materialize
+from docketry.runtime import LoopStore
 
 
 def roll_up_tree(nodes: DataFrame) -> DataFrame:
@@ -27,9 +27,9 @@ def roll_up_tree(nodes: DataFrame) -> DataFrame:
         F.when(is_root, 0).alias("depth"),
         F.col("own").alias("total"),
     )
-    stride, n_before = 1, None
+    passes, stride, n_before = LoopStore("tree"), 1, None
     while True:
-        state = materialize(state, "tree")
+        state = passes.replace(state)
         climbing = state.where(F.col("above").isNotNull())
         n_climbing = climbing.count()
         if n_climbing in (0, n_before):
@@ -59,13 +59,14 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     edges = edges.select("source", "node", "peer")
     # The full sort gives a retried task the same batches, and so the same edges.
     edges = edges.sortWithinPartitions("source", "peer", "node").mapInArrow(_contract_batches, edges.schema).distinct()
+    passes = LoopStore("groups")
     while True:
-        edges = materialize(edges, "groups")
+        edges = passes.replace(edges)
         both_ways = edges.unionByName(edges.select("source", F.col("peer").alias("node"), F.col("node").alias("peer")))
         around = both_ways.groupBy("source", "node").agg(F.min("peer").alias("least"), F.count("*").alias("degree"))
         if around.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return edges
-        edges = _small_star(materialize(_large_star(edges, around), "stars"))
+        edges = _small_star(passes.replace(_large_star(edges, around)))
 
 
 def _large_star(edges: DataFrame, around: DataFrame) -> DataFrame:

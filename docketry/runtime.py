@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SCRATCH_PROPERTY = "docketry.scratch"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, which ``settings`` extends or overrides."""
@@ -43,7 +46,25 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, label: str) -> str:
     """A path on shared storage that nothing has used yet."""
-    return f"{shared_root(spark)}/docketry/{label}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or f"{shared_root(spark)}/docketry"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the intermediate tables of a block in a new folder, and remove that folder when the block ends.
+
+    The block must write its result to a path chosen outside it. Other threads are not affected,
+    unless the block starts them with :func:`concurrently`.
+    """
+    context, folder = spark.sparkContext, work_dir(spark, "scratch")
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        _remove_work_dir(spark, folder)
 
 
 def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
@@ -52,11 +73,37 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     Unlike a cache, the copy outlives its executors, can be read column by column, and tells the
     optimizer its true size.
     """
-    path = work_dir(rows.sparkSession, label)
+    return _write_and_read(rows, work_dir(rows.sparkSession, label))
+
+
+class LoopStore:
+    """Stores the state of a loop pass by pass, in the room of two passes however many there are."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._newest = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, and then remove the table of the previous call, which ``rows`` may still read."""
+        path = work_dir(rows.sparkSession, self._label)
+        stored = _write_and_read(rows, path)
+        if self._newest:
+            _remove_work_dir(rows.sparkSession, self._newest)
+        self._newest = path
+        return stored
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _remove_work_dir(spark: SparkSession, made_here: str) -> None:
+    """Only for a folder that this module has itself taken from :func:`work_dir`, and so made in this run."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(made_here)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. A large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
