@@ -1,7 +1,9 @@
 """From raw documents to token ids: drop toxic texts, exact copies and near copies, mix the sources, and encode.
 
 Each stage works on all that the one before kept, and is stored as Parquet before the next reads it,
-so a lost executor never costs more than the stage that is running.
+so neither a lost executor nor a stopped job costs more than the stage that is running:
+
+    spark-submit corpus_pipeline.py TABLES OUT
 
 Texts of any length are read whole, and a null text is the empty one: it is clean, one such document
 stays, and it has no tokens. Repeated rows become one in the exact dedup. A null source is a source of
@@ -9,17 +11,25 @@ its own, and a row without an id is never a near copy. All stages but the last p
 unchanged, whatever their names. No rows give none.
 """
 
+import argparse
+import zlib
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm.byte_bpe import Vocabulary, encode
 from docketry.llm.exact_dedup import drop_exact_copies
-from docketry.llm.frames import store
+from docketry.llm.frames import freeing_shuffle_files
 from docketry.llm.mixing import cycled_weights, mix
 from docketry.llm.near_dedup import drop_near_copies
 from docketry.llm.queries import SOURCE_WEIGHT_CYCLE, TOXICITY_THRESHOLD, read_table, training_labels
 from docketry.llm.toxicity import drop_toxic, train_toxicity
-from docketry.runtime import spread
+from docketry.runtime import build_session, scratch, spread, work_dir
+from docketry.sources.folders import Folder
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +70,47 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of the folder ``sf_dir``, and return the last one's stored result."""
-    docs = read_table(spark, sf_dir, "documents")
+    return run_into(spark, sf_dir, work_dir(spark, "pipeline"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """Like :func:`run`, keeping each stage's result under its name in ``out_dir`` and skipping those already there.
+
+    A stage appears whole or not at all, so the same call goes on after a failure. A folder that was
+    begun with documents of another path or size is refused.
+    """
+    results, docs = Folder(spark, out_dir), read_table(spark, sf_dir, "documents")
+    _claim(results, Folder(spark, f"{sf_dir}/documents.parquet"))
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = spark.read.parquet(results.create_once(name, partial(_write_stage, stage, docs, sf_dir)))
     return docs
+
+
+def _claim(results: Folder, documents: Folder) -> None:
+    mark = zlib.crc32(f"{documents.address()} {documents.size()}".encode())
+    if set(results.numbers("input")) - {mark}:
+        raise ValueError(f"{results.path} holds the stages of other documents. Choose a new folder.")
+    results.create(f"input={mark}")
+
+
+def _write_stage(stage: Stage, docs: DataFrame, sf_dir: str, path: str) -> None:
+    spark = docs.sparkSession
+    with scratch(spark):
+        result = stage(spark, docs, sf_dir)
+        with freeing_shuffle_files(spark):
+            result.write.parquet(path)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that are still to do, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn a table of documents into token ids for training.")
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("out", help="the folder for the result of each stage")
+    options, spark = parser.parse_args(arguments), build_session()
+    run_into(spark, options.tables, options.out)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.out}/{name}").count(), sep="\t")
+
+
+if __name__ == "__main__":
+    main()
