@@ -1,6 +1,7 @@
 """All stages in turn, on a made-up corpus with one case for each."""
 
 import os
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -43,3 +44,31 @@ def test_no_rows(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "n_tokens", "token_ids", "decoded_sha256"]
     assert result.isEmpty()
+
+
+def test_a_stopped_run_goes_on_at_the_unfinished_stage(spark, folder, tmp_path, monkeypatch, capsys):
+    calls, intermediates = [], []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("first")
+        stored = materialize(docs.where("doc_id > 0"))
+        intermediates.extend(urlparse(name).path for name in stored.inputFiles())
+        return stored
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("doc_id > 1" if len(calls) > 2 else "doc_id div 0 > 1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", fail_once)])
+    rows, out = [(number, "text", "en", "web") for number in range(4)], os.fspath(tmp_path / "out")
+    pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.main([folder, out])
+    corpus_pipeline.main([folder, out])
+    assert calls == ["first", "second", "second"]
+    assert capsys.readouterr().out.splitlines()[-2:] == ["first\t3", "second\t2"]
+    assert intermediates and not any(map(os.path.exists, intermediates))
+
+    pq.write_table(arrow_table(DOCUMENTS, rows[:1]), tmp_path / "documents.parquet")
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run_into(spark, folder, out)
