@@ -1,5 +1,6 @@
 """NumPy views of Arrow batches, for the steps that run inside Python tasks."""
 
+import io
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -54,6 +55,18 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def to_bytes(array: np.ndarray) -> bytes:
+    """An array of numbers, with its type and shape, as one binary value."""
+    buffer = io.BytesIO()
+    np.save(buffer, array, allow_pickle=False)
+    return buffer.getvalue()
+
+
+def from_bytes(value: bytes) -> np.ndarray:
+    """The array that :func:`to_bytes` packed."""
+    return np.load(io.BytesIO(value))
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """One list per stretch of ``values``."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
@@ -100,11 +113,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all ``texts`` end to end, with A to Z in lower case, and the offsets that part the texts.
+    """Like :func:`words_as_written`, with A to Z in lower case."""
+    return words_as_written(pc.ascii_lower(texts))
+
+
+def words_as_written(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all ``texts`` end to end, and the offsets that part the texts.
 
     A word is a run of characters other than space and U+0009 to U+000D.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    split = pc.ascii_split_whitespace(texts)
     words = split.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
     offsets = split.offsets.to_numpy()

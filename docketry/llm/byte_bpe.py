@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from docketry.llm.arrays import binaries, flat_bytes, slices
 from docketry.llm.columns import doc_id, whole_text
-from docketry.llm.frames import in_small_batches
 
 # The published split pattern of the 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -94,7 +93,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, round_trip: bool = False)
             yield pa.record_batch(columns | ({"decoded": _decode(columns["token_ids"], table)} if round_trip else {}))
 
     schema = "doc_id bigint, n_tokens bigint, token_ids binary" + (", decoded binary" if round_trip else "")
-    texts = in_small_batches(docs).select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
+    texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(run, schema)
 
 
@@ -107,7 +106,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in slices(batches, "token_ids"):
             yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": _decode(batch["token_ids"], table)})
 
-    ids = in_small_batches(encoded).select(doc_id(), F.coalesce("token_ids", F.lit(b"")).alias("token_ids"))
+    ids = encoded.select(doc_id(), F.coalesce("token_ids", F.lit(b"")).alias("token_ids"))
     return ids.mapInArrow(run, "doc_id bigint, decoded binary")
 
 

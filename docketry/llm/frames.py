@@ -10,7 +10,7 @@ from docketry.llm.columns import doc_id, variant
 from docketry.runtime import materialize
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES = 8 * 1024 * 1024
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
@@ -33,17 +33,14 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def in_small_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, once their session's Arrow batches are limited to 8 MiB.
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to 8 MiB, unless it has a limit of its own. For the start of a job.
 
     The JVM and the worker each hold several copies of a batch outside the heap, which with whole
-    documents and Spark's default of 64 MiB exceeds a small executor's overhead. The setting stays,
-    since it is read only when a query runs.
+    documents and Spark's default of 64 MiB exceeds a small executor's overhead.
     """
-    session = docs.sparkSession
-    if not 0 < session._jconf.arrowMaxBytesPerBatch() <= _BATCH_BYTES:
-        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
-    return docs
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8m")
 
 
 def spare_name(docs: DataFrame, stem: str) -> str:

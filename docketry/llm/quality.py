@@ -29,7 +29,7 @@ from docketry.llm.arrays import (
     word_hashes,
 )
 from docketry.llm.columns import doc_id, variant, whole_text
-from docketry.llm.frames import in_small_batches, label_sample, store
+from docketry.llm.frames import label_sample, store
 from docketry.llm.logistic import chance_of, fit_logistic, log_odds_of
 
 # Bytes fall into these classes, after class 0 for lower-case and non-ASCII letters.
@@ -75,7 +75,7 @@ def describe_documents(docs: DataFrame, metadata: Sequence[str] = ("source", "la
             yield pa.record_batch({"doc_id": batch["doc_id"], "variant": batch["variant"]} | features)
 
     hashed = F.array(*buckets).cast("array<bigint>").alias("buckets")
-    rows = in_small_batches(docs).select(doc_id(), variant(), whole_text(), hashed)
+    rows = docs.select(doc_id(), variant(), whole_text(), hashed)
     schema = "doc_id bigint, variant bigint, content array<float>, page array<float>"
     return store(rows.mapInArrow(describe, schema).withColumn("row_no", F.monotonically_increasing_id()), "features")
 

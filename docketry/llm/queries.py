@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from docketry.llm import byte_bpe
 from docketry.llm.columns import in_fold
 from docketry.llm.exact_dedup import find_exact_copies
+from docketry.llm.frames import limit_arrow_batches
 from docketry.llm.language_model import score_documents, train_language_model
 from docketry.llm.mixing import cycled_weights, plan_mix
 from docketry.llm.near_dedup import Resemblance, find_near_copies
+from docketry.llm.periodic_runs import find_runs, longest_run
 from docketry.llm.quality import cotrain, describe_documents, score_quality
 from docketry.llm.suffix_dedup import remove_repeats
+from docketry.llm.top_k import quantized, top_k_search
 from docketry.llm.toxicity import score_toxicity, train_toxicity
 from docketry.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from docketry.runtime import spread
@@ -27,10 +30,16 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``labels`` or ``pages`` of a data folder."""
+    """The table ``documents``, ``labels``, ``pages`` or ``embeddings`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a job on whole texts: the ``documents`` of a data folder, spread over the cores and in small batches."""
+    limit_arrow_batches(spark)
+    return spread(read_table(spark, data_dir, "documents"))
+
+
 def label_held_out() -> Column:
     """Whether a document is in the quarter whose labels no classifier sees."""
     return in_fold(2, 4)
@@ -43,7 +52,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of each document goes when passages of 100 bytes that came earlier are removed."""
-    return remove_repeats(spread(read_table(spark, data_dir, "documents"))).select(
+    return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -60,7 +69,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels were held out."""
-    docs = spread(read_table(spark, data_dir, "documents"))
+    docs = read_documents(spark, data_dir)
     return score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir))).select(
         "doc_id",
         label_held_out().alias("held_out"),
@@ -72,14 +81,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality by its content, by its page and by both, and tell which to keep."""
-    features = describe_documents(spread(read_table(spark, data_dir, "documents")))
+    features = describe_documents(read_documents(spark, data_dir))
     scores = score_quality(features, cotrain(features, training_labels(spark, data_dir)))
     return scores.select("doc_id", "keep", "score", "content_score", "page_score", label_held_out().alias("held_out"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the number of its tokens and digests of both results."""
-    docs = spread(read_table(spark, data_dir, "documents"))
+    docs = read_documents(spark, data_dir)
     return byte_bpe.encode(docs, byte_bpe.Vocabulary.from_rank_file(), round_trip=True).select(
         "doc_id",
         "n_tokens",
@@ -90,7 +99,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's log10 probability under a model learned from six sevenths of them."""
-    docs, held_out = spread(read_table(spark, data_dir, "documents")), in_fold(2, 7)
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 7)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
     return score_documents(docs, model).select(
@@ -105,10 +114,31 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that a similarity of 0.85 or more in three-word shingles links."""
-    docs = spread(read_table(spark, data_dir, "documents"))
+    docs = read_documents(spark, data_dir)
     return find_near_copies(docs, Resemblance(shingle_words=3, threshold=0.85)).drop("variant")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for every document the one with the same text that stays."""
     return find_exact_copies(read_table(spark, data_dir, "documents")).drop("variant")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, rank the 20 others with the greatest inner product, at a resolution of 1/64."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 64).alias("vector"))
+    return top_k_search(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Count each document's periodic runs, describe the longest, and give digests of all and of the collapsed text."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    found = find_runs(docs).withColumn("longest", longest_run(F.col("runs")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

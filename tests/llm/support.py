@@ -50,11 +50,11 @@ def by_id(rows):
     return keyed
 
 
-def assert_agrees_with_sql(result, sql, data_dir):
+def assert_agrees_with_sql(result, sql, data_dir, tables=("documents", "pages")):
     """The columns that ``sql`` gives must be equal in ``result``."""
     with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql).to_arrow_table()
-    key = expected.column_names[0]
+    key = [(name, "ascending") for name in expected.column_names[:2]]
     assert result.select(*expected.column_names).toArrow().sort_by(key).to_pylist() == expected.sort_by(key).to_pylist()
