@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm.byte_bpe import Vocabulary, encode
 from docketry.llm.exact_dedup import drop_exact_copies
-from docketry.llm.frames import freeing_shuffle_files
+from docketry.llm.frames import freeing_shuffle_files, limit_arrow_batches
 from docketry.llm.mixing import cycled_weights, mix
 from docketry.llm.near_dedup import drop_near_copies
 from docketry.llm.queries import SOURCE_WEIGHT_CYCLE, TOXICITY_THRESHOLD, read_table, training_labels
@@ -34,6 +34,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the clause grammar rejects, once the folder's ``labels`` have taught it."""
+    limit_arrow_batches(spark)
     docs = spread(docs)
     return drop_toxic(docs, train_toxicity(docs, training_labels(spark, sf_dir)), TOXICITY_THRESHOLD)
 
@@ -45,6 +46,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by a similarity of 0.8 or more in five-word shingles, keep the one with the smallest id."""
+    limit_arrow_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -55,6 +57,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give ``doc_id, n_tokens, token_ids`` for every row of the mix, and the digest of what the ids decode to."""
+    limit_arrow_batches(spark)
     encoded = encode(docs, Vocabulary.from_rank_file(), round_trip=True)
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
