@@ -1,5 +1,6 @@
 """The JSON of feed pages, their records and the links between pages."""
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,17 @@ from docketry.functions.values import as_type, text_after
 from docketry.settings import DEFAULT_RULES, Rules
 
 LAST_PAGE_NAME = "last_json"
+JSON_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = rf"{JSON_INTEGER}(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_VALUE_END = r"[ \t\r\n]*+[,\]}]"
+# Spark's JSON reader passes these numbers through a double, or drops their sign.
+_FRAGILE_NUMBER = rf"(?=-?[0-9]++[.eE]|-0){_NUMBER}"
+# A quick test that every text with such a number passes, and few others.
+_FRAGILE_ENDING = rf"[.eE-][0-9+-]++{_VALUE_END}"
+# Drawn anew by each run and never written out, so no text can hold it.
+_MARK = uuid.uuid4().hex
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
@@ -27,23 +39,47 @@ def json_object(text: Column, schema: str) -> Column:
 
     ``from_json`` stops at the end of the first value and ignores what follows. So the text is read
     as the first item of a list, and is accepted only if the very next item is the list's end mark.
-    The mark is a digest of the text, which the text therefore cannot hold.
     """
-    mark = F.sha2(text, 256)
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_of_text":"'), mark, F.lit('"}]}'))
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"_end_of_text":"{_MARK}"}}]}}'))
     frame = F.from_json(framed, f"items array<struct<{schema}, _end_of_text: string>>, damage string", _STRICT)
 
     def first_item(parsed: Column) -> Column:
         items = parsed["items"]
-        whole = parsed["damage"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["_end_of_text"] == mark)
+        whole = parsed["damage"].isNull() & (F.size(items) == 2) & (F.get(items, 1)["_end_of_text"] == _MARK)
         return F.when(whole, F.get(items, 0))
 
     return F.transform(F.array(frame), first_item)[0]
 
 
+def _marked(text: Column, token: str) -> Column:
+    """JSON in which each unquoted value that matches ``token`` is a marked string. Malformed JSON stays so."""
+    value = rf"(?<=[:,\[ \t\r\n])(?:{token})(?={_VALUE_END})"
+    return F.regexp_replace(text, rf'\G((?:{_STRING}|(?!{value})[^"])*+)({value})', f'$1"{_MARK}$2"')
+
+
+def shield_numbers(text: Column) -> Column:
+    """JSON whose numbers survive Spark's reader digit for digit, if what it gives goes through :func:`as_written`."""
+    return F.when(text.rlike(_FRAGILE_ENDING), _marked(text, _FRAGILE_NUMBER)).otherwise(text)
+
+
+def as_written(part: Column) -> Column:
+    """A value or a nested part of shielded JSON, with its numbers as they were."""
+    return F.when(part.contains(_MARK), F.regexp_replace(part, rf'"?{_MARK}([-+.\w]++)"?', "$1")).otherwise(part)
+
+
 def record_fields(record: Column) -> Column:
-    """A flat JSON record as a map of decoded texts, unforeseen fields included."""
-    return F.from_json(record, "map<string,string>")
+    """A JSON record as a map, unforeseen fields included. Strings are decoded, and other values are compact JSON."""
+    shielded = F.from_json(_marked(record, _FRAGILE_NUMBER), "map<string,string>")
+    exact = F.transform_values(shielded, lambda _, value: as_written(value))
+    return F.when(record.rlike(_FRAGILE_ENDING), exact).otherwise(F.from_json(record, "map<string,string>"))
+
+
+def record_values(record: Column) -> Column:
+    """Like :func:`record_fields`, with each ``text`` beside ``bare``: whether it is a number or a boolean."""
+    fields = F.from_json(_marked(record, f"{_NUMBER}|true|false"), "map<string,string>")
+    return F.transform_values(
+        fields, lambda _, value: F.struct(as_written(value).alias("text"), value.startswith(_MARK).alias("bare"))
+    )
 
 
 def typed_columns(fields: Column, schema: Sequence[Field]) -> list[Column]:

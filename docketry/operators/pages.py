@@ -31,18 +31,19 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Parse each ``body`` once. It is ``valid`` if it is one JSON object whose ``value`` is an array.
 
     Valid responses get ``records``, ``n_records``, ``metadata_url``, ``next_link`` and ``page_name``.
+    A record is compact JSON in which every number is as the page has it.
     """
     page = F.col("_page")
-    valid = page["value"].isNotNull()
+    valid, next_link = page["value"].isNotNull(), odata.as_written(page["odata.nextLink"])
     parts = {
         "valid": valid,
-        "records": page["value"],
+        "records": F.transform(page["value"], odata.as_written),
         "n_records": F.array_size(page["value"]),
-        "metadata_url": F.when(valid, page["odata.metadata"]),
-        "next_link": F.when(valid, page["odata.nextLink"]),
-        "page_name": F.when(valid, odata.page_name(page["odata.nextLink"])),
+        "metadata_url": F.when(valid, odata.as_written(page["odata.metadata"])),
+        "next_link": F.when(valid, next_link),
+        "page_name": F.when(valid, odata.page_name(next_link)),
     }
-    parsed = compute_once(responses, "_page", odata.json_object(F.col("body"), PAGE_SCHEMA))
+    parsed = compute_once(responses, "_page", odata.json_object(odata.shield_numbers(F.col("body")), PAGE_SCHEMA))
     return parsed.withColumns(parts).drop("_page")
 
 
