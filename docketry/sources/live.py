@@ -1,17 +1,21 @@
 """The live feed service and file server, read from the executors.
 
-Each task sends one request at a time, so the number of tasks is the limit on concurrent requests.
+Each task sends one request at a time, so the number of tasks is the limit on concurrent requests. Each
+also keeps to its share of every host's request rate, so tasks need not talk to each other.
 Answers come back in the shape of the recorded tables, and every other job works on them as it is.
 """
 
+import hashlib
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from email.utils import mktime_tz, parsedate_tz
 from functools import cached_property
-from time import sleep
+from time import sleep, time
 from typing import NamedTuple
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +25,22 @@ from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.batches import map_rows
 from docketry.sources.tables import ddl
 
-# A transport takes a URL and a timeout in seconds, returns status and body, and raises if there is no answer.
-Transport = Callable[[str, float], tuple[int, bytes]]
-
 RETRIED_STATUSES = (408, 429, 500, 502, 503, 504)
 DOWNLOADS_PER_TASK = 500
 
 
+class Reply(NamedTuple):
+    """What a host sent, with its ``Retry-After`` header if it had one."""
+
+    status: int
+    body: bytes
+    retry_after: str | None = None
+
+
+# A transport takes a URL and a timeout in seconds, returns the fields of a reply, and raises if there is none.
+Transport = Callable[[str, float], tuple]
+
+
 class HttpTransport:
     """HTTP GET over a connection that a task keeps open between requests."""
 
@@ -38,9 +51,9 @@ class HttpTransport:
 
         return requests.Session()
 
-    def __call__(self, url: str, timeout: float) -> tuple[int, bytes]:
+    def __call__(self, url: str, timeout: float) -> Reply:
         response = self.session.get(url, timeout=timeout)
-        return response.status_code, response.content
+        return Reply(response.status_code, response.content, response.headers.get("Retry-After"))
 
 
 class Answer(NamedTuple):
@@ -62,6 +75,8 @@ class Client:
         max_attempts: Requests for one URL before it is given up.
         backoff: Seconds before the first retry. Each further retry waits twice as long.
         max_concurrent: Requests in flight over the whole cluster.
+        max_rate: Requests a second to one host over the whole cluster, retries included. By default any number.
+        max_pause: The most seconds for which a ``Retry-After`` header keeps a task away from its host.
     """
 
     transport: Transport = field(default_factory=HttpTransport)
@@ -69,21 +84,40 @@ class Client:
     max_attempts: int = 4
     backoff: float = 2.0
     max_concurrent: int = 16
+    max_rate: float | None = None
+    max_pause: float = 3600.0
 
     def __post_init__(self) -> None:
-        if self.max_attempts < 1 or self.max_concurrent < 1:
-            raise ValueError("max_attempts and max_concurrent must be at least 1.")
+        if self.max_attempts < 1 or self.max_concurrent < 1 or (self.max_rate is not None and self.max_rate <= 0):
+            raise ValueError("max_attempts and max_concurrent must be at least 1, and max_rate positive.")
+
+    @cached_property
+    def _turns(self) -> dict[str, float]:
+        """When this task may next ask each host."""
+        return {}
 
     def attempts(self, url: str) -> Iterator[Answer]:
         """Ask for ``url`` again each time the caller wants another answer, up to the limit."""
+        host = url.partition("://")[2].partition("/")[0].lower()
         for attempt in range(self.max_attempts):
-            if attempt:
-                sleep(self.backoff * 2 ** (attempt - 1))
+            self._await_turn(host, self.backoff * 2 ** (attempt - 1) if attempt else 0)
             try:
-                answer = Answer(*self.transport(url, self.timeout), None, datetime.now(UTC))
+                reply = Reply(*self.transport(url, self.timeout))
             except Exception as error:
-                answer = Answer(None, None, f"{type(error).__name__}: {error}", datetime.now(UTC))
-            yield answer
+                yield Answer(None, None, f"{type(error).__name__}: {error}", datetime.now(UTC))
+            else:
+                pause = min(_seconds_asked(reply.retry_after), self.max_pause)
+                self._turns[host] = max(self._turns[host], time() + pause)
+                yield Answer(reply.status, reply.body, None, datetime.now(UTC))
+
+    def _await_turn(self, host: str, backoff: float) -> None:
+        """Tasks take their turns in a ring, each starting at its own place, so requests come evenly."""
+        spacing, task = 1 / self.max_rate if self.max_rate else 0, TaskContext.get()
+        place = task.partitionId() % self.max_concurrent if task else 0
+        turn = self._turns.get(host) or time() + spacing * (place + 1)
+        if (pause := max(turn - time(), backoff)) > 0:
+            sleep(pause)
+        self._turns[host] = time() + spacing * self.max_concurrent
 
     def get(self, url: str) -> Answer:
         """The first answer that is not a passing failure, or else the last one."""
@@ -111,35 +145,59 @@ class Client:
 
         def page(cursors: DataFrame, n_pages: int) -> DataFrame:
             def follow(starts: Iterator[dict]) -> Iterator[dict]:
-                return (answer for start in starts for answer in _follow_links(self, rules, start, n_pages))
+                return (answer for start in starts for answer in follow_links(self, rules, start, n_pages))
 
-            answers = map_rows(cursors.repartition(self.max_concurrent), follow, f"{LEG_SCHEMA}, attempt int")
-            return answers.withColumn("response_id", F.xxhash64("range_id", "page_no", "attempt", "received_at"))
+            return map_rows(cursors.repartition(self.max_concurrent), follow, LEG_SCHEMA)
 
         return page
 
 
-def _as_page(body: str | None) -> dict | None:
+def _seconds_asked(retry_after: str | None) -> float:
+    """The pause that a ``Retry-After`` header asks for, in seconds or as a date. An unreadable one asks for 0."""
+    text = (retry_after or "").strip()
+    try:
+        return float(text) if text.isdecimal() else mktime_tz(parsedate_tz(text)) - time()
+    except (TypeError, ValueError, OverflowError):
+        return 0
+
+
+def _as_page(answer: Answer) -> dict | None:
+    """The page in an answer of status 200 whose body is one JSON object, in UTF-8, with a ``value`` array."""
+    if answer.http_status != 200:
+        return None
     try:
         # NaN and Infinity are not JSON, and reading them as integers fails as it should.
-        page = json.loads(body or "", parse_constant=int)
+        page = json.loads((answer.content or b"").decode("utf-8-sig"), parse_constant=int)
     except (ValueError, RecursionError):
         return None
     return page if isinstance(page, dict) and isinstance(page.get("value"), list) else None
 
 
-def _follow_links(client: Client, rules: Rules, cursor: dict, n_pages: int) -> Iterator[dict]:
+def _body(answer: Answer) -> str | None:
+    """The text to store. A refusal or undecodable bytes get a first line, so that no job takes them for a page."""
+    if answer.content is None:
+        return None
+    fault = None if answer.http_status == 200 else f"HTTP {answer.http_status}"
+    try:
+        text = answer.content.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        text, fault = answer.content.decode(errors="backslashreplace"), fault or "Not UTF-8"
+    return f"{fault}\n{text}" if fault else text
+
+
+def follow_links(client: Client, rules: Rules, cursor: dict, n_pages: int) -> Iterator[dict]:
     """Every answer along one chain, up to its last page, a loop, its end token or a page that keeps failing."""
     feed_url = f"{rules.service_url}{cursor['source']}?$format=json"
     token, closed = cursor["token"], {None, cursor["end_token"]}
     for step in range(n_pages):
         closed.add(token)
         request = {"range_id": cursor["range_id"], "source": cursor["source"], "skip_token": token}
+        request["page_no"] = cursor["n_pages"] + step
         url = feed_url if token is None else f"{feed_url}&$skiptoken={token}"
         for attempt, answer in enumerate(client.attempts(url)):
-            body = None if answer.content is None else answer.content.decode("utf-8-sig", errors="replace")
-            row = request | {"page_no": cursor["n_pages"] + step, "attempt": attempt, "body": body}
-            if page := _as_page(body):
+            digest = hashlib.blake2b(repr((request, attempt, answer.fetched_at)).encode(), digest_size=8).digest()
+            row = request | {"response_id": int.from_bytes(digest, signed=True), "body": _body(answer)}
+            if page := _as_page(answer):
                 _, linked, following = str(page.get("odata.nextLink")).partition("skiptoken=")
                 token = following if linked else None
                 row |= {"n_records": len(page["value"]), "next_token": token, "paused": step == n_pages - 1}

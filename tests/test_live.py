@@ -59,10 +59,14 @@ def test_retries_back_off_and_stop(monkeypatch):
     assert pauses == [1, 2, 1, 2, 4]
 
 
-def test_http_requests_carry_the_timeout():
+def test_http_requests_carry_the_timeout_and_bring_retry_after():
+    def get(url, timeout):
+        return SimpleNamespace(status_code=200, content=timeout, headers={"Retry-After": "0"})
+
     transport = HttpTransport()
-    transport.session = SimpleNamespace(get=lambda url, timeout: SimpleNamespace(status_code=200, content=timeout))
+    transport.session = SimpleNamespace(get=get)
     assert Client(transport, timeout=7).get("a")[:2] == (200, 7)
+    assert transport("a", 7).retry_after == "0"
 
 
 def test_downloads_run_in_no_more_tasks_than_allowed(spark):
