@@ -21,6 +21,7 @@ from docketry.functions.text import utf8_text
 from docketry.functions.values import text_after
 from docketry.runtime import materialize
 from docketry.sources.batches import map_rows
+from docketry.sources.folder_pages import PAGES_PER_SPAN, Entry, Span, list_span, lister_for
 from docketry.sources.folders import Folder
 from docketry.sources.tables import ddl
 
@@ -31,7 +32,8 @@ ORIGINAL_FOLDER_SUFFIX = "_docs"
 BYTES_PER_TASK = 128 * 1024 * 1024
 OPENING_BYTES = 32 * 1024
 
-_LISTING_SCHEMA = "path string, is_folder boolean, n_bytes bigint, modified_at timestamp"
+# A row is a file, or a span of a folder's names that is still to be listed.
+_LISTING_SCHEMA = "path string, n_bytes bigint, modified_at timestamp, after string, until string"
 # How storage says that no file can have a name. Any other error may pass, so it fails the task, which is retried.
 _NAME_ERRORS = (errno.ENAMETOOLONG, errno.EINVAL, errno.EILSEQ, errno.EISDIR)
 
@@ -84,40 +86,62 @@ def write_files(rows: DataFrame, root: str, folder: Column, name: Column, conten
     return materialize(map_rows(files, write, "path string, n_bytes bigint, refusal string"), "exported")
 
 
-def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None, datetime | None]]:
-    """Name, whether it is a folder, size and time of each entry. A mounted folder's entries are streamed."""
+def write_all_files(rows: DataFrame, root: str, folder: Column, name: Column, content: Column) -> DataFrame:
+    """Like :func:`write_files`, but fail if any file is refused."""
+    exported = write_files(rows, root, folder, name, content)
+    if refused := exported.dropna(subset="refusal").first():
+        raise OSError(f"Could not write {refused.path}: {refused.refusal}.")
+    return exported
+
+
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[Entry]:
+    """The entries of a folder on storage that has no lister. Those of a mounted folder are streamed."""
     if isinstance(system, fs.LocalFileSystem):
         with os.scandir(folder) as entries:
             for entry in entries:
-                facts = entry.stat()
-                yield entry.name, entry.is_dir(), facts.st_size, datetime.fromtimestamp(facts.st_mtime, UTC)
+                name, facts = f"{entry.name}/" if entry.is_dir() else entry.name, entry.stat()
+                yield Entry(name, facts.st_size, datetime.fromtimestamp(facts.st_mtime, UTC))
     else:
         for info in system.get_file_info(fs.FileSelector(folder)):
-            yield info.base_name, not info.is_file, info.size, info.mtime
+            yield Entry(info.base_name if info.is_file else f"{info.base_name}/", info.size, info.mtime)
 
 
-def list_files(spark: SparkSession, root: str, folder_suffix: str = "") -> DataFrame:
-    """The ``path``, ``n_bytes`` and ``modified_at`` of every file under ``root``, one level of folders at a time.
+def list_files(
+    spark: SparkSession, root: str, folder_suffix: str = "", pages_per_span: int = PAGES_PER_SPAN
+) -> DataFrame:
+    """The ``path``, ``n_bytes`` and ``modified_at`` of every file under ``root``.
 
-    Of the folders directly in ``root``, only those whose name ends in ``folder_suffix`` are entered.
+    Each pass lists the folders that the one before found and, on storage with a lister (see
+    ``folder_pages``), the spans of names that it left over. Of the folders directly in ``root``, only
+    those whose name ends in ``folder_suffix`` are entered.
     """
     address = Folder(spark, root).address()
-
-    def list_folders(folders: Iterator[dict]) -> Iterator[dict]:
-        system, base = open_root(address)
-        for folder in folders:
-            for name, is_folder, size, time in _entries(system, posixpath.join(base, folder["path"])):
-                if folder["path"] or not is_folder or name.endswith(folder_suffix):
-                    path = posixpath.join(folder["path"], name)
-                    yield {"path": path, "is_folder": is_folder, "n_bytes": size, "modified_at": time}
-
-    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    lister = lister_for(address)
+
+    def list_spans(spans: Iterator[dict]) -> Iterator[dict]:
+        system, base = (None, None) if lister else open_root(address)
+        for row in spans:
+            folder, span = row["path"], Span(row["after"], row["until"])
+            if lister:
+                found = list_span(lister, f"{address}/{folder}", span, pages_per_span)
+            else:
+                found = _entries(system, f"{base}/{folder}".removesuffix("/"))
+            for item in found:
+                if isinstance(item, Span):
+                    yield {"path": folder} | item._asdict()
+                elif not item.name.endswith("/"):
+                    yield {"path": folder + item.name} | item._asdict()
+                elif folder or item.name.endswith(f"{folder_suffix}/"):
+                    yield {"path": folder + item.name} | Span()._asdict()
+
+    passes = []
+    spans = spark.range(1, numPartitions=1).selectExpr("'' AS path", "'' AS after", "string(NULL) AS until")
     while True:
-        levels.append(materialize(map_rows(folders, list_folders, _LISTING_SCHEMA), "listing"))
-        folders = levels[-1].where("is_folder").select("path")
-        if not (n_folders := folders.count()):
-            return reduce(DataFrame.union, levels).where(~F.col("is_folder")).drop("is_folder")
-        folders = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism))
+        passes.append(materialize(map_rows(spans, list_spans, _LISTING_SCHEMA), "listing"))
+        spans = passes[-1].dropna(subset="after").select(*spans.columns)
+        if not (n_spans := spans.count()):
+            return reduce(DataFrame.union, passes).where(F.col("after").isNull()).drop("after", "until")
+        spans = spans.repartition(min(n_spans, spark.sparkContext.defaultParallelism))
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
@@ -155,10 +179,7 @@ def export_pages(pages: DataFrame, root: str) -> DataFrame:
     """
     folder = F.concat(F.url_encode("source"), F.lit("_pages"))
     name = F.format_string("%d_%s.json", "range_id", F.url_encode("page_name"))
-    exported = write_files(pages, root, folder, name, F.col("body"))
-    if refused := exported.dropna(subset="refusal").first():
-        raise OSError(f"Could not write {refused.path}: {refused.refusal}.")
-    return exported
+    return write_all_files(pages, root, folder, name, F.col("body"))
 
 
 def read_text_folders(spark: SparkSession, root: str) -> DataFrame:
