@@ -48,3 +48,8 @@ def text_name(name: Column | str) -> Column:
 def extracted_name(file_name: Column | str) -> Column:
     """The document that a text file marks as done: its name with every ``.txt`` removed."""
     return F.replace(file_name, F.lit(TEXT_SUFFIX), F.lit(""))
+
+
+def is_never_skipped(file_name: str) -> Column:
+    """Whether a text's document has ``.txt`` in its own name, so that :func:`extracted_name` never gives it."""
+    return F.col(file_name).like(f"%{TEXT_SUFFIX}%{TEXT_SUFFIX}")

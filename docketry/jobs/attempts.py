@@ -1,7 +1,7 @@
 """Trying documents for a corpus: download them, extract them and keep the ledgers."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +14,10 @@ from docketry.operators.keyed import latest
 from docketry.operators.manifest import DOCUMENT
 from docketry.operators.records import FILE_PATH, KIND, RECORD_ID
 from docketry.operators.triage import exclude_quarantined
-from docketry.runtime import concurrently, materialize
+from docketry.runtime import concurrently, materialize, work_dir
 from docketry.sources.corpus import INHERITED_LOAD, Corpus
 from docketry.sources.decoders import Decoder
+from docketry.sources.folders import Folder
 from docketry.sources.store import LOAD
 
 REQUEST = [*DOCUMENT, "file_path"]
@@ -34,29 +35,40 @@ def download(corpus: Corpus, queue: DataFrame, fetch: Fetcher, load: int, per_le
     Answers are stored in legs of about ``per_leg`` documents before anything uses them. Those that a
     load stored before it died, and that nobody has logged since, are used instead of a new request.
     """
-    originals, requests = corpus.tables["originals"], queue.select(*REQUEST)
-    unfinished = set(originals.loads()) - set(corpus.finished_loads())
+    originals, requests = corpus.originals, queue.select(*REQUEST)
+    stored = originals.read(set(originals.loads()) - {INHERITED_LOAD, *corpus.finished_loads()})
     left_over = None
-    if not (stored := originals.read().where(F.col(LOAD).isin(*unfinished))).isEmpty():
-        logged = last_attempts(corpus).withColumnRenamed(LOAD, "logged_in")
+    if not stored.isEmpty():
+        logged = corpus.history(requests).attempts.groupBy(*DOCUMENT).agg(F.max(LOAD).alias("logged_in"))
         unlogged = stored.join(logged, DOCUMENT, "left").where(F.col(LOAD) > F.coalesce("logged_in", F.lit(-1)))
         left_over = unlogged.join(requests, REQUEST, "left_semi").groupBy(*REQUEST).agg(F.max(LOAD).alias(LOAD))
         left_over = materialize(left_over, "left-over")
         requests = requests.join(left_over, REQUEST, "left_anti")
 
-    n_legs = math.ceil(requests.count() / per_leg) if per_leg else 1
-    for leg in range(n_legs):
-        answers = fetch(requests.where(F.pmod(F.xxhash64(*DOCUMENT), F.lit(n_legs)) == leg))
+    for leg in in_legs(requests, per_leg) if per_leg else [requests]:
         content = F.when(delivered(), F.coalesce("content", F.lit(b"")))
-        corpus.add_originals(answers.withColumn("content", content), load)
+        originals.append_leg(fetch(leg).withColumn("content", content), load)
 
-    own = originals.read().where(F.col(LOAD) == load)
+    own = originals.read([load])
     if left_over is None:
         return own.drop(LOAD)
     earlier = stored.where(F.col(LOAD) != load).join(left_over, [*REQUEST, LOAD], "left_semi")
     return own.unionByName(earlier).drop(LOAD)
 
 
+def in_legs(requests: DataFrame, per_leg: int) -> Iterator[DataFrame]:
+    """``requests`` in legs of about ``per_leg``. They are dealt to folders once, and a leg reads only its own."""
+    spark, n_legs = requests.sparkSession, math.ceil(requests.count() / per_leg)
+    if n_legs == 1:
+        yield requests
+    elif n_legs:
+        queue = Folder(spark, work_dir(spark, "legs"))
+        dealt = requests.withColumn("leg", F.pmod(F.xxhash64(*DOCUMENT), F.lit(n_legs)))
+        dealt.repartition("leg").write.partitionBy("leg").parquet(queue.path)
+        for leg in queue.numbers("leg"):
+            yield spark.read.schema(requests.schema).parquet(f"{queue.path}/leg={leg}")
+
+
 def extract(answers: DataFrame, decoders: Mapping[str, Decoder]) -> DataFrame:
     """Store each answer's ``status``, ``text`` and ``n_words``, without its bytes."""
     extracted = extract_text(answers, decoders).withColumn("n_words", word_count(F.col("text")))
@@ -74,15 +86,25 @@ def short_record() -> Column:
     return F.to_json(F.struct(*[F.col(field.column).alias(field.name) for field in (RECORD_ID, KIND, FILE_PATH)]))
 
 
-def record(corpus: Corpus, texts: DataFrame, entries: DataFrame, load: int, errors: DataFrame | None = None) -> None:
-    """Store ``texts`` and log ``entries``. Corrupt ones go to the quarantine, and failed ones join ``errors``."""
+def record(
+    corpus: Corpus,
+    texts: DataFrame,
+    entries: DataFrame,
+    load: int,
+    errors: DataFrame | None = None,
+    quarantine: DataFrame | None = None,
+) -> None:
+    """Store ``texts`` and log ``entries``. Failed ones join ``errors``, and corrupt ones go to the quarantine.
+
+    Given the ``quarantine`` so far, a name enters it only once.
+    """
     batch_id = F.lit(load).cast("bigint")
-    corrupt = entries.where(F.col("status") == "corrupt").select("doc_name").distinct()
+    corrupt = entries.where(F.col("status") == "corrupt").select("doc_name")
     failed = entries.where(F.col("status") == "error").selectExpr("source", "record AS doc", "error", "logged_at")
     additions = {
         "text_files": texts,
         "download_log": entries.withColumn("batch_id", batch_id),
         "error_log": (failed if errors is None else failed.union(errors)).withColumn("batch_id", batch_id),
-        "quarantine": exclude_quarantined(corrupt, corpus.read("quarantine")),
+        "quarantine": corrupt if quarantine is None else exclude_quarantined(corrupt.distinct(), quarantine),
     }
     concurrently(corpus.spark, *[partial(corpus.tables[name].append, rows, load) for name, rows in additions.items()])

@@ -2,7 +2,8 @@
 
 In a leg every open range advances by the same number of pages. The answers are stored, then handled,
 and only then do the cursors move. So a cursor never passes a page whose documents are still to do,
-and no stored page is asked for again.
+and no stored page is asked for again. A leg reads no earlier one: it looks its own cursors up in an
+index of the visited pages.
 """
 
 from collections.abc import Callable, Iterable
@@ -20,14 +21,17 @@ from docketry.operators.keyed import flag_members
 from docketry.operators.pages import of_feeds, token_key
 from docketry.runtime import materialize
 from docketry.sources.folders import Folder
+from docketry.sources.key_index import KeyIndex
 from docketry.sources.page_archive import PageArchive
 from docketry.sources.store import LOAD, Table
 
 # The pages by which a range advances in every leg, or in each of so many legs.
 LegSizes = int | Iterable[int]
 PAGES_PER_LEG = 500
+FIRST_COMPACTION = 16
 ATTEMPT_OUTCOMES = ("error", "http_error", "no_decoder", "corrupt", "blank", "ok")
 
+_PAGE = ["range_id", "key"]
 _RANGE = ["range_id", "source", "start_token", "end_token"]
 _CURSOR_SCHEMA = (
     "range_id bigint, source string, start_token string, end_token string, "
@@ -46,6 +50,7 @@ class CrawlRun:
         self.path = path
         self.legs = Table(spark, f"{path}/legs", LEG_SCHEMA)
         self._cursors = Table(spark, f"{path}/cursors", _CURSOR_SCHEMA)
+        self._index = KeyIndex(spark, f"{path}/index", _PAGE, lambda legs: _page_keys(self.legs.read(legs), LOAD))
 
     @classmethod
     def open(cls, ranges: DataFrame, out_dir: str, *, again: bool = False) -> "CrawlRun":
@@ -75,7 +80,7 @@ class CrawlRun:
 
     def cursors(self) -> DataFrame:
         """Where each range stands."""
-        return self._cursors.read().where(F.col(LOAD) == self._cursors.loads()[-1]).drop(LOAD)
+        return self._cursors.read(self._cursors.loads()[-1:]).drop(LOAD)
 
     def pending(self) -> DataFrame:
         """The cursors of the ranges that are still open."""
@@ -91,26 +96,33 @@ class CrawlRun:
                 return
             if not self.legs.has_load(leg):
                 self.legs.append(pager(self.pending(), n_pages), leg)
-            answers = self._new_answers(leg)
+            answers = self.legs.read([leg]).drop(LOAD)
+            visited = self._visited(answers, leg)
+            answers = _before_loops(answers, visited) if leg else answers
             handle(answers, leg)
-            self._cursors.append(self._moved(answers, leg), leg + 1)
-
-    def _visited(self, before_leg: int) -> DataFrame:
-        pages = self.legs.read().where((F.col(LOAD) < before_leg) & F.col("n_records").isNotNull())
-        return pages.select("range_id", token_key(F.col("skip_token")).alias("key"))
-
-    def _new_answers(self, leg: int) -> DataFrame:
-        """A leg's answers up to where a loop leads back into an earlier leg, which a pager cannot see."""
-        answers = self.legs.read().where(F.col(LOAD) == leg).drop(LOAD)
-        if leg == 0:
-            return answers
-        keyed = answers.select("range_id", token_key(F.col("skip_token")).alias("key"), "page_no")
-        again = keyed.join(self._visited(leg), ["range_id", "key"], "left_semi")
-        loops = materialize(again.groupBy("range_id").agg(F.min("page_no").alias("loops_at")), "loops")
-        new = F.col("loops_at").isNull() | (F.col("page_no") < F.col("loops_at"))
-        return answers.join(loops, "range_id", "left").where(new).drop("loops_at")
-
-    def _moved(self, answers: DataFrame, leg: int) -> DataFrame:
+            self._cursors.append(self._moved(answers, visited.union(_page_keys(answers))), leg + 1)
+            # Compacting whenever the legs have doubled rewrites each only twice on average.
+            if leg >= FIRST_COMPACTION and leg.bit_count() == 1:
+                self.compact()
+
+    def compact(self) -> None:
+        """Merge the handled legs into one sorted snapshot, without the bodies that have been archived.
+
+        Of the cursors, only the newest stay.
+        """
+        newest, failed = self._cursors.loads()[-1], F.col("n_records").isNull()
+        body = F.when(failed, F.col("body"))
+        self.legs.compact(newest - 1, lambda answers: answers.withColumn("body", body), ["range_id", "page_no"])
+        self._cursors.compact(newest, lambda cursors: cursors.where(F.col(LOAD) == newest), ["range_id"])
+
+    def _visited(self, answers: DataFrame, leg: int) -> DataFrame:
+        """Of the cursors that a leg asked for or was led to, those whose page an earlier leg has."""
+        keys = F.array(token_key(F.col("skip_token")), token_key(F.col("next_token")))
+        found = self._index.find(answers.select("range_id", F.explode(keys).alias("key")), range(leg))
+        found = found.where(F.col(LOAD) < leg).select(*_PAGE)
+        return materialize(found, "visited") if leg else found
+
+    def _moved(self, answers: DataFrame, visited: DataFrame) -> DataFrame:
         is_page = F.col("n_records").isNotNull()
         steps = answers.groupBy("range_id").agg(
             F.count_if(is_page).alias("new_pages"),
@@ -134,10 +146,24 @@ class CrawlRun:
             .when(F.col("last_asked") == F.col("n_pages"), "stalled")
             .when(~F.col("last.paused").eqNullSafe(True), "missing")
         )
-        moved = flag_members(moved.withColumn("key", token_key(F.col("token"))), self._visited(leg + 1), "visited")
+        moved = flag_members(moved.withColumn("key", token_key(F.col("token"))), visited, "visited")
         return moved.withColumn("end_state", end_state)
 
 
+def _page_keys(answers: DataFrame, *kept: str) -> DataFrame:
+    pages = answers.where(F.col("n_records").isNotNull())
+    return pages.select("range_id", token_key(F.col("skip_token")).alias("key"), *kept)
+
+
+def _before_loops(answers: DataFrame, visited: DataFrame) -> DataFrame:
+    """A leg's answers up to where a loop leads back into an earlier leg, which a pager cannot see."""
+    keyed = answers.select("range_id", token_key(F.col("skip_token")).alias("key"), "page_no")
+    again = keyed.join(visited, _PAGE, "left_semi")
+    loops = materialize(again.groupBy("range_id").agg(F.min("page_no").alias("loops_at")), "loops")
+    new = F.col("loops_at").isNull() | (F.col("page_no") < F.col("loops_at"))
+    return answers.join(loops, "range_id", "left").where(new).drop("loops_at")
+
+
 def crawl_documents(
     ranges: DataFrame,
     pager: Pager,

@@ -101,7 +101,7 @@ def _verify_export(exported: DataFrame, out_dir: str) -> DataFrame:
     """Read the written files back. Those that could not be written are logged and listed in ``refused_names``."""
     refused = exported.dropna(subset="refusal").select("path", "refusal")
     if n_refused := refused.count():
-        publish(refused, f"{out_dir}/refused_names")
+        Table.like(refused, f"{out_dir}/refused_names").append(refused)
         log.warning("%d files could not be written under their names. See %s/refused_names.", n_refused, out_dir)
     files = read_files(exported.where(F.col("refusal").isNull()), out_dir)
     return files.select("path", byte_count("content").alias("n_bytes"), F.sha2("content", 256).alias("sha256"))
@@ -112,7 +112,7 @@ def publish_annotated(
 ) -> DataFrame:
     """Write every readable text with its record, term and owner as ``texts``, and the others as ``unusable_files``.
 
-    A rerun replaces both in one step each, as ``read_published`` sees them.
+    A rerun replaces both, also where a source has gone.
     """
     texts = annotate_texts(decoded_texts(text_files).drop("doc_name"), manifest, owners, rules)
     unusable = text_files.where(~has_word(utf8_text(F.col("content"))).eqNullSafe(True))

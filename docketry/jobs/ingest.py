@@ -7,20 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.functions import paths
 from docketry.jobs.attempts import download, extract, last_attempts, new_texts, record
-from docketry.operators.downloads import Fetcher
+from docketry.operators.downloads import Fetcher, as_downloads, summarize_attempts
 from docketry.operators.extraction import DEFAULT_DECODERS
-from docketry.operators.keyed import earliest
-from docketry.operators.listings import manifest_changes
+from docketry.operators.keyed import earliest, latest
 from docketry.operators.manifest import DOCUMENT
 from docketry.operators.pages import of_feeds, summarize_responses
 from docketry.operators.records import FILE_PATH, KIND, RECORD_ID, page_records
 from docketry.operators.triage import decide
 from docketry.runtime import concurrently, materialize
-from docketry.settings import DEFAULT_RULES, TEXT_SUFFIX, Rules
-from docketry.sources.corpus import Corpus, newest_files
+from docketry.settings import DEFAULT_RULES, Rules
+from docketry.sources.corpus import Corpus, History, newest_files
 from docketry.sources.decoders import Decoder
-from docketry.sources.page_archive import page_changes
 from docketry.sources.store import LOAD
 
 PLACE = ["response_id", "pos"]
@@ -52,7 +51,7 @@ class Ingest:
         """Ingest ``responses`` as one new load, and return the outcome of each of their records."""
         load = self.corpus.begin_load()
         self.apply(responses, load, first_load=load)
-        return self.corpus.read("outcomes").where(F.col(LOAD) == load).drop(LOAD)
+        return self.corpus.tables["outcomes"].read([load]).drop(LOAD)
 
     def apply(self, responses: DataFrame, load: int, first_load: int) -> None:
         """Write one load of the run that began with ``first_load``, or finish it if it was cut short.
@@ -63,55 +62,48 @@ class Ingest:
         """
         if load in self.corpus.finished_loads():
             return
-        corpus, tables = self.corpus, self.corpus.tables
+        corpus = self.corpus
         parsed = materialize(summarize_responses(responses), "pages")
         wanted = of_feeds(parsed, self.feeds)
 
         def archive() -> None:
-            tables["pages"].append(page_changes(corpus.read("pages"), wanted.where("valid"), responses, load), load)
-            tables["manifest"].append(manifest_changes(corpus.read("manifest"), parsed.where("valid")), load)
-            tables["feeds"].append(self.feeds, first_load)
+            corpus.add_pages(wanted.where("valid"), responses, load)
+            corpus.add_listings(parsed.where("valid"), load)
+            corpus.tables["feeds"].append(self.feeds, first_load)
 
         report, _ = concurrently(corpus.spark, partial(self._try_documents, wanted, load, first_load), archive)
         corpus.finish_load(load, report)
 
     def _try_documents(self, parsed: DataFrame, load: int, first_load: int) -> DataFrame:
         """Write the originals, texts, ledgers and outcomes of a load, and return its page report."""
-        records = self._triage(parsed.where("valid"), first_load)
+        listed = page_records(parsed.where("valid"), (RECORD_ID, KIND, FILE_PATH), *self.precedence, keep_empty=True)
+        history = self.corpus.history(listed.select(paths.doc_name("file_path").alias("doc_name")))
+        records = self._triage(listed, history, first_load)
         wanted = records.where(F.col("decision") == "fetch").drop("decision")
-        firsts = earliest(wanted, DOCUMENT, [*self.precedence, "pos"]).join(self._settled(first_load), DOCUMENT, "left")
-        firsts = materialize(firsts, "queue")
+        firsts = earliest(wanted, DOCUMENT, [*self.precedence, "pos"])
+        firsts = materialize(firsts.join(_settled(history, first_load), DOCUMENT, "left"), "queue")
         queue = firsts.where(F.col("settled").isNull())
         attempts = extract(download(self.corpus, queue, self.fetch, load, self.downloads_per_leg), self.decoders)
 
         results = firsts.join(attempts.select(*DOCUMENT, "status", "n_words", "error", "fetched_at"), DOCUMENT, "left")
         entries = results.dropna(subset="status").withColumn("logged_at", F.coalesce("fetched_at", "received_at"))
-        texts = _changed_files(self.corpus, new_texts(attempts))
+        texts = _changed_files(history, new_texts(attempts))
         outcomes, _ = concurrently(
             self.corpus.spark,
             partial(self.corpus.tables["outcomes"].append, _outcomes(records, results), load),
-            partial(record, self.corpus, texts, entries, load, _listing_errors(parsed, records)),
+            partial(record, self.corpus, texts, entries, load, _listing_errors(parsed, records), history.quarantine),
         )
         return _page_report(records, outcomes)
 
-    def _triage(self, pages: DataFrame, first_load: int) -> DataFrame:
+    def _triage(self, listed: DataFrame, history: History, first_load: int) -> DataFrame:
         """Each record with its ``decision``, and one row without ``pos`` or decision per empty page."""
-        text_files, quarantine = (
-            self.corpus.read(name).where(F.col(LOAD) < first_load) for name in ("text_files", "quarantine")
-        )
-        listed = page_records(pages, (RECORD_ID, KIND, FILE_PATH), *self.precedence, keep_empty=True)
+        skip_lists = [names.where(F.col(LOAD) < first_load) for names in (history.text_files, history.quarantine)]
         may_be_logged = F.col("decision").isin("fetch", "no_path")
         trimmed = {
             "record": F.when(may_be_logged, F.col("record")),
             "decision": F.when(F.col("pos").isNotNull(), F.col("decision")),
         }
-        return materialize(decide(listed, text_files, quarantine, self.rules).withColumns(trimmed), "records")
-
-    def _settled(self, first_load: int) -> DataFrame:
-        """The outcome of documents that need no request: tried in this run, or stored without a decoder."""
-        last = last_attempts(self.corpus, "status")
-        outcome = F.when(F.col(LOAD) >= first_load, "repeat").when(F.col("status") == "no_decoder", "no_decoder")
-        return last.select(*DOCUMENT, outcome.alias("settled"))
+        return materialize(decide(listed, *skip_lists, self.rules).withColumns(trimmed), "records")
 
 
 def ingest(
@@ -133,22 +125,42 @@ def decode_stored(corpus: Corpus, decoders: Mapping[str, Decoder]) -> DataFrame:
     Nothing is downloaded. Returns the new entries of the download log.
     """
     load = corpus.begin_load()
-    waiting = last_attempts(corpus, "status", "record_id", "kind", "response_id", "record")
+    waiting = last_attempts(corpus, "status", "record_id", "kind", *PLACE, "record")
     stored = corpus.current("originals").join(waiting.where("status = 'no_decoder'").drop("status", LOAD), DOCUMENT)
     attempts = extract(stored.withColumn("logged_at", F.current_timestamp()), decoders)
-    record(corpus, new_texts(attempts), attempts.where(F.col("status") != "no_decoder"), load)
+    entries = attempts.where(F.col("status") != "no_decoder")
+    record(corpus, new_texts(attempts), entries, load, quarantine=corpus.read("quarantine"))
     corpus.finish_load(load)
-    return corpus.read("download_log").where(F.col(LOAD) == load).drop(LOAD)
+    return corpus.tables["download_log"].read([load]).drop(LOAD)
+
 
+def archive_responses(corpus: Corpus, responses: DataFrame) -> None:
+    """Merge the valid ``responses`` of any source into the corpus's pages, as one new load. No document is tried."""
+    load = corpus.begin_load()
+    corpus.add_pages(summarize_responses(responses).where("valid"), responses, load)
+    corpus.finish_load(load)
 
-def _changed_files(corpus: Corpus, files: DataFrame) -> DataFrame:
-    """Leave out texts that the store holds unchanged.
 
-    The skip list never matches a document with ``.txt`` in its own name, so only those come again.
-    """
-    comes_again = F.col("file_name").like(f"%{TEXT_SUFFIX}%{TEXT_SUFFIX}")
-    identity = ["source", "file_name", "sha256"]
-    stored = newest_files(corpus.read("text_files").where(comes_again).select(*identity, LOAD))
+def store_deliveries(corpus: Corpus, file_responses: DataFrame) -> None:
+    """Add each document's latest delivery to the corpus's originals, as one new load. Nothing is extracted."""
+    load = corpus.begin_load()
+    chosen = materialize(summarize_attempts(file_responses).selectExpr("stored_fetch_id AS fetch_id"), "chosen")
+    copies = as_downloads(file_responses).join(chosen, "fetch_id", "left_semi")
+    corpus.originals.append_leg(copies.withColumn("content", F.coalesce("content", F.lit(b""))), load)
+    corpus.finish_load(load)
+
+
+def _settled(history: History, first_load: int) -> DataFrame:
+    """The outcome of documents that need no request: tried in this run, or stored without a decoder."""
+    last = latest(history.attempts.select(*DOCUMENT, LOAD, "status"), DOCUMENT, [LOAD])
+    outcome = F.when(F.col(LOAD) >= first_load, "repeat").when(F.col("status") == "no_decoder", "no_decoder")
+    return last.select(*DOCUMENT, outcome.alias("settled"))
+
+
+def _changed_files(history: History, files: DataFrame) -> DataFrame:
+    """Leave out texts that the store holds unchanged. Only documents that are never skipped come again."""
+    comes_again, identity = paths.is_never_skipped("file_name"), ["source", "file_name", "sha256"]
+    stored = newest_files(history.text_files.where(comes_again).select(*identity, LOAD))
     return files.where(~comes_again).unionByName(files.where(comes_again).join(stored, identity, "left_anti"))
 
 

@@ -47,6 +47,7 @@ def refresh_texts(
         "logged_at": F.coalesce("fetched_at", "asked_at"),
         "record": short_record(),
         "response_id": F.lit(None).cast("bigint"),
+        "pos": F.lit(None).cast("int"),
     }
     record(corpus, new_texts(attempts), results.dropna(subset="status").withColumns(logged), load)
     corpus.finish_load(load)

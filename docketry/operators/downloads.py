@@ -30,6 +30,12 @@ def as_downloads(file_responses: DataFrame) -> DataFrame:
     )
 
 
+def as_deliveries(stored_originals: DataFrame) -> DataFrame:
+    """The files that earlier runs kept, in the shape of the answers that delivered them."""
+    kept = stored_originals.select("source", "doc_name", "file_path", F.col("stored_at").alias("fetched_at"), "content")
+    return kept.withColumn("http_status", F.lit(200))
+
+
 def latest_answers(file_responses: DataFrame) -> DataFrame:
     """The latest answer for each ``file_path``, whichever source asked, without its bytes."""
     answers = as_downloads(file_responses).select("file_path", "http_status", *FETCH_ORDER)

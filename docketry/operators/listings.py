@@ -1,6 +1,6 @@
 """A manifest that grows by loads, in which a page fetched again replaces all rows of its earlier copy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.odata import LAST_PAGE_NAME, Field, page_name, typed_columns
@@ -15,13 +15,22 @@ MANIFEST_STORE_SCHEMA = f"{SCHEMAS['manifest']}, response_id bigint"
 OWNER_FIELDS = tuple(Field(name, name, "bigint") for name in ("BillId", "SessionId", "CommitteeId"))
 
 
+def page_id() -> Column:
+    """A parsed page's name in the manifest, where the last pages of ranges are told apart."""
+    return page_name(F.col("next_link"), F.concat_ws("_", F.lit(LAST_PAGE_NAME), "range_id")).alias("page_id")
+
+
+def crawled_copies(stored: DataFrame) -> DataFrame:
+    """Which response each crawled copy of a page came from. This is all that :func:`manifest_changes` needs."""
+    return stored.select(*PAGE, "archived_at", "response_id").dropna(subset="response_id").distinct()
+
+
 def manifest_changes(stored: DataFrame, pages: DataFrame) -> DataFrame:
     """The rows of the latest copy of each of the valid ``pages``, unless a crawl as recent has stored it.
 
     An empty page gives one row without ``pos``, so that it too hides the earlier copy.
     """
-    page_id = page_name(F.col("next_link"), F.concat_ws("_", F.lit(LAST_PAGE_NAME), "range_id")).alias("page_id")
-    copies = latest(pages.select("source", page_id, *RECENCY, "records"), PAGE, RECENCY)
+    copies = latest(pages.select("source", page_id(), *RECENCY, "records"), PAGE, RECENCY)
     crawled = stored.where(F.col("response_id").isNotNull()).withColumnRenamed("archived_at", "received_at")
     held = crawled.groupBy(*PAGE).agg(F.max(F.struct(*RECENCY)).alias("held"))
     newer = copies.join(held, PAGE, "left").where(F.col("held").isNull() | (F.struct(*RECENCY) > F.col("held")))

@@ -1,18 +1,21 @@
 """The tables that make up a corpus."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.functions import paths
 from docketry.functions.text import byte_count
-from docketry.operators.keyed import latest
-from docketry.operators.listings import MANIFEST_STORE_SCHEMA, current_manifest
-from docketry.runtime import concurrently, materialize
-from docketry.sources.folders import Folder
-from docketry.sources.page_archive import ARCHIVE_SCHEMA, current_pages
-from docketry.sources.store import LOAD, Table
+from docketry.operators.keyed import latest, lookup
+from docketry.operators.listings import MANIFEST_STORE_SCHEMA, crawled_copies, manifest_changes, page_id
+from docketry.operators.manifest import PAGE
+from docketry.runtime import concurrently, materialize, work_dir
+from docketry.sources.key_index import KeyIndex
+from docketry.sources.page_archive import ARCHIVE_SCHEMA, PageArchive, current_pages
+from docketry.sources.store import LOAD, Table, TableInLegs
 from docketry.sources.tables import SCHEMAS, empty_table
 
 INHERITED_LOAD = -1
@@ -26,13 +29,32 @@ CORPUS_SCHEMAS = {
         "content binary"
     ),
     "text_files": f"{SCHEMAS['text_files']}, n_bytes bigint, sha256 string",
-    "download_log": f"{SCHEMAS['download_log']}, doc_name string, response_id bigint, n_words bigint, record string",
+    "download_log": (
+        f"{SCHEMAS['download_log']}, doc_name string, response_id bigint, pos int, n_words bigint, record string"
+    ),
     "error_log": SCHEMAS["error_log"],
     "quarantine": SCHEMAS["quarantine"],
     "outcomes": "response_id bigint, pos int, source string, doc_name string, outcome string, n_words bigint",
     "page_report": "response_id bigint, source string, n_records bigint, outcomes map<string, bigint>",
 }
-_PER_SOURCE = ("pages", "manifest", "originals", "text_files", "download_log")
+_PER_SOURCE = ("manifest", "text_files", "download_log")
+_HISTORY_TABLES = ("text_files", "quarantine", "download_log")
+# Tables may be adopted at different times, so the index counts each one's inherited rows as a load of its own.
+_ADOPTIONS = {"text_files": -1, "quarantine": -2}
+
+
+class History(NamedTuple):
+    """The narrow columns of the three tables that decide whether a document is tried. Each row has its ``load``.
+
+    Attributes:
+        text_files: ``source`` and ``file_name``, and the ``sha256`` of those whose document is never skipped.
+        quarantine: ``doc_name``.
+        attempts: ``source``, ``doc_name`` and ``status`` of the entries that the corpus logged itself.
+    """
+
+    text_files: DataFrame
+    quarantine: DataFrame
+    attempts: DataFrame
 
 
 class Corpus:
@@ -41,15 +63,23 @@ class Corpus:
     A load counts only once its ``page_report``, which is written last, is there. So an ingest that
     dies halfway changes nothing that a reader sees. ``inherited`` holds tables that earlier runs
     left elsewhere. They are read where they lie, as the oldest load, unless the corpus adopts them.
+
+    A load never reads the tables of the loads before it. It looks its own pages and documents up in
+    the bucketed indexes under ``index``.
     """
 
     def __init__(self, spark: SparkSession, path: str, inherited: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.inherited = dict(inherited or {})
-        self.tables = {
-            name: Table(spark, f"{path}/{name}", schema, per_source=name in _PER_SOURCE)
-            for name, schema in CORPUS_SCHEMAS.items()
-        }
+        self.pages = PageArchive(spark, path)
+        self.originals = TableInLegs(spark, f"{path}/originals", CORPUS_SCHEMAS["originals"], per_source=True)
+        self.tables: dict[str, Table] = {"pages": self.pages, "originals": self.originals}
+        for name in CORPUS_SCHEMAS.keys() - self.tables.keys():
+            self.tables[name] = Table(spark, f"{path}/{name}", CORPUS_SCHEMAS[name], per_source=name in _PER_SOURCE)
+        self._documents = KeyIndex(spark, f"{path}/index/documents", ["doc_name"], self._document_entries)
+        self._listings = KeyIndex(
+            spark, f"{path}/index/manifest", PAGE, lambda loads: crawled_copies(self.tables["manifest"].read(loads))
+        )
 
     def adopt(self) -> None:
         """Copy the inherited tables in, once, so that the folder alone holds the whole corpus."""
@@ -65,10 +95,19 @@ class Corpus:
         """The loads that were written to the end."""
         return self.tables["page_report"].loads()
 
+    def hidden_loads(self, name: str) -> set[int]:
+        """The loads of one table that do not count.
+
+        The originals of a load that died count once a later load has finished, since that one uses them.
+        """
+        shown = {INHERITED_LOAD, *self.finished_loads()}
+        hidden = set(self.tables[name].loads()) - shown
+        return {load for load in hidden if load > max(shown)} if name == "originals" else hidden
+
     def begin_load(self) -> int:
         """Reserve a load number that no ingest, finished or not, has used."""
         load = max((load for table in self.tables.values() for load in table.loads()), default=-1) + 1
-        self._legs(load).create()
+        self.originals.begin(load)
         return load
 
     def finish_load(self, load: int, page_report: DataFrame | None = None) -> None:
@@ -76,45 +115,82 @@ class Corpus:
         table = self.tables["page_report"]
         table.append(empty_table(self.spark, table.schema) if page_report is None else page_report, load)
 
-    def add_originals(self, answers: DataFrame, load: int) -> None:
-        """Store one more leg of a load's downloads."""
-        legs, columns = self._legs(load), empty_table(self.spark, CORPUS_SCHEMAS["originals"]).columns
-        legs.create_once(f"leg={legs.next_number('leg')}", answers.select(*columns).write.partitionBy("source").parquet)
-
-    def _legs(self, load: int) -> Folder:
-        return Folder(self.spark, f"{self.tables['originals'].path}/{LOAD}={load}")
+    def add_pages(self, pages: DataFrame, responses: DataFrame, load: int) -> None:
+        """Archive those of the valid, summarised ``pages`` that are newer than the corpus's copies."""
+        self.pages.merge(pages, responses, load, earlier=self.finished_loads())
+
+    def add_listings(self, pages: DataFrame, load: int) -> None:
+        """Put the records of those of the valid, parsed ``pages`` into the manifest that are newer than its copies."""
+        held = self._listings.find(pages.select("source", page_id()), self.finished_loads())
+        self.tables["manifest"].append(manifest_changes(held, pages), load)
+
+    def history(self, names: DataFrame) -> History:
+        """What the inherited tables and the finished loads hold on each ``doc_name``, and perhaps on others."""
+        texts_names = paths.extracted_name(paths.text_name("doc_name"))
+        wanted = names.select(F.explode(F.array("doc_name", texts_names)).alias("doc_name"))
+        adopted = [load for name, load in _ADOPTIONS.items() if self.tables[name].has_load(INHERITED_LOAD)]
+        outside = [load for name, load in _ADOPTIONS.items() if name in self.inherited and load not in adopted]
+        if loads := adopted + self.finished_loads():
+            searches = partial(self._documents.find, wanted, loads), partial(self._outside.find, wanted, outside)
+            entries = materialize(DataFrame.unionByName(*concurrently(self.spark, *searches)), "history")
+        else:
+            # Indexing takes one pass over the inherited names, so it pays only from the second load on.
+            entries = self._document_entries(outside)
+        return History(*(entries.where(F.col("table_name") == name) for name in _HISTORY_TABLES))
+
+    @cached_property
+    def _outside(self) -> KeyIndex:
+        """The index of the tables that are only inherited. It is not kept, as they may differ in the next run."""
+        return KeyIndex(self.spark, work_dir(self.spark, "inherited"), ["doc_name"], self._document_entries)
+
+    def _document_entries(self, loads: list[int]) -> DataFrame:
+        def rows(name: str) -> DataFrame:
+            own = self.tables[name].read([load for load in loads if load > INHERITED_LOAD])
+            if _ADOPTIONS.get(name) in loads:
+                own = own.unionByName(self._with_inherited(name, self.tables[name].read([INHERITED_LOAD])), True)
+            return own.withColumn("table_name", F.lit(name))
+
+        text_files, quarantine, log = map(rows, _HISTORY_TABLES)
+        digest = F.when(paths.is_never_skipped("file_name"), F.col("sha256")).alias("sha256")
+        doc_name = paths.extracted_name("file_name").alias("doc_name")
+        return (
+            text_files.select("table_name", LOAD, doc_name, "source", "file_name", digest)
+            .unionByName(quarantine.select("table_name", LOAD, "doc_name").distinct(), True)
+            .unionByName(log.select("table_name", LOAD, "doc_name", "source", "status"), True)
+        )
 
     def read(self, name: str) -> DataFrame:
-        """The inherited and finished rows of one table, each with its ``load``.
-
-        The originals of a load that died show once a later load has finished, since that one uses them.
-        """
-        table, finished = self.tables[name], self.finished_loads()
-        rows, loads = table.read(), table.loads()
-        hidden = set(loads) - {INHERITED_LOAD, *finished}
-        if name == "originals":
-            hidden = {load for load in hidden if load > max(finished, default=INHERITED_LOAD)}
-        if hidden:
+        """The inherited and finished rows of one table, each with its ``load``."""
+        rows = self.tables[name].read()
+        if hidden := self.hidden_loads(name):
             rows = rows.where(~F.col(LOAD).isin(*hidden))
-        if name in self.inherited and INHERITED_LOAD not in loads:
-            older = self.inherited[name].withColumn(LOAD, F.lit(INHERITED_LOAD))
-            rows = rows.unionByName(older, allowMissingColumns=True)
-        return rows
+        return self._with_inherited(name, rows)
+
+    def _with_inherited(self, name: str, rows: DataFrame) -> DataFrame:
+        if name not in self.inherited or self.tables[name].has_load(INHERITED_LOAD):
+            return rows
+        return rows.unionByName(self.inherited[name].withColumn(LOAD, F.lit(INHERITED_LOAD)), allowMissingColumns=True)
 
     def current(self, name: str) -> DataFrame:
         """One table as it stands now: without the feeds, pages, listings and files that later loads replaced."""
-        rows = self.read(name)
-        if name == "pages":
-            return current_pages(rows)
-        if name == "manifest":
-            return current_manifest(rows).drop("action")
-        if name == "feeds":
-            rows = latest(rows, ["source"], [LOAD])
-        elif name == "text_files":
-            rows = _without_replaced(rows, ["source", "file_name"])
-        elif name == "originals":
-            rows = _without_replaced(rows.where(F.col("http_status") == 200), ["source", "doc_name"])
-        return rows.drop(LOAD)
+        rows = standing(name, self.read(name)).drop(LOAD)
+        return rows.dropna(subset="pos").drop("response_id") if name == "manifest" else rows
+
+
+def standing(name: str, rows: DataFrame) -> DataFrame:
+    """Of the rows of a corpus's table, those that no later load replaced. Ledgers keep them all."""
+    if name == "pages":
+        return current_pages(rows)
+    if name == "manifest":
+        newest = rows.groupBy(*PAGE).agg(F.max(LOAD).alias("newest"))
+        return lookup(rows, newest, PAGE).where(F.col(LOAD) >= F.col("newest")).drop("newest")
+    if name == "feeds":
+        return latest(rows, ["source"], [LOAD])
+    if name == "text_files":
+        return _without_replaced(rows, ["source", "file_name"])
+    if name == "originals":
+        return _without_replaced(rows.where(F.col("http_status") == 200), ["source", "doc_name"])
+    return rows
 
 
 def _without_replaced(files: DataFrame, keys: list[str]) -> DataFrame:

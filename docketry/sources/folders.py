@@ -1,16 +1,30 @@
 """Folders on any file system that the session can reach."""
 
+import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+REPLACED = ".replaced"
+
+# The addresses of the folders that this run has written. No other is ever removed.
+_written_here: set[str] = set()
+
+
+def numbered(names: Iterable[str], key: str) -> list[int]:
+    """The numbers of the names of the form ``<key>=<number>``, in rising order."""
+    return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{key}="))
+
 
 class Folder:
     """A folder whose children are numbered, as in ``load=0``, ``load=1`` and so on."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,16 +36,23 @@ class Folder:
         """Whether the folder, or the given child of it, is there."""
         return self._fs.exists(self._as_path(f"{self.path}/{child}"))
 
-    def size(self) -> int:
-        """The bytes of all files in the folder."""
-        return self._fs.getContentSummary(self._as_path(self.path)).getLength()
+    def size(self, child: str = "") -> int:
+        """The bytes of all files in the folder, or in the given child of it."""
+        return self._fs.getContentSummary(self._as_path(f"{self.path}/{child}")).getLength()
 
-    def numbers(self, key: str) -> list[int]:
-        """The numbers of the children named ``<key>=<number>``, in rising order."""
+    def children(self) -> list[str]:
+        """The names of the folder's entries. One that is not there has none."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._as_path(self.path)))
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{key}="))
+        # The paths cross from the JVM as one string, since every call into it takes time.
+        entries = self._fs.listStatus(self._as_path(self.path))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+    def numbers(self, key: str) -> list[int]:
+        """The numbers of the children named ``<key>=<number>``, in rising order."""
+        return numbered(self.children(), key)
 
     def next_number(self, key: str) -> int:
         """The first number above those in use."""
@@ -46,14 +67,34 @@ class Folder:
 
         The child is written under a hidden name and then renamed, so nobody sees half of it.
         """
-        target = f"{self.path}/{child}"
         if not self.exists(child):
-            draft = f"{self.path}/.draft-{uuid.uuid4().hex}"
-            write(draft)
-            self.take_in(draft, child)
-        return target
-
-    def take_in(self, draft: str, child: str) -> None:
-        """Make the finished folder ``draft`` a child, in one step."""
-        if not self._fs.rename(self._as_path(draft), self._as_path(f"{self.path}/{child}")):
-            raise OSError(f"Could not publish {draft} as {self.path}/{child}.")
+            draft = f".draft-{uuid.uuid4().hex}"
+            write(f"{self.path}/{draft}")
+            _written_here.add(f"{self.address()}/{draft}")
+            self.rename(draft, child)
+        return f"{self.path}/{child}"
+
+    def rename(self, child: str, name: str) -> None:
+        """Give a child another name, in one step."""
+        address = self.address()
+        old, new = f"{address}/{child}", f"{address}/{name}"
+        if not self._fs.rename(self._as_path(old), self._as_path(new)):
+            raise OSError(f"Could not rename {old} to {new}.")
+        if old in _written_here:
+            _written_here.remove(old)
+            _written_here.add(new)
+
+    def retire(self, child: str) -> None:
+        """Take a child that something newer has replaced out of every reader's sight.
+
+        If this run wrote it, it is removed. What an earlier run wrote is kept whole, under ``.replaced``.
+        """
+        address = f"{self.address()}/{child}"
+        if address not in _written_here:
+            self.create(REPLACED)
+            self.rename(child, f"{REPLACED}/{child}-{uuid.uuid4().hex}")
+            log.info("%s is from an earlier run, and is kept under %s/%s.", child, self.path, REPLACED)
+        elif self._fs.delete(self._as_path(address), True):
+            _written_here.remove(address)
+        else:
+            raise OSError(f"Could not remove {address}.")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from docketry.operators.keyed import latest
 from docketry.operators.pages import RECENCY
 from docketry.runtime import materialize
+from docketry.sources.key_index import KeyIndex
 from docketry.sources.store import LOAD, Table
 from docketry.sources.tables import RESPONSE_SCHEMA
 
@@ -23,10 +24,11 @@ _VERSION = ["response_id", "range_id", "source", "skip_token", "received_at", "p
 
 
 def current_pages(stored: DataFrame) -> DataFrame:
-    """Of all rows of an archive, each page's current copy with its body."""
+    """Of all rows of an archive, each page's current copy with its body, under the ``load`` that wrote the body."""
     bodies = stored.where(F.col("body_load") == F.col(LOAD)).select(*ARCHIVE_KEY, "body_load", "body")
     versions = latest(stored.drop("body"), ARCHIVE_KEY, [LOAD])
-    return bodies.join(versions, [*ARCHIVE_KEY, "body_load"]).select(*stored.drop(LOAD).columns)
+    pages = bodies.join(versions, [*ARCHIVE_KEY, "body_load"])
+    return pages.withColumn(LOAD, F.col("body_load")).select(*stored.columns)
 
 
 def page_changes(
@@ -37,7 +39,7 @@ def page_changes(
     Of a page's offered copies the greatest in ``order`` counts. By recency, it must also be newer than
     the stored copy. In any other order it only has to be another response.
     """
-    offered = latest(pages.select(*dict.fromkeys([*_VERSION, *order])), ARCHIVE_KEY, order)
+    offered = latest(pages, ARCHIVE_KEY, order)
     held = stored.groupBy(*ARCHIVE_KEY).agg(
         F.max_by(F.struct(F.struct(*RECENCY).alias("recency"), "sha256", "body_load"), LOAD).alias("held")
     )
@@ -58,14 +60,24 @@ class PageArchive(Table):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, f"{out_dir}/pages", ARCHIVE_SCHEMA, ARCHIVE_KEY, per_source=True)
+        self._versions = KeyIndex(spark, f"{out_dir}/index/pages", ARCHIVE_KEY, lambda new: self.read(new).drop("body"))
 
     def current(self) -> DataFrame:
         """Each page's current copy."""
-        return current_pages(self.read())
+        return current_pages(self.read()).drop(LOAD)
 
     def merge(
-        self, pages: DataFrame, responses: DataFrame, load: int | None = None, order: Sequence[str] = RECENCY
+        self,
+        pages: DataFrame,
+        responses: DataFrame,
+        load: int | None = None,
+        order: Sequence[str] = RECENCY,
+        earlier: Sequence[int] | None = None,
     ) -> None:
-        """Write the :func:`page_changes` as one load, by default the next."""
-        load = max(self.loads(), default=-1) + 1 if load is None else load
-        self.append(page_changes(self.read(), pages, responses, load, order), load)
+        """Write the :func:`page_changes` against the ``earlier`` loads, by default all, as the next or given load."""
+        earlier = self.loads() if earlier is None else earlier
+        load = max(earlier, default=-1) + 1 if load is None else load
+        if not self.has_load(load):
+            pages = pages.select(*dict.fromkeys([*_VERSION, *order]))
+            pages = materialize(pages, "offered") if earlier else pages
+            self.append(page_changes(self._versions.find(pages, earlier), pages, responses, load, order), load)

@@ -1,46 +1,73 @@
 """Output tables: plain partitioned Parquet with one ``load=<n>`` folder per write.
 
-A write costs only as much as the rows it adds, and never changes or removes an earlier one.
-Writing a load number again does nothing, which makes a replayed batch harmless.
+A report is published whole, and its new load replaces the old one. A :class:`Table` grows by loads
+instead: a write costs only as much as the rows it adds, and writing a load number again does nothing,
+which makes a replayed batch harmless.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.operators.keyed import latest
-from docketry.sources.folders import Folder
+from docketry.sources.folders import Folder, numbered
 from docketry.sources.tables import ddl, empty_table
 
 LOAD = "load"
 CSV_FORMAT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+SNAPSHOT_FILE_BYTES = 256 * 1024 * 1024
 
+# A snapshot waits under the first name until the loads that it replaces are gone. An empty folder of the
+# second name then stands for each of them, and each row tells its load in the column of the third.
+_STAGED, _MERGED, _OWN_LOAD = ".staged", ".merged", "own_load"
 
-def publish(rows: DataFrame, path: str, *, per_source: bool = False, load: int | None = None) -> DataFrame:
-    """Write ``rows`` as one load under ``path``, by default the next, and read that load back."""
-    folder = Folder(rows.sparkSession, path)
+
+def replace_load(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill the next load under ``path``, retire the earlier ones, and return the new folder.
+
+    Unlike Spark's overwrite mode, this leaves the old table in place until the new one is whole.
+    """
+    folder = Folder(spark, path)
+    earlier = folder.numbers(LOAD)
+    written = folder.create_once(f"{LOAD}={max(earlier, default=-1) + 1}", write)
+    for load in earlier:
+        folder.retire(f"{LOAD}={load}")
+    return written
+
+
+def publish(rows: DataFrame, path: str, *, per_source: bool = False) -> DataFrame:
+    """Make ``rows`` the whole table under ``path``, for any reader of Parquet, and read them back."""
     writer = rows.write.partitionBy("source") if per_source else rows.write
-    written = folder.create_once(f"{LOAD}={folder.next_number(LOAD) if load is None else load}", writer.parquet)
-    return rows.sparkSession.read.schema(rows.schema).parquet(written).select(*rows.columns)
+    return _read_back(rows, replace_load(rows.sparkSession, path, writer.parquet))
+
+
+def _read_back(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+def newest_load(spark: SparkSession, path: str) -> str:
+    """The folder of a published table's newest load."""
+    return f"{path}/{LOAD}={Folder(spark, path).next_number(LOAD) - 1}"
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """A table that is published whole each time: its newest load, which replaces the earlier ones."""
-    return spark.read.parquet(f"{path}/{LOAD}={Folder(spark, path).next_number(LOAD) - 1}")
+    """A published table. This is right even in the moment between a new load's coming and the old one's going."""
+    return spark.read.parquet(newest_load(spark, path))
 
 
 def publish_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), empty_value: str = '""') -> str:
-    """Write ``rows`` as RFC 4180 CSV with a header, as the next load under ``path``. Returns its folder.
+    """Make ``rows``, as RFC 4180 CSV with a header, the whole table under ``path``. Returns their folder.
 
     Null is written as nothing, and the empty string as ``empty_value``.
     """
-    folder = Folder(rows.sparkSession, path)
     writer = rows.write.partitionBy(*partition_by).options(
         emptyValue=empty_value, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_FORMAT
     )
-    return folder.create_once(f"{LOAD}={folder.next_number(LOAD)}", writer.csv)
+    return replace_load(rows.sparkSession, path, writer.csv)
 
 
 class Table:
@@ -65,28 +92,85 @@ class Table:
         return cls(rows.sparkSession, path, ddl(rows), keys, per_source=per_source)
 
     def loads(self) -> list[int]:
-        """The numbers of the loads written so far."""
-        return self._folder.numbers(LOAD)
+        """The numbers of the loads written so far, whether or not they have been compacted since."""
+        names = self._folder.children()
+        return sorted({*numbered(names, LOAD), *numbered(names, _MERGED)})
 
     def has_load(self, load: int) -> bool:
         """Whether this load has been written."""
-        return self._folder.exists(f"{LOAD}={load}")
+        return self._folder.exists(f"{LOAD}={load}") or self._folder.exists(f"{_MERGED}={load}")
 
     def append(self, rows: DataFrame, load: int | None = None) -> DataFrame:
-        """Add the table's columns of ``rows`` as one load, and read that load back."""
-        columns = StructType.fromDDL(self.schema).names
-        return publish(rows.select(*columns), self.path, per_source=self.per_source, load=load)
+        """Add the table's columns of ``rows`` as one load, by default the next, and read that load back."""
+        self._settle()
+        load = max(self.loads(), default=-1) + 1 if load is None else load
+        if self.has_load(load):
+            return self.read([load]).drop(LOAD)
+        rows = rows.select(*self._columns())
+        return _read_back(rows, self._folder.create_once(f"{LOAD}={load}", partial(self._write, rows)))
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, unless it has been started."""
         self.append(rows, load=0)
 
-    def read(self) -> DataFrame:
-        """Every row ever written, with the number of its ``load``."""
-        schema = f"{self.schema}, {LOAD} bigint"
-        if not self.loads():
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*StructType.fromDDL(schema).names)
+    def read(self, loads: Collection[int] | None = None) -> DataFrame:
+        """The stored rows, each with the number of its ``load``. Given ``loads``, no other's files are even listed."""
+        columns, names = [*self._columns(), LOAD], self._folder.children() if loads is None or loads else []
+        plain, merged, snapshot = set(numbered(names, LOAD)), set(numbered(names, _MERGED)), None
+        if staged := numbered(names, _STAGED):
+            merged |= {load for load in plain if load <= staged[0]}
+            plain, snapshot = plain - merged, f"{_STAGED}={staged[0]}"
+        elif merged:
+            plain, snapshot = plain - {max(merged)}, f"{LOAD}={max(merged)}"
+        if loads is not None:
+            plain, merged = plain.intersection(loads), merged.intersection(loads)
+        if plain:
+            reader = self.spark.read.schema(f"{self.schema}, {LOAD} bigint").option("basePath", self.path)
+            rows = reader.parquet(*[f"{self.path}/{LOAD}={load}" for load in sorted(plain)]).select(*columns)
+        else:
+            rows = empty_table(self.spark, f"{self.schema}, {LOAD} bigint")
+        if not merged:
+            return rows
+        older = self.spark.read.schema(f"{self.schema}, {_OWN_LOAD} bigint").parquet(f"{self.path}/{snapshot}")
+        older = older.withColumnRenamed(_OWN_LOAD, LOAD).select(*columns)
+        return rows.union(older if loads is None else older.where(F.col(LOAD).isin(*merged)))
+
+    def compact(self, through: int, keep: Callable[[DataFrame], DataFrame], order: Sequence[str]) -> None:
+        """Put one snapshot, sorted by ``order``, in the place of all loads up to ``through``.
+
+        ``keep`` picks from their rows those that stay. Readers change over in one step, once the snapshot
+        is whole. If a stop leaves old loads behind after that, the table's next writer retires them.
+        """
+        self._settle()
+        folders = [load for load in self._folder.numbers(LOAD) if load <= through]
+        if not folders or folders == self._folder.numbers(_MERGED)[-1:]:
+            return
+        n_files = math.ceil(sum(self._folder.size(f"{LOAD}={load}") for load in folders) / SNAPSHOT_FILE_BYTES)
+        rows = keep(self.read().where(F.col(LOAD) <= through)).select(*self._columns(), F.col(LOAD).alias(_OWN_LOAD))
+        rows = rows.repartitionByRange(max(n_files, 1), *order).sortWithinPartitions(*order)
+        self._folder.create_once(f"{_STAGED}={through}", partial(self._write, rows))
+        self._settle()
+
+    def discard(self, load: int) -> None:
+        """Retire a load that never counted, so that its number can be written again."""
+        self._settle()
+        self._folder.retire(f"{LOAD}={load}")
+
+    def _settle(self) -> None:
+        """Retire the loads that a waiting snapshot replaces, and give it the name of the last."""
+        for through in self._folder.numbers(_STAGED):
+            self._folder.create(f"{_MERGED}={through}")
+            for load in self._folder.numbers(LOAD):
+                if load <= through:
+                    self._folder.create(f"{_MERGED}={load}")
+                    self._folder.retire(f"{LOAD}={load}")
+            self._folder.rename(f"{_STAGED}={through}", f"{LOAD}={through}")
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        (rows.write.partitionBy("source") if self.per_source else rows.write).parquet(path)
 
     def current(self) -> DataFrame:
         """The row of the newest load for each key."""
@@ -107,3 +191,21 @@ class Table:
         stored = self.read().groupBy(*self.keys).agg(F.max(F.struct(*version)).alias("_stored"))
         offered = latest(rows, self.keys, [*version, *tie_break]).join(stored, self.keys, "left")
         return self.append(offered.where(F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))), load)
+
+
+class TableInLegs(Table):
+    """A table whose loads are stored leg by leg, so that a load which dies keeps what it had."""
+
+    def begin(self, load: int) -> None:
+        """Take a load's number before it has any rows."""
+        self._settle()
+        self._folder.create_once(f"{LOAD}={load}", lambda path: Folder(self.spark, path).create())
+
+    def append_leg(self, rows: DataFrame, load: int) -> None:
+        """Add the table's columns of ``rows`` to a load."""
+        self.begin(load)
+        legs, rows = Folder(self.spark, f"{self.path}/{LOAD}={load}"), rows.select(*self._columns())
+        legs.create_once(f"leg={legs.next_number('leg')}", partial(super()._write, rows))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        super()._write(rows, f"{path}/leg=0")

@@ -29,6 +29,9 @@ SCHEMAS = {
     ),
     "error_log": "batch_id bigint, source string, doc string, error string, logged_at timestamp",
     "quarantine": "doc_name string",
+    "stored_originals": (
+        "doc_name string, source string, record_id bigint, file_path string, stored_at timestamp, content binary"
+    ),
     "ledger_files": (
         "file_id bigint, batch_id bigint, ledger string, source string, written_at timestamp, content string"
     ),
@@ -45,4 +48,4 @@ def ddl(rows: DataFrame) -> str:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer remove joins and unions with them."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS nothing) LIMIT 0")

@@ -41,7 +41,7 @@ class Inbox:
 
         waiting = Folder(rows.sparkSession, self._folder.create_once("waiting", cut))
         for number in waiting.numbers("instalment"):
-            self._folder.take_in(f"{waiting.path}/instalment={number}", f"instalment-{number}")
+            self._folder.rename(f"waiting/instalment={number}", f"instalment-{number}")
             yield number
 
 

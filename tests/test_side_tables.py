@@ -58,8 +58,10 @@ def test_extracted_texts_are_stored(spark, tmp_path):
 
 
 def test_a_rerun_replaces_the_annotated_corpus(spark, tmp_path):
-    for content in (b"old", b"new"):
-        run(spark, tmp_path, corpus.annotated_corpus, text_files=[("a.doc.txt", "bills", at(), content)])
+    for content, sources in ((b"old", ["bills", "plenum"]), (b"new", ["bills"])):
+        files = [("a.doc.txt", source, at(), content) for source in sources]
+        _, written = run(spark, tmp_path, corpus.annotated_corpus, text_files=files)
+    assert written("texts", "source", "text", "term") == {("bills", "new", -1): 1}
     assert bag(read_published(spark, f"{tmp_path}/out/texts"), "source", "text", "term") == {("bills", "new", -1): 1}
 
 
