@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.jobs.build import build_from_service
+from docketry.jobs.compaction import compact_corpus
 from docketry.jobs.crawl import PAGES_PER_LEG
 from docketry.jobs.documents import deliver_originals, deliver_texts
+from docketry.jobs.field_log import export_field_log
 from docketry.jobs.ingest import decode_stored
 from docketry.jobs.ledgers import QUARANTINE_CSV, export_log, export_quarantine
 from docketry.jobs.refresh import refresh_texts
 from docketry.jobs.reports import report_archive_folder, report_backlog, report_volume
+from docketry.jobs.tabulation import tabulate_feeds
 from docketry.operators.extraction import DEFAULT_DECODERS
 from docketry.operators.manifest import with_stop_links
 from docketry.plans import audits, corpus, documents, estimates, feeds, ledgers, listings, streams, texts
@@ -25,6 +28,7 @@ from docketry.sources.decoders import CommandDecoder, Decoder, LegacyDecoder
 from docketry.sources.ledger_csv import read_csv_ledger
 from docketry.sources.live import Client, HttpTransport
 from docketry.sources.loose_files import export_pages, read_text_folders
+from docketry.sources.odata import register_odata
 from docketry.sources.store import publish
 from docketry.sources.tables import SCHEMAS
 
@@ -59,7 +63,7 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _client(args: argparse.Namespace) -> Client:
-    return Client(HttpTransport(), args.timeout, args.max_attempts, args.backoff, args.max_concurrent)
+    return Client(HttpTransport(), args.timeout, args.max_attempts, args.backoff, args.max_concurrent, args.max_rate)
 
 
 def _decoders(args: argparse.Namespace) -> dict[str, Decoder]:
@@ -104,6 +108,18 @@ def run_refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return outcomes.groupBy("source", "outcome").count()
 
 
+def run_compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the loads of a corpus into one sorted snapshot per table, without the copies that were replaced."""
+    return compact_corpus(spark, args.corpus_dir).orderBy("table_name", "source")
+
+
+def run_tabulate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read live feeds whose fields are unknown, and write each as a table with one typed column per field."""
+    register_odata(spark, _client(args), _rules(args))
+    answers = spark.read.format("odata").option("feeds", ",".join(args.feeds)).load()
+    return tabulate_feeds(publish(answers, f"{args.out_dir}/responses"), args.out_dir).orderBy("source", "column_name")
+
+
 def run_backlog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tell what a corpus has extracted, and what is quarantined, awaits a decoder or is due for another try."""
     return report_backlog(spark, args.corpus_dir, args.out_dir, _rules(args)).orderBy("source", "term")
@@ -131,6 +147,7 @@ def run_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     stored = Corpus(spark, args.corpus_dir)
     for name in ("download_log", "error_log"):
         export_log(stored.read(name), f"{args.out_dir}/{name}")
+    export_field_log(stored, f"{args.out_dir}/download_log_fields")
     export_quarantine(stored.read("quarantine"), f"{args.out_dir}/quarantine")
     export_pages(stored.current("pages"), f"{args.out_dir}/pages")
     files = deliver_originals(stored.current("originals"), args.out_dir)
@@ -151,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--max-attempts", type=int, default=Client.max_attempts, help="requests per URL")
     live.add_argument("--backoff", type=float, default=Client.backoff, help="seconds before the first retry")
     live.add_argument("--max-concurrent", type=int, default=Client.max_concurrent, help="requests in flight")
+    live.add_argument("--max-rate", type=float, help="requests a second to one host")
     live.add_argument("--doc-converter", metavar="COMMAND", help="turns a .doc on standard input into UTF-8 text")
 
     parser = argparse.ArgumentParser(prog="docketry", description="Build and measure a document corpus with Spark.")
@@ -178,6 +196,8 @@ def _parser() -> argparse.ArgumentParser:
     crawl.add_argument("--earlier-quarantine", metavar="CSV", help="corrupt names to take into the corpus, once")
 
     command("refresh", run_refresh, ["corpus_dir"], live, rules)
+    command("compact", run_compact, ["corpus_dir"])
+    command("tabulate", run_tabulate, ["out_dir"], named_feeds, live, rules)
     command("backlog", run_backlog, ["corpus_dir", "out_dir"], rules)
     command("decode", run_decode, ["corpus_dir", "doc_converter"])
     command("formats", run_formats, ["pages_dir", "out_dir"], named_feeds, rules)

@@ -48,21 +48,29 @@ class Ledger:
 
 
 def _split_rows(
-    ledger_files: DataFrame, ledger: str, schema: Sequence[Field], complete: Column
+    ledger_files: DataFrame, ledger: str, schema: Sequence[Field], complete: Column, whole: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The usable and the rejected CSV rows of one ledger's files."""
     reason = F.when(F.col("ragged"), "wrong_field_count").when(~complete, "missing_value")
     rows = parse_csv(ledger_files.where(F.col("ledger") == ledger), schema).withColumn("reason", reason)
-    accepted = F.col("reason").isNull()
+    rows, accepted = rows if whole else rows.drop("names", "values"), F.col("reason").isNull()
     rows = materialize(rows.withColumn("line", F.when(~accepted, F.col("line"))), "ledger-rows")
     labels = {"origin": F.concat_ws(":", F.lit("file"), "file_id"), "logged_at": F.col("written_at")}
     return rows.where(accepted).withColumns(labels), rows.where(~accepted)
 
 
-def append_downloads(log: Ledger, ledger_files: DataFrame) -> None:
-    """Append the download files' rows that have an integer Id and a FilePath. They carry no status."""
+def download_rows(ledger_files: DataFrame, *, whole: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The download files' rows that have an integer Id and a FilePath, and the others.
+
+    With ``whole``, rows keep the ``names`` and ``values`` of all their file's columns.
+    """
     complete = F.col("record_id").isNotNull() & F.col("file_path").isNotNull()
-    entries, rejected = _split_rows(ledger_files, "download", DOWNLOAD_CSV, complete)
+    return _split_rows(ledger_files, "download", DOWNLOAD_CSV, complete, whole)
+
+
+def append_downloads(log: Ledger, ledger_files: DataFrame) -> None:
+    """Append the usable :func:`download_rows`. They carry no status."""
+    entries, rejected = download_rows(ledger_files)
     log.add(entries.withColumn("status", F.lit(None).cast("string")), rejected)
 
 

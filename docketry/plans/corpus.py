@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from docketry.jobs.archive import archive_feeds
 from docketry.jobs.build import build_corpus
+from docketry.jobs.compaction import compact_corpus
 from docketry.jobs.crawl import PAGES_PER_LEG, crawl_documents
 from docketry.jobs.documents import publish_annotated
-from docketry.jobs.ingest import Ingest, decode_stored, ingest
+from docketry.jobs.field_log import export_field_log, read_field_log
+from docketry.jobs.ingest import Ingest, archive_responses, decode_stored, ingest, store_deliveries
 from docketry.jobs.refresh import refresh_texts
 from docketry.jobs.reports import archive_as_json_lines, report_archive_folder, report_backlog, report_volume
 from docketry.operators.chains import recorded_pager
-from docketry.operators.downloads import recorded_fetcher
+from docketry.operators.downloads import as_deliveries, recorded_fetcher
+from docketry.operators.ordered import instalments
 from docketry.operators.owners import owner_table
 from docketry.operators.pages import of_feeds
 from docketry.operators.records import dated_listings, logged_fields
@@ -89,6 +92,35 @@ def download_log_records(
     return logged_fields(Corpus(spark, out_dir).read("download_log"))
 
 
+def download_log_field_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Ingest the crawl, and merge its downloads and the earlier logs into CSV with one column per record field."""
+    data = DataFolder(spark, data_dir)
+    out_dir = out_dir or work_dir(spark, "field-log")
+    corpus = Corpus(spark, f"{out_dir}/corpus", data.state())
+    # Always as the first load, so that a rerun exports the same entries instead of trying failed documents again.
+    Ingest(corpus, data["feeds"], recorded_fetcher(data["file_responses"]), rules).apply(data["feed_responses"], 0, 0)
+    export_field_log(corpus, out_dir, data["ledger_files"])
+    return read_field_log(spark, out_dir)
+
+
+def corpus_compaction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Grow a corpus by pages, downloads and a refresh, compact it, and measure what is left in its tables."""
+    data = DataFolder(spark, data_dir)
+    out_dir = out_dir or work_dir(spark, "corpus")
+    corpus = Corpus(spark, out_dir, data.state() | {"originals": as_deliveries(data["stored_originals"])})
+    corpus.adopt()
+    for responses in instalments(data["feed_responses"], "response_id", 2):
+        archive_responses(corpus, responses)
+    store_deliveries(corpus, data["file_responses"])
+    listings = dated_listings(data["manifest"], data["feed_responses"])
+    refresh_texts(corpus, listings, recorded_fetcher(data["file_responses"]), rules)
+    return compact_corpus(spark, out_dir)
+
+
 def stale_text_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from docketry.functions.odata import link_token
 from docketry.jobs.archive import merge_pages
+from docketry.jobs.tabulation import tabulate_feeds
 from docketry.operators import pages, records
 from docketry.operators.chains import ranges_to_resume, walk_ranges
 from docketry.operators.ordered import instalments
-from docketry.runtime import materialize, work_dir
+from docketry.runtime import materialize, spread, work_dir
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.data_folder import DataFolder
 from docketry.sources.page_archive import PageArchive
@@ -72,6 +73,14 @@ def union_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return publish(stacked, out_dir or work_dir(spark, "records"), per_source=True)
 
 
+def discovered_feed_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each feed as a table with a typed column for every field found in it, and describe those columns."""
+    data = DataFolder(spark, data_dir)
+    documents = pages.of_feeds(data["feed_responses"], data["feeds"])
+    metadata = pages.of_feeds(data["metadata_responses"], data["feeds"], "metadata")
+    return tabulate_feeds(spread(documents.unionByName(metadata)), out_dir or work_dir(spark, "feed-tables"))
+
+
 def plenum_session_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current version of each plenum session as a typed table."""
     responses = DataFolder(spark, data_dir)["metadata_responses"]

@@ -8,6 +8,7 @@ from docketry.plans.shared_sql import (
     WALK,
     field,
     integer,
+    responses_of,
     time,
     walk_from,
 )
@@ -70,6 +71,39 @@ SELECT response_id, pos, source, record_id, {integer(field("BillId"))} AS bill_i
 FROM records WHERE source IN {DOCUMENT_FEEDS}
 """
 
+_CONFIGURED_RESPONSES = f"""(
+    SELECT * FROM feed_responses WHERE source IN {DOCUMENT_FEEDS} UNION ALL
+    SELECT * FROM metadata_responses WHERE source IN (SELECT source FROM feeds WHERE feed_type = 'metadata'))"""
+
+DISCOVERED_FEED_TABLES = f"""
+WITH {responses_of(_CONFIGURED_RESPONSES)},
+objects AS (
+    SELECT source, record, count(*) OVER (PARTITION BY source) AS n_records
+    FROM items WHERE json_type(record) = 'OBJECT'),
+cells AS (
+    SELECT source, n_records, member.key AS column_name, json_type(member.value) AS kind, member.value ->> '$' AS text,
+        TRY_CAST(CASE WHEN regexp_full_match(text, '-?(0|[1-9][0-9]*)') THEN text END AS BIGINT) AS whole
+    FROM objects, json_each(record) AS member),
+columns AS (
+    SELECT source, column_name, CASE
+        WHEN count(text) = 0 THEN 'string'
+        WHEN count(text) = count_if(kind = 'BOOLEAN') THEN 'boolean'
+        WHEN count(text) = count(whole) THEN 'bigint'
+        WHEN count(text) = count_if(whole IS NOT NULL OR kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
+        ELSE 'string' END AS column_type
+    FROM cells GROUP BY source, column_name),
+typed AS (
+    SELECT source, column_name, column_type, n_records,
+        CASE WHEN column_type = 'bigint' THEN whole END AS as_integer,
+        CASE WHEN column_type = 'double' THEN TRY_CAST(text AS DOUBLE) END AS as_double,
+        coalesce(as_integer::VARCHAR, as_double::VARCHAR, text) AS spelled
+    FROM cells JOIN columns USING (source, column_name))
+SELECT source, column_name, column_type, n_records, count(spelled) AS n_values, count(DISTINCT spelled) AS n_distinct,
+    coalesce(min(as_integer)::VARCHAR, min(as_double)::VARCHAR, min(spelled)) AS min_value,
+    coalesce(max(as_integer)::VARCHAR, max(as_double)::VARCHAR, max(spelled)) AS max_value
+FROM typed GROUP BY source, column_name, column_type, n_records
+"""
+
 PLENUM_SESSION_TABLE = f"""
 WITH {METADATA}
 SELECT record_id AS session_id, {integer(field("Term"), "INT")} AS term, {field("Name")} AS name,

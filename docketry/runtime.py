@@ -32,6 +32,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that a job need not change its caller's."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext

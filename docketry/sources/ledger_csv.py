@@ -23,30 +23,45 @@ def _cells(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1), _unquote)
 
 
-def parse_csv(files: DataFrame, schema: Sequence[Field]) -> DataFrame:
-    """One row per CSV row in each file's ``content``, with the fields of ``schema`` found by header name.
+def csv_line(values: Column) -> Column:
+    """An array of texts as one line, with its CRLF. Null is an empty cell, and the line is never blank."""
+
+    def cell(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(r'[",\r\n]'), quoted).otherwise(value)
+
+    lone_gap = (F.size(values) == 1) & (F.concat_ws("", values) == "")
+    return F.concat(F.when(lone_gap, '""').otherwise(F.array_join(F.transform(values, cell), ",", "")), F.lit("\r\n"))
+
+
+def csv_rows(files: DataFrame) -> DataFrame:
+    """One row per CSV row in each file's ``content``, with the header's ``names`` and its own ``values``.
 
     Spark's CSV reader matches columns by position and reads only from paths, so it cannot do this.
-    Rows keep their file's other columns and gain ``line`` and ``ragged``, which is true if they
-    have more or fewer cells than their header. Blank lines are skipped and empty cells are null.
+    Rows keep their file's other columns and gain ``line_no`` and ``line``. Blank lines are skipped and
+    empty cells are null.
     """
     kept = [name for name in files.columns if name != "content"]
     lines = F.col("_lines")
+    names = F.transform(_cells(F.get(lines, 0)), lambda name: F.coalesce(name, F.lit("")))
     rows = (
         compute_once(files, "_lines", F.regexp_extract_all("content", F.lit(_LINE), 0))
-        .select(*kept, lines, _cells(F.get(lines, 0)).alias("_header"))
-        .select(*kept, "_header", F.posexplode(lines).alias("line_no", "line"))
+        .select(*kept, lines, names.alias("names"))
+        .select(*kept, "names", F.posexplode(lines).alias("line_no", "line"))
         .where(F.col("line_no") > 0)
     )
+    return compute_once(rows, "values", _cells(F.col("line")))
 
-    def value(field: Field) -> Column:
-        cell = F.get("_cells", (F.array_position("_header", field.name) - 1).cast("int"))
-        return as_type(cell, field.sql_type).alias(field.column)
 
-    ragged = (F.size("_cells") != F.size("_header")).alias("ragged")
-    return compute_once(rows, "_cells", _cells(F.col("line"))).select(
-        *kept, "line_no", "line", ragged, *map(value, schema)
-    )
+def value_of(name: Column | str) -> Column:
+    """Of a row's ``values``, the first that ``names`` calls ``name``. Null if there is none."""
+    return F.get("values", (F.array_position("names", name) - 1).cast("int"))
+
+
+def parse_csv(files: DataFrame, schema: Sequence[Field]) -> DataFrame:
+    """The :func:`csv_rows`, with the fields of ``schema`` and ``ragged``: more or fewer cells than the header has."""
+    fields = {field.column: as_type(value_of(field.name), field.sql_type) for field in schema}
+    return csv_rows(files).withColumns({"ragged": F.size("values") != F.size("names")} | fields)
 
 
 def read_csv_ledger(spark: SparkSession, path: str, schema: Sequence[Field]) -> DataFrame:

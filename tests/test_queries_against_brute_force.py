@@ -78,6 +78,60 @@ def test_download_log_keeps_whole_records(spark, any_data_dir):
     assert bag(corpus.download_log_records(spark, any_data_dir).dropna().drop("logged_at")) == expected
 
 
+def test_download_log_with_a_column_per_field(spark, any_data_dir):
+    crawl = Crawl(any_data_dir)
+    crawl.run()
+    new = sorted(zip(crawl.log, crawl.logged_records), key=lambda pair: -pair[0][2])
+    filed = [pair for pair in ledger_rows(any_data_dir, "download") if is_download(pair[1])]
+    filed.sort(key=lambda pair: (pair[0]["written_at"], pair[0]["file_id"]), reverse=True)
+    old = read_rows(any_data_dir, "download_log")
+    old.sort(key=lambda row: (row["record_id"], row["file_path"], row["kind"] is not None, row["kind"]))
+    old.sort(key=lambda row: row["logged_at"], reverse=True)
+    entries = [(entry[0], record) for entry, record in new] + [(file["source"], row) for file, row in filed]
+    entries += [(row["source"], dict(Id=row["record_id"], FilePath=row["file_path"], Kind=row["kind"])) for row in old]
+    expected, places = Counter(), Counter()
+    for source, record in entries:
+        texts = {name: value if isinstance(value, str | None) else json.dumps(value) for name, value in record.items()}
+        expected.update((source, places[source], name, text) for name, text in texts.items() if text)
+        places[source] += 1
+    assert bag(corpus.download_log_field_csv(spark, any_data_dir)) == expected
+
+
+def is_download(row):
+    return re.fullmatch("[+-]?[0-9]+", row.get("Id", "")) and "FilePath" in row
+
+
+def test_compaction(spark, any_data_dir):
+    crawl, pages = Crawl(any_data_dir), {}
+    for row in sorted(crawl.responses, key=lambda row: (row["received_at"], row["response_id"])):
+        if page_records(row["body"]) is not None:
+            pages[row["range_id"], json.loads(row["body"]).get("odata.nextLink")] = row["source"], row["body"].encode()
+    kept = read_rows(any_data_dir, "stored_originals")
+    originals = {(row["source"], row["doc_name"]): row["content"] for row in kept}
+    for row in sorted(read_rows(any_data_dir, "file_responses"), key=lambda row: (row["fetched_at"], row["fetch_id"])):
+        if row["http_status"] == 200:
+            originals[row["source"], row["url"].rpartition("/")[2]] = row["content"]
+    names = ("download_log", "error_log", "quarantine")
+    entries = Counter((name, row.get("source", "")) for name in names for row in read_rows(any_data_dir, name))
+    for row in audits.stale_texts(spark, any_data_dir).toArrow().to_pylist():
+        source, name, answer = row["source"], row["file_path"].rpartition("/")[2], crawl.answers.get(row["file_path"])
+        if is_word(row) and name not in crawl.quarantine:
+            outcome, text = judge(answer)
+            entries["download_log", source] += 1
+            entries["error_log", source] += outcome == "error"
+            entries["quarantine", ""] += outcome == "corrupt"
+            if outcome not in ("error", "http_error"):
+                originals[source, name] = answer["content"]
+            if text:
+                crawl.files[source, row["file_name"]] = text.encode()
+    stored = [("pages", *page) for page in pages.values()]
+    for table, files in (("originals", originals), ("texts", crawl.files)):
+        stored += [(table, source, content or b"") for (source, _), content in files.items()]
+    sizes = [(*key, len(rows), sum(len(row[2]) for row in rows)) for key, rows in grouped(stored, 0, 1).items()]
+    expected = Counter(sizes + [(*key, n_rows, None) for key, n_rows in (+entries).items()])
+    assert bag(corpus.corpus_compaction(spark, any_data_dir)) == expected
+
+
 def test_backlog_of_a_crawled_corpus(spark, any_data_dir, tmp_path):
     crawl = Crawl(any_data_dir)
     crawl.run()
@@ -174,7 +228,7 @@ def test_download_log_append(spark, any_data_dir):
         (file["batch_id"], file["source"], int(row["Id"]), row.get("Kind"), row["FilePath"])
         + (None, file["written_at"], True)
         for file, row in ledger_rows(any_data_dir, "download")
-        if re.fullmatch("[+-]?[0-9]+", row.get("Id", "")) and "FilePath" in row
+        if is_download(row)
     ]
     assert log_entries(ledgers.download_log_append(spark, any_data_dir)) == Counter(old + new)
 
