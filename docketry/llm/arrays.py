@@ -67,6 +67,18 @@ def from_bytes(value: bytes) -> np.ndarray:
     return np.load(io.BytesIO(value))
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit integers, compressed. Their first bytes go first, and so on, since most high bytes are alike."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return len(numbers).to_bytes(8) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueezed(value: bytes) -> np.ndarray:
+    """The integers that :func:`squeezed` packed."""
+    planes = pa.decompress(memoryview(value)[8:], 4 * int.from_bytes(value[:8]), "zstd", asbytes=True)
+    return np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).view("<u4").ravel()
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """One list per stretch of ``values``."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

@@ -1,142 +1,152 @@
-"""A hidden Markov model over symbols, trained by Baum-Welch with counts that Spark sums across partitions."""
+"""The forward and backward recursions of a hidden Markov model, for the sequences that one task holds.
+
+Sequences of similar length advance side by side. A long one is laid out in pieces, so that it takes no
+more steps or memory than short ones do. That changes no result: each piece is first reduced to the
+matrix that leads through it, and these carry the exact forward and backward vectors to every piece.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from docketry.llm.arrays import even_cuts, flat_bytes, ranges, slices
-from docketry.llm.frames import freeing_shuffle_files
+from docketry.llm.arrays import ranges
+
+_LONGEST_WHOLE = 2048
+_PIECE = 1024
+_SYMBOLS_AT_ONCE = 1 << 19
+
 
-SYMBOL_TYPE = np.dtype("<u2")
+class _Grid(NamedTuple):
+    """Sequences or pieces side by side.
+
+    Attributes:
+        owners: The sequence of each.
+        opens: Whether each is its sequence's beginning.
+        symbols: By step and piece. -1 pads those that have ended.
+        entering: By state and piece, the belief before the first step.
+        ahead: By state after the last step and piece, the relative chance of all that follows. Zero if nothing does.
+    """
 
-# Training runs on stretches of this length side by side, so its memory does not depend on a text's length.
-_STRETCH = 128
-_STRETCHES_AT_ONCE = 2048
-# States that begin by lasting long are told apart by whole stretches, and so specialise within few passes.
-_INITIAL_STAY = 0.999
-# The halves of a split state begin by favouring each other, or nothing would lead them to differ in order.
-_SPLIT_NUDGE = 0.7
+    owners: np.ndarray
+    opens: np.ndarray
+    symbols: np.ndarray
+    entering: np.ndarray
+    ahead: np.ndarray
 
 
 @dataclass(frozen=True)
 class HiddenMarkov:
-    """Probabilities: ``start[state]``, ``moves[state, next state]`` and ``emissions[symbol, state]``."""
+    """Probabilities: ``start[state]``, ``moves[state, next state]`` and ``emissions[symbol, state]``.
+
+    The recursions run in the precision of ``emissions``, and their results are summed as doubles.
+    """
 
     start: np.ndarray
     moves: np.ndarray
     emissions: np.ndarray
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The exact likelihood of each whole sequence, by the scaled forward recursion on all of them in step."""
-        lengths = np.diff(offsets)
-        longest_first = np.argsort(-lengths)
-        starts = offsets[longest_first]
-        n_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-        totals, belief = np.zeros(len(lengths)), np.tile(self.start, (len(lengths), 1))
-        every_state = np.ones(len(self.start))
-        for step, n in enumerate(n_running):
-            joint = belief[:n] * self.emissions.take(symbols[starts[:n] + step], axis=0)
-            scale = joint @ every_state
-            totals[:n] += np.log10(scale)
-            belief = joint @ self.moves / scale[:, None]
-        return totals[np.argsort(longest_first)]
+        """The exact likelihood of each whole, non-empty sequence, by the scaled forward recursion."""
+        totals = np.zeros(len(offsets) - 1)
+        for grid in self._grids(symbols, offsets):
+            scales = np.stack([scale for _, _, scale in self._forward(grid)])
+            np.add.at(totals, grid.owners, np.log10(scales).sum(axis=0, where=grid.symbols >= 0, dtype=float))
+        return totals
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The expected starts, moves and emissions of these sequences, stacked in that order.
-
-        Every symbol is counted. A stretch that continues a sequence starts from the chain's long-run state.
-        """
-        n_stretches = -(-np.diff(offsets) // _STRETCH)
-        numbers = ranges(np.zeros_like(n_stretches), n_stretches)
-        starts = np.repeat(offsets[:-1], n_stretches) + numbers * _STRETCH
-        stops = np.repeat(offsets[1:], n_stretches)
-        long_run = self.start @ np.linalg.matrix_power(self.moves, _STRETCH)
+        """The expected starts, moves and emissions of whole, non-empty sequences, stacked in that order."""
         n_symbols, n_states = self.emissions.shape
-        counts = np.zeros((1 + n_states + n_symbols, n_states), order="F")
-        for low, high in even_cuts(np.ones(len(starts), int), _STRETCHES_AT_ONCE):
-            places = starts[low:high] + np.arange(_STRETCH)[:, None]
-            real, opens = places < stops[low:high], numbers[low:high] == 0
-            grid = np.where(real, symbols.take(places, mode="clip").astype(np.intp), n_symbols)
-            states, moves = self._forward_backward(grid, real, np.where(opens, self.start[:, None], long_run[:, None]))
-            counts[0] += states[0][:, opens].sum(axis=1)
-            counts[1 : 1 + n_states] += moves
-            for state in range(n_states):
-                counts[1 + n_states :, state] += np.bincount(grid.ravel(), states[:, state].ravel(), n_symbols + 1)[:-1]
-        return counts
-
-    def _forward_backward(
-        self, grid: np.ndarray, real: np.ndarray, belief: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Posteriors by step, state and stretch, and the expected moves. The padding of ``grid`` fits every state."""
-        moves, belief = self.moves.astype(np.float32), belief.astype(np.float32)
-        emissions = np.vstack([self.emissions, np.ones(len(moves))], dtype=np.float32)
-        fits, states = np.empty((2, len(grid), *belief.shape), np.float32)
-        for step, symbols in enumerate(grid):
-            fits[step] = emissions.take(symbols, axis=0).T
-            fits[step] *= 1 / np.einsum("sm,sm->m", belief, fits[step])
-            belief = moves.T @ np.multiply(belief, fits[step], out=states[step])
-        crossings, future = np.zeros(moves.shape), np.ones_like(belief)
-        for step in range(len(grid) - 1, 0, -1):
-            ahead = np.multiply(fits[step], future, out=future)
-            future = moves @ ahead
-            ahead *= real[step].astype(np.float32)
-            crossings += states[step - 1] @ ahead.T
-            states[step - 1] *= future
-        return states, crossings * self.moves
-
-
-def baum_welch(
-    sequences: DataFrame, background: np.ndarray, n_states: int, n_passes: int, seed: int = 0
-) -> HiddenMarkov:
-    """Fit a model to every row's packed ``symbols``. Each pass sums one table of the model's size per task.
-
-    Training begins with half the states, as long-lasting random variations of the ``background``
-    probabilities of the symbols, which soon become languages and registers. Halfway each is split in
-    two that follow each other freely, and these learn word order. States are smoothed towards the
-    background with one pseudo-count per symbol on average.
-    """
-    draw = np.random.default_rng(seed)
-    n_lasting = -(-n_states // 2)
-    moves = np.eye(n_lasting) * _INITIAL_STAY + (1 - _INITIAL_STAY) / n_lasting
-    noise = draw.lognormal(size=(len(background), n_lasting))
-    model = _normalised(np.ones(n_lasting), moves, background[:, None] * noise)
-    for pass_no in range(n_passes):
-        if pass_no == n_passes // 2:
-            parents = np.arange(n_states) % n_lasting
-            noise = draw.lognormal(size=(len(background), n_states))
-            moves = model.moves[np.ix_(parents, parents)] * (1 - _SPLIT_NUDGE * np.eye(n_states))
-            model = _normalised(model.start[parents], moves, model.emissions[:, parents] * noise)
-        start, moves, emissions = np.split(_summed_counts(sequences, model), [1, 1 + len(model.start)])
-        model = _normalised(start[0] + 1, moves + 1, emissions + len(background) * background[:, None])
-    return model
-
-
-def _normalised(start: np.ndarray, moves: np.ndarray, emissions: np.ndarray) -> HiddenMarkov:
-    return HiddenMarkov(start / start.sum(), moves / moves.sum(axis=1)[:, None], emissions / emissions.sum(axis=0))
-
-
-def _summed_counts(sequences: DataFrame, model: HiddenMarkov) -> np.ndarray:
-    n_symbols, n_states = model.emissions.shape
-    shape, names = (1 + n_states + n_symbols, n_states), [f"state_{state}" for state in range(n_states)]
-    # A broadcast names classes instead of carrying them, so it holds plain arrays and executors need no install.
-    shared = sequences.sparkSession.sparkContext.broadcast((model.start, model.moves, model.emissions))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain, counts = HiddenMarkov(*shared.value), np.zeros(shape)
-        for batch in slices(batches, "symbols", 1 << 22):
-            data, offsets = flat_bytes(batch["symbols"])
-            counts += chain.expected_counts(data.view(SYMBOL_TYPE), offsets // SYMBOL_TYPE.itemsize)
-        rows = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([rows, *np.ascontiguousarray(counts[rows].T, np.float32)], names=["row", *names])
-
-    per_task = sequences.select("symbols").mapInArrow(count, ", ".join(["row bigint", *map("{} float".format, names)]))
-    with freeing_shuffle_files(sequences.sparkSession):
-        summed = per_task.groupBy("row").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
-    shared.unpersist()
-    totals = np.zeros(shape)
-    totals[summed["row"].to_numpy()] = np.column_stack([summed[name].to_numpy() for name in names])
-    return totals
+        moves = self.moves.astype(self.emissions.dtype)
+        # Padding is counted in one more row, which is left out at the end.
+        counts = np.zeros((1 + n_states + n_symbols + 1, n_states), order="F")
+        for grid in self._grids(symbols, offsets):
+            steps, real = list(self._forward(grid)), (grid.symbols >= 0).sum(axis=1)
+            future = moves @ grid.ahead + ~grid.ahead.any(axis=0)
+            crossings = (steps[-1][0] @ grid.ahead.T).astype(float)
+            posteriors = np.empty((n_states, *grid.symbols.shape), moves.dtype)
+            while steps:
+                belief, fit, _ = steps.pop()
+                np.multiply(belief, future, out=posteriors[:, len(steps)])
+                if steps:
+                    fit *= future
+                    future = moves @ fit
+                    fit[:, real[len(steps)] :] = 0
+                    crossings += steps[-1][0] @ fit.T
+            counts[0] += posteriors[:, 0, grid.opens].sum(axis=1, dtype=float)
+            counts[1 : 1 + n_states] += crossings * self.moves
+            kinds, places = _renumbered(grid.symbols.ravel(), n_symbols + 1)
+            for state, weights in enumerate(posteriors):
+                counts[1 + n_states :, state][kinds] += np.bincount(places, weights.ravel())
+        return counts[:-1]
+
+    def _forward(self, grid: _Grid) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per step: the belief after its symbol, the emissions over the scale, and the scale. Padding fits all."""
+        onward, belief = np.ascontiguousarray(self.moves.T, self.emissions.dtype), grid.entering
+        for symbols, n_real in zip(grid.symbols, (grid.symbols >= 0).sum(axis=1)):
+            fit = self.emissions.take(symbols, axis=0).T.copy()
+            fit[:, n_real:] = 1
+            scale = np.einsum("sp,sp->p", belief, fit)
+            fit *= 1 / scale
+            belief = belief * fit
+            yield belief, fit, scale
+            belief = onward @ belief
+
+    def _grids(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Grid]:
+        """Every symbol once, in grids whose pieces fall in length and need little padding."""
+        lengths = np.diff(offsets)
+        n_pieces = np.where(lengths > _LONGEST_WHOLE, -(-lengths // _PIECE), 1)
+        owners, numbers = np.repeat(np.arange(len(lengths)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
+        starts, goes_on = offsets[owners] + numbers * _PIECE, numbers + 1 < n_pieces[owners]
+        sizes = np.where(goes_on, _PIECE, offsets[owners + 1] - starts)
+        entering = np.tile(self.start.astype(self.emissions.dtype), (len(starts), 1))
+        ahead = np.zeros_like(entering)
+
+        cut = np.flatnonzero(n_pieces[owners] > 1)
+        through = {}
+        for part in _longest_first(cut, sizes):
+            through.update(zip(part.tolist(), self._transfers(_padded(symbols, starts[part], sizes[part]))))
+        for piece in np.flatnonzero(goes_on).tolist():
+            belief = entering[piece] @ through[piece]
+            entering[piece + 1] = belief / belief.sum()
+        for piece in np.flatnonzero(goes_on)[::-1].tolist():
+            chances = through[piece + 1] @ (ahead[piece + 1] + ~goes_on[piece + 1])
+            ahead[piece] = chances / (entering[piece + 1] @ chances)
+
+        # A piece that goes on is never padded, as those pieces have a class of their own.
+        classes = np.where(goes_on, -1, np.ceil(2 * np.log2(sizes)))
+        for size_class in np.unique(classes):
+            for part in _longest_first(np.flatnonzero(classes == size_class), sizes):
+                grid = _padded(symbols, starts[part], sizes[part])
+                yield _Grid(owners[part], numbers[part] == 0, grid, entering[part].T.copy(), ahead[part].T.copy())
+
+    def _transfers(self, grid: np.ndarray) -> np.ndarray:
+        """Per piece and up to a factor, the chance of its symbols and of the state after it, given its first state."""
+        n_states, onward = len(self.start), np.ascontiguousarray(self.moves.T, self.emissions.dtype)
+        products = np.repeat(np.eye(n_states, dtype=onward.dtype)[:, :, None], grid.shape[1], axis=2)
+        for symbols, n_real in zip(grid, (grid >= 0).sum(axis=1)):
+            fit = self.emissions.take(symbols, axis=0).T.copy()
+            fit[:, n_real:] = 1
+            fit /= np.einsum("sp,sp->p", products[:, 0], fit)
+            products *= fit[:, None]
+            products = (onward @ products.reshape(n_states, -1)).reshape(products.shape)
+        return products.T
+
+
+def _longest_first(pieces: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """``pieces`` by falling size, in parts that fill a grid each."""
+    pieces, width = pieces[np.argsort(-sizes[pieces])], _SYMBOLS_AT_ONCE // sizes[pieces].max(initial=1)
+    return (pieces[first : first + width] for first in range(0, len(pieces), width))
+
+
+def _padded(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    steps = np.arange(sizes.max())[:, None]
+    return np.where(steps < sizes, symbols.take(starts + steps, mode="clip").astype(np.intp), -1)
+
+
+def _renumbered(symbols: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct symbols, and each one's position among them. Sums over so few stay in the processor's cache."""
+    present = np.zeros(n_symbols, bool)
+    present[symbols] = True
+    return np.flatnonzero(present), np.cumsum(present, dtype=np.int32).take(symbols) - np.intp(1)

@@ -1,9 +1,9 @@
 """Scoring documents with a hidden Markov language model of the corpus.
 
-Tokens are words with A to Z in lower case, and one end token per document. The most frequent tokens
-are symbols of the model. All others share one symbol, whose probability they divide by their own
-counts plus one, with one part left for the unknown token. So the model that tasks hold has a fixed
-size, while the vocabulary, which grows with the corpus, stays a table and is joined.
+Tokens are words with A to Z in lower case, and one end token per document. Every token that training
+sees twice has emissions of its own, however many there are and however long. Those seen once teach
+the states what to expect of new words: they share one symbol, in which each has two parts and the
+unknown token one. The vocabulary and the emissions grow with the corpus, and stay in tables.
 """
 
 import math
@@ -12,23 +12,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import binaries, lists, offsets_of, slices, split_words, text_slices
+from docketry.llm.arrays import from_bytes, lists, slices, split_words, squeezed, to_bytes
+from docketry.llm.baum_welch import Sequences, ShardedChain, baum_welch, symbol_of, unpacked
 from docketry.llm.columns import doc_id, whole_text
-from docketry.llm.frames import store
-from docketry.llm.hidden_markov import SYMBOL_TYPE, HiddenMarkov, baum_welch
+from docketry.llm.frames import freeing_shuffle_files, store
+from docketry.llm.hidden_markov import HiddenMarkov
 from docketry.operators.keyed import lookup
+from docketry.runtime import scratch, work_dir
+from docketry.sources.bucketed import read_bucketed, write_bucketed
 
 # No word is empty, so the empty string can stand for the end of a document.
 END = ""
+RARE_SYMBOL = 0
+BLOCK_TOKENS = 1 << 22
 
-_END_SYMBOL = 0
-_MAX_SYMBOL_BYTES = 64
 _SLICE_BYTES = 1 << 22
-_SCORED_AT_ONCE = 1 << 25
+# What a document costs a task besides its tokens, which bounds the documents of a block.
+_DOCUMENT_LOAD = 32
+_VOCABULARY = "token string, count bigint, symbol bigint"
+_TOKENIZED = "doc_ids array<bigint>, lengths binary, sequence binary, tokens array<string>, counts array<bigint>"
+_BLOCKS = "block bigint, doc_ids array<bigint>, lengths binary, sequence binary, symbols binary, sums binary"
 
 
 @dataclass(frozen=True)
@@ -36,48 +42,54 @@ class LanguageModel:
     """A trained model.
 
     Attributes:
-        vocabulary: The ``count`` of every training ``token``.
+        vocabulary: The ``count`` and the ``symbol`` of every training ``token``.
         n_tokens: The number of training tokens.
         n_distinct: The number of distinct training tokens.
-        frequent: The rows of the vocabulary that are symbols, in order. The next symbol is that of all others.
+        n_rare: How many of those occur only once.
         chain: The hidden Markov model over the symbols.
     """
 
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
-    frequent: pa.Table
-    chain: HiddenMarkov
+    n_rare: int
+    chain: ShardedChain
 
 
-def train_language_model(
-    docs: DataFrame, n_states: int = 14, n_passes: int = 8, max_symbols: int = 2**16 - 1, seed: int = 0
-) -> LanguageModel:
-    """Count all tokens of ``docs``, then run ``n_passes`` of Baum-Welch over all of them.
+def train_language_model(docs: DataFrame, n_states: int = 14, n_passes: int = 8, seed: int = 0) -> LanguageModel:
+    """Count all tokens of ``docs``, then run ``n_passes`` of Baum-Welch over all their whole texts.
 
-    A null text is empty and gives only its end token. Repeated rows count each time. Equally frequent
-    tokens become symbols in the order of their bytes. Without rows, every token is unknown.
+    A null text is empty and gives only its end token. Repeated rows count each time, and equally
+    frequent tokens are treated alike. Other columns are ignored. Without rows, every token is unknown.
     """
-    if not 2 <= max_symbols < 2**16 or n_states < 1:
-        raise ValueError("max_symbols must be from 2 to 65,535, and n_states at least 1.")
-    texts = docs.select(whole_text())
-    counted = texts.mapInArrow(_count_tokens, "token string, count bigint")
-    vocabulary = store(counted.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
-    n_ends = F.sum(F.when(F.col("token") == END, F.col("count")))
-    n_tokens, n_distinct, n_docs = vocabulary.agg(F.sum("count"), F.count("*"), n_ends).fillna(0).first()
-    words = _most_frequent(vocabulary, max_symbols - 2)
-    frequent = pa.concat_tables([pa.table([[END], [n_docs]], schema=words.schema), words.sort_by("token")])
-    known = frequent["token"].combine_chunks()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=_SLICE_BYTES):
-            symbols, lengths, _ = _as_symbols(batch["text"], known)
-            yield pa.record_batch({"symbols": binaries(symbols, offsets_of(lengths))})
-
-    sequences = store(texts.mapInArrow(encode, "symbols binary"), "sequences")
-    parts = _smoothed_counts(frequent, n_tokens, n_distinct)
-    chain = baum_welch(sequences, parts / parts.sum(), n_states, n_passes, seed)
-    return LanguageModel(vocabulary, n_tokens, n_distinct, frequent, chain)
+    if n_states < 1:
+        raise ValueError("n_states must be at least 1.")
+    spark, repeated = docs.sparkSession, F.col("count") > 1
+    vocabulary_dir, blocks_dir = work_dir(spark, "vocabulary"), work_dir(spark, "blocks")
+    with scratch(spark), freeing_shuffle_files(spark):
+        tokenized = _tokenized(docs.select(F.lit(None).alias("doc_id"), "text"))
+        counted = tokenized.select(F.inline(F.arrays_zip("tokens", "counts")).alias("token", "count"))
+        counts = store(counted.groupBy("token").agg(F.sum("count").alias("count")), "counts")
+        n_tokens, n_distinct, n_rare = counts.agg(F.sum("count"), F.count("*"), F.count_if(~repeated)).fillna(0).first()
+        own = counts.where(repeated).withColumn("symbol", symbol_of("token", n_distinct - n_rare))
+        own.union(counts.where(~repeated).withColumn("symbol", F.lit(RARE_SYMBOL))).write.parquet(vocabulary_dir)
+        vocabulary = spark.read.schema(_VOCABULARY).parquet(vocabulary_dir)
+        blocks = _as_blocks(tokenized, vocabulary, blocks_dir)
+
+    # The prior follows the add-one unigram model, with one count per symbol on average.
+    part = (n_distinct - n_rare + 1) / (n_tokens + n_distinct + 1)
+    priors = vocabulary.where(repeated).select("symbol", F.xxhash64("token"), (F.col("count") + 1) * part)
+    priors = priors.union(spark.range(1).select(F.lit(RARE_SYMBOL), F.lit(0), F.lit((2 * n_rare + 1) * part)))
+    chain = baum_welch(Sequences(blocks), priors.toDF("symbol", "key", "prior"), n_states, n_passes, seed)
+    return LanguageModel(vocabulary, n_tokens, n_distinct, n_rare, chain)
+
+
+def as_sequences(docs: DataFrame, vocabulary: DataFrame) -> Sequences:
+    """The whole texts of ``docs`` as stored sequences of the vocabulary's symbols."""
+    blocks_dir = work_dir(docs.sparkSession, "blocks")
+    with scratch(docs.sparkSession), freeing_shuffle_files(docs.sparkSession):
+        blocks = _as_blocks(_tokenized(docs), vocabulary, blocks_dir)
+    return Sequences(blocks)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -88,71 +100,80 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text is its end token alone. Ids are only passed on, so they may be null or repeated. Other columns
     are ignored, and no rows give none.
     """
-    chain, known = model.chain, model.frequent["token"].combine_chunks()
-    log_counts = np.append(np.log10(model.frequent["count"].to_numpy() + 1), 0.0)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=_SCORED_AT_ONCE):
-            parts = text_slices(batch["text"], _SLICE_BYTES)
-            symbols, lengths, rare = zip(*(_as_symbols(part, known) for part in parts))
-            sums = [np.add.reduceat(log_counts[part], offsets_of(sizes)[:-1]) for part, sizes in zip(symbols, lengths)]
-            lengths = np.concatenate(lengths)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": lengths,
-                    "chain_score": chain.log10_likelihoods(np.concatenate(symbols), offsets_of(lengths)),
-                    "frequent_sum": np.concatenate(sums),
-                    "rare": pa.concat_arrays(rare),
-                }
-            )
-
-    schema = "doc_id bigint, n_tokens bigint, chain_score double, frequent_sum double, rare array<string>"
-    scored = docs.select(doc_id(), whole_text()).mapInArrow(score, schema)
-    scored = store(scored.withColumns({"row_no": F.monotonically_increasing_id(), "n_rare": F.size("rare")}), "scored")
-    found = lookup(scored.select("row_no", F.explode("rare").alias("token")), model.vocabulary, ["token"], "inner")
-    sums = found.groupBy("row_no").agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("sum"))
-
-    all_parts = math.log10(model.n_tokens + model.n_distinct + 1)
-    rare_parts = math.log10(_smoothed_counts(model.frequent, model.n_tokens, model.n_distinct)[-1])
-    n_known = (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("n_found")) * int(model.n_tokens > 0)
-    return scored.join(sums, "row_no", "left").select(
-        "doc_id",
-        "n_tokens",
-        n_known.alias("n_known"),
-        (F.col("frequent_sum") + F.zeroifnull("sum") - F.col("n_tokens") * all_parts).alias("base_score"),
-        (F.col("chain_score") + F.zeroifnull("sum") - F.col("n_rare") * rare_parts).alias("score"),
+    all_parts, rare_parts = math.log10(model.n_tokens + model.n_distinct + 1), math.log10(2 * model.n_rare + 1)
+
+    def score(block: dict, chain: HiddenMarkov) -> pa.Table:
+        sequence, offsets = unpacked(block)
+        n_tokens, (log_counts, n_unknown, n_seen_once) = np.diff(offsets), from_bytes(block["sums"])
+        precise = HiddenMarkov(chain.start, chain.moves, chain.emissions.astype(float))
+        among_rare = n_seen_once * math.log10(2) - (n_unknown + n_seen_once) * rare_parts
+        return pa.table(
+            {
+                "doc_id": pa.array(block["doc_ids"], pa.int64()),
+                "n_tokens": n_tokens,
+                "n_known": n_tokens - n_unknown.astype(np.int64),
+                "base_score": log_counts - n_tokens * all_parts,
+                "score": precise.log10_likelihoods(sequence, offsets) + among_rare,
+            }
+        )
+
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    return as_sequences(docs, model.vocabulary).apply(model.chain, score, schema)
+
+
+def _tokenized(docs: DataFrame) -> DataFrame:
+    """Blocks of documents, each with a list of its distinct tokens, and its texts as positions in that list."""
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, load = [], 0
+        for batch in slices(batches, max_bytes=_SLICE_BYTES):
+            words, offsets = split_words(batch["text"])
+            parts.append((batch["doc_id"].to_pylist(), np.diff(offsets), words.dictionary_encode()))
+            load += len(words) + len(batch) * _DOCUMENT_LOAD
+            if load >= BLOCK_TOKENS:
+                yield _tokenized_block(*zip(*parts))
+                parts, load = [], 0
+        if parts:
+            yield _tokenized_block(*zip(*parts))
+
+    blocks = docs.select(doc_id(), whole_text()).mapInArrow(tokenize, _TOKENIZED)
+    return store(blocks.withColumn("block", F.monotonically_increasing_id()), "tokens")
+
+
+def _tokenized_block(doc_ids: tuple[list], n_words: tuple[np.ndarray], words: tuple[pa.Array]) -> pa.RecordBatch:
+    words, n_words = pa.chunked_array(words).unify_dictionaries().combine_chunks(), np.concatenate(n_words)
+    tokens = pa.concat_arrays([words.dictionary, pa.array([END])])
+    sequence = np.insert(words.indices.to_numpy(), np.cumsum(n_words), len(tokens) - 1)
+    whole = np.array([0, len(tokens)])
+    return pa.record_batch(
+        {
+            "doc_ids": pa.array([[number for part in doc_ids for number in part]], pa.list_(pa.int64())),
+            "lengths": [to_bytes(n_words + 1)],
+            "sequence": [squeezed(sequence)],
+            "tokens": lists(tokens, whole),
+            "counts": lists(np.bincount(sequence), whole),
+        }
     )
 
 
-def _most_frequent(vocabulary: DataFrame, n_words: int) -> pa.Table:
-    """The most frequent words that occur twice or more. The least count that can make it is found first.
-
-    Otherwise every partition of the vocabulary would send ``n_words`` candidates to one task.
-    """
-    eligible = vocabulary.where((F.col("count") > 1) & F.octet_length("token").between(1, _MAX_SYMBOL_BYTES))
-    levels = eligible.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).limit(n_words).toArrow()
-    enough = levels["count"].to_numpy()[np.cumsum(levels["n"].to_numpy()) >= n_words]
-    likely = eligible.where(F.col("count") >= int(enough.max(initial=0)))
-    return store(likely.orderBy(F.desc("count"), "token").limit(n_words), "symbols").toArrow()
-
-
-def _smoothed_counts(frequent: pa.Table, n_tokens: int, n_distinct: int) -> np.ndarray:
-    """Per symbol, the counts plus one of its tokens. The last symbol holds the unknown token too."""
-    own = frequent["count"].to_numpy() + 1
-    return np.append(own, max(n_tokens + n_distinct + 1 - own.sum(), 1))
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, max_bytes=2 * _SLICE_BYTES):
-        yield pa.record_batch(pc.value_counts(split_words(batch["text"])[0]).flatten(), names=["token", "count"])
-        yield pa.record_batch({"token": [END], "count": [len(batch)]})
-
-
-def _as_symbols(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The symbols of all texts end to end, their number per text, and each text's words that have no symbol."""
-    words, offsets = split_words(texts)
-    symbols = pc.index_in(words, known).fill_null(len(known)).to_numpy().astype(SYMBOL_TYPE)
-    rare = np.flatnonzero(symbols == len(known))
-    ended = np.insert(symbols, offsets[1:], _END_SYMBOL)
-    return ended, np.diff(offsets) + 1, lists(words.take(rare), np.searchsorted(rare, offsets))
+def _as_blocks(tokenized: DataFrame, vocabulary: DataFrame, path: str) -> DataFrame:
+    """Look each block's distinct tokens up once, and store its texts as symbols under ``path``."""
+    tokens = tokenized.select(F.col("block").alias("asker"), F.posexplode("tokens").alias("place", "token"))
+    known = lookup(tokens, vocabulary, ["token"], "inner").drop("token").groupBy("asker")
+    blocks = tokenized.drop("tokens", "counts").groupBy("block").cogroup(known).applyInArrow(_with_symbols, _BLOCKS)
+    write_bucketed(blocks, "block", max(tokenized.count(), 1), path)
+    return read_bucketed(tokenized.sparkSession, path, _BLOCKS, "block")
+
+
+def _with_symbols(block: pa.Table, known: pa.Table) -> pa.Table:
+    """Also sums per document what needs the tokens themselves: log counts, unknown tokens and those seen once."""
+    sequence, offsets = unpacked(block.select(["sequence", "lengths"]).to_pylist()[0])
+    symbols, counts = np.full(sequence.max() + 1, RARE_SYMBOL), np.zeros(sequence.max() + 1)
+    places = known["place"].to_numpy()
+    symbols[places], counts[places] = known["symbol"].to_numpy(), known["count"].to_numpy()
+    terms = np.stack([np.log10(counts + 1), counts == 0, counts == 1])
+    sums = [np.add.reduceat(term.take(sequence), offsets[:-1]) for term in terms]
+    symbols, positions = np.unique(symbols, return_inverse=True)
+    packed = {"sequence": squeezed(positions.astype(np.uint32).take(sequence)), "symbols": to_bytes(symbols)}
+    kept = {name: block[name] for name in ("block", "doc_ids", "lengths")}
+    return pa.table(kept | {name: [value] for name, value in packed.items()} | {"sums": [to_bytes(np.stack(sums))]})

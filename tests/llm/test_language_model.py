@@ -1,7 +1,6 @@
 """The hidden Markov model against sums over all state paths, and the counts against plain counting."""
 
 import math
-import pickle
 import zlib
 from collections import Counter
 from itertools import pairwise, product
@@ -9,10 +8,12 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from docketry.llm.arrays import offsets_of
+from docketry.llm.arrays import from_bytes, offsets_of
+from docketry.llm.baum_welch import re_estimated
 from docketry.llm.hidden_markov import HiddenMarkov
-from docketry.llm.language_model import score_documents, train_language_model
+from docketry.llm.language_model import as_sequences, score_documents, train_language_model
 from docketry.llm.queries import language_model_scores
+from docketry.runtime import LoopStore
 from tests.llm.support import by_id, documents, prose, with_clashes
 from tests.support import bag, read_rows
 
@@ -65,11 +66,75 @@ def test_expected_counts_are_those_of_all_paths(chain):
     assert chain.expected_counts(*flat(SEQUENCES)) == pytest.approx(expected, abs=1e-4)
 
 
+def plain_forward_backward(chain, symbols):
+    """The counts and the log10 likelihood of one sequence, step by step."""
+    n_states, beliefs, scales = len(chain.start), [], []
+    for symbol in symbols:
+        joint = (beliefs[-1] @ chain.moves if beliefs else chain.start) * chain.emissions[symbol]
+        beliefs.append(joint / joint.sum())
+        scales.append(joint.sum())
+    counts, future = np.zeros((1 + n_states + len(chain.emissions), n_states)), np.ones(n_states)
+    for step in reversed(range(len(symbols))):
+        counts[1 + n_states + symbols[step]] += beliefs[step] * future
+        if step:
+            ahead = chain.emissions[symbols[step]] * future / scales[step]
+            counts[1 : 1 + n_states] += np.outer(beliefs[step - 1], ahead) * chain.moves
+            future = chain.moves @ ahead
+    counts[0] = beliefs[0] * future
+    return counts, np.log10(scales).sum()
+
+
+def gathered(chain, symbols):
+    """A sharded model as plain arrays, with the emissions of ``symbols`` in that order."""
+    shards = {row.shard: from_bytes(row.matrix) for row in chain.emissions.collect()}
+    rows = [shards[symbol >> 32][symbol % 2**32] for symbol in symbols]
+    return HiddenMarkov(chain.start, chain.moves, np.array(rows) / chain.totals)
+
+
+@pytest.mark.parametrize("stay", [0.0, 0.99999])
+def test_long_sequences_have_the_counts_of_a_plain_recursion(chain, stay):
+    chain = HiddenMarkov(chain.start, stay * np.eye(3) + (1 - stay) * chain.moves, 0.02 * chain.emissions + 0.245)
+    lengths = [1, 400, 1000, 1024, 2048, 2049, 3072, 30_001, 7]
+    sequences = [np.random.default_rng(length).integers(4, size=length) for length in lengths]
+    counts, likelihoods = zip(*(plain_forward_backward(chain, symbols) for symbols in sequences))
+    assert chain.expected_counts(*flat(sequences)) == pytest.approx(sum(counts), rel=1e-9)
+    assert chain.log10_likelihoods(*flat(sequences)) == pytest.approx(likelihoods, rel=1e-12)
+
+
 def test_every_symbol_of_a_long_sequence_is_counted(chain):
     symbols = np.random.default_rng(0).integers(4, size=300_001)
     assert chain.expected_counts(*flat([symbols]))[4:].sum(axis=1) == pytest.approx(np.bincount(symbols), rel=1e-4)
 
 
+def test_a_pass_over_many_blocks_shards_and_lots_equals_a_plain_one(spark, monkeypatch):
+    monkeypatch.setattr("docketry.llm.baum_welch.SHARD_SYMBOLS", 100)
+    monkeypatch.setattr("docketry.llm.baum_welch.LOT_ROWS", 20)
+    texts = [prose(seed, length, 300) for seed, length in enumerate([0, 5, 200, 300, 1000, 1200, 2500])]
+    docs = documents(spark, texts, partitions=7)
+    model = train_language_model(docs, n_states=6, n_passes=0)
+    symbol_of = {row.token.encode(): row.symbol for row in model.vocabulary.collect()}
+    symbols = sorted(set(symbol_of.values()))
+    sequences = [np.searchsorted(symbols, [symbol_of[token] for token in tokens(text)]) for text in texts]
+    counts = sum(plain_forward_backward(gathered(model.chain, symbols), sequence)[0] for sequence in sequences)
+    parts = np.bincount(np.concatenate(sequences)) + 1
+    parts[0] += model.n_rare
+    start, moves, emissions = counts[0] + 1, counts[1:4] + 1, counts[4:] + (parts / parts.mean())[:, None]
+
+    blocks = as_sequences(docs, model.vocabulary)
+    found = gathered(re_estimated(blocks, model.chain, LoopStore("emissions")), symbols)
+    assert blocks.n_lots > 1 and model.chain.emissions.count() > 1
+    assert found.start == pytest.approx(start / start.sum(), rel=1e-4)
+    assert found.moves == pytest.approx(moves / moves.sum(axis=1)[:, None], rel=1e-4)
+    assert found.emissions == pytest.approx(emissions / emissions.sum(axis=0), rel=1e-4)
+
+
+def test_every_repeated_word_has_emissions_of_its_own(spark):
+    words = [f"w{number}" for number in range(70_000)] + ["x" * 500]
+    model = train_language_model(documents(spark, [" ".join(words)] * 2), n_states=6, n_passes=1)
+    symbols = [row.symbol for row in model.vocabulary.where("token != ''").collect()]
+    assert len(np.unique(gathered(model.chain, symbols).emissions, axis=0)) == len(set(symbols)) == len(words)
+
+
 def test_states_learn_word_order(spark):
     model = train_language_model(documents(spark, ["a b " * 40] * 30 + ["c d " * 40] * 30), n_states=4)
     found = by_id(score_documents(documents(spark, ["a b a b c d c d", "a c b d a c b d"]), model))
@@ -79,7 +144,7 @@ def test_states_learn_word_order(spark):
 
 def test_odd_rows_and_words_without_a_symbol(spark):
     training = [None, "", "The THE the\x0bÉ é", "a\u00a0b </s>", "x" * 500, "x" * 500, prose(0, 30_000, 300)]
-    model = train_language_model(with_clashes(documents(spark, training)), n_passes=2, max_symbols=20)
+    model = train_language_model(with_clashes(documents(spark, training)), n_passes=2)
     texts = [*training, "never seen", " \n"]
     found = by_id(score_documents(with_clashes(documents(spark, texts)), model))
     assert_base_scores(found, dict(enumerate(texts)), training)
@@ -90,15 +155,13 @@ def test_odd_rows_and_words_without_a_symbol(spark):
     # The chances of all texts of one word add up to that of any word followed by the end.
     words = [row.token for row in model.vocabulary.collect() if row.token] + ["unknown"]
     chances = [10**row.score for row in score_documents(documents(spark, words), model).collect()]
-    ends = model.chain.emissions[0]
+    [ends] = gathered(model.chain, [model.vocabulary.where("token = ''").first().symbol]).emissions
     assert sum(chances) == pytest.approx(model.chain.start * (1 - ends) @ model.chain.moves @ ends)
 
 
-def test_executors_need_no_install_to_read_the_broadcast_model(spark, monkeypatch):
-    sent, broadcast = [], spark.sparkContext.broadcast
-    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+def test_the_model_is_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "broadcast", None)
     train_language_model(documents(spark, ["a a"]), n_passes=1)
-    assert sent and b"docketry" not in pickle.dumps(sent)
 
 
 def test_no_training_rows(spark):
