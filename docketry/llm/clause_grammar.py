@@ -16,7 +16,8 @@ class Symbol(IntEnum):
     """The classes of tokens, and then what only transducers write."""
 
     WORD, INSULT, INTENSIFIER, HARM, INTENT, TARGET, SELF, NEGATION, REPORT, QUOTE, STOP, LINE = range(12)
-    ATTACK, THREAT = range(12, 14)
+    SPEAKER, AUXILIARY, DENIAL, PAUSE = range(12, 16)
+    ATTACK, THREAT = range(16, 18)
 
 
 # English words and marks by class. Contractions are split at the apostrophe, which leaves "ll" and "t".
@@ -24,11 +25,15 @@ GRAMMAR_WORDS = {
     Symbol.INTENSIFIER: "absolute bloody complete damn fucking such total utter",
     Symbol.HARM: "beat burn destroy hang hurt kill murder punch shoot stab strangle",
     Symbol.INTENT: "gonna going ll shall should wanna want will",
-    Symbol.TARGET: "her him she them they u you your yours yourself yourselves",
-    Symbol.SELF: "i me my myself",
-    Symbol.NEGATION: "hardly neither never no nobody nor not t",
+    Symbol.TARGET: "he her him she them they u you your yours yourself yourselves",
+    Symbol.SELF: "me my myself",
+    Symbol.SPEAKER: "i we",
+    Symbol.AUXILIARY: "already also always d had have just often only ve",
+    Symbol.NEGATION: "hardly neither never nobody nor not t",
+    Symbol.DENIAL: "no",
     Symbol.REPORT: "alleged called claimed quoted replied said says shouted testified told tweeted wrote",
     Symbol.QUOTE: '"',
+    Symbol.PAUSE: ", :",
     Symbol.STOP: ". ! ? ;",
     Symbol.LINE: "\n",
 }
@@ -70,22 +75,32 @@ def _threat(state: tuple[bool, bool, int], symbol: Symbol) -> tuple[tuple[bool,
     if symbol == Symbol.TARGET and harming:
         return (False, False, 0), Symbol.THREAT, 2.0 if intended else 0.5
     waits = gap > 0 and symbol not in _CLAUSE_ENDS
-    return (intended, harming, gap - 1) if waits else (False, False, 0), symbol, 1.0
-
-
-def _negation(scope: int, symbol: Symbol) -> tuple[int, Symbol, float]:
-    if symbol == Symbol.NEGATION:
-        return _NEGATION_SCOPE, symbol, 1.0
-    return 0 if symbol in _CLAUSE_ENDS else max(scope - 1, 0), symbol, 0.1 if scope and symbol in _ATTACKS else 1.0
-
-
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> tuple[tuple[bool, bool], Symbol, float]:
-    """A verb of saying covers the rest of its clause, and a quotation runs to its closing mark or the line's end."""
-    reported, quoted = state
-    weight = 0.25 if (reported or quoted) and symbol in _ATTACKS else 1.0
-    reported = (reported or symbol == Symbol.REPORT) and symbol not in _CLAUSE_ENDS
+    return (intended, harming and symbol != Symbol.PAUSE, gap - 1) if waits else (False, False, 0), symbol, 1.0
+
+
+def _negation(state: tuple[int, bool], symbol: Symbol) -> tuple[tuple[int, bool], Symbol, float]:
+    """A negation covers a few tokens, up to a comma. "No" right before a person is an answer, and covers none."""
+    scope, after_no = state
+    if symbol in (Symbol.NEGATION, Symbol.DENIAL):
+        return (_NEGATION_SCOPE, symbol == Symbol.DENIAL), symbol, 1.0
+    ends = symbol in (*_CLAUSE_ENDS, Symbol.PAUSE) or (after_no and symbol in (Symbol.TARGET, Symbol.SPEAKER))
+    return (0 if ends else max(scope - 1, 0), False), symbol, 0.1 if scope and symbol in _ATTACKS else 1.0
+
+
+def _reported_speech(state: tuple[bool, Symbol, bool], symbol: Symbol) -> tuple[tuple, Symbol, float]:
+    """A verb of saying covers the rest of its clause, and a quotation runs to its closing mark or the line's end.
+
+    Neither excuses what the speaker says that they said themselves.
+    """
+    after_speaker, voice, quoted = state
+    borrowed = voice == Symbol.REPORT or (quoted and voice != Symbol.SPEAKER)
+    if symbol == Symbol.REPORT:
+        voice = Symbol.SPEAKER if after_speaker and not borrowed else Symbol.REPORT
+    elif symbol in _CLAUSE_ENDS:
+        voice = Symbol.WORD
+    after_speaker = symbol == Symbol.SPEAKER or (after_speaker and symbol == Symbol.AUXILIARY)
     quoted = quoted != (symbol == Symbol.QUOTE) and symbol != Symbol.LINE
-    return (reported, quoted), symbol, weight
+    return (after_speaker, voice, quoted), symbol, 0.25 if borrowed and symbol in _ATTACKS else 1.0
 
 
 def _target(about: Symbol, symbol: Symbol) -> tuple[Symbol, Symbol, float]:
@@ -93,14 +108,14 @@ def _target(about: Symbol, symbol: Symbol) -> tuple[Symbol, Symbol, float]:
         return Symbol.WORD, symbol, {Symbol.TARGET: 2.0, Symbol.SELF: 0.5}.get(about, 1.0)
     if symbol in (Symbol.TARGET, Symbol.THREAT):
         return Symbol.TARGET, symbol, 1.0
-    return Symbol.SELF if symbol == Symbol.SELF and about == Symbol.WORD else about, symbol, 1.0
+    return Symbol.SELF if symbol in (Symbol.SELF, Symbol.SPEAKER) and about == Symbol.WORD else about, symbol, 1.0
 
 
 CASCADE = (
     Transducer(False, _insult),
     Transducer((False, False, 0), _threat),
-    Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    Transducer((0, False), _negation),
+    Transducer((False, Symbol.WORD, False), _reported_speech),
     Transducer(Symbol.WORD, _target),
 )
 

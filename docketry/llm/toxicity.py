@@ -31,13 +31,22 @@ _MIN_STEM_FORMS = 3
 # Before any label is seen, a seed is very likely an insult, and so is about one in a thousand other words.
 _SEED_LOG_ODDS, _OTHER_LOG_ODDS = 3.0, -7.0
 _MIN_WEIGHT = 0.1
+# A clause weighs this much only if it is aimed at someone or holds several attacks.
+_POINTED = 1.5
 _CALIBRATION_FOLDS = 4
 _SLICE_BYTES = 1 << 21
 
 # Per byte: 1 in a word, 2 for a mark that is a token by itself, 0 between tokens.
 _BYTE_KINDS = np.zeros(256, np.uint8)
 _BYTE_KINDS[[*(string.ascii_lowercase + string.digits).encode(), *range(0x80, 0x100)]] = 1
-_BYTE_KINDS[list(b'.!?;"\n')] = 2
+_BYTE_KINDS[list(b'.!?;,:"\n')] = 2
+# Marks of other scripts and what they stand for. Last, all else that is no letter, digit or accent, such as emoji.
+_PLAIN_FORMS = {
+    "[«»“”„「」『』]": '"',
+    "[。！？；؟।]": ".",
+    "[，、：،—]": ",",
+    r"[^\pL\pN\pM\x00-\x7F]|[\x{FE00}-\x{FE0F}\x{20E3}]": " ",
+}
 _CLAUSES = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64(), "weight": pa.float64()}))
 _ASSESSMENT = (
     "score double, weight double, n_tokens bigint, clauses array<struct<start: bigint, stop: bigint, weight: double>>"
@@ -80,18 +89,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with all their columns unchanged."""
+    """The rows of ``docs`` that score below ``threshold``, with all their columns unchanged. One right at it goes."""
     return docs.where(model.assess()["score"] < threshold)
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 100_000, max_entries: int = 20_000
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 100_000, max_entries: int = 1_000_000
 ) -> ToxicityModel:
-    """Learn at most ``max_entries`` insults and the calibration from at most ``max_labelled`` ``(doc_id, toxic)``.
+    """Learn the insults and the calibration from at most ``max_labelled`` rows ``(doc_id, toxic)``.
 
-    The calibration is fitted on a quarter of the texts, with insults learned from the others, so it sees
-    the mistakes that new texts will cause. Null labels are ignored. Without words in both toxic and
-    clean documents the default model is returned.
+    The evidence alone decides which words are insults. Every task holds them, so training fails if
+    more than ``max_entries`` have enough. The calibration is fitted on a quarter of the texts, with
+    insults learned from the others, so it sees the mistakes that new texts will cause. Null labels are
+    ignored. Without words in both toxic and clean documents the default model is returned.
     """
     sample = label_sample(labels, "toxic", max_labelled)
     texts = docs.select(doc_id(), variant(), F.make_valid_utf8(whole_text()).alias("text"))
@@ -103,16 +113,19 @@ def train_toxicity(
 
     counted = labelled.mapInArrow(_count_entries, "entry string, toxic bigint, clean bigint")
     totals = counted.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    likeliest = totals.where(chance_of(evidence) >= _MIN_WEIGHT).orderBy(evidence.desc(), "entry").limit(max_entries)
-    candidates = {row.entry for row in store(likeliest, "candidates").collect()} | set(SEED_INSULTS)
+    likely = store(totals.where(chance_of(evidence) >= _MIN_WEIGHT).select("entry"), "candidates")
+    if (n_likely := likely.count()) > max_entries:
+        raise ValueError(f"The labels point to {n_likely} insults. Check them, or raise max_entries.")
+    candidates = {*likely.toArrow()["entry"].to_pylist(), *SEED_INSULTS}
     sightings = store(_sightings(labelled, pa.array(sorted(candidates))), "sightings")
 
     spared = F.col("variant") % _CALIBRATION_FOLDS == 0
     trial = ToxicityModel(_weigh(sightings.where(~spared), evidence))
     found = labelled.where(spared).select("variant", "label", trial.assess().alias("found"))
-    rows = found.select("variant", "label", "found.weight", "found.n_tokens").distinct()
+    strongest = F.zeroifnull(F.array_max("found.clauses.weight")).alias("strongest")
+    rows = found.select("variant", "label", "found.weight", strongest, "found.n_tokens").distinct()
     rows = rows.orderBy("variant", "label").limit(max_labelled).toArrow()
-    features = _features(rows["weight"].to_numpy(), rows["n_tokens"].to_numpy())
+    features = _features(*(rows[name].to_numpy() for name in ("weight", "strongest", "n_tokens")))
     calibration = fit_logistic(features, rows["label"].to_numpy(), ridge=0.3, prior=np.array(trial.calibration))
     return ToxicityModel(_weigh(sightings, evidence), tuple(calibration.tolist()))
 
@@ -139,19 +152,23 @@ class _Scorer:
             read = chain(zip(symbols[own].data, weights[own].data), [(Symbol.LINE, 1.0)])
             clauses[row] = list(self.grammar.clauses(read))
         totals = np.array([sum(clause.weight for clause in found) for found in clauses], float)
-        scores = sigmoid(_features(totals, np.diff(offsets)) @ self.calibration[:2] + self.calibration[2])
+        strongest = np.array([max((clause.weight for clause in found), default=0) for found in clauses], float)
+        scores = sigmoid(_features(totals, strongest, np.diff(offsets)) @ self.calibration[:2] + self.calibration[2])
         columns = [scores, totals, np.diff(offsets), pa.array(clauses, _CLAUSES)]
         return pa.StructArray.from_arrays(columns, ["score", "weight", "n_tokens", "clauses"])
 
 
-def _features(weights: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.log1p(weights), np.log1p(n_tokens / 200)])
+def _features(weights: np.ndarray, strongest: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
+    """A long text may hold stray insults by chance, but no length excuses a pointed clause."""
+    return np.column_stack([np.log1p(weights), np.log1p(n_tokens / 200) * (strongest < _POINTED)])
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct lower-case words and marks, each token's index among them, and the offsets that part the texts."""
-    texts = pc.replace_substring_regex(pc.utf8_lower(texts), "[«»“”„]", '"')
-    data, offsets = flat_bytes(pc.replace_substring_regex(texts, r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]", " "))
+    texts = pc.utf8_lower(texts)
+    for pattern, plain in _PLAIN_FORMS.items():
+        texts = pc.replace_substring_regex(texts, pattern, plain)
+    data, offsets = flat_bytes(texts)
     kinds = _BYTE_KINDS[data]
     after_letter = np.concatenate([[False], kinds == 1])
     after_letter[offsets] = False

@@ -5,7 +5,7 @@ import zlib
 
 import pytest
 
-from docketry.llm.queries import toxicity_scores
+from docketry.llm import queries
 from docketry.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import by_id, documents, edited, prose, with_clashes
 from tests.support import bag, frame, read_rows
@@ -36,6 +36,53 @@ def test_clauses_are_scored_by_their_grammar(spark):
     assert found[1].score > 0.5 > 0.3 > found[8].score > found[4].score
 
 
+def plain_weight(words):
+    """The weight of one clause, by looking back from each word. It shares no code with the transducers."""
+
+    def last(place, *wanted):
+        return max((before for before in range(place) if words[before] in wanted), default=-99)
+
+    def is_threat(place):
+        verb = last(place, "kill")
+        return words[place] == "you" and place - verb <= 3 and not {",", "will", "you"} & set(words[verb:place])
+
+    def is_intended(verb):
+        cue = last(verb, "will", "kill")
+        unbroken = verb - cue <= 3 and not any(map(is_threat, range(cue, verb)))
+        return unbroken and (words[cue] == "will" or is_intended(cue))
+
+    def is_negated(place):
+        cue = last(place, "not", "no")
+        if place - cue > 4 or "," in words[cue:place]:
+            return False
+        return words[cue] == "not" or words[cue + 1] not in ("you", "i") or is_threat(cue + 1)
+
+    def is_borrowed(place):
+        if (verb := last(place, "said")) < 0:
+            return words[:place].count('"') % 2 == 1
+        return is_borrowed(verb) or [word for word in words[:verb] if word != "just"][-1:] != ["i"]
+
+    total = 0
+    for place, word in enumerate(words):
+        weight = (word == "idiot") * (1.25 if last(place, "utter") == place - 1 else 1)
+        if is_threat(place):
+            weight = 2 if is_intended(last(place, "kill")) else 0.5
+        total += weight * 0.1 ** is_negated(place) * 0.25 ** is_borrowed(place)
+    return total * (2 if "you" in words else 0.5 if {"i", "my"} & set(words) else 1)
+
+
+def test_random_clauses_weigh_what_a_plain_scorer_finds(spark):
+    draw, words = random.Random(0), 'idiot idiot utter kill kill will you you i my just not no said " , thing'.split()
+    clauses = [draw.choices(words, k=draw.randint(1, 12)) for _ in range(20_000)]
+    found = by_id(score_toxicity(documents(spark, [" ".join(clause) for clause in clauses]), ToxicityModel()))
+    assert [clause for n, clause in enumerate(clauses) if abs(found[n].weight - plain_weight(clause)) > 1e-9][:3] == []
+
+
+def test_a_score_right_at_the_threshold_is_rejected(spark):
+    docs, model = documents(spark, ["An idiot."]), ToxicityModel(calibration=(0.0, 0.0, 0.0))
+    assert [drop_toxic(docs, model, threshold).count() for threshold in (0.5, 0.5000001)] == [0, 1]
+
+
 def test_odd_rows(spark):
     long_text = prose(0, 400_000)
     clean = [(None, None), (1, ""), (2, "\n\n"), (3, long_text), (4, "fine"), (4, "fine"), (5, "You idi"), (6, "ot")]
@@ -63,8 +110,16 @@ def test_no_rows_and_no_labels(spark):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
-def test_held_out_accuracy(spark, large_data_dir):
-    found = by_id(toxicity_scores(spark, large_data_dir))
+def test_plain_abuse_is_flagged_and_held_out_labels_are_met(spark, large_data_dir, monkeypatch):
+    models = []
+    monkeypatch.setattr(queries, "train_toxicity", lambda *data: models.append(train_toxicity(*data)) or models[0])
+    found = by_id(queries.toxicity_scores(spark, large_data_dir))
+    abuse = ["You idiot!", "No, you idiot!", "No you idiot", "No, I will kill you.", "I told you, you are an idiot."]
+    abuse += ["You idiot😀", "You ❤️idiot。", "He is an idiot.", "She is an idiot.", f"I will kill you. {prose(0, 9000)}"]
+    harmless = ["You are not an idiot.", "You are no idiot.", "I will never hurt you.", 'A witness said "you idiot".']
+    scores = by_id(score_toxicity(documents(spark, abuse + harmless), models[0]))
+    assert [text for number, text in enumerate(abuse + harmless) if scores[number].score >= 0.3] == abuse
+
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in found.items())
     held_out = [row for row in read_rows(large_data_dir, "labels") if found[row["doc_id"]].held_out]
     toxic = {row["doc_id"] for row in held_out if row["toxic"]}
