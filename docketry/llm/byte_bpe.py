@@ -15,6 +15,7 @@ import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, islice
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,11 @@ _MAX_REMEMBERED = 400_000
 _PRETOKENS_AT_ONCE = 100_000
 
 
+def default_rank_file() -> Path:
+    """``RANK_FILE`` in the folder ``$TOKENIZER_DIR``."""
+    return Path(os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The ``tokens`` in order of rank, and the ``pattern`` whose matches are encoded separately."""
@@ -50,8 +56,8 @@ class Vocabulary:
 
     @classmethod
     def from_rank_file(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read lines of a Base64 token and its rank, by default from ``RANK_FILE`` in ``$TOKENIZER_DIR``."""
-        with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as lines:
+        """Read lines of a Base64 token and its rank, by default from the :func:`default_rank_file`."""
+        with open(path or default_rank_file(), "rb") as lines:
             ranked = sorted((int(rank), token) for token, rank in filter(None, map(bytes.split, lines)))
         if [rank for rank, _ in ranked] != list(range(len(ranked))):
             raise ValueError("The ranks must run from 0 without gaps.")

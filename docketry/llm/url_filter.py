@@ -42,7 +42,8 @@ class Rule(NamedTuple):
 def apply_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add each ``url``'s ``host`` and ``path``, the longest ``rule`` that fits and its verdict, ``ruled``.
 
-    Of equally long rules the one with the longer host wins, and then the one that blocks.
+    Of equally long rules the one with the longer host wins, and then the one that blocks. Columns of
+    those four names are replaced, and all others are passed on.
     """
     if unknown := {rule.verdict for rule in rules} - set(VERDICTS):
         raise ValueError(f"A rule either allows or blocks, not {sorted(unknown)}.")

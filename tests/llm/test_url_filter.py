@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm.queries import URL_RULES, url_verdicts
 from docketry.llm.queries_sql import URL_PARTS_AND_RULES
-from docketry.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from docketry.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, judge_urls
 from tests.llm.support import assert_agrees_with_sql, by_id, with_clashes
 from tests.support import bag, frame
 
@@ -39,6 +39,14 @@ def witten_bell(urls, order):
     return mean_log_chance
 
 
+def test_ties_between_rules_go_to_the_longer_host_and_then_to_blocking(spark):
+    urls = frame(spark, "url string, rule int", [("http://a.com/xy", 7)])
+    rules = [Rule(BLOCK, "com", "/xy"), Rule(ALLOW, "a.com", "/")]
+    for order in (1, -1):
+        assert bag(apply_rules(urls, rules[::order]), "rule", "ruled") == {("a.com/", ALLOW): 1}
+        assert bag(apply_rules(urls, [*rules, Rule(BLOCK, "a.com", "/")][::order]), "ruled") == {(BLOCK,): 1}
+
+
 def test_parts_and_rules(spark):
     expected = {
         None: ("", "", None),
