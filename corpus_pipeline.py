@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.llm.byte_bpe import Vocabulary, encode
+from docketry.llm.byte_bpe import Vocabulary, default_rank_file, encode
 from docketry.llm.exact_dedup import drop_exact_copies
 from docketry.llm.frames import freeing_shuffle_files, limit_arrow_batches
 from docketry.llm.mixing import cycled_weights, mix
@@ -51,7 +51,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents, under their own ids, until each source has its share of the words."""
+    """Leave out and repeat documents, under their own ids, until each source has its share of the words.
+
+    Among documents of equal size, a hash of the id decides, so reruns agree.
+    """
     return mix(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
@@ -80,19 +83,26 @@ def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
     """Like :func:`run`, keeping each stage's result under its name in ``out_dir`` and skipping those already there.
 
     A stage appears whole or not at all, so the same call goes on after a failure. A folder that was
-    begun with documents of another path or size is refused.
+    begun with other documents, labels or ranks is refused.
     """
     results, docs = Folder(spark, out_dir), read_table(spark, sf_dir, "documents")
-    _claim(results, Folder(spark, f"{sf_dir}/documents.parquet"))
+    _claim(results, _input_mark(spark, sf_dir))
     for name, stage in STAGES:
         docs = spark.read.parquet(results.create_once(name, partial(_write_stage, stage, docs, sf_dir)))
     return docs
 
 
-def _claim(results: Folder, documents: Folder) -> None:
-    mark = zlib.crc32(f"{documents.address()} {documents.size()}".encode())
+def _input_mark(spark: SparkSession, sf_dir: str) -> int:
+    """A checksum of the rank file, and of the paths, sizes and times of the files of both tables."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([f"{sf_dir}/{name}.parquet" for name in ("documents", "labels")])
+    tables = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    return tables ^ zlib.crc32(default_rank_file().read_bytes())
+
+
+def _claim(results: Folder, mark: int) -> None:
     if set(results.numbers("input")) - {mark}:
-        raise ValueError(f"{results.path} holds the stages of other documents. Choose a new folder.")
+        raise ValueError(f"{results.path} holds the stages of other documents, labels or ranks. Choose a new folder.")
     results.create(f"input={mark}")
 
 
