@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from docketry.operators.discovery import infer_columns, page_elements, profile_columns, typed_table
 from docketry.runtime import concurrently, scratch, session_with, work_dir
+from docketry.sources.folders import Folder
 from docketry.sources.store import newest_load, publish, replace_load
 from docketry.sources.tables import empty_table
 
@@ -45,6 +46,7 @@ def tabulate_feeds(responses: DataFrame, out_dir: str, max_columns: int = MAX_CO
             typed_table(own, schemas[source]).write.parquet(_table_path(folder, source))
 
         def write_tables(folder: str) -> None:
+            Folder(spark, folder).create()
             concurrently(spark, *[partial(write_table, source, folder) for source in schemas])
 
         replace_load(spark, f"{out_dir}/tables", write_tables)
