@@ -16,8 +16,10 @@ from docketry.llm.columns import let
 from docketry.llm.frames import spare_name
 from docketry.runtime import compute_once
 
-# A token is a word, or one character of the scripts from U+2E80 up, which mostly go without spaces.
-TOKEN = r"[\x21-\x{2E7F}]+|[^\x00-\x20]"
+# The characters of words. Thai, Lao, Tibetan, Burmese, Khmer and the scripts from U+2E80 up mostly go without spaces.
+_SPACED = r"[\x21-\x{0DFF}\x{10A0}-\x{177F}\x{1800}-\x{2E7F}]"
+# A token is a word of up to 40 characters, or else one character, so that an edit never spoils a long stretch.
+TOKEN = rf"(?<!{_SPACED}){_SPACED}{{1,40}}+(?!{_SPACED})|[^\x00-\x20]"
 
 # A k-mer is one long: 32 bits of hash above 31 bits of place, so plain sorts keep the two together.
 _PLACE_BITS = 31

@@ -35,11 +35,8 @@ from docketry.llm.logistic import chance_of, fit_logistic, log_odds_of
 # Bytes fall into these classes, after class 0 for lower-case and non-ASCII letters.
 _BYTE_CLASS_MEMBERS = (ascii_uppercase, digits, " \t", "\r\n", punctuation, ".,;:'")
 _N_BYTE_CLASSES = len(_BYTE_CLASS_MEMBERS) + 1
-_WORD_LENGTHS, _WORD_BUCKETS, _METADATA_BUCKETS, _SIZE_CLASSES = 12, 32, 32, 12
-_WIDTHS = {
-    "content": _N_BYTE_CLASSES**2 + _WORD_LENGTHS + _WORD_BUCKETS + 4,
-    "page": _METADATA_BUCKETS + _SIZE_CLASSES + 5,
-}
+_WORD_LENGTHS, _SIZE_CLASSES = 12, 12
+_VIEWS = ("content", "page")
 _OTHER_VIEW = {"content": "page", "page": "content"}
 _CALIBRATION_FOLDS = 4
 _MIN_CONSENT = 0.3
@@ -55,21 +52,24 @@ class QualityModel:
     n_pseudo_labels: int
 
 
-def describe_documents(docs: DataFrame, metadata: Sequence[str] = ("source", "lang")) -> DataFrame:
+def describe_documents(
+    docs: DataFrame, metadata: Sequence[str] = ("source", "lang"), word_buckets: int = 128, metadata_buckets: int = 128
+) -> DataFrame:
     """Read every whole text once, and store its ``content`` and ``page`` features for training and scoring.
 
-    ``metadata`` names the columns that are categories of the page, such as its source or host. Null is
-    a category, and a null text is empty. Other columns are ignored.
+    ``metadata`` names the columns that are categories of the page, such as its source or host. Words and
+    categories are hashed into so many buckets. More tell more of them apart, and need more labels and
+    four bytes each per labelled row. Null is a category, and a null text is empty. Other columns are ignored.
     """
-    buckets = [F.pmod(F.xxhash64(F.lit(name), F.col(name)), F.lit(_METADATA_BUCKETS)) for name in metadata]
+    buckets = [F.pmod(F.xxhash64(F.lit(name), F.col(name)), F.lit(metadata_buckets)) for name in metadata]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, word_offsets = split_words(batch["text"])
             categories = lists_as_rows(batch["buckets"], len(metadata))
             views = {
-                "content": _content_features(batch["text"], words, word_offsets),
-                "page": _page_features(batch["text"], np.diff(word_offsets), categories),
+                "content": _content_features(batch["text"], words, word_offsets, word_buckets),
+                "page": _page_features(batch["text"], np.diff(word_offsets), categories, metadata_buckets),
             }
             features = {view: rows_as_lists(matrix.astype(np.float32)) for view, matrix in views.items()}
             yield pa.record_batch({"doc_id": batch["doc_id"], "variant": batch["variant"]} | features)
@@ -92,14 +92,17 @@ def cotrain(
 
     Per exchange a view hands over ``per_exchange`` documents at most, and no more than a tenth of the
     labelled ones, in the labels' ratio of good to bad. Ties go to the smaller id. Null labels are
-    ignored. Without any label nothing is exchanged and every document scores one half.
+    ignored, and a labelled row that is repeated teaches once. Without any label nothing is exchanged
+    and every document scores one half.
     """
     sample = label_sample(labels, "quality", max_labelled)
-    labelled = features.join(F.broadcast(sample), "doc_id").orderBy("doc_id", "variant").limit(max_labelled)
+    labelled = features.drop("row_no").join(F.broadcast(sample), "doc_id").distinct()
+    labelled = labelled.orderBy("doc_id", "variant").limit(max_labelled)
     labelled, is_spared = store(labelled, "labelled"), F.col("variant") % _CALIBRATION_FOLDS == 0
     taught = labelled.where(~is_spared).toArrow()
-    examples = {view: taught.select([view, "label"]) for view in _WIDTHS}
-    weights = {view: _fit_view(view, examples[view]) for view in _WIDTHS}
+    widths = features.select([F.size(view).alias(view) for view in _VIEWS]).first() or dict.fromkeys(_VIEWS, 1)
+    examples = {view: taught.select([view, "label"]) for view in _VIEWS}
+    weights = {view: _fit_view(view, examples[view], widths[view]) for view in _VIEWS}
 
     tallies = np.bincount(taught["label"].to_numpy(), minlength=2)
     quotas = np.ceil(tallies * min(0.1, per_exchange / max(len(taught), 1))).astype(int).tolist()
@@ -107,10 +110,10 @@ def cotrain(
     for _ in range(n_exchanges if len(taught) else 0):
         picks = store(_most_confident(pool, weights, quotas, min_confidence), "picks")
         handed = features.join(F.broadcast(picks), "row_no").toArrow().sort_by("variant")
-        for view in _WIDTHS:
+        for view in _VIEWS:
             received = handed.filter(pc.field("teacher") == _OTHER_VIEW[view]).select([view, "label"])
             examples[view] = pa.concat_tables([examples[view], received], promote_options="default")
-            weights[view] = _fit_view(view, examples[view])
+            weights[view] = _fit_view(view, examples[view], widths[view])
         pool, n_pseudo_labels = pool.join(F.broadcast(picks), "row_no", "left_anti"), n_pseudo_labels + len(handed)
     return QualityModel(*_calibrate(weights, labelled.where(is_spared).toArrow()), n_pseudo_labels)
 
@@ -121,9 +124,9 @@ def score_quality(features: DataFrame, model: QualityModel, threshold: float = 0
     Scores are chances of good quality, and one equal to ``threshold`` is kept. Ids are only passed
     on, so they may be null or repeated. No rows give none.
     """
-    views = features.select("doc_id", *[log_odds_of(F.col(view), model.views[view]).alias(view) for view in _WIDTHS])
-    score = chance_of(log_odds_of(F.array(*_WIDTHS), model.blend))
-    by_view = [chance_of(F.col(view)).alias(f"{view}_score") for view in _WIDTHS]
+    views = features.select("doc_id", *[log_odds_of(F.col(view), model.views[view]).alias(view) for view in _VIEWS])
+    score = chance_of(log_odds_of(F.array(*_VIEWS), model.blend))
+    by_view = [chance_of(F.col(view)).alias(f"{view}_score") for view in _VIEWS]
     return views.select("doc_id", *by_view, score.alias("score"), (score >= threshold).alias("keep"))
 
 
@@ -134,10 +137,10 @@ def _most_confident(
 
     A linear model is surest about outliers, so the other view may veto a label that it clearly opposes.
     """
-    log_odds = [log_odds_of(F.col(view), weights[view]).alias(view) for view in _WIDTHS]
+    log_odds = [log_odds_of(F.col(view), weights[view]).alias(view) for view in _VIEWS]
     scored = store(pool.select("row_no", "doc_id", "variant", *log_odds), "pool")
     picks = []
-    for view in _WIDTHS:
+    for view in _VIEWS:
         for label, quota in enumerate(quotas):
             sureness, consent = (F.col(name) * (2 * label - 1) for name in (view, _OTHER_VIEW[view]))
             sure = scored.where((chance_of(sureness) >= min_confidence) & (chance_of(consent) >= _MIN_CONSENT))
@@ -146,11 +149,11 @@ def _most_confident(
     return reduce(DataFrame.union, picks)
 
 
-def _fit_view(view: str, examples: pa.Table) -> np.ndarray:
+def _fit_view(view: str, examples: pa.Table, width: int) -> np.ndarray:
     """Fit on standardised features, and return the weights for the features as they are."""
     if not len(examples):
-        return np.zeros(_WIDTHS[view] + 1)
-    features = lists_as_rows(examples[view], _WIDTHS[view])
+        return np.zeros(width + 1)
+    features = lists_as_rows(examples[view], width)
     centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.02)
     weights = fit_logistic((features - centre) / scale, examples["label"].to_numpy(), _RIDGE)
     return np.append(weights[:-1] / scale, weights[-1] - weights[:-1] / scale @ centre)
@@ -159,10 +162,10 @@ def _fit_view(view: str, examples: pa.Table) -> np.ndarray:
 def _calibrate(weights: Mapping[str, np.ndarray], spared: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Platt-scale each view and fit their blend. With few rows, views stay as they are and are averaged."""
     labels, calibrated, log_odds = spared["label"].to_numpy(), {}, []
-    for view, width in _WIDTHS.items():
-        raw = lists_as_rows(spared[view], width) @ weights[view][:-1] + weights[view][-1]
+    for view in _VIEWS:
+        raw = lists_as_rows(spared[view], len(weights[view]) - 1) @ weights[view][:-1] + weights[view][-1]
         slope, shift = fit_logistic(raw[:, None], labels, _RIDGE, prior=np.array([1.0, 0.0]))
-        calibrated[view] = slope * weights[view] + np.append(np.zeros(width), shift)
+        calibrated[view] = slope * weights[view] + np.append(np.zeros_like(weights[view][:-1]), shift)
         log_odds.append(slope * raw + shift)
     return calibrated, fit_logistic(np.column_stack(log_odds), labels, _RIDGE, prior=np.array([0.5, 0.5, 0.0]))
 
@@ -173,7 +176,7 @@ def _histograms(rows: np.ndarray, bins: np.ndarray, n_rows: int, n_bins: int) ->
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def _content_features(texts: pa.Array, words: pa.Array, word_offsets: np.ndarray) -> np.ndarray:
+def _content_features(texts: pa.Array, words: pa.Array, word_offsets: np.ndarray, n_buckets: int) -> np.ndarray:
     """Pairs of byte classes, word lengths, hashed words, and how much words and word triples repeat."""
     class_of = np.zeros(256, np.uint8)
     for number, members in enumerate(_BYTE_CLASS_MEMBERS, 1):
@@ -199,17 +202,17 @@ def _content_features(texts: pa.Array, words: pa.Array, word_offsets: np.ndarray
         [
             pairs,
             _histograms(rows, lengths, len(texts), _WORD_LENGTHS),
-            _histograms(rows, (hashes % _WORD_BUCKETS).astype(np.int64), len(texts), _WORD_BUCKETS),
+            _histograms(rows, (hashes % n_buckets).astype(np.int64), len(texts), n_buckets),
             *repetition,
         ]
     )
 
 
-def _page_features(texts: pa.Array, n_words: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+def _page_features(texts: pa.Array, n_words: np.ndarray, buckets: np.ndarray, n_buckets: int) -> np.ndarray:
     """Hashed metadata, the size class, and the logarithms of size, lines, line length and word spacing."""
     n_bytes = pc.binary_length(texts).to_numpy()
     n_lines = pc.count_substring(texts, "\n").to_numpy() + 1
     size_classes = np.minimum(np.log2(n_words + 1).astype(int), _SIZE_CLASSES - 1)
     layout = [n_bytes, n_lines, n_bytes / n_lines, n_words / n_lines, n_bytes / np.maximum(n_words, 1)]
-    categories = np.eye(_METADATA_BUCKETS)[buckets].sum(axis=1)
+    categories = (buckets[:, :, None] == np.arange(n_buckets)).sum(axis=1)
     return np.column_stack([categories, np.eye(_SIZE_CLASSES)[size_classes], *map(np.log1p, layout)])

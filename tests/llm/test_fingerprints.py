@@ -43,6 +43,15 @@ def test_likeness_follows_edits_moves_and_repeats(spark, k):
         assert found == pytest.approx(chance_of_agreement(left, right, k), abs=0.06)
 
 
+@pytest.mark.parametrize("letters", ["กขคงจฉชซญดตถทนบปผฝพฟมยรลวสหอ", "abcdefghijklmnopqrstuvwxyz"])
+def test_one_edit_in_a_text_without_spaces_changes_little(spark, letters):
+    text, other = ("".join(random.Random(seed).choices(letters, k=900)) for seed in range(2))
+    rows = with_fingerprint(frame(spark, "text string, other string", [(text, text + letters[0]), (text, other)]))
+    compared = with_fingerprint(rows, "other", "theirs").select(likeness(F.col("fingerprint"), F.col("theirs")))
+    near, far = (row[0] for row in compared.collect())
+    assert near > 0.9 > 0.1 > far
+
+
 def test_odd_rows(spark):
     long_text = prose(0, 100_000)
     texts = ["one", "one two", "two one", "汉字文本很长", "汉字文本很短", long_text, long_text[:300_000] + prose(1, 50_000)]

@@ -1,5 +1,8 @@
 """Co-training of the content and page classifiers. The junk texts are made up for the tests."""
 
+import math
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -38,6 +41,60 @@ def test_the_page_view_teaches_the_content_view_a_new_kind_of_junk(spark):
     assert all(row.keep == (doc_id % 3 == 0) for doc_id, row in after.items())
 
 
+def plain_logistic(features, labels, prior=0.0):
+    design = np.column_stack([features, np.ones(len(labels))])
+    weights = np.zeros(design.shape[1])
+    for _ in range(60):
+        chances = sigmoid(design @ weights)
+        curvature = design.T * (chances * (1 - chances)) @ design + 5 * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, design.T @ (chances - labels) + 5 * (weights - prior))
+    return lambda rows: rows @ weights[:-1] + weights[-1]
+
+
+def plain_cotraining(rows, labels, n_exchanges):
+    """Every row's score and the number of labels exchanged, with all rows in memory."""
+    views = [np.array([row[view] for row in rows]) for view in ("content", "page")]
+    firsts = {row.doc_id: number for number, row in enumerate(rows) if row.doc_id in labels}
+    known = [(number, labels[doc_id]) for doc_id, number in firsts.items()]
+    taught = [example for example in known if rows[example[0]].variant % 4]
+    examples, pool = [list(taught), list(taught)], [n for n, row in enumerate(rows) if row.doc_id not in labels]
+
+    def log_odds(view):
+        numbers, truth = map(list, zip(*examples[view]))
+        scaled = (views[view] - views[view][numbers].mean(axis=0)) / np.maximum(views[view][numbers].std(axis=0), 0.02)
+        return plain_logistic(scaled[numbers], truth)(scaled)
+
+    for _ in range(n_exchanges):
+        odds, picked = [log_odds(0), log_odds(1)], set()
+        for view, (label, sign) in product((0, 1), ((0, -1), (1, 1))):
+            chances = sigmoid(sign * np.array(odds))
+            sure = [n for n in pool if chances[view, n] >= 0.95 and chances[1 - view, n] >= 0.3]
+            quota = math.ceil(sum(truth == label for _, truth in taught) * 0.1)
+            picks = [n for *_, n in sorted((round(-sign * odds[view][n], 9), rows[n].doc_id, n) for n in sure)[:quota]]
+            examples[1 - view] += [(n, label) for n in picks]
+            picked.update(picks)
+        pool = [n for n in pool if n not in picked]
+    spared, truth = map(list, zip(*(example for example in known if example not in taught)))
+    raw = [log_odds(view)[:, None] for view in (0, 1)]
+    calibrated = np.column_stack([plain_logistic(odds[spared], truth, [1, 0])(odds) for odds in raw])
+    blend = plain_logistic(calibrated[spared], truth, [0.5, 0.5, 0])
+    return sigmoid(blend(calibrated)), len(examples[0] + examples[1]) - 2 * len(taught)
+
+
+def test_picks_and_scores_equal_a_plain_cotraining_on_odd_rows_and_ties(spark):
+    rows = [(n, prose(n % 250, 40).replace("w", "wW"[n % 2], n % 50), "ab"[n % 2 ^ (n % 25 == 0)]) for n in range(600)]
+    rows += [rows[0], rows[0], rows[599], (600, None, None), (601, "", "a"), (602, prose(0, 100_000), "a")]
+    labels = {n: 1 - n % 2 for n in [*range(200), 600, 602]}
+    docs = with_clashes(documents(spark, rows))
+    features = describe_documents(docs, word_buckets=8, metadata_buckets=50)
+    model = cotrain(features, frame(spark, LABELS, [*labels.items(), (0, 1)]), n_exchanges=2)
+    described = features.orderBy("doc_id").collect()
+    scores, n_exchanged = plain_cotraining(described, labels, 2)
+    assert model.n_pseudo_labels == n_exchanged > 0
+    found = score_quality(features, model).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx(scores, abs=1e-3)
+
+
 def test_odd_rows_without_labels(spark):
     rows = [(None, None, None), (1, "", "a"), (2, "x", "a"), (2, "x", "a"), (3, prose(0, 300_000), "a")]
     features = describe_documents(with_clashes(documents(spark, rows, partitions=5)))
