@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.jobs.backfill import backfill_from_originals
 from docketry.jobs.build import build_from_service
 from docketry.jobs.compaction import compact_corpus
 from docketry.jobs.crawl import PAGES_PER_LEG
@@ -18,7 +19,7 @@ from docketry.jobs.ledgers import QUARANTINE_CSV, export_log, export_quarantine
 from docketry.jobs.refresh import refresh_texts
 from docketry.jobs.reports import report_archive_folder, report_backlog, report_volume
 from docketry.jobs.tabulation import tabulate_feeds
-from docketry.operators.extraction import DEFAULT_DECODERS
+from docketry.operators.extraction import DEFAULT_DECODERS, WORD_DECODERS
 from docketry.operators.manifest import with_stop_links
 from docketry.plans import audits, corpus, documents, estimates, feeds, ledgers, listings, streams, texts
 from docketry.runtime import build_session
@@ -67,7 +68,8 @@ def _client(args: argparse.Namespace) -> Client:
 
 
 def _decoders(args: argparse.Namespace) -> dict[str, Decoder]:
-    return dict(DEFAULT_DECODERS) | ({"doc": _converter(args.doc_converter)} if args.doc_converter else {})
+    built_in = WORD_DECODERS if args.read_doc else DEFAULT_DECODERS
+    return dict(built_in) | ({"doc": _converter(args.doc_converter)} if args.doc_converter else {})
 
 
 def _ranges(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -131,6 +133,11 @@ def run_decode(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return entries.groupBy("source", "status").count()
 
 
+def run_backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Extract every original of a corpus that has no text, with the built-in readers of .doc and .docx files."""
+    return backfill_from_originals(Corpus(spark, args.corpus_dir)).groupBy("source", "status").count()
+
+
 def run_formats(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the records in a folder of JSON pages per term and format, with one CSV per feed."""
     summary = report_archive_folder(args.pages_dir, _feeds(spark, args.feeds), args.out_dir, _rules(args))
@@ -169,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--backoff", type=float, default=Client.backoff, help="seconds before the first retry")
     live.add_argument("--max-concurrent", type=int, default=Client.max_concurrent, help="requests in flight")
     live.add_argument("--max-rate", type=float, help="requests a second to one host")
+    live.add_argument("--read-doc", action="store_true", help="open .doc files with the built-in reader")
     live.add_argument("--doc-converter", metavar="COMMAND", help="turns a .doc on standard input into UTF-8 text")
 
     parser = argparse.ArgumentParser(prog="docketry", description="Build and measure a document corpus with Spark.")
@@ -200,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     command("tabulate", run_tabulate, ["out_dir"], named_feeds, live, rules)
     command("backlog", run_backlog, ["corpus_dir", "out_dir"], rules)
     command("decode", run_decode, ["corpus_dir", "doc_converter"])
+    command("backfill", run_backfill, ["corpus_dir"])
     command("formats", run_formats, ["pages_dir", "out_dir"], named_feeds, rules)
     command("volume", run_volume, ["texts_dir", "out_dir"], named_feeds)
     command("export", run_export, ["corpus_dir", "out_dir"])

@@ -10,10 +10,12 @@ from docketry.functions import paths, text
 from docketry.operators.downloads import delivered
 from docketry.operators.keyed import latest
 from docketry.runtime import compute_once
-from docketry.sources.decoders import CorruptDocument, Decoder, UnsupportedDocument, decode_docx
+from docketry.sources.binary_word import decode_binary_word
+from docketry.sources.decoders import CorruptDocument, Decoder, LegacyDecoder, UnsupportedDocument, decode_docx
 
-# Decoders by lower-cased extension.
+# Decoders by lower-cased extension. With the default ones, ``.doc`` files are only stored.
 DEFAULT_DECODERS: Mapping[str, Decoder] = {"docx": decode_docx}
+WORD_DECODERS: Mapping[str, Decoder] = {"docx": decode_docx, "doc": LegacyDecoder(decode_binary_word)}
 
 # The table that a status sends a document to. The other statuses are only logged.
 DESTINATIONS = {"ok": "texts", "corrupt": "quarantine", "error": "error_log"}

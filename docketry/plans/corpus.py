@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.jobs.archive import archive_feeds
+from docketry.jobs.backfill import backfill_from_originals
 from docketry.jobs.build import build_corpus
 from docketry.jobs.compaction import compact_corpus
 from docketry.jobs.crawl import PAGES_PER_LEG, crawl_documents
@@ -57,6 +58,13 @@ def stored_original_decoding(
     return entries.select("source", "doc_name", "status", "n_words")
 
 
+def stored_originals_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extract the originals that earlier runs kept without a text, binary ``.doc`` files included."""
+    data = DataFolder(spark, data_dir)
+    inherited = data.state() | {"originals": as_deliveries(data["stored_originals"])}
+    return backfill_from_originals(Corpus(spark, out_dir or work_dir(spark, "corpus"), inherited))
+
+
 def resumable_crawl(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
