@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from docketry.llm import byte_bpe
 from docketry.llm.columns import in_fold
 from docketry.llm.exact_dedup import find_exact_copies
-from docketry.llm.frames import limit_arrow_batches
+from docketry.llm.fingerprints import as_hex, likeness, with_fingerprint
+from docketry.llm.frames import limit_arrow_batches, store
 from docketry.llm.language_model import score_documents, train_language_model
 from docketry.llm.mixing import cycled_weights, plan_mix
 from docketry.llm.near_dedup import Resemblance, find_near_copies
@@ -61,6 +62,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edit_report(versions: DataFrame) -> DataFrame:
+    """Tell by fingerprints how like each ``text`` is to its ``edited`` version, and to the text of its ``next_id``.
+
+    ``doc_id`` is unique, ``next_id`` is one of those ids, and ``n_chars`` is passed on. Null texts are
+    empty and long ones are read whole. Other columns are ignored, and no rows give none.
+    """
+    edited = F.coalesce("edited", F.lit("")).alias("edited")
+    both = with_fingerprint(versions.select("doc_id", "next_id", "n_chars", "text", edited))
+    both = with_fingerprint(both, "edited", "edited_fingerprint").withColumn("edited_sha256", F.sha2("edited", 256))
+    prints, own = store(both.drop("text", "edited"), "fingerprints"), F.col("fingerprint")
+    following = prints.select(F.col("doc_id").alias("next_id"), own.alias("next_fingerprint"))
+    return prints.join(following, "next_id").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        as_hex(own).alias("fingerprint"),
+        as_hex(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(own, F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
     docs = read_table(spark, data_dir, "documents")

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import combinations
 from math import comb
 
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketry.llm.fingerprints import as_hex, likeness, with_fingerprint
-from tests.llm.support import documents, edited, prose, with_clashes
+from docketry.llm.queries import edit_report
+from tests.llm.support import by_id, documents, edited, prose, with_clashes
 from tests.support import frame
 
 
@@ -52,6 +54,18 @@ def test_one_edit_in_a_text_without_spaces_changes_little(spark, letters):
     assert near > 0.9 > 0.1 > far
 
 
+def test_an_edited_text_is_nearer_than_another_document(spark):
+    text = prose(0, 400)
+    rows = [(1, 2, len(text), text, edited(text, 0, 4)), (2, 3, 0, None, None), (3, 1, 0, "", "new words")]
+    versions = frame(spark, "doc_id bigint, next_id bigint, n_chars bigint, text string, edited string", rows)
+    report = by_id(edit_report(with_clashes(versions)))
+    assert report[1].near_edited > 0.7 > 0.1 > report[1].near_next
+    assert [(report[number].near_edited, report[number].near_next) for number in (2, 3)] == [(1, 1), (0, 0)]
+    assert report[2].fingerprint == report[3].fingerprint != report[3].edited_fingerprint
+    assert report[2].edited_sha256 == sha256(b"").hexdigest()
+    assert edit_report(versions.limit(0)).isEmpty()
+
+
 def test_odd_rows(spark):
     long_text = prose(0, 100_000)
     texts = ["one", "one two", "two one", "汉字文本很长", "汉字文本很短", long_text, long_text[:300_000] + prose(1, 50_000)]
