@@ -4,10 +4,16 @@ Documents that agree in a band of MinHash samples are candidates. Each sample al
 the document's odd sketch, so the bits in which two sketches differ estimate how many samples do.
 That screens a candidate in a few instructions, and only those that pass are confirmed on full sets.
 
-Candidate pairs are never rows. Documents with equal sets are merged first. A *family* is all the
-documents in the band buckets that have the same smallest id, and a task links one family in memory,
-skipping the pairs that it has already connected. A family too large for a task is linked in blocks.
-Its documents that are then outside its largest component meet every block, so no candidate is lost.
+Documents with equal sets are merged first. A *family* is all the documents in the band buckets that
+have the same smallest id. Three steps then find the links, without listing a family's pairs:
+
+1. Each document is tried against at most two *hubs*, the most typical members of its families. That
+   connects a group of near copies of any size in linear time.
+2. Families that still hold several components are screened in *cells* of ids and sketches. A pair is
+   screened once, in the family of the first band that it shares.
+3. Each document lies on one *shelf*, with those that have the same hub, so a pair belongs to one pair
+   of shelves. A document's set goes to those pairs of shelves in which it passed the screen, and is
+   confirmed there. Sets are stored once for steps 1 and 3, and neither sees a text.
 """
 
 import math
@@ -17,11 +23,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.llm.arrays import (
+    lists,
     lists_as_rows,
     offsets_of,
     ranges,
@@ -40,9 +48,7 @@ from docketry.operators.keyed import earliest, lookup
 _SKETCH_BITS = 1024
 _SCREEN_DEVIATIONS = 5.5
 # What a document costs a task besides its shingles, which bounds the documents of a block.
-_DOCUMENT_LOAD = 500
-# About so many documents of a large family join each of its blocks, to tie the blocks together.
-_GUESTS = 16
+_DOCUMENT_LOAD = 256
 
 
 @dataclass(frozen=True)
@@ -104,6 +110,16 @@ class Resemblance:
         odd = np.bitwise_count(others ^ sketch).sum(axis=-1)
         return 1 + _SKETCH_BITS / (4 * self.n_samples) * np.log(np.maximum(1 - 2 * odd / _SKETCH_BITS, 1e-9))
 
+    @property
+    def max_odd_bits(self) -> float:
+        """The most bits in which two sketches differ if their estimate reaches the screen."""
+        return _SKETCH_BITS / 2 * (1 - math.exp(4 * self.n_samples * (self.screen - 1) / _SKETCH_BITS))
+
+    def links(self, common: np.ndarray | Column, sizes: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether sets with ``common`` shingles, of ``sizes`` together, reach the threshold, in integer arithmetic."""
+        threshold = Fraction(self.threshold).limit_denominator(10**6)
+        return common * threshold.denominator >= (sizes - common) * threshold.numerator
+
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
     """Per row of ``samples``, 64-bit words in which a bit is set if an odd number of samples fall on it."""
@@ -112,12 +128,12 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(parity.astype(bool)).view(np.uint64).reshape(len(samples), -1)
 
 
-def find_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance(), block_load: int = 1 << 19) -> DataFrame:
+def find_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance(), block_load: int = 1 << 20) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id, kept, variant``.
 
     ``component_id`` is the smallest id that links reach, and that document is kept. A similarity equal
-    to the threshold links. A task holds two blocks of about ``block_load`` shingles; the result does
-    not depend on it.
+    to the threshold links. A task holds two shelves of about ``block_load`` shingles; it changes the
+    plan, and no candidate is left out for it.
 
     Null, empty and blank texts are linked with nothing, and long ones are read whole. A row without an
     id is kept and unlinked. Repeated rows get the same result each. An id with several texts has the
@@ -126,19 +142,17 @@ def find_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance(),
     texts = docs.select(doc_id(), variant(), whole_text())
     sketched = store(_sketch(texts, resemblance), "sketches")
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    sets = store(earliest(sketched.where(linkable), ["digest"], ["doc_id", "variant"]), "sets")
-    members = store(_families(sets), "families")
-    involved = sets.join(members.select("doc_id"), "doc_id", "left_semi").select("doc_id", "variant", "sketch")
-    payload = store(lookup(texts, involved, ["doc_id", "variant"], "inner").distinct().drop("variant"), "candidates")
-
-    blocks = store(_in_blocks(members, ["family"], block_load), "blocks")
-    stars = [_link(_first_cells(blocks), payload, resemblance)]
-    crowded = blocks.where(F.col("n_blocks") > 1).select(*members.columns)
-    if not crowded.isEmpty():
-        labelled = store(_follow(crowded.withColumn("label", F.col("doc_id")), stars), "labelled")
-        stars.append(_link(_remaining_cells(labelled, block_load), payload, resemblance))
-
-    labels = _follow(sets.select("digest", F.col("doc_id").alias("label")), stars)
+    distinct = store(earliest(sketched.where(linkable), ["digest"], ["doc_id", "variant"]), "sets")
+    members = store(_families(distinct), "families")
+    candidates = store(_candidates(texts, distinct, members, resemblance), "candidates")
+
+    hubs = store(_hubs(members), "hubs")
+    near_hubs = _least_reached(_hub_links(hubs, candidates, resemblance))
+    shelved = _shelved(hubs, near_hubs, block_load)
+    passed = _screened(_cells(members, shelved, block_load), candidates, resemblance)
+    beyond_hubs = _least_reached(_confirmed(store(passed, "passed"), candidates, resemblance))
+
+    labels = _follow(distinct.select("digest", F.col("doc_id").alias("label")), near_hubs, beyond_hubs)
     component = F.when(linkable, F.col("label")).otherwise(F.col("doc_id"))
     kept = component.eqNullSafe(F.col("doc_id"))
     return lookup(sketched, labels, ["digest"]).select(
@@ -176,110 +190,191 @@ def _sketch(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     )
 
 
-def _families(sets: DataFrame) -> DataFrame:
-    """Each document's families, with a ``mask`` of the bands in which it agrees with the family's first."""
-    load = (F.col("n_shingles") + _DOCUMENT_LOAD).alias("load")
-    entries = sets.select("doc_id", load, F.posexplode("bands").alias("band_no", "band"))
+def _families(distinct: DataFrame) -> DataFrame:
+    """Each document's families, with a ``mask`` of its bands that belong to each.
+
+    Its ``weight`` is the size of all its buckets, which is highest for the most typical document of a group.
+    """
+    entries = distinct.select("doc_id", "n_shingles", F.posexplode("bands").alias("band_no", "band"))
     buckets = entries.groupBy("band").agg(F.min("doc_id").alias("family"), F.count("*").alias("n"))
-    shared = lookup(entries, buckets.where("n > 1").drop("n"), ["band"], "inner")
+    shared = lookup(entries, store(buckets.where("n > 1"), "buckets"), ["band"], "inner")
     mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("band_no") % 64))
-    return shared.groupBy("family", "doc_id").agg(mask.alias("mask"), F.max("load").alias("load"))
+    members = shared.groupBy("family", "doc_id").agg(
+        mask.alias("mask"), F.sum("n").alias("weight"), F.max("n_shingles").alias("n_shingles")
+    )
+    return members.withColumn("weight", F.sum("weight").over(Window.partitionBy("doc_id")))
+
+
+def _candidates(texts: DataFrame, distinct: DataFrame, members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The ``sketch``, the upper halves of the ``bands`` and the ``shingles`` of each document that has a family."""
 
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = resemblance.shingle_sets(batch["text"])
+            shingles = lists(np.concatenate(sets).view(np.int64), offsets_of([*map(len, sets)]))
+            yield batch.select(["doc_id", "sketch", "bands"]).append_column("shingles", shingles)
 
-def _in_blocks(members: DataFrame, group: list[str], block_load: int) -> DataFrame:
-    """Deal each group's members into ``n_blocks`` blocks of about ``block_load``."""
-    n_blocks = F.least(F.ceil(F.sum("load") / block_load), F.count("*"))
-    sizes = members.groupBy(*group).agg(n_blocks.alias("n_blocks"), F.count("*").alias("n_members"))
-    return lookup(members, sizes, group).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")))
+    identity = ["doc_id", "variant"]
+    halves = F.transform("bands", lambda band: F.shiftright(band, 32).cast("int")).alias("bands")
+    involved = distinct.join(members.select("doc_id"), "doc_id", "left_semi").select(*identity, "sketch", halves)
+    involved = store(involved, "involved")
+    wanted = texts.join(involved.select(*identity), identity, "left_semi").dropDuplicates(identity)
+    schema = "doc_id long, sketch array<long>, bands array<int>, shingles array<long>"
+    return wanted.join(involved, identity).mapInArrow(shingle, schema)
 
 
-def _cells(blocks: DataFrame, label: Column, own: Column, partners: Column) -> DataFrame:
-    """Send each member to the cells ``(family, low, high)`` in which its block meets each of ``partners``."""
-    met = blocks.withColumn("partner", F.explode(partners))
-    ends = [F.least(own, "partner").alias("low"), F.greatest(own, "partner").alias("high")]
-    return met.select("family", *ends, own.alias("block"), "doc_id", label.alias("label"), "mask")
-
-
-def _first_cells(blocks: DataFrame) -> DataFrame:
-    """Every block alone, with its guests."""
-    n_guests = F.least(F.lit(_GUESTS), F.col("n_members") / F.col("n_blocks") / 2)
-    is_guest = F.pmod(F.xxhash64("doc_id", "family"), F.col("n_members")) < n_guests
-    visited = F.when(is_guest, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array("block"))
-    return _cells(blocks, F.col("doc_id"), F.col("partner"), visited)
-
-
-def _remaining_cells(labelled: DataFrame, block_load: int) -> DataFrame:
-    """Every block of a family's outsiders, those outside its largest component, with every block of the family."""
-    tallies = labelled.groupBy("family", "label").count()
-    largest = tallies.groupBy("family").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    sided = lookup(labelled, largest, ["family"]).withColumn("inside", F.col("label") == F.col("largest"))
-    blocks = store(_in_blocks(sided, ["family", "inside"], block_load), "blocks")
-    inside = F.col("inside")
-    sides = blocks.groupBy("family").agg(
-        F.max(F.when(inside, F.col("n_blocks"))).alias("n_inner"),
-        F.max(F.when(~inside, F.col("n_blocks"))).alias("n_outer"),
-    )
-    # The blocks of the largest component get negative numbers, and do not meet each other.
-    own = F.when(inside, -1 - F.col("block")).otherwise(F.col("block"))
-    partners = F.sequence(F.when(inside, 0).otherwise(-F.col("n_inner")), F.col("n_outer") - 1)
-    return _cells(lookup(blocks, sides.dropna(), ["family"], "inner"), F.col("label"), own, partners)
+def _hubs(members: DataFrame) -> DataFrame:
+    """Each document with the ``hub`` of each of its families, the member of greatest weight."""
+    heaviest = members.groupBy("family").agg(F.max(F.struct("weight", "doc_id")).alias("heaviest"))
+    paired = lookup(members, heaviest, ["family"])
+    return paired.selectExpr("doc_id", "n_shingles", "heaviest.doc_id AS hub", "heaviest.weight").distinct()
+
 
+def _heaviest_hub() -> Column:
+    return F.max_by("hub", F.struct("weight", "hub"))
 
-def _link(cells: DataFrame, payload: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """For each ``label`` that the cells connect with a smaller one, the ``least`` that it reaches."""
 
-    def link(cell: pa.Table) -> pa.Table:
-        return _link_cell(cell, resemblance)
+def _hub_links(hubs: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The confirmed links from each document to the nearest and the heaviest of its hubs that pass the screen."""
 
-    # A guest of a huge family is in very many cells, and the lookup splits such a key.
-    filled = lookup(cells, payload, ["doc_id"], "inner")
-    edges = store(filled.groupBy("family", "low", "high").applyInArrow(link, "node bigint, peer bigint"), "links")
-    stars = connected_groups(edges.withColumn("source", F.lit(0)))
-    return stars.select(F.col("node").alias("label"), F.col("peer").alias("least"))
+    def with_both(pairs: DataFrame, name: str) -> DataFrame:
+        own = pairs.join(candidates.select("doc_id", F.col(name).alias("own")), "doc_id")
+        return lookup(own, candidates.select(F.col("doc_id").alias("hub"), F.col(name).alias("other")), ["hub"], "inner")
 
+    differences = F.zip_with("own", "other", lambda own, other: F.bit_count(own.bitwiseXOR(other)))
+    sketches = with_both(hubs.where("hub != doc_id"), "sketch")
+    passed = sketches.withColumn("n_odd", F.aggregate(differences, F.lit(0), lambda total, bits: total + bits))
+    chosen = F.array_distinct(F.array(F.min_by("hub", F.struct("n_odd", "hub")), _heaviest_hub())).alias("chosen")
+    trials = passed.where(F.col("n_odd") <= resemblance.max_odd_bits).groupBy("doc_id").agg(chosen)
+    sets = with_both(store(trials.select("doc_id", F.explode("chosen").alias("hub")), "trials"), "shingles")
+    common = F.size(F.array_intersect("own", "other")).cast("bigint")
+    linked = sets.where(resemblance.links(common, F.size("own") + F.size("other")))
+    return linked.selectExpr("doc_id AS node", "hub AS peer")
 
-def _follow(rows: DataFrame, stars: list[DataFrame]) -> DataFrame:
-    for step in stars:
+
+def _least_reached(links: DataFrame) -> DataFrame:
+    """For each ``label`` that ``links`` connect with a smaller one, the ``least`` that it reaches."""
+    stars = connected_groups(store(links, "links").withColumn("source", F.lit(0)))
+    return stars.selectExpr("node AS label", "peer AS least")
+
+
+def _follow(rows: DataFrame, *steps: DataFrame) -> DataFrame:
+    for step in steps:
         rows = lookup(rows, step, ["label"]).withColumn("label", F.coalesce("least", "label")).drop("least")
     return rows
 
 
-def _link_cell(cell: pa.Table, resemblance: Resemblance) -> pa.Table:
-    """An edge from each label of the cell to the least label that confirmed links join it with."""
-    labels, masks, blocks = (cell[name].to_numpy() for name in ("label", "mask", "block"))
-    sketches = lists_as_rows(cell["sketch"], _SKETCH_BITS // 64).view(np.uint64)
-    one_block, screen = cell["low"][0] == cell["high"][0], resemblance.screen
-    least, sets = labels.copy(), None
-    for row in range(len(labels) - 1):
-        later = slice(row + 1, None)
-        open_pairs = (least[later] != least[row]) & (one_block | (blocks[later] != blocks[row]))
-        candidates = row + 1 + np.flatnonzero(open_pairs & (masks[later] & masks[row] != 0))
-        candidates = candidates[resemblance.estimate(sketches[row], sketches[candidates]) >= screen]
-        if len(candidates):
-            sets = sets or _FullSets(resemblance.shingle_sets(cell["text"].combine_chunks()), resemblance.threshold)
-            if len(linked := candidates[sets.confirm(row, candidates)]):
+def _in_blocks(rows: DataFrame, group: str, load: Column, block_load: int) -> DataFrame:
+    """Deal each group into blocks: ``n_inner`` below 0 for its largest component, and ``n_outer`` for the others."""
+    tallies = rows.groupBy(group, "label").agg(F.sum(F.least(load, F.lit(block_load))).alias("load"))
+    plans = tallies.groupBy(group).agg(
+        F.max_by("label", F.struct("load", "label")).alias("largest"),
+        F.ceil(F.max("load") / block_load).alias("n_inner"),
+        F.ceil((F.sum("load") - F.max("load")) / block_load).alias("n_outer"),
+    )
+    inner, outer = (F.pmod(F.xxhash64("doc_id"), F.col(name)) for name in ("n_inner", "n_outer"))
+    block = F.when(F.col("label") == F.col("largest"), -1 - inner).otherwise(outer)
+    return lookup(rows, plans, [group], "inner").withColumn("block", block)
+
+
+def _shelved(hubs: DataFrame, near_hubs: DataFrame, block_load: int) -> DataFrame:
+    """Each document's ``label`` so far, and its ``shelf``: a block of those that have the same heaviest hub."""
+    homes = hubs.groupBy("doc_id").agg(_heaviest_hub().alias("hub"), F.max("n_shingles").alias("n_shingles"))
+    labelled = store(_follow(homes.withColumn("label", F.col("doc_id")), near_hubs), "labelled")
+    blocks = _in_blocks(labelled, "hub", F.col("n_shingles") + _DOCUMENT_LOAD, block_load)
+    return blocks.select("doc_id", "label", F.xxhash64("hub", "block").alias("shelf"))
+
+
+def _cells(members: DataFrame, shelved: DataFrame, block_load: int) -> DataFrame:
+    """Each member in the cells ``(family, low, high)`` where its block meets another. Inner blocks do not meet."""
+    labelled = store(members.select("family", "doc_id", "mask").join(shelved, "doc_id"), "labelled")
+    blocks = _in_blocks(labelled, "family", F.lit(_DOCUMENT_LOAD), block_load).where("n_outer > 0")
+    partners = F.sequence(F.when(F.col("block") < 0, 0).otherwise(-F.col("n_inner")), F.col("n_outer") - 1)
+    met = blocks.withColumn("partner", F.explode(partners))
+    return met.select(*labelled.columns, "block", *_unordered("block", "partner"))
+
+
+def _unordered(own: str, other: str) -> list[Column]:
+    return [F.least(own, other).alias("low"), F.greatest(own, other).alias("high")]
+
+
+def _screened(cells: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each document, with its ``label`` and ``shelf``, beside every ``partner`` shelf on which a candidate passed."""
+
+    def screen(cell: pa.Table) -> pa.Table:
+        shelves, numbers = np.unique(cell["shelf"].to_numpy(), return_inverse=True)
+        passed = np.zeros((len(cell), len(shelves)), bool)
+        for row, others in _passing_pairs(cell, resemblance):
+            passed[row, numbers[others]] = passed[others, numbers[row]] = True
+        rows, partners = np.nonzero(passed)
+        return cell.select(["doc_id", "label", "shelf"]).take(rows).append_column("partner", [shelves[partners]])
+
+    filled = lookup(cells, candidates.drop("shingles"), ["doc_id"], "inner").groupBy("family", "low", "high")
+    return filled.applyInArrow(screen, "doc_id bigint, label bigint, shelf bigint, partner bigint").distinct()
+
+
+def _passing_pairs(cell: pa.Table, resemblance: Resemblance) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a cell with those whose first band in common with it is the family's, if they pass the screen."""
+    masks, sketches, bands = cell["mask"].to_numpy(), _sketches(cell), lists_as_rows(cell["bands"], -1)
+    for row, others in _open_pairs(cell, "block", cell["label"].to_numpy()):
+        others = others[masks[others] & masks[row] != 0]
+        first_bands = (bands[others] == bands[row]).argmax(axis=1)
+        others = others[masks[row] >> first_bands % 64 & 1 == 1]
+        yield row, others[resemblance.estimate(sketches[row], sketches[others]) >= resemblance.screen]
+
+
+def _confirmed(passed: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Per pair of shelves, an edge from each label to the least one that confirmed links join it with."""
+
+    def confirm(shelves: pa.Table) -> pa.Table:
+        labels, sketches, sets = shelves["label"].to_numpy(), _sketches(shelves), _FullSets(shelves["shingles"])
+        least = labels.copy()
+        for row, others in _open_pairs(shelves, "shelf", least):
+            others = others[resemblance.estimate(sketches[row], sketches[others]) >= resemblance.screen]
+            if len(others) and len(linked := others[resemblance.links(*sets.overlaps(row, others))]):
                 joined = least[np.append(linked, row)]
                 least[np.isin(least, joined)] = joined.min()
-    nodes, firsts = np.unique(labels, return_index=True)
-    moved = nodes != least[firsts]
-    return pa.table({"node": nodes[moved], "peer": least[firsts][moved]})
+        nodes, firsts = np.unique(labels, return_index=True)
+        moved = nodes != least[firsts]
+        return pa.table({"node": nodes[moved], "peer": least[firsts][moved]})
+
+    placed = passed.select("doc_id", "label", "shelf", *_unordered("shelf", "partner"))
+    filled = lookup(placed, candidates.drop("bands"), ["doc_id"], "inner")
+    return filled.groupBy("low", "high").applyInArrow(confirm, "node bigint, peer bigint")
+
+
+def _sketches(rows: pa.Table) -> np.ndarray:
+    return lists_as_rows(rows["sketch"], _SKETCH_BITS // 64).view(np.uint64)
+
+
+def _open_pairs(rows: pa.Table, side: str, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The pairs between the ``low`` and the ``high`` side, each once, whose ``labels`` differ when their turn comes."""
+    sides, low, high = rows[side].to_numpy(), rows["low"][0].as_py(), rows["high"][0].as_py()
+    fewer, more = sorted((np.flatnonzero(sides == end) for end in (low, high)), key=len)
+    for row in fewer.tolist():
+        others = more[row + 1 :] if low == high else more
+        if len(others := others[labels[others] != labels[row]]):
+            yield row, others
 
 
 class _FullSets:
-    """The shingle sets of one cell, renumbered so that one set can be marked and many compared with it."""
-
-    def __init__(self, sets: list[np.ndarray], threshold: float):
-        kinds, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-        self.sizes = np.array([len(shingles) for shingles in sets])
-        self.sets = np.split(numbers, offsets_of(self.sizes)[1:-1])
-        self.marked = np.zeros(len(kinds), bool)
-        self.threshold = Fraction(threshold).limit_denominator(10**6)
-
-    def confirm(self, row: int, others: np.ndarray) -> np.ndarray:
-        """Which of ``others`` reach the threshold with ``row``, in integer arithmetic."""
-        self.marked[self.sets[row]] = True
-        hits = self.marked[np.concatenate([self.sets[other] for other in others.tolist()])]
-        self.marked[self.sets[row]] = False
-        common = np.add.reduceat(hits, offsets_of(self.sizes[others])[:-1], dtype=np.int64)
-        union = self.sizes[row] + self.sizes[others] - common
-        return common * self.threshold.denominator >= union * self.threshold.numerator
+    """Shingle sets, each kept as its difference from what most of them hold, which for similar texts is short."""
+
+    def __init__(self, sets: pa.ChunkedArray):
+        self.sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
+        numbers = pc.list_flatten(sets).combine_chunks().dictionary_encode().indices.to_numpy()
+        holders = np.bincount(numbers)
+        usual = np.flatnonzero(2 * holders > len(sets))
+        parts = np.split(numbers, offsets_of(self.sizes)[1:-1])
+        self.differences = [np.setxor1d(part, usual, assume_unique=True) for part in parts]
+        self.lengths = np.array([*map(len, self.differences)])
+        self.marked = np.zeros(len(holders), bool)
+
+    def overlaps(self, row: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of shingles that ``row`` has in common with each of ``others``, and the sum of their sizes."""
+        self.marked[self.differences[row]] = True
+        hits = self.marked[np.concatenate([self.differences[other] for other in others.tolist()])]
+        self.marked[self.differences[row]] = False
+        alike = np.diff(offsets_of(hits)[offsets_of(self.lengths[others])])
+        sizes, apart = self.sizes[row] + self.sizes[others], self.lengths[row] + self.lengths[others] - 2 * alike
+        return (sizes - apart) // 2, sizes

@@ -1,11 +1,13 @@
 """Near-duplicate groups, against the similarity of all pairs."""
 
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
-from docketry.llm.near_dedup import Resemblance, drop_near_copies, find_near_copies, odd_sketches
+from docketry.llm.near_dedup import Resemblance, _passing_pairs, drop_near_copies, find_near_copies, odd_sketches
 from docketry.llm.queries import near_copies
 from tests.llm.support import documents, edited, prose, with_clashes
 from tests.support import bag, read_rows
@@ -48,13 +50,58 @@ def test_threshold_chains_and_odd_texts(spark):
     assert bag(result, *COLUMNS) == brute_force(dict(enumerate(texts)), 3, 85)
 
 
-def test_a_family_of_many_blocks_loses_no_link(spark):
+@pytest.fixture
+def grouped(monkeypatch):
+    """The rows that are sent to be screened, and then those sent to be confirmed."""
+    inputs, apply = [], GroupedData.applyInArrow
+
+    def noting(groups, *arguments):
+        inputs.append(groups._df)
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", noting)
+    return inputs
+
+
+def groups_of(rows, *keys):
+    groups = defaultdict(list)
+    for row in rows.toArrow().to_pylist():
+        groups[tuple(row[key] for key in keys)].append(row)
+    return list(groups.values())
+
+
+def test_a_family_of_many_blocks_loses_no_link_and_its_pairs_meet_once(spark, grouped):
     base = prose(0, 200)
     texts = [edited(base, seed, 1 + seed % 9) for seed in range(150)]
     texts += [edited(text, 1000 + seed, 1) for seed, text in enumerate(texts[::3])]
     result = find_near_copies(documents(spark, texts), block_load=8_000)
     assert bag(result, *COLUMNS) == brute_force(dict(enumerate(texts)), 5, 80)
 
+    cells, shelves = grouped
+    assert not {"text", "shingles"} & set(cells.columns) and "text" not in shelves.columns
+    screened = Counter(
+        frozenset((cell[row]["doc_id"], cell[other]["doc_id"]))
+        for cell in groups_of(cells, "family", "low", "high")
+        for row, others in _passing_pairs(pa.Table.from_pylist(cell), Resemblance())
+        for other in others
+    )
+    confirmed = Counter(
+        frozenset((left["doc_id"], right["doc_id"]))
+        for rows in groups_of(shelves, "low", "high")
+        for left, right in combinations(rows, 2)
+        if {left["shelf"], right["shelf"]} == {left["low"], left["high"]}
+    )
+    assert len(screened) > 1000 and screened.keys() <= confirmed.keys()
+    assert {*screened.values(), *confirmed.values()} == {1}
+
+
+def test_copies_of_one_text_are_linked_through_it_without_any_cell(spark, grouped):
+    base = prose(0, 300)
+    texts = [*(edited(base, seed, 5) for seed in range(600)), base]
+    result = find_near_copies(documents(spark, texts), block_load=8_000)
+    assert bag(result, "component_id") == {(0,): len(texts)}
+    assert [rows.count() for rows in grouped] == [0, 0]
+
 
 def test_dropping_keeps_columns_and_one_row_per_group(spark):
     text = prose(0, 300)
