@@ -79,6 +79,22 @@ def unsqueezed(value: bytes) -> np.ndarray:
     return np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).view("<u4").ravel()
 
 
+def packed_floats(matrix: np.ndarray) -> bytes:
+    """32-bit floats, row by row and without loss. Only their top bytes are compressed, as the others are noise."""
+    bits = np.ascontiguousarray(matrix, "<f4").view("<u4").ravel()
+    tops = pa.compress((bits >> 24).astype(np.uint8), "zstd")
+    return b"".join([len(bits).to_bytes(8), bits.astype("<u2"), (bits >> 16).astype(np.uint8), tops])
+
+
+def unpacked_floats(value: pa.BinaryScalar, width: int) -> np.ndarray:
+    """The rows of ``width`` floats that :func:`packed_floats` packed."""
+    data = np.frombuffer(value.as_buffer(), np.uint8)
+    n_floats = int.from_bytes(data[:8])
+    lows, middles, tops = np.split(data[8:], [2 * n_floats, 3 * n_floats])
+    bits = np.frombuffer(pa.decompress(tops, n_floats, "zstd"), np.uint8).astype("<u4")
+    return ((bits << 8 | middles) << 16 | lows.view("<u2")).view("<f4").reshape(-1, width)
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """One list per stretch of ``values``."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docketry.llm.arrays import from_bytes, offsets_of, run_starts, scramble, to_bytes, unsqueezed
+from docketry.llm.arrays import (
+    from_bytes,
+    offsets_of,
+    packed_floats,
+    run_starts,
+    scramble,
+    squeezed,
+    to_bytes,
+    unpacked_floats,
+    unsqueezed,
+)
 from docketry.llm.frames import freeing_shuffle_files, store
 from docketry.llm.hidden_markov import HiddenMarkov
 from docketry.runtime import LoopStore
@@ -67,7 +77,7 @@ class Sequences:
         def ask(rows: Iterator[dict]) -> Iterator[dict]:
             for row in rows:
                 for shard, part, _ in _by_shard(from_bytes(row["symbols"])):
-                    yield {"block": row["block"], "shard": shard, "rows": to_bytes(part), "n_rows": len(part)}
+                    yield {"block": row["block"], "shard": shard, "rows": _as_gaps(part), "n_rows": len(part)}
 
         schema = "block bigint, shard bigint, rows binary, n_rows bigint"
         self._blocks = blocks
@@ -87,13 +97,13 @@ class Sequences:
 
         def serve(requests: pa.Table, shard: pa.Table) -> pa.Table:
             matrix = from_bytes(shard["matrix"][0].as_py())
-            parts = [to_bytes(matrix.take(from_bytes(rows), axis=0)) for rows in requests["rows"].to_pylist()]
+            matrix /= totals
+            parts = [packed_floats(matrix.take(rows, axis=0)) for rows in _rows_of(requests)]
             return pa.table([requests["block"], requests["shard"], pa.array(parts, pa.binary())], schema=arrow_schema)
 
         def run(block: pa.Table, messages: pa.Table) -> pa.Table:
             in_order = np.argsort(messages["shard"].to_numpy())
-            emissions = np.concatenate([from_bytes(messages["matrix"][row].as_py()) for row in in_order])
-            emissions /= totals
+            emissions = np.concatenate([unpacked_floats(messages["matrix"][row], len(start)) for row in in_order])
             return work(block.to_pylist()[0], HiddenMarkov(start, moves, emissions))
 
         lots = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(self.n_lots - 1))).alias("lot")
@@ -117,13 +127,21 @@ def baum_welch(sequences: Sequences, priors: DataFrame, n_states: int, n_passes:
     """
     passes, n_lasting = LoopStore("emissions"), -(-n_states // 2)
     moves = np.eye(n_lasting) * _INITIAL_STAY + (1 - _INITIAL_STAY) / n_lasting
-    shards = priors.groupBy(F.shiftright("symbol", _ROW_BITS)).applyInArrow(_as_shard, _EMISSIONS)
-    chain = _stored(passes, _varied(shards, np.zeros(n_lasting, int), 2 * seed), np.ones(n_lasting), moves)
+    parents = np.arange(n_states) % n_lasting
+
+    # One step, since every Python step of a stage keeps a worker of its own per core.
+    def begin(symbols: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([_varied(_as_shard(symbols), np.zeros(n_lasting, int), 2 * seed)])
+
+    def split(shards: Iterator[dict]) -> Iterator[dict]:
+        return (_varied(shard, parents, 2 * seed + 1) for shard in shards)
+
+    emissions = priors.groupBy(F.shiftright("symbol", _ROW_BITS)).applyInArrow(begin, _EMISSIONS)
+    chain = _stored(passes, emissions, np.ones(n_lasting), moves)
     for pass_no in range(n_passes):
         if pass_no == n_passes // 2:
-            parents = np.arange(n_states) % n_lasting
             moves = chain.moves[np.ix_(parents, parents)] * (1 - _SPLIT_NUDGE * np.eye(n_states))
-            chain = _stored(passes, _varied(chain.emissions, parents, 2 * seed + 1), chain.start[parents], moves)
+            chain = _stored(passes, map_rows(chain.emissions, split, _EMISSIONS), chain.start[parents], moves)
         chain = re_estimated(sequences, chain, passes)
     return chain
 
@@ -133,8 +151,8 @@ def re_estimated(sequences: Sequences, chain: ShardedChain, passes: LoopStore) -
     n_states = len(chain.start)
 
     def sum_lot(counts: pa.Table) -> pa.Table:
-        total = _summed(counts, n_states).astype(np.float32)
-        summed = {"rows": [to_bytes(np.arange(len(total), dtype=np.int32))], "matrix": [to_bytes(total)]}
+        total = _summed(counts, n_states)
+        summed = {"rows": [_as_gaps(np.arange(len(total)))], "matrix": [packed_floats(total)]}
         return pa.table({"shard": counts["shard"][:1], "lot": counts["lot"][:1]} | summed)
 
     def smooth(counts: pa.Table, shards: pa.Table) -> pa.Table:
@@ -175,50 +193,52 @@ def _by_shard(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice]]:
     return ((int(shards[part.start]), rows[part], part) for part in map(slice, starts, [*starts[1:], None]))
 
 
+def _as_gaps(rows: np.ndarray) -> bytes:
+    return squeezed(np.diff(rows, prepend=0))
+
+
+def _rows_of(messages: pa.Table) -> list[np.ndarray]:
+    return [np.cumsum(unsqueezed(gaps), dtype=np.intp) for gaps in messages["rows"].to_pylist()]
+
+
 def _shard_row(shard: dict, matrix: np.ndarray) -> dict:
     matrix = matrix.astype(np.float32, order="C")
     return shard | {"matrix": to_bytes(matrix), "totals": matrix.sum(axis=0, dtype=float)}
 
 
-def _as_shard(priors: pa.Table) -> pa.Table:
+def _as_shard(priors: pa.Table) -> dict:
     """One shard with a single state, which emits by the prior counts."""
     symbols = priors["symbol"].to_numpy()
     rows = symbols.astype(np.int32)
     keys, prior = np.zeros(rows.max() + 1, np.uint64), np.zeros(rows.max() + 1, np.float32)
     keys[rows], prior[rows] = priors["key"].to_numpy().view(np.uint64), priors["prior"].to_numpy()
     shard = {"shard": symbols[0] >> _ROW_BITS, "keys": to_bytes(keys), "prior": to_bytes(prior)}
-    return pa.Table.from_pylist([_shard_row(shard, prior[:, None])])
+    return _shard_row(shard, prior[:, None])
 
 
-def _varied(emissions: DataFrame, parents: np.ndarray, seed: int) -> DataFrame:
+def _varied(shard: dict, parents: np.ndarray, seed: int) -> dict:
     """One state per entry of ``parents``: that state, times log-normal noise that the symbols' keys decide."""
     salts = np.random.default_rng(seed).integers(2**64, size=(2, 1, len(parents)), dtype=np.uint64)
-
-    def vary(shards: Iterator[dict]) -> Iterator[dict]:
-        for shard in shards:
-            radius, angle = ((scramble(from_bytes(shard["keys"])[:, None] ^ salts) >> 11) + 0.5) / 2**53
-            noise = np.exp(np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle))
-            yield _shard_row(shard, from_bytes(shard["matrix"])[:, parents] * noise)
-
-    return map_rows(emissions, vary, _EMISSIONS)
+    radius, angle = ((scramble(from_bytes(shard["keys"])[:, None] ^ salts) >> 11) + 0.5) / 2**53
+    noise = np.exp(np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle))
+    return _shard_row(shard, from_bytes(shard["matrix"])[:, parents] * noise)
 
 
 def _count_block(block: dict, model: HiddenMarkov) -> pa.Table:
     of_chain, emitted = np.split(model.expected_counts(*unpacked(block)), [1 + len(model.start)])
     parts = [(_CHAIN_SHARD, np.arange(len(of_chain)), of_chain)]
-    for shard, rows, part in _by_shard(from_bytes(block["symbols"])):
-        parts.append((shard, rows, emitted[part].astype(np.float32, order="C")))
+    parts += [(shard, rows, emitted[part]) for shard, rows, part in _by_shard(from_bytes(block["symbols"]))]
     return pa.Table.from_pylist(
         [
-            {"block": block["block"], "shard": shard, "rows": to_bytes(rows), "matrix": to_bytes(matrix)}
+            {"block": block["block"], "shard": shard, "rows": _as_gaps(rows), "matrix": packed_floats(matrix)}
             for shard, rows, matrix in parts
         ]
     )
 
 
 def _summed(counts: pa.Table, n_states: int, n_rows: int = 0) -> np.ndarray:
-    places = [from_bytes(rows) for rows in counts["rows"].to_pylist()]
+    places = _rows_of(counts)
     total = np.zeros((max([n_rows, *(rows[-1] + 1 for rows in places)]), n_states))
     for rows, matrix in zip(places, counts["matrix"]):
-        total[rows] += from_bytes(matrix.as_py())
+        total[rows] = total.take(rows, axis=0) + unpacked_floats(matrix, n_states)
     return total

@@ -1,20 +1,22 @@
 """The forward and backward recursions of a hidden Markov model, for the sequences that one task holds.
 
-Sequences of similar length advance side by side. A long one is laid out in pieces, so that it takes no
-more steps or memory than short ones do. That changes no result: each piece is first reduced to the
-matrix that leads through it, and these carry the exact forward and backward vectors to every piece.
+Sequences advance side by side, longest first, so those that have ended drop off the end of each step.
+A long one is laid out in pieces, so that it takes no more steps or memory than short ones do. That
+changes no result: each piece is first reduced to the matrix that leads through it, and these carry
+the exact forward and backward vectors to every piece.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from docketry.llm.arrays import ranges
+from docketry.llm.arrays import even_cuts, offsets_of, owners, ranges
 
-_LONGEST_WHOLE = 2048
-_PIECE = 1024
+_LONGEST_WHOLE = 8192
+_PIECE = 256
 _SYMBOLS_AT_ONCE = 1 << 19
 
 
@@ -24,16 +26,18 @@ class _Grid(NamedTuple):
     Attributes:
         owners: The sequence of each.
         opens: Whether each is its sequence's beginning.
-        symbols: By step and piece. -1 pads those that have ended.
-        entering: By state and piece, the belief before the first step.
-        ahead: By state after the last step and piece, the relative chance of all that follows. Zero if nothing does.
+        entering: By piece and state, the belief before the first step.
+        ahead: By piece and state after the last step, the relative chance of all that follows. Zero if nothing does.
+        symbols: The first symbol of every piece, then the second of those that have one, and so on.
+        steps: Where each step lies among ``symbols``.
     """
 
     owners: np.ndarray
     opens: np.ndarray
-    symbols: np.ndarray
     entering: np.ndarray
     ahead: np.ndarray
+    symbols: np.ndarray
+    steps: list[slice]
 
 
 @dataclass(frozen=True)
@@ -51,62 +55,62 @@ class HiddenMarkov:
         """The exact likelihood of each whole, non-empty sequence, by the scaled forward recursion."""
         totals = np.zeros(len(offsets) - 1)
         for grid in self._grids(symbols, offsets):
-            scales = np.stack([scale for _, _, scale in self._forward(grid)])
-            np.add.at(totals, grid.owners, np.log10(scales).sum(axis=0, where=grid.symbols >= 0, dtype=float))
+            of_pieces = np.zeros(len(grid.owners))
+            for _, _, scales in self._forward(grid):
+                of_pieces[: len(scales)] += np.log10(scales)
+            np.add.at(totals, grid.owners, of_pieces)
         return totals
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The expected starts, moves and emissions of whole, non-empty sequences, stacked in that order."""
         n_symbols, n_states = self.emissions.shape
-        moves = self.moves.astype(self.emissions.dtype)
-        # Padding is counted in one more row, which is left out at the end.
-        counts = np.zeros((1 + n_states + n_symbols + 1, n_states), order="F")
+        counts = np.zeros((1 + n_states + n_symbols, n_states), order="F")
         for grid in self._grids(symbols, offsets):
-            steps, real = list(self._forward(grid)), (grid.symbols >= 0).sum(axis=1)
-            future = moves @ grid.ahead + ~grid.ahead.any(axis=0)
-            crossings = (steps[-1][0] @ grid.ahead.T).astype(float)
-            posteriors = np.empty((n_states, *grid.symbols.shape), moves.dtype)
-            while steps:
-                belief, fit, _ = steps.pop()
-                np.multiply(belief, future, out=posteriors[:, len(steps)])
-                if steps:
-                    fit *= future
-                    future = moves @ fit
-                    fit[:, real[len(steps)] :] = 0
-                    crossings += steps[-1][0] @ fit.T
-            counts[0] += posteriors[:, 0, grid.opens].sum(axis=1, dtype=float)
-            counts[1 : 1 + n_states] += crossings * self.moves
-            kinds, places = _renumbered(grid.symbols.ravel(), n_symbols + 1)
-            for state, weights in enumerate(posteriors):
-                counts[1 + n_states :, state][kinds] += np.bincount(places, weights.ravel())
-        return counts[:-1]
+            self._count(grid, *np.split(counts, [1, 1 + n_states]))
+        return counts
+
+    def _count(self, grid: _Grid, starts: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> None:
+        """Add a grid's expected counts, by the backward recursion."""
+        back = np.ascontiguousarray(self.moves.T, self.emissions.dtype)
+        futures, weighted = grid.ahead @ back + ~grid.ahead.any(axis=1, keepdims=True), grid.ahead.copy()
+        posteriors, crossings = np.empty((len(back), len(grid.symbols)), back.dtype), np.zeros(back.shape)
+        for step, (beliefs, fits, _) in reversed(list(zip(grid.steps, self._forward(grid)))):
+            future, following = futures[: len(fits)], weighted[: len(fits)]
+            crossings += beliefs.T @ following
+            beliefs *= future
+            posteriors[:, step] = beliefs.T
+            np.matmul(np.multiply(fits, future, out=following), back, out=future)
+        starts += posteriors[:, grid.steps[0]] @ grid.opens.astype(float)
+        moves += crossings * self.moves
+        for column, weights in zip(emitted.T, posteriors):
+            np.add.at(column, grid.symbols, weights.astype(float))
 
     def _forward(self, grid: _Grid) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per step: the belief after its symbol, the emissions over the scale, and the scale. Padding fits all."""
-        onward, belief = np.ascontiguousarray(self.moves.T, self.emissions.dtype), grid.entering
-        for symbols, n_real in zip(grid.symbols, (grid.symbols >= 0).sum(axis=1)):
-            fit = self.emissions.take(symbols, axis=0).T.copy()
-            fit[:, n_real:] = 1
-            scale = np.einsum("sp,sp->p", belief, fit)
-            fit *= 1 / scale
-            belief = belief * fit
-            yield belief, fit, scale
-            belief = onward @ belief
+        """Per step and piece that reaches it: the belief after it, the emissions over the scale, and the scale."""
+        moves, beliefs = self.moves.astype(self.emissions.dtype), grid.entering
+        # A product with ones repeats each row's sum across the row, far faster than broadcasting over so few states.
+        ones = np.ones_like(moves)
+        for step in grid.steps:
+            fits = self.emissions.take(grid.symbols[step], axis=0)
+            beliefs = beliefs[: len(fits)] * fits
+            scales = beliefs @ ones
+            beliefs /= scales
+            fits /= scales
+            yield beliefs, fits, scales[:, 0].copy()
+            beliefs = beliefs @ moves
 
     def _grids(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Grid]:
-        """Every symbol once, in grids whose pieces fall in length and need little padding."""
+        """Every symbol once, in grids whose pieces fall in length."""
         lengths = np.diff(offsets)
         n_pieces = np.where(lengths > _LONGEST_WHOLE, -(-lengths // _PIECE), 1)
-        owners, numbers = np.repeat(np.arange(len(lengths)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
-        starts, goes_on = offsets[owners] + numbers * _PIECE, numbers + 1 < n_pieces[owners]
-        sizes = np.where(goes_on, _PIECE, offsets[owners + 1] - starts)
+        whose, numbers = owners(offsets_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
+        starts, goes_on = offsets[whose] + numbers * _PIECE, numbers + 1 < n_pieces[whose]
+        sizes = np.where(goes_on, _PIECE, offsets[whose + 1] - starts)
         entering = np.tile(self.start.astype(self.emissions.dtype), (len(starts), 1))
-        ahead = np.zeros_like(entering)
+        ahead, through = np.zeros_like(entering), {}
 
-        cut = np.flatnonzero(n_pieces[owners] > 1)
-        through = {}
-        for part in _longest_first(cut, sizes):
-            through.update(zip(part.tolist(), self._transfers(_padded(symbols, starts[part], sizes[part]))))
+        for part in _longest_first(np.flatnonzero(n_pieces[whose] > 1), sizes):
+            through.update(zip(part.tolist(), self._transfers(*_by_step(symbols, starts[part], sizes[part]))))
         for piece in np.flatnonzero(goes_on).tolist():
             belief = entering[piece] @ through[piece]
             entering[piece + 1] = belief / belief.sum()
@@ -114,39 +118,33 @@ class HiddenMarkov:
             chances = through[piece + 1] @ (ahead[piece + 1] + ~goes_on[piece + 1])
             ahead[piece] = chances / (entering[piece + 1] @ chances)
 
-        # A piece that goes on is never padded, as those pieces have a class of their own.
-        classes = np.where(goes_on, -1, np.ceil(2 * np.log2(sizes)))
-        for size_class in np.unique(classes):
-            for part in _longest_first(np.flatnonzero(classes == size_class), sizes):
-                grid = _padded(symbols, starts[part], sizes[part])
-                yield _Grid(owners[part], numbers[part] == 0, grid, entering[part].T.copy(), ahead[part].T.copy())
+        for part in _longest_first(np.arange(len(sizes)), sizes):
+            layout = _by_step(symbols, starts[part], sizes[part])
+            yield _Grid(whose[part], numbers[part] == 0, entering[part], ahead[part], *layout)
 
-    def _transfers(self, grid: np.ndarray) -> np.ndarray:
+    def _transfers(self, symbols: np.ndarray, steps: list[slice]) -> np.ndarray:
         """Per piece and up to a factor, the chance of its symbols and of the state after it, given its first state."""
         n_states, onward = len(self.start), np.ascontiguousarray(self.moves.T, self.emissions.dtype)
-        products = np.repeat(np.eye(n_states, dtype=onward.dtype)[:, :, None], grid.shape[1], axis=2)
-        for symbols, n_real in zip(grid, (grid >= 0).sum(axis=1)):
-            fit = self.emissions.take(symbols, axis=0).T.copy()
-            fit[:, n_real:] = 1
-            fit /= np.einsum("sp,sp->p", products[:, 0], fit)
-            products *= fit[:, None]
+        products, ended = np.repeat(np.eye(n_states, dtype=onward.dtype)[:, :, None], steps[0].stop, axis=2), []
+        for step in steps:
+            fits = self.emissions.take(symbols[step], axis=0).T.copy()
+            if fits.shape[1] < products.shape[2]:
+                products, done = np.split(products, [fits.shape[1]], axis=2)
+                ended.append(done.copy())
+            fits /= np.einsum("sp,sp->p", products[:, 0], fits)
+            products *= fits[:, None]
             products = (onward @ products.reshape(n_states, -1)).reshape(products.shape)
-        return products.T
+        return np.concatenate([products, *reversed(ended)], axis=2).T
 
 
 def _longest_first(pieces: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
     """``pieces`` by falling size, in parts that fill a grid each."""
-    pieces, width = pieces[np.argsort(-sizes[pieces])], _SYMBOLS_AT_ONCE // sizes[pieces].max(initial=1)
-    return (pieces[first : first + width] for first in range(0, len(pieces), width))
-
-
-def _padded(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    steps = np.arange(sizes.max())[:, None]
-    return np.where(steps < sizes, symbols.take(starts + steps, mode="clip").astype(np.intp), -1)
+    pieces = pieces[np.argsort(-sizes[pieces])]
+    return (pieces[start:stop] for start, stop in even_cuts(sizes[pieces], _SYMBOLS_AT_ONCE))
 
 
-def _renumbered(symbols: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct symbols, and each one's position among them. Sums over so few stay in the processor's cache."""
-    present = np.zeros(n_symbols, bool)
-    present[symbols] = True
-    return np.flatnonzero(present), np.cumsum(present, dtype=np.int32).take(symbols) - np.intp(1)
+def _by_step(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """The ``symbols`` and ``steps`` of a grid, for pieces of falling ``sizes``."""
+    widths = np.searchsorted(-sizes, -np.arange(sizes[0]))
+    places = np.concatenate([starts[:width] + step for step, width in enumerate(widths.tolist())])
+    return symbols.take(places).astype(np.intp), [slice(*ends) for ends in pairwise(offsets_of(widths).tolist())]

@@ -47,6 +47,7 @@ class LanguageModel:
         n_distinct: The number of distinct training tokens.
         n_rare: How many of those occur only once.
         chain: The hidden Markov model over the symbols.
+        training: The training documents as stored sequences of those symbols.
     """
 
     vocabulary: DataFrame
@@ -54,6 +55,7 @@ class LanguageModel:
     n_distinct: int
     n_rare: int
     chain: ShardedChain
+    training: Sequences
 
 
 def train_language_model(docs: DataFrame, n_states: int = 14, n_passes: int = 8, seed: int = 0) -> LanguageModel:
@@ -67,21 +69,22 @@ def train_language_model(docs: DataFrame, n_states: int = 14, n_passes: int = 8,
     spark, repeated = docs.sparkSession, F.col("count") > 1
     vocabulary_dir, blocks_dir = work_dir(spark, "vocabulary"), work_dir(spark, "blocks")
     with scratch(spark), freeing_shuffle_files(spark):
-        tokenized = _tokenized(docs.select(F.lit(None).alias("doc_id"), "text"))
+        tokenized = _tokenized(docs)
         counted = tokenized.select(F.inline(F.arrays_zip("tokens", "counts")).alias("token", "count"))
         counts = store(counted.groupBy("token").agg(F.sum("count").alias("count")), "counts")
         n_tokens, n_distinct, n_rare = counts.agg(F.sum("count"), F.count("*"), F.count_if(~repeated)).fillna(0).first()
         own = counts.where(repeated).withColumn("symbol", symbol_of("token", n_distinct - n_rare))
         own.union(counts.where(~repeated).withColumn("symbol", F.lit(RARE_SYMBOL))).write.parquet(vocabulary_dir)
         vocabulary = spark.read.schema(_VOCABULARY).parquet(vocabulary_dir)
-        blocks = _as_blocks(tokenized, vocabulary, blocks_dir)
+        blocks = _as_blocks(tokenized, vocabulary.where(repeated), blocks_dir, unlisted_count=1)
 
     # The prior follows the add-one unigram model, with one count per symbol on average.
     part = (n_distinct - n_rare + 1) / (n_tokens + n_distinct + 1)
     priors = vocabulary.where(repeated).select("symbol", F.xxhash64("token"), (F.col("count") + 1) * part)
     priors = priors.union(spark.range(1).select(F.lit(RARE_SYMBOL), F.lit(0), F.lit((2 * n_rare + 1) * part)))
-    chain = baum_welch(Sequences(blocks), priors.toDF("symbol", "key", "prior"), n_states, n_passes, seed)
-    return LanguageModel(vocabulary, n_tokens, n_distinct, n_rare, chain)
+    training = Sequences(blocks)
+    chain = baum_welch(training, priors.toDF("symbol", "key", "prior"), n_states, n_passes, seed)
+    return LanguageModel(vocabulary, n_tokens, n_distinct, n_rare, chain, training)
 
 
 def as_sequences(docs: DataFrame, vocabulary: DataFrame) -> Sequences:
@@ -100,6 +103,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text is its end token alone. Ids are only passed on, so they may be null or repeated. Other columns
     are ignored, and no rows give none.
     """
+    return _scores(as_sequences(docs, model.vocabulary), model)
+
+
+def score_training_documents(model: LanguageModel) -> DataFrame:
+    """What :func:`score_documents` gives for the documents that the model learned from, without reading them again."""
+    return _scores(model.training, model)
+
+
+def _scores(sequences: Sequences, model: LanguageModel) -> DataFrame:
     all_parts, rare_parts = math.log10(model.n_tokens + model.n_distinct + 1), math.log10(2 * model.n_rare + 1)
 
     def score(block: dict, chain: HiddenMarkov) -> pa.Table:
@@ -118,7 +130,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         )
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    return as_sequences(docs, model.vocabulary).apply(model.chain, score, schema)
+    return sequences.apply(model.chain, score, schema)
 
 
 def _tokenized(docs: DataFrame) -> DataFrame:
@@ -156,19 +168,23 @@ def _tokenized_block(doc_ids: tuple[list], n_words: tuple[np.ndarray], words: tu
     )
 
 
-def _as_blocks(tokenized: DataFrame, vocabulary: DataFrame, path: str) -> DataFrame:
+def _as_blocks(tokenized: DataFrame, vocabulary: DataFrame, path: str, unlisted_count: int = 0) -> DataFrame:
     """Look each block's distinct tokens up once, and store its texts as symbols under ``path``."""
+
+    def translate(block: pa.Table, known: pa.Table) -> pa.Table:
+        return _with_symbols(block, known, unlisted_count)
+
     tokens = tokenized.select(F.col("block").alias("asker"), F.posexplode("tokens").alias("place", "token"))
     known = lookup(tokens, vocabulary, ["token"], "inner").drop("token").groupBy("asker")
-    blocks = tokenized.drop("tokens", "counts").groupBy("block").cogroup(known).applyInArrow(_with_symbols, _BLOCKS)
+    blocks = tokenized.drop("tokens", "counts").groupBy("block").cogroup(known).applyInArrow(translate, _BLOCKS)
     write_bucketed(blocks, "block", max(tokenized.count(), 1), path)
     return read_bucketed(tokenized.sparkSession, path, _BLOCKS, "block")
 
 
-def _with_symbols(block: pa.Table, known: pa.Table) -> pa.Table:
+def _with_symbols(block: pa.Table, known: pa.Table, unlisted_count: int) -> pa.Table:
     """Also sums per document what needs the tokens themselves: log counts, unknown tokens and those seen once."""
     sequence, offsets = unpacked(block.select(["sequence", "lengths"]).to_pylist()[0])
-    symbols, counts = np.full(sequence.max() + 1, RARE_SYMBOL), np.zeros(sequence.max() + 1)
+    symbols, counts = np.full(sequence.max() + 1, RARE_SYMBOL), np.full(sequence.max() + 1, unlisted_count)
     places = known["place"].to_numpy()
     symbols[places], counts[places] = known["symbol"].to_numpy(), known["count"].to_numpy()
     terms = np.stack([np.log10(counts + 1), counts == 0, counts == 1])

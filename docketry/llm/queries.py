@@ -8,7 +8,7 @@ from docketry.llm.columns import in_fold
 from docketry.llm.exact_dedup import find_exact_copies
 from docketry.llm.fingerprints import as_hex, likeness, with_fingerprint
 from docketry.llm.frames import limit_arrow_batches, store
-from docketry.llm.language_model import score_documents, train_language_model
+from docketry.llm.language_model import score_documents, score_training_documents, train_language_model
 from docketry.llm.mixing import cycled_weights, plan_mix
 from docketry.llm.near_dedup import Resemblance, find_near_copies
 from docketry.llm.periodic_runs import find_runs, longest_run
@@ -125,7 +125,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), in_fold(2, 7)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
-    return score_documents(docs, model).select(
+    scores = score_training_documents(model).union(score_documents(docs.where(held_out), model))
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

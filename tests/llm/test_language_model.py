@@ -6,9 +6,10 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from docketry.llm.arrays import from_bytes, offsets_of
+from docketry.llm.arrays import from_bytes, offsets_of, packed_floats, unpacked_floats
 from docketry.llm.baum_welch import re_estimated
 from docketry.llm.hidden_markov import HiddenMarkov
 from docketry.llm.language_model import as_sequences, score_documents, train_language_model
@@ -94,7 +95,7 @@ def gathered(chain, symbols):
 @pytest.mark.parametrize("stay", [0.0, 0.99999])
 def test_long_sequences_have_the_counts_of_a_plain_recursion(chain, stay):
     chain = HiddenMarkov(chain.start, stay * np.eye(3) + (1 - stay) * chain.moves, 0.02 * chain.emissions + 0.245)
-    lengths = [1, 400, 1000, 1024, 2048, 2049, 3072, 30_001, 7]
+    lengths = [1, 400, 1000, 1024, 2048, 2049, 3072, 8192, 8193, 8448, 30_001, 7]
     sequences = [np.random.default_rng(length).integers(4, size=length) for length in lengths]
     counts, likelihoods = zip(*(plain_forward_backward(chain, symbols) for symbols in sequences))
     assert chain.expected_counts(*flat(sequences)) == pytest.approx(sum(counts), rel=1e-9)
@@ -106,6 +107,11 @@ def test_every_symbol_of_a_long_sequence_is_counted(chain):
     assert chain.expected_counts(*flat([symbols]))[4:].sum(axis=1) == pytest.approx(np.bincount(symbols), rel=1e-4)
 
 
+def test_packing_floats_loses_no_bit():
+    bits = np.random.default_rng(0).integers(2**32, size=(500, 7), dtype=np.uint32)
+    assert np.array_equal(unpacked_floats(pa.scalar(packed_floats(bits.view(np.float32))), 7).view(np.uint32), bits)
+
+
 def test_a_pass_over_many_blocks_shards_and_lots_equals_a_plain_one(spark, monkeypatch):
     monkeypatch.setattr("docketry.llm.baum_welch.SHARD_SYMBOLS", 100)
     monkeypatch.setattr("docketry.llm.baum_welch.LOT_ROWS", 20)
