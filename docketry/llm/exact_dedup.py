@@ -80,4 +80,4 @@ def find_exact_copies(docs: DataFrame, hash_bits: int = 64) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`find_exact_copies` keeps, with all their columns unchanged."""
-    return keep_documents(docs, find_exact_copies(docs).where("kept"))
+    return keep_documents(docs, find_exact_copies(docs))

@@ -53,11 +53,19 @@ def packed(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key.alias("key"), F.struct("*").alias("row"))
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``(doc_id, variant)`` in ``kept``."""
-    keys = kept.select(F.struct("doc_id", "variant").alias("key"))
-    once = packed(docs, F.struct(doc_id(), variant())).groupBy("key").agg(F.first("row").alias("row"))
-    return once.join(keys, "key", "left_semi").select("row.*")
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``(doc_id, variant)`` that ``verdicts`` has as ``kept``.
+
+    ``verdicts`` has a row for every row of ``docs``. Only the keys that go or repeat are joined to the
+    documents. They are stored first, so Spark knows their size and leaves the texts in place if it can.
+    """
+    keys = verdicts.groupBy("doc_id", "variant").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    exceptions = keys.where("NOT kept OR n_rows > 1").select(F.struct("doc_id", "variant").alias("key"), "kept")
+    exceptions, rows = store(exceptions, "exceptions"), packed(docs, F.struct(doc_id(), variant()))
+    kept, repeated = rows.join(exceptions, "key", "left_anti"), exceptions.where("kept")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "key", "left_semi").groupBy("key").agg(F.first("row")))
+    return kept.select("row.*")
 
 
 def label_sample(labels: DataFrame, name: str, max_rows: int) -> DataFrame:

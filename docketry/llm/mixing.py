@@ -39,8 +39,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
     ``taken`` words miss its target by at most half a document. ``seed`` decides draws and ties.
 
     A null source is a source of its own, and one without a positive weight is not taken. A null or
-    empty text has size 0 and is taken once. Rows equal in id (null too), source and size are drawn
-    together, as one document. Other columns are ignored, and no rows give none.
+    empty text has size 0 and is taken once. A text of any length is counted and taken whole, or not at
+    all. Rows equal in id (null too), source and size are drawn together, as one document. Other columns
+    are ignored, and no rows give none.
     """
     draws = _draw(docs, weights, share, max_copies, seed)
     rows = draws.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))

@@ -162,7 +162,7 @@ def find_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance(),
 
 def drop_near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The documents that :func:`find_near_copies` keeps, once each and with all their columns unchanged."""
-    return keep_documents(docs, store(find_near_copies(docs, resemblance).where("kept"), "kept"))
+    return keep_documents(docs, find_near_copies(docs, resemblance))
 
 
 def _sketch(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -238,8 +238,8 @@ def _hub_links(hubs: DataFrame, candidates: DataFrame, resemblance: Resemblance)
     """The confirmed links from each document to the nearest and the heaviest of its hubs that pass the screen."""
 
     def with_both(pairs: DataFrame, name: str) -> DataFrame:
-        own = pairs.join(candidates.select("doc_id", F.col(name).alias("own")), "doc_id")
-        return lookup(own, candidates.select(F.col("doc_id").alias("hub"), F.col(name).alias("other")), ["hub"], "inner")
+        own = pairs.join(candidates.selectExpr("doc_id", f"{name} AS own"), "doc_id")
+        return lookup(own, candidates.selectExpr("doc_id AS hub", f"{name} AS other"), ["hub"], "inner")
 
     differences = F.zip_with("own", "other", lambda own, other: F.bit_count(own.bitwiseXOR(other)))
     sketches = with_both(hubs.where("hub != doc_id"), "sketch")

@@ -40,6 +40,17 @@ def test_each_stage_takes_effect(spark, folder):
     assert bag(decode(tokens, Vocabulary.from_rank_file())) == bag(docs.selectExpr("doc_id", "binary(text)"))
 
 
+def test_each_stage_reads_very_long_texts_to_their_end(spark, folder):
+    long_text = prose(0, 100_000)
+    texts = [long_text, long_text, f"{long_text} end", f"{prose(1, 100_000)}. I will kill you."]
+    docs, ids = documents(spark, texts), []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder))
+        ids.append(sorted(row.doc_id for row in docs.select("doc_id").collect()))
+    assert ids == [[0, 1, 2], [1, 2], [1], [1], [1]]
+    assert [bytes(row[1]) for row in decode(docs, Vocabulary.from_rank_file()).collect()] == [long_text.encode()]
+
+
 def test_no_rows(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "n_tokens", "token_ids", "decoded_sha256"]
@@ -69,6 +80,15 @@ def test_a_stopped_run_goes_on_at_the_unfinished_stage(spark, folder, tmp_path,
     assert capsys.readouterr().out.splitlines()[-2:] == ["first\t3", "second\t2"]
     assert intermediates and not any(map(os.path.exists, intermediates))
 
-    pq.write_table(arrow_table(DOCUMENTS, rows[:1]), tmp_path / "documents.parquet")
-    with pytest.raises(ValueError, match="other documents"):
-        corpus_pipeline.run_into(spark, folder, out)
+
+@pytest.mark.parametrize(
+    ("name", "schema", "row"),
+    [("documents", DOCUMENTS, (1, "text", "en", "web")), ("labels", "doc_id bigint, toxic int", (1, 1))],
+    ids=["documents", "labels"],
+)
+def test_a_run_does_not_go_on_with_changed_input(spark, folder, tmp_path, monkeypatch, name, schema, row):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    corpus_pipeline.run_into(spark, folder, f"{folder}/out")
+    pq.write_table(arrow_table(schema, [row]), tmp_path / f"{name}.parquet")
+    with pytest.raises(ValueError, match="other documents, labels or ranks"):
+        corpus_pipeline.run_into(spark, folder, f"{folder}/out")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from docketry.llm.exact_dedup import chunks_of, drop_exact_copies, find_exact_copies
 from docketry.llm.queries import exact_copies
 from docketry.llm.queries_sql import EXACT_COPIES
+from docketry.runtime import materialize
 from tests.llm.support import assert_agrees_with_sql, by_id, documents, edited, prose, with_clashes
 from tests.support import bag
 
@@ -40,6 +41,12 @@ def test_null_ids_and_repeated_rows(spark):
     assert bag(kept, "doc_id", "text") == {(3, "a"): 1, (None, "b"): 1, (3, "c"): 1, (5, None): 1}
 
 
+def test_dropping_a_few_copies_moves_no_text(spark):
+    kept = drop_exact_copies(materialize(documents(spark, ["a", "b", "a"])))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert bag(kept, "doc_id", "text") == {(1, "b"): 1, (2, "a"): 1}
+
+
 def test_no_rows(spark):
     assert drop_exact_copies(documents(spark, [])).isEmpty()
 

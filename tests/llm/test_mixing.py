@@ -67,6 +67,13 @@ def test_unweighted_sources_null_ids_and_repeated_rows(spark):
     assert bag(mixed, "doc_id") == {(1,): 4, (None,): 2}
 
 
+def test_a_very_long_text_is_counted_and_taken_whole(spark):
+    long_text = "word " * 400_000
+    docs = documents(spark, [(1, long_text, "long"), (2, long_text, "left out")])
+    weights = frame(spark, "source string, weight double", [("long", 1.0)])
+    assert bag(mix(docs, weights), "doc_id", "text") == {(1, long_text): 2}
+
+
 def test_no_rows(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cycled_weights(docs, (1,))).isEmpty()
