@@ -27,14 +27,14 @@ def longs(numbers):
 
 def scattered_sectors(streams, size, draw):
     """The sectors of all streams in random order, their successors, and where each stream begins."""
-    chunks = [[data[start : start + size].ljust(size, b"\0") for start in range(0, len(data), size)] for data in streams]
+    chunks = [[data[start : start + size] for start in range(0, len(data), size)] for data in streams]
     free = draw.sample(range(n_sectors := sum(map(len, chunks))), n_sectors)
     sectors, successors, firsts = [b""] * n_sectors, [FREE] * n_sectors, []
     for stream in chunks:
         chain = [*(free.pop() for _ in stream), END]
         firsts.append(chain[0])
         for chunk, (place, successor) in zip(stream, pairwise(chain)):
-            sectors[place], successors[place] = chunk, successor
+            sectors[place], successors[place] = chunk.ljust(size, b"\0"), successor
     return b"".join(sectors), longs(successors), firsts
 
 
@@ -58,8 +58,8 @@ def compound_file(streams, draw):
     table = range(first_entry + 1, first_entry + 1 - (-len(successors) // 512))
     further = [longs(table[start : start + 127]).ljust(508, b"\xff") for start in range(109, len(table), 127)]
     further = b"".join(listed + longs([table.stop + number + 1]) for number, listed in enumerate(further))
-    header = LEGACY_BYTES[:8].ljust(0x2C, b"\0") + longs([len(table), first_entry, 0, 4096, firsts[1], 0, table.stop, 0])
-    header = (header + longs(table[:109])).ljust(512, b"\xff")
+    fields = longs([len(table), first_entry, 0, 4096, firsts[1], 0, table.stop, 0, *table[:109]])
+    header = (LEGACY_BYTES[:8].ljust(0x2C, b"\0") + fields).ljust(512, b"\xff")
     return header + sectors + directory.ljust(512, b"\0") + successors.ljust(512 * len(table), b"\xff") + further
 
 
