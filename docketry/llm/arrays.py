@@ -69,8 +69,8 @@ def from_bytes(value: bytes) -> np.ndarray:
 
 def squeezed(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit integers, compressed. Their first bytes go first, and so on, since most high bytes are alike."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return len(numbers).to_bytes(8) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    planes = np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T
+    return len(numbers).to_bytes(8) + pa.compress(np.concatenate(list(planes)), "zstd", asbytes=True)
 
 
 def unsqueezed(value: bytes) -> np.ndarray:
@@ -92,7 +92,10 @@ def unpacked_floats(value: pa.BinaryScalar, width: int) -> np.ndarray:
     n_floats = int.from_bytes(data[:8])
     lows, middles, tops = np.split(data[8:], [2 * n_floats, 3 * n_floats])
     bits = np.frombuffer(pa.decompress(tops, n_floats, "zstd"), np.uint8).astype("<u4")
-    return ((bits << 8 | middles) << 16 | lows.view("<u2")).view("<f4").reshape(-1, width)
+    for part in (middles, lows.view("<u2")):
+        bits <<= 8 * part.itemsize
+        bits |= part
+    return bits.view("<f4").reshape(-1, width)
 
 
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -126,6 +129,13 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
 
 
+def inverted(permutation: np.ndarray) -> np.ndarray:
+    """Where each number stands in ``permutation``."""
+    places = np.empty(len(permutation), np.uint32)
+    places[permutation] = np.arange(len(permutation))
+    return places
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The indices at which any of ``keys`` differs from its item before, and index 0."""
     starts = np.ones(len(keys[0]), bool)

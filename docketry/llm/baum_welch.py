@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from docketry.llm.arrays import (
     from_bytes,
+    inverted,
     offsets_of,
     packed_floats,
     run_starts,
@@ -69,8 +70,8 @@ def symbol_of(name: str, n_symbols: int) -> Column:
 class Sequences:
     """Stored ``blocks`` of sequences, and which rows of which shards each needs.
 
-    A ``block`` has its distinct ``symbols`` in rising order, the squeezed ``sequence`` of positions among
-    them, and the ``lengths`` that part it. It may have further columns.
+    A ``block`` has its distinct ``symbols`` in rising order, their squeezed ``ranks`` by falling frequency,
+    the squeezed ``sequence`` of such ranks, and the ``lengths`` that part it. It may have further columns.
     """
 
     def __init__(self, blocks: DataFrame):
@@ -90,7 +91,7 @@ class Sequences:
         return F.pmod(F.xxhash64("block"), F.lit(self.n_lots)).alias("lot")
 
     def apply(self, chain: ShardedChain, work: Callable[[dict, HiddenMarkov], pa.Table], schema: str) -> DataFrame:
-        """The rows that ``work`` makes of each block, given the model of just that block's symbols."""
+        """The rows that ``work`` makes of each block, given the model of that block's symbols by rank."""
         start, moves, totals = chain.start, chain.moves, chain.totals
         message_schema = StructType.fromDDL("block bigint, shard bigint, matrix binary")
         arrow_schema = to_arrow_schema(message_schema)
@@ -101,10 +102,11 @@ class Sequences:
             parts = [packed_floats(matrix.take(rows, axis=0)) for rows in _rows_of(requests)]
             return pa.table([requests["block"], requests["shard"], pa.array(parts, pa.binary())], schema=arrow_schema)
 
-        def run(block: pa.Table, messages: pa.Table) -> pa.Table:
-            in_order = np.argsort(messages["shard"].to_numpy())
+        def run(blocks: pa.Table, messages: pa.Table) -> pa.Table:
+            [block], in_order = blocks.to_pylist(), np.argsort(messages["shard"].to_numpy())
             emissions = np.concatenate([unpacked_floats(messages["matrix"][row], len(start)) for row in in_order])
-            return work(block.to_pylist()[0], HiddenMarkov(start, moves, emissions))
+            emissions = emissions.take(inverted(unsqueezed(block["ranks"])), axis=0)
+            return work(block, HiddenMarkov(start, moves, emissions))
 
         lots = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(self.n_lots - 1))).alias("lot")
         shards = chain.emissions.select("shard", lots, "matrix").groupBy("shard", "lot")
@@ -226,6 +228,7 @@ def _varied(shard: dict, parents: np.ndarray, seed: int) -> dict:
 
 def _count_block(block: dict, model: HiddenMarkov) -> pa.Table:
     of_chain, emitted = np.split(model.expected_counts(*unpacked(block)), [1 + len(model.start)])
+    emitted = emitted.take(unsqueezed(block["ranks"]), axis=0)
     parts = [(_CHAIN_SHARD, np.arange(len(of_chain)), of_chain)]
     parts += [(shard, rows, emitted[part]) for shard, rows, part in _by_shard(from_bytes(block["symbols"]))]
     return pa.Table.from_pylist(

@@ -4,8 +4,12 @@ Sequences advance side by side, longest first, so those that have ended drop off
 A long one is laid out in pieces, so that it takes no more steps or memory than short ones do. That
 changes no result: each piece is first reduced to the matrix that leads through it, and these carry
 the exact forward and backward vectors to every piece.
+
+Scaling only keeps the numbers in range, and any factors give the same result. So each symbol's emissions
+are scaled once, to a sum of one, and the beliefs only as often as the least of those makes necessary.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -13,11 +17,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from docketry.llm.arrays import even_cuts, offsets_of, owners, ranges
+from docketry.llm.arrays import even_cuts, offsets_of, owners, ranges, run_starts
 
 _LONGEST_WHOLE = 8192
 _PIECE = 256
-_SYMBOLS_AT_ONCE = 1 << 19
+_GRID_BYTES = 28 << 20
+_ADDED_AT_ONCE = 1 << 12
+_FREQUENT_SYMBOLS = 1 << 10
 
 
 class _Grid(NamedTuple):
@@ -30,6 +36,7 @@ class _Grid(NamedTuple):
         ahead: By piece and state after the last step, the relative chance of all that follows. Zero if nothing does.
         symbols: The first symbol of every piece, then the second of those that have one, and so on.
         steps: Where each step lies among ``symbols``.
+        lasts: Where each piece ends among ``symbols``.
     """
 
     owners: np.ndarray
@@ -38,13 +45,14 @@ class _Grid(NamedTuple):
     ahead: np.ndarray
     symbols: np.ndarray
     steps: list[slice]
+    lasts: np.ndarray
 
 
 @dataclass(frozen=True)
 class HiddenMarkov:
     """Probabilities: ``start[state]``, ``moves[state, next state]`` and ``emissions[symbol, state]``.
 
-    The recursions run in the precision of ``emissions``, and their results are summed as doubles.
+    The recursions run in the precision of ``emissions``.
     """
 
     start: np.ndarray
@@ -53,64 +61,95 @@ class HiddenMarkov:
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact likelihood of each whole, non-empty sequence, by the scaled forward recursion."""
-        totals = np.zeros(len(offsets) - 1)
-        for grid in self._grids(symbols, offsets):
-            of_pieces = np.zeros(len(grid.owners))
-            for _, _, scales in self._forward(grid):
-                of_pieces[: len(scales)] += np.log10(scales)
-            np.add.at(totals, grid.owners, of_pieces)
+        recursions = _Recursions(self, len(symbols))
+        totals = np.add.reduceat(np.log10(recursions.symbol_scales, dtype=float)[symbols], offsets[:-1])
+        for grid in recursions.grids(symbols, offsets):
+            np.add.at(totals, grid.owners, recursions.forward(grid))
         return totals
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The expected starts, moves and emissions of whole, non-empty sequences, stacked in that order."""
-        n_symbols, n_states = self.emissions.shape
-        counts = np.zeros((1 + n_states + n_symbols, n_states), order="F")
-        for grid in self._grids(symbols, offsets):
-            self._count(grid, *np.split(counts, [1, 1 + n_states]))
+        """The expected starts, moves and emissions of whole, non-empty sequences, stacked in that order.
+
+        Number the symbols by falling frequency: the first ones then stay in the processor's cache,
+        and it is their large counts that are summed as doubles.
+        """
+        recursions, (n_symbols, n_states) = _Recursions(self, len(symbols)), self.emissions.shape
+        starts, crossings = np.zeros(recursions.width), np.zeros((recursions.width, recursions.width))
+        counts = np.zeros((1 + n_states + n_symbols, recursions.width), self.emissions.dtype)
+        for grid in recursions.grids(symbols, offsets):
+            recursions.forward(grid)
+            posteriors, of_grid = recursions.backward(grid)
+            starts += grid.opens.astype(float) @ posteriors[grid.steps[0]]
+            crossings += of_grid
+            _add_rows(counts[1 + n_states :], grid.symbols, posteriors)
+        counts = counts[:, :n_states]
+        counts[: 1 + n_states] = np.vstack([starts[:n_states], crossings[:n_states, :n_states] * self.moves])
         return counts
 
-    def _count(self, grid: _Grid, starts: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> None:
-        """Add a grid's expected counts, by the backward recursion."""
-        back = np.ascontiguousarray(self.moves.T, self.emissions.dtype)
-        futures, weighted = grid.ahead @ back + ~grid.ahead.any(axis=1, keepdims=True), grid.ahead.copy()
-        posteriors, crossings = np.empty((len(back), len(grid.symbols)), back.dtype), np.zeros(back.shape)
-        for step, (beliefs, fits, _) in reversed(list(zip(grid.steps, self._forward(grid)))):
-            future, following = futures[: len(fits)], weighted[: len(fits)]
-            crossings += beliefs.T @ following
-            beliefs *= future
-            posteriors[:, step] = beliefs.T
-            np.matmul(np.multiply(fits, future, out=following), back, out=future)
-        starts += posteriors[:, grid.steps[0]] @ grid.opens.astype(float)
-        moves += crossings * self.moves
-        for column, weights in zip(emitted.T, posteriors):
-            np.add.at(column, grid.symbols, weights.astype(float))
-
-    def _forward(self, grid: _Grid) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per step and piece that reaches it: the belief after it, the emissions over the scale, and the scale."""
-        moves, beliefs = self.moves.astype(self.emissions.dtype), grid.entering
+
+class _Recursions:
+    """A model with scaled emissions, padded to an even ``width``, and the working arrays that its grids use in turn."""
+
+    def __init__(self, model: HiddenMarkov, n_symbols: int):
+        n_states, precision = len(model.start), model.emissions.dtype
+        padding, self.width = (0, n_states % 2), n_states + n_states % 2
+        self.symbol_scales = model.emissions @ np.ones(n_states, precision)
+        self._start, self._moves = (np.pad(part, padding).astype(precision) for part in (model.start, model.moves))
+        self._emissions = np.zeros((len(model.emissions), self.width), precision)
+        shares = np.divide(model.emissions, self.symbol_scales[:, None], out=self._emissions[:, :n_states])
+        # A step shrinks a belief to the least share at worst. Between scalings, half the exponent's range may go.
+        tiny = float(np.finfo(precision).tiny)
+        self._scaled_every = max(1, int(math.log(tiny, np.clip(float(shares.min()), tiny, 0.5)) / 2))
+        self._grid_symbols = max(1, _GRID_BYTES // self._emissions[0].nbytes)
+        room = min(n_symbols, self._grid_symbols + _LONGEST_WHOLE)
+        self._fits, self._beliefs = np.empty((2, room, self.width), precision)
+        self._steps: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def forward(self, grid: _Grid) -> np.ndarray:
+        """Work out the beliefs after every step, and give each piece's log10 likelihood under the scaled emissions."""
+        self._emissions.take(grid.symbols, axis=0, out=self._fits[: len(grid.symbols)], mode="clip")
+        self._steps = [(self._beliefs[step], self._fits[step]) for step in grid.steps]
         # A product with ones repeats each row's sum across the row, far faster than broadcasting over so few states.
-        ones = np.ones_like(moves)
-        for step in grid.steps:
-            fits = self.emissions.take(grid.symbols[step], axis=0)
-            beliefs = beliefs[: len(fits)] * fits
-            scales = beliefs @ ones
-            beliefs /= scales
-            fits /= scales
-            yield beliefs, fits, scales[:, 0].copy()
-            beliefs = beliefs @ moves
-
-    def _grids(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Grid]:
+        ones, expected, logs = np.ones_like(self._moves), grid.entering.copy(), np.zeros(len(grid.owners))
+        for number, (beliefs, fits) in enumerate(self._steps, 1):
+            if len(fits) < len(expected):
+                expected = expected[: len(fits)]
+            np.multiply(expected, fits, beliefs)
+            if number % self._scaled_every == 0:
+                scales = beliefs.dot(ones)
+                beliefs /= scales
+                fits /= scales
+                logs[: len(fits)] += np.log10(scales[:, 0])
+            beliefs.dot(self._moves, expected)
+        return logs + np.log10(self._beliefs[grid.lasts].sum(axis=1))
+
+    def backward(self, grid: _Grid) -> tuple[np.ndarray, np.ndarray]:
+        """After :meth:`forward`: the posterior at each symbol, and the expected moves divided by their chances."""
+        back, last_beliefs = np.ascontiguousarray(self._moves.T), self._beliefs[grid.lasts]
+        futures = grid.ahead @ back + ~grid.ahead.any(axis=1, keepdims=True)
+        chances = (last_beliefs * futures).sum(axis=1, keepdims=True)
+        futures, weighted = futures / chances, grid.ahead / chances
+        crossings, future, following = np.empty((len(grid.steps), *back.shape), back.dtype), futures[:0], weighted[:0]
+        for (beliefs, fits), crossing in zip(reversed(self._steps), crossings):
+            if len(fits) > len(future):
+                future, following = futures[: len(fits)], weighted[: len(fits)]
+            beliefs.T.dot(following, crossing)
+            beliefs *= future
+            np.multiply(fits, future, following).dot(back, future)
+        return self._beliefs[: len(grid.symbols)], crossings.sum(axis=0, dtype=float)
+
+    def grids(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Grid]:
         """Every symbol once, in grids whose pieces fall in length."""
         lengths = np.diff(offsets)
         n_pieces = np.where(lengths > _LONGEST_WHOLE, -(-lengths // _PIECE), 1)
         whose, numbers = owners(offsets_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
         starts, goes_on = offsets[whose] + numbers * _PIECE, numbers + 1 < n_pieces[whose]
         sizes = np.where(goes_on, _PIECE, offsets[whose + 1] - starts)
-        entering = np.tile(self.start.astype(self.emissions.dtype), (len(starts), 1))
+        entering = np.tile(self._start, (len(starts), 1))
         ahead, through = np.zeros_like(entering), {}
 
-        for part in _longest_first(np.flatnonzero(n_pieces[whose] > 1), sizes):
-            through.update(zip(part.tolist(), self._transfers(*_by_step(symbols, starts[part], sizes[part]))))
+        for part in _longest_first(np.flatnonzero(n_pieces[whose] > 1), sizes, self._grid_symbols):
+            through.update(zip(part.tolist(), self._transfers(*_by_step(symbols, starts[part], sizes[part])[:2])))
         for piece in np.flatnonzero(goes_on).tolist():
             belief = entering[piece] @ through[piece]
             entering[piece + 1] = belief / belief.sum()
@@ -118,16 +157,16 @@ class HiddenMarkov:
             chances = through[piece + 1] @ (ahead[piece + 1] + ~goes_on[piece + 1])
             ahead[piece] = chances / (entering[piece + 1] @ chances)
 
-        for part in _longest_first(np.arange(len(sizes)), sizes):
+        for part in _longest_first(np.arange(len(sizes)), sizes, self._grid_symbols):
             layout = _by_step(symbols, starts[part], sizes[part])
             yield _Grid(whose[part], numbers[part] == 0, entering[part], ahead[part], *layout)
 
     def _transfers(self, symbols: np.ndarray, steps: list[slice]) -> np.ndarray:
         """Per piece and up to a factor, the chance of its symbols and of the state after it, given its first state."""
-        n_states, onward = len(self.start), np.ascontiguousarray(self.moves.T, self.emissions.dtype)
+        n_states, onward = len(self._start), np.ascontiguousarray(self._moves.T)
         products, ended = np.repeat(np.eye(n_states, dtype=onward.dtype)[:, :, None], steps[0].stop, axis=2), []
         for step in steps:
-            fits = self.emissions.take(symbols[step], axis=0).T.copy()
+            fits = self._emissions.take(symbols[step], axis=0).T.copy()
             if fits.shape[1] < products.shape[2]:
                 products, done = np.split(products, [fits.shape[1]], axis=2)
                 ended.append(done.copy())
@@ -137,14 +176,35 @@ class HiddenMarkov:
         return np.concatenate([products, *reversed(ended)], axis=2).T
 
 
-def _longest_first(pieces: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+def _longest_first(pieces: np.ndarray, sizes: np.ndarray, grid_symbols: int) -> Iterator[np.ndarray]:
     """``pieces`` by falling size, in parts that fill a grid each."""
     pieces = pieces[np.argsort(-sizes[pieces])]
-    return (pieces[start:stop] for start, stop in even_cuts(sizes[pieces], _SYMBOLS_AT_ONCE))
+    return (pieces[start:stop] for start, stop in even_cuts(sizes[pieces], grid_symbols))
 
 
-def _by_step(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """The ``symbols`` and ``steps`` of a grid, for pieces of falling ``sizes``."""
-    widths = np.searchsorted(-sizes, -np.arange(sizes[0]))
-    places = np.concatenate([starts[:width] + step for step, width in enumerate(widths.tolist())])
-    return symbols.take(places).astype(np.intp), [slice(*ends) for ends in pairwise(offsets_of(widths).tolist())]
+def _by_step(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, list[slice], np.ndarray]:
+    """The ``symbols``, ``steps`` and ``lasts`` of a grid, for pieces of falling ``sizes``."""
+    numbers = np.arange(sizes[0])
+    widths = np.searchsorted(-sizes, -numbers)
+    edges, equally_wide = offsets_of(widths), np.split(numbers, run_starts(widths)[1:])
+    parts = [symbols.take(steps[:, None] + starts[: widths[steps[0]]]).ravel() for steps in equally_wide]
+    lasts = edges[sizes - 1] + np.arange(len(sizes))
+    return np.concatenate(parts, dtype=np.intp), [slice(*ends) for ends in pairwise(edges.tolist())], lasts
+
+
+def _add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows``, whose width is even, to the row of ``totals`` at its place.
+
+    NumPy does this fast only column by column. Read as complex numbers, two columns go at once, and
+    with few rows at a time the totals that the first pair fetched are still in the cache for the others.
+    The first totals are carried as doubles meanwhile, as they would grow too large to take small terms.
+    """
+    pairs, frequent = np.result_type(totals.dtype, np.complex64), totals[:_FREQUENT_SYMBOLS]
+    columns, carried = list(totals.view(pairs).T), np.zeros(frequent.shape)
+    for start in range(0, len(places), _ADDED_AT_ONCE):
+        carried += frequent
+        frequent.fill(0)
+        part = slice(start, start + _ADDED_AT_ONCE)
+        for column, terms in zip(columns, rows[part].view(pairs).T):
+            np.add.at(column, places[part], terms)
+    frequent += carried

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.arrays import from_bytes, lists, slices, split_words, squeezed, to_bytes
+from docketry.llm.arrays import from_bytes, inverted, lists, slices, split_words, squeezed, to_bytes
 from docketry.llm.baum_welch import Sequences, ShardedChain, baum_welch, symbol_of, unpacked
 from docketry.llm.columns import doc_id, whole_text
 from docketry.llm.frames import freeing_shuffle_files, store
@@ -33,8 +33,9 @@ _SLICE_BYTES = 1 << 22
 # What a document costs a task besides its tokens, which bounds the documents of a block.
 _DOCUMENT_LOAD = 32
 _VOCABULARY = "token string, count bigint, symbol bigint"
-_TOKENIZED = "doc_ids array<bigint>, lengths binary, sequence binary, tokens array<string>, counts array<bigint>"
-_BLOCKS = "block bigint, doc_ids array<bigint>, lengths binary, sequence binary, symbols binary, sums binary"
+_TEXTS = "doc_ids array<bigint>, lengths binary, sequence binary"
+_TOKENIZED = f"{_TEXTS}, tokens array<string>, counts array<bigint>"
+_BLOCKS = f"block bigint, {_TEXTS}, symbols binary, ranks binary, sums binary"
 
 
 @dataclass(frozen=True)
@@ -140,7 +141,7 @@ def _tokenized(docs: DataFrame) -> DataFrame:
         parts, load = [], 0
         for batch in slices(batches, max_bytes=_SLICE_BYTES):
             words, offsets = split_words(batch["text"])
-            parts.append((batch["doc_id"].to_pylist(), np.diff(offsets), words.dictionary_encode()))
+            parts.append((batch["doc_id"].to_pylist(), np.diff(offsets), words))
             load += len(words) + len(batch) * _DOCUMENT_LOAD
             if load >= BLOCK_TOKENS:
                 yield _tokenized_block(*zip(*parts))
@@ -153,7 +154,7 @@ def _tokenized(docs: DataFrame) -> DataFrame:
 
 
 def _tokenized_block(doc_ids: tuple[list], n_words: tuple[np.ndarray], words: tuple[pa.Array]) -> pa.RecordBatch:
-    words, n_words = pa.chunked_array(words).unify_dictionaries().combine_chunks(), np.concatenate(n_words)
+    words, n_words = pa.concat_arrays(words).dictionary_encode(), np.concatenate(n_words)
     tokens = pa.concat_arrays([words.dictionary, pa.array([END])])
     sequence = np.insert(words.indices.to_numpy(), np.cumsum(n_words), len(tokens) - 1)
     whole = np.array([0, len(tokens)])
@@ -184,12 +185,18 @@ def _as_blocks(tokenized: DataFrame, vocabulary: DataFrame, path: str, unlisted_
 def _with_symbols(block: pa.Table, known: pa.Table, unlisted_count: int) -> pa.Table:
     """Also sums per document what needs the tokens themselves: log counts, unknown tokens and those seen once."""
     sequence, offsets = unpacked(block.select(["sequence", "lengths"]).to_pylist()[0])
-    symbols, counts = np.full(sequence.max() + 1, RARE_SYMBOL), np.full(sequence.max() + 1, unlisted_count)
-    places = known["place"].to_numpy()
+    sequence, places = sequence.astype(np.intp), known["place"].to_numpy()
+    frequencies = np.bincount(sequence)
+    symbols, counts = np.full(len(frequencies), RARE_SYMBOL), np.full(len(frequencies), unlisted_count)
     symbols[places], counts[places] = known["symbol"].to_numpy(), known["count"].to_numpy()
-    terms = np.stack([np.log10(counts + 1), counts == 0, counts == 1])
-    sums = [np.add.reduceat(term.take(sequence), offsets[:-1]) for term in terms]
+    terms = [np.log10(counts + 1), counts == 0, counts == 1]
+    sums = [np.add.reduceat(term.take(sequence), offsets[:-1], dtype=float) for term in terms]
     symbols, positions = np.unique(symbols, return_inverse=True)
-    packed = {"sequence": squeezed(positions.astype(np.uint32).take(sequence)), "symbols": to_bytes(symbols)}
-    kept = {name: block[name] for name in ("block", "doc_ids", "lengths")}
-    return pa.table(kept | {name: [value] for name, value in packed.items()} | {"sums": [to_bytes(np.stack(sums))]})
+    ranks = inverted(np.argsort(-np.bincount(positions, frequencies), kind="stable"))
+    packed = {
+        "sequence": [squeezed(ranks.take(positions).take(sequence))],
+        "symbols": [to_bytes(symbols)],
+        "ranks": [squeezed(ranks)],
+        "sums": [to_bytes(np.stack(sums))],
+    }
+    return pa.table({name: block[name] for name in ("block", "doc_ids", "lengths")} | packed)

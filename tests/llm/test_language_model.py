@@ -107,6 +107,23 @@ def test_every_symbol_of_a_long_sequence_is_counted(chain):
     assert chain.expected_counts(*flat([symbols]))[4:].sum(axis=1) == pytest.approx(np.bincount(symbols), rel=1e-4)
 
 
+@pytest.mark.parametrize("unlikely", [1e-2, 1e-5, 1e-12])
+def test_single_precision_stays_in_range_when_every_symbol_contradicts_the_belief(unlikely):
+    lasting = np.full((3, 3), unlikely) + (1 - 3 * unlikely) * np.eye(3)
+    sequences = [np.random.default_rng(length).integers(3, size=length) for length in (1, 2, 9, 500, 9000)]
+    exact, single = (HiddenMarkov(np.ones(3) / 3, lasting, lasting.astype(kind)) for kind in (float, np.float32))
+    counts, likelihoods = zip(*(plain_forward_backward(exact, symbols) for symbols in sequences))
+    assert single.expected_counts(*flat(sequences)) == pytest.approx(sum(counts), rel=1e-3, abs=1e-4)
+    assert single.log10_likelihoods(*flat(sequences)) == pytest.approx(likelihoods, rel=1e-5)
+
+
+def test_single_precision_counts_a_symbol_that_fills_many_grids(chain, monkeypatch):
+    monkeypatch.setattr("docketry.llm.hidden_markov._GRID_BYTES", 1 << 22)
+    single, sequence = HiddenMarkov(chain.start, chain.moves, chain.emissions.astype(np.float32)), np.zeros(500, int)
+    expected = 4000 * plain_forward_backward(chain, sequence)[0]
+    assert single.expected_counts(*flat([sequence] * 4000)) == pytest.approx(expected, rel=1e-4)
+
+
 def test_packing_floats_loses_no_bit():
     bits = np.random.default_rng(0).integers(2**32, size=(500, 7), dtype=np.uint32)
     assert np.array_equal(unpacked_floats(pa.scalar(packed_floats(bits.view(np.float32))), 7).view(np.uint32), bits)
