@@ -19,7 +19,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.arrays import (
@@ -34,8 +34,9 @@ from docketry.llm.arrays import (
     slices,
 )
 from docketry.llm.columns import doc_id, variant, whole_text
-from docketry.llm.frames import store
+from docketry.llm.frames import freeing_shuffle_files, store
 from docketry.operators.keyed import lookup
+from docketry.runtime import LoopStore
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -66,8 +67,10 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, max_bucket_bytes: int
     texts = docs.select(doc_id(), owner, variant(), whole_text().cast("binary").alias("text"))
     gram_lengths = [max(1, round(min_length * share)) for share in (0.32, 0.72, 1.0)]
 
-    copies = _later_copies(texts, min_length)
-    shared = store(_shared_windows(texts, gram_lengths[0], min_length).join(copies, _TEXT, "left_anti"), "shared")
+    copies, windows = _later_copies(texts, min_length), LoopStore("windows")
+    with freeing_shuffle_files(docs.sparkSession):
+        anchored = windows.replace(_anchored_windows(texts, gram_lengths[0], min_length))
+        shared = windows.replace(_shared_windows(anchored).join(copies, _TEXT, "left_anti"))
     pieces = lookup(texts, shared, _TEXT, "inner").mapInArrow(partial(_cut_out, min_length=min_length), _PIECES)
     buckets = _bounded_buckets(pieces, gram_lengths[1:], min_length, max_bucket_bytes)
     earliest = (
@@ -122,36 +125,33 @@ def _later_copies(texts: DataFrame, min_length: int) -> DataFrame:
     return later.select(*_TEXT, F.array(F.struct(F.lit(0).cast("bigint").alias("start"), "count")).alias("shared"))
 
 
-def _shared_windows(texts: DataFrame, gram_length: int, min_length: int) -> DataFrame:
-    """Per text, the runs of windows whose anchor occurs again, in it or in a different text."""
+def _anchored_windows(texts: DataFrame, gram_length: int, min_length: int) -> DataFrame:
+    """Every run of windows that have one ``anchor``, and whether that anchor ``repeats`` within its batch of texts."""
 
     def list_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=_COUNTED_AT_ONCE):
             batch = batch.take(run_starts(batch["variant"].to_numpy()))
             rows, starts, counts, anchors, repeats = _find_pieces(batch["text"], gram_length, min_length)
-            _, firsts, kinds, tallies = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
-            # One piece per anchor reports to its bucket. The others know their answer and go anywhere.
-            routes = anchors + np.arange(1, len(anchors) + 1)
-            routes[firsts] = anchors[firsts]
-            found = {
-                "start": starts,
-                "count": counts,
-                "route": routes,
-                "detour": routes ^ anchors,
-                "repeats": (repeats > 0) | (tallies[kinds] > 1),
-            }
+            _, kinds, tallies = np.unique(anchors, return_inverse=True, return_counts=True)
+            repeats = (repeats > 0) | (tallies[kinds] > 1)
+            found = {"start": starts, "count": counts, "anchor": anchors, "repeats": repeats}
             table = pa.table({name: batch[name].take(rows) for name in _TEXT} | found)
             yield from table.to_batches(_BLOCK_BYTES)
 
-    # Cuts and routes depend on a batch's order. The sort gives a retried task the same, and puts copies together.
-    anchors = texts.sortWithinPartitions("variant", "owner").mapInArrow(
-        list_anchors, f"{_PLACE}, count bigint, route bigint, detour bigint, repeats boolean"
-    )
-    bucket = Window.partitionBy("route")
-    shared = F.max("repeats").over(bucket) | (F.min("variant").over(bucket) != F.max("variant").over(bucket))
-    piece = F.struct("start", "count", F.col("route").bitwiseXOR(F.col("detour")).alias("anchor"))
-    per_text = anchors.withColumn("shared", shared).where("shared").groupBy(*_TEXT)
-    return per_text.agg(F.collect_set(piece).alias("shared"))
+    # The sort puts copies together, the earliest first, so that only this one is read.
+    in_order = texts.sortWithinPartitions("variant", "owner")
+    return in_order.mapInArrow(list_anchors, f"{_PLACE}, count bigint, anchor bigint, repeats boolean")
+
+
+def _shared_windows(anchored: DataFrame) -> DataFrame:
+    """Per text, the runs of windows whose anchor occurs again, in it or in a different text.
+
+    An anchor that is everywhere shrinks to one row per task in the aggregate, and is split in the join.
+    """
+    again = F.max("repeats") | (F.min("variant") != F.max("variant"))
+    anchors = store(anchored.groupBy("anchor").agg(again.alias("again")).where("again").select("anchor"), "anchors")
+    per_text = lookup(anchored, anchors, ["anchor"], "left_semi").groupBy(*_TEXT)
+    return per_text.agg(F.collect_set(F.struct("start", "count", "anchor")).alias("shared"))
 
 
 def _bounded_buckets(pieces: DataFrame, gram_lengths: list[int], min_length: int, max_bytes: int) -> DataFrame:
