@@ -3,7 +3,7 @@
 In a leg every open range advances by the same number of pages. The answers are stored, then handled,
 and only then do the cursors move. So a cursor never passes a page whose documents are still to do,
 and no stored page is asked for again. A leg reads no earlier one: it looks its own cursors up in an
-index of the visited pages.
+index of the visited pages. Its working tables are removed when it ends.
 """
 
 from collections.abc import Callable, Iterable
@@ -19,7 +19,7 @@ from docketry.jobs.ingest import Ingest
 from docketry.operators.chains import LEG_SCHEMA, Pager
 from docketry.operators.keyed import flag_members
 from docketry.operators.pages import of_feeds, token_key
-from docketry.runtime import materialize
+from docketry.runtime import materialize, scratch
 from docketry.sources.folders import Folder
 from docketry.sources.key_index import KeyIndex
 from docketry.sources.page_archive import PageArchive
@@ -94,13 +94,14 @@ class CrawlRun:
                 raise ValueError("A leg must have at least one page.")
             if self.pending().isEmpty():
                 return
-            if not self.legs.has_load(leg):
-                self.legs.append(pager(self.pending(), n_pages), leg)
-            answers = self.legs.read([leg]).drop(LOAD)
-            visited = self._visited(answers, leg)
-            answers = _before_loops(answers, visited) if leg else answers
-            handle(answers, leg)
-            self._cursors.append(self._moved(answers, visited.union(_page_keys(answers))), leg + 1)
+            with scratch(self.legs.spark):
+                if not self.legs.has_load(leg):
+                    self.legs.append(pager(self.pending(), n_pages), leg)
+                answers = self.legs.read([leg]).drop(LOAD)
+                visited = self._visited(answers, leg)
+                answers = _before_loops(answers, visited) if leg else answers
+                handle(answers, leg)
+                self._cursors.append(self._moved(answers, visited.union(_page_keys(answers))), leg + 1)
             # Compacting whenever the legs have doubled rewrites each only twice on average.
             if leg >= FIRST_COMPACTION and leg.bit_count() == 1:
                 self.compact()

@@ -16,7 +16,7 @@ from docketry.operators.manifest import DOCUMENT
 from docketry.operators.pages import of_feeds, summarize_responses
 from docketry.operators.records import FILE_PATH, KIND, RECORD_ID, page_records
 from docketry.operators.triage import decide
-from docketry.runtime import concurrently, materialize
+from docketry.runtime import concurrently, materialize, scratch
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.corpus import Corpus, History, newest_files
 from docketry.sources.decoders import Decoder
@@ -58,10 +58,14 @@ class Ingest:
 
         A run keeps the skip lists that it began with and tries each document once, so its result
         does not depend on how it is cut into loads. Each page is parsed once. Downloads are stored
-        before anything reads them, so no lost executor, replay or rerun asks for them again.
+        before anything reads them, so no lost executor, replay or rerun asks for them again. The load's
+        working tables, which hold its pages and texts a second time, are removed when it ends.
         """
-        if load in self.corpus.finished_loads():
-            return
+        if load not in self.corpus.finished_loads():
+            with scratch(self.corpus.spark):
+                self._write_load(responses, load, first_load)
+
+    def _write_load(self, responses: DataFrame, load: int, first_load: int) -> None:
         corpus = self.corpus
         parsed = materialize(summarize_responses(responses), "pages")
         wanted = of_feeds(parsed, self.feeds)
@@ -125,11 +129,12 @@ def decode_stored(corpus: Corpus, decoders: Mapping[str, Decoder]) -> DataFrame:
     Nothing is downloaded. Returns the new entries of the download log.
     """
     load = corpus.begin_load()
-    waiting = last_attempts(corpus, "status", "record_id", "kind", *PLACE, "record")
-    stored = corpus.current("originals").join(waiting.where("status = 'no_decoder'").drop("status", LOAD), DOCUMENT)
-    attempts = extract(stored.withColumn("logged_at", F.current_timestamp()), decoders)
-    entries = attempts.where(F.col("status") != "no_decoder")
-    record(corpus, new_texts(attempts), entries, load, quarantine=corpus.read("quarantine"))
+    waiting = last_attempts(corpus, "status", "record_id", "kind", *PLACE, "record").where("status = 'no_decoder'")
+    with scratch(corpus.spark):
+        stored = corpus.current("originals").join(waiting.drop("status", LOAD), DOCUMENT)
+        attempts = extract(stored.withColumn("logged_at", F.current_timestamp()), decoders)
+        entries = attempts.where(F.col("status") != "no_decoder")
+        record(corpus, new_texts(attempts), entries, load, quarantine=corpus.read("quarantine"))
     corpus.finish_load(load)
     return corpus.tables["download_log"].read([load]).drop(LOAD)
 

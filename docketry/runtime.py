@@ -53,9 +53,10 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def work_dir(spark: SparkSession, label: str) -> str:
-    """A path on shared storage that nothing has used yet."""
-    parent = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or f"{shared_root(spark)}/docketry"
+def work_dir(spark: SparkSession, label: str, *, lasting: bool = False) -> str:
+    """A path on shared storage that nothing has used yet. A ``lasting`` one outlives any :func:`scratch` block."""
+    block = None if lasting else spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    parent = block or f"{shared_root(spark)}/docketry"
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 

@@ -141,7 +141,8 @@ class Corpus:
     @cached_property
     def _outside(self) -> KeyIndex:
         """The index of the tables that are only inherited. It is not kept, as they may differ in the next run."""
-        return KeyIndex(self.spark, work_dir(self.spark, "inherited"), ["doc_name"], self._document_entries)
+        path = work_dir(self.spark, "inherited", lasting=True)
+        return KeyIndex(self.spark, path, ["doc_name"], self._document_entries)
 
     def _document_entries(self, loads: list[int]) -> DataFrame:
         def rows(name: str) -> DataFrame:

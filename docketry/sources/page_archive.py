@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from docketry.operators.keyed import latest
 from docketry.operators.pages import RECENCY
-from docketry.runtime import materialize
+from docketry.runtime import materialize, scratch
 from docketry.sources.key_index import KeyIndex
 from docketry.sources.store import LOAD, Table
 from docketry.sources.tables import RESPONSE_SCHEMA
@@ -77,7 +77,9 @@ class PageArchive(Table):
         """Write the :func:`page_changes` against the ``earlier`` loads, by default all, as the next or given load."""
         earlier = self.loads() if earlier is None else earlier
         load = max(earlier, default=-1) + 1 if load is None else load
-        if not self.has_load(load):
+        if self.has_load(load):
+            return
+        with scratch(self.spark):
             pages = pages.select(*dict.fromkeys([*_VERSION, *order]))
             pages = materialize(pages, "offered") if earlier else pages
             self.append(page_changes(self._versions.find(pages, earlier), pages, responses, load, order), load)
