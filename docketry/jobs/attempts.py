@@ -77,8 +77,9 @@ def extract(answers: DataFrame, decoders: Mapping[str, Decoder]) -> DataFrame:
 
 def new_texts(attempts: DataFrame) -> DataFrame:
     """The texts of the attempts that succeeded, as rows of the text store."""
-    files = as_text_files(attempts.where(F.col("status") == "ok"), "fetched_at")
-    return files.withColumns({"n_bytes": byte_count("content"), "sha256": F.sha2("content", 256)})
+    files = as_text_files(attempts.where(F.col("status") == "ok"), "fetched_at", "n_words")
+    facts = {"n_bytes": byte_count("content"), "sha256": F.sha2("content", 256), "readable": F.lit(True)}
+    return files.withColumns(facts)
 
 
 def short_record() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions.text import byte_count
+from docketry.operators.volume import with_facts
 from docketry.runtime import concurrently, scratch
 from docketry.sources.corpus import INHERITED_LOAD, Corpus, standing
 
@@ -40,7 +41,8 @@ def compact_corpus(spark: SparkSession, corpus_dir: str) -> DataFrame:
     The current copy of each page, listing, original and text stays, and every row of the ledgers. Rows
     keep the number of their load, so a run that is under way goes on as it would have, and a replayed
     load adds nothing. A load that is still unfinished is left alone, unless later ones have passed it.
-    A compaction may be stopped anywhere and run again. It must be the corpus's only writer meanwhile.
+    Texts that were stored without their measures get them. A compaction may be stopped anywhere and
+    run again. It must be the corpus's only writer meanwhile.
     """
     corpus = Corpus(spark, corpus_dir)
     through = max(corpus.finished_loads(), default=INHERITED_LOAD)
@@ -50,7 +52,7 @@ def compact_corpus(spark: SparkSession, corpus_dir: str) -> DataFrame:
         for load in corpus.hidden_loads(name):
             if load < through:
                 table.discard(load)
-        table.compact(through, partial(standing, name), SNAPSHOT_ORDER[name])
+        table.compact(through, partial(_snapshot_rows, name), SNAPSHOT_ORDER[name])
 
     with scratch(spark):
         concurrently(spark, *[partial(compact, name) for name in SNAPSHOT_ORDER if name != "page_report"])
@@ -59,6 +61,11 @@ def compact_corpus(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return stored_sizes(corpus)
 
 
+def _snapshot_rows(name: str, rows: DataFrame) -> DataFrame:
+    current = standing(name, rows)
+    return with_facts(current) if name == "text_files" else current
+
+
 def stored_sizes(corpus: Corpus) -> DataFrame:
     """Per ``table_name`` and ``source``, the ``n_rows`` and ``n_bytes`` in all files of the table, copies included."""
 

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import paths
-from docketry.functions.text import byte_count
 from docketry.jobs.attempts import download, extract, new_texts, record, short_record
 from docketry.operators.coverage import outdated_texts
 from docketry.operators.downloads import Fetcher
 from docketry.operators.extraction import DEFAULT_DECODERS
 from docketry.operators.keyed import flag_members
 from docketry.operators.manifest import DOCUMENT, with_path
-from docketry.operators.volume import FILE
+from docketry.operators.volume import FILE, with_facts
 from docketry.runtime import materialize
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.corpus import Corpus, newest_files
@@ -52,7 +51,6 @@ def refresh_texts(
     record(corpus, new_texts(attempts), results.dropna(subset="status").withColumns(logged), load)
     corpus.finish_load(load)
 
-    copies = corpus.read("text_files").join(stale, FILE, "left_semi")
-    measures = [byte_count("content").alias("n_bytes"), F.sha2("content", 256).alias("sha256")]
-    stored = newest_files(copies.select(*FILE, "modified_at", *measures, LOAD))
+    copies = with_facts(corpus.read("text_files").join(stale, FILE, "left_semi"))
+    stored = newest_files(copies.select(*FILE, "modified_at", "n_bytes", "sha256", LOAD))
     return results.select(*FILE, "file_path", F.coalesce("skipped", "status").alias("outcome")).join(stored, FILE)

@@ -1,5 +1,7 @@
 """Files, bytes and words of the text store. Texts are measured where they are read, and only numbers move."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,33 @@ FILE = ["source", "file_name"]
 
 
 def measure(text_files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``n_bytes``, ``n_words`` and ``readable``. Invalid UTF-8 has no words."""
+    """Replace ``content`` by ``n_bytes``, ``n_words`` and ``readable``. Invalid UTF-8 has no words.
+
+    Files that were stored with these measures, as those of a corpus are, keep them and are not read.
+    """
+    return _fill_in(text_files, _with_measures).drop("content")
+
+
+def with_facts(text_files: DataFrame) -> DataFrame:
+    """Add the columns of :func:`measure` and the ``sha256`` to the files that lack them, and keep their ``content``."""
+    digest = F.sha2("content", 256)
+    return _fill_in(text_files, lambda files: _with_measures(files).withColumn("sha256", digest))
+
+
+def _fill_in(files: DataFrame, fill: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Only the scan for unmeasured files needs ``content``, and Parquet's null counts let it skip the others."""
+    if "readable" not in files.columns:
+        return fill(files)
+    unmeasured = F.col("readable").isNull()
+    return files.where(~unmeasured).unionByName(fill(files.where(unmeasured)), allowMissingColumns=True)
+
+
+def _with_measures(text_files: DataFrame) -> DataFrame:
     counted = text_files.withColumns(
         {"n_bytes": text.byte_count("content"), "_words": text.word_count(text.utf8_text(F.col("content")))}
     )
     measures = {"n_words": F.zeroifnull("_words"), "readable": F.col("_words").isNotNull()}
-    return counted.withColumns(measures).drop("content", "_words")
+    return counted.withColumns(measures).drop("_words")
 
 
 def describe_files(text_files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docketry.operators import coverage, owners, records
 from docketry.operators.pages import of_feeds
 from docketry.operators.volume import measure
-from docketry.runtime import spread, work_dir
+from docketry.runtime import work_dir
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.data_folder import DataFolder
 from docketry.sources.store import publish
@@ -17,7 +17,7 @@ def document_catalog(
 ) -> DataFrame:
     """Write the catalog of Word documents, each with its record, last download status and text size."""
     data = DataFolder(spark, data_dir)
-    catalog = coverage.catalog(data["manifest"], data["download_log"], measure(spread(data["text_files"])), rules)
+    catalog = coverage.catalog(data["manifest"], data["download_log"], measure(data.text_store()), rules)
     return publish(catalog, out_dir or work_dir(spark, "catalog"), per_source=True)
 
 

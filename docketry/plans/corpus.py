@@ -168,7 +168,7 @@ def format_report(
 def volume_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the files, volume and words of each document feed's texts."""
     data = DataFolder(spark, data_dir)
-    return report_volume(spread(data["text_files"]), data["feeds"], out_dir or work_dir(spark, "volume-report"))
+    return report_volume(data.text_store(), data["feeds"], out_dir or work_dir(spark, "volume-report"))
 
 
 def corpus_build_and_report(

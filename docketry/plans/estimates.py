@@ -7,7 +7,7 @@ from docketry.operators import estimates
 from docketry.operators.pages import of_feeds
 from docketry.operators.triage import pending_downloads
 from docketry.operators.volume import measure
-from docketry.runtime import spread, work_dir
+from docketry.runtime import work_dir
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.data_folder import DataFolder
 from docketry.sources.store import publish
@@ -21,7 +21,7 @@ def approx_distinct_documents(spark: SparkSession, data_dir: str, out_dir: str |
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of each source's text lengths, in words and in bytes."""
-    return estimates.length_quantiles(measure(spread(DataFolder(spark, data_dir)["text_files"])))
+    return estimates.length_quantiles(measure(DataFolder(spark, data_dir).text_store()))
 
 
 def approx_heavy_owners(spark: SparkSession, data_dir: str) -> DataFrame:

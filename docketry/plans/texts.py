@@ -18,7 +18,7 @@ def text_corpus_scan(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def running_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulate bytes and words through each document feed's files, with a progress point every 5,000."""
     data = DataFolder(spark, data_dir)
-    return volume.cumulative_volume(volume.measure(of_feeds(spread(data["text_files"]), data["feeds"])))
+    return volume.cumulative_volume(volume.measure(of_feeds(data.text_store(), data["feeds"])))
 
 
 def volume_without_controls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +30,10 @@ def volume_without_controls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the twenty longest texts of each source, with their share of its words."""
-    return volume.longest_texts(volume.measure(spread(DataFolder(spark, data_dir)["text_files"])))
+    return volume.longest_texts(volume.measure(DataFolder(spark, data_dir).text_store()))
 
 
 def volume_per_term(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give the files, bytes and words of each source per parliamentary term."""
     data = DataFolder(spark, data_dir)
-    return coverage.volume_by_term(volume.measure(spread(data["text_files"])), data["manifest"], rules)
+    return coverage.volume_by_term(volume.measure(data.text_store()), data["manifest"], rules)

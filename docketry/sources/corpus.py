@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions import paths
-from docketry.functions.text import byte_count
 from docketry.operators.keyed import latest, lookup
 from docketry.operators.listings import MANIFEST_STORE_SCHEMA, crawled_copies, manifest_changes, page_id
 from docketry.operators.manifest import PAGE
+from docketry.operators.volume import with_facts
 from docketry.runtime import concurrently, materialize, work_dir
 from docketry.sources.key_index import KeyIndex
 from docketry.sources.page_archive import ARCHIVE_SCHEMA, PageArchive, current_pages
@@ -28,7 +28,7 @@ CORPUS_SCHEMAS = {
         "source string, doc_name string, file_path string, fetched_at timestamp, http_status int, error string, "
         "content binary"
     ),
-    "text_files": f"{SCHEMAS['text_files']}, n_bytes bigint, sha256 string",
+    "text_files": f"{SCHEMAS['text_files']}, n_bytes bigint, sha256 string, n_words bigint, readable boolean",
     "download_log": (
         f"{SCHEMAS['download_log']}, doc_name string, response_id bigint, pos int, n_words bigint, record string"
     ),
@@ -85,7 +85,7 @@ class Corpus:
         """Copy the inherited tables in, once, so that the folder alone holds the whole corpus."""
 
         def copy(name: str, rows: DataFrame) -> None:
-            rows = rows.withColumn("n_bytes", byte_count("content")) if name == "text_files" else rows
+            rows = with_facts(rows) if name == "text_files" else rows
             table = self.tables[name]
             table.append(rows.unionByName(empty_table(self.spark, table.schema), True), INHERITED_LOAD)
 

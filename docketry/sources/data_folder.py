@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from docketry.functions.text import byte_count
+from docketry.runtime import spread
 from docketry.sources.corpus import Corpus
 from docketry.sources.folders import Folder
 from docketry.sources.tables import SCHEMAS, STATE_TABLES, empty_table
@@ -39,6 +40,10 @@ class DataFolder:
         """The texts and ledgers of earlier runs, by table name."""
         return {name: self[name] for name in STATE_TABLES}
 
+    def text_store(self) -> DataFrame:
+        """The text files, ready to be measured: those of a corpus with the measures that it keeps."""
+        return self._corpus.current("text_files").drop("sha256") if self._corpus else spread(self["text_files"])
+
     def text_sizes(self) -> DataFrame:
         """Each text file's ``n_bytes``. A corpus keeps them, so its texts need not be read."""
         if self._corpus:
