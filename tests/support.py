@@ -2,8 +2,11 @@
 
 import io
 import json
+import threading
 import zipfile
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import duckdb
@@ -76,6 +79,40 @@ def fail_to_write(patch, name, from_load=0):
     patch.setattr(Table, "append", failing)
 
 
+@contextmanager
+def losing_shuffle_output(spark):
+    """Make Spark forget one task's output of each shuffle as it is written, as it does when an executor is lost.
+
+    That task runs again while the output of the others stays, so a step that does not repeat itself
+    exactly loses or doubles rows. Fails if the block ends without any loss.
+    """
+    environment = getattr(spark._jvm, "org.apache.spark.SparkEnv").get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    shuffles, ended = tracker.shuffleStatuses(), threading.Event()
+
+    def numbers():
+        return set(map(int, shuffles.keys().mkString(" ").split()))
+
+    def lose(earlier):
+        lost = set()
+        while not ended.wait(0.005):
+            for number in numbers() - earlier - lost:
+                entry = shuffles.get(number)
+                if entry.isDefined() and entry.get().numAvailableMapOutputs() and entry.get().mapStatuses()[0]:
+                    entry.get().removeMapOutput(0, executor)
+                    tracker.incrementEpoch()
+                    lost.add(number)
+        return lost
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose, numbers())
+        try:
+            yield
+        finally:
+            ended.set()
+    assert losses.result()
+
+
 def page(records, next_token=None, source="bills"):
     body = {"odata.metadata": f"{SERVICE}$metadata#{source}", "value": records}
     return json.dumps(body | ({} if next_token is None else {"odata.nextLink": f"{source}?$skiptoken={next_token}"}))
