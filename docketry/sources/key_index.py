@@ -3,6 +3,8 @@
 An index is a narrow copy of a table's rows as bucketed Parquet, sorted by the hash of their key. The
 keys that a load asks for go to the buckets, so the stored side of the join has no exchange. A few keys
 become a filter instead, by which Spark skips the buckets and row groups that cannot hold them.
+Buckets are counted by the size of the data, not of the cluster. Only a part that is smaller than
+the keys asked for is moved, since its few buckets would otherwise have to take them all.
 
 Parts of similar size are merged as loads are added, so their number grows only with the logarithm of
 the table's size. An index holds nothing of its own: it catches up with its table whenever it is used.
@@ -21,6 +23,8 @@ from docketry.sources.folders import Folder
 from docketry.sources.tables import ddl
 
 BUCKET_BYTES = 32 * 1024 * 1024
+# About what an entry takes in Parquet, to size the buckets for those that are not written yet.
+ENTRY_BYTES = 64
 # Up to this size, writing a part again costs less than opening another one at every lookup.
 SMALL_PART_BYTES = 8 * 1024 * 1024
 MAX_FILTER_KEYS = 1000
@@ -52,6 +56,8 @@ class KeyIndex:
         slots = materialize(self._slotted(wanted).select(_SLOT).distinct(), "keys")
         few = [str(slot) for (slot,) in slots.head(MAX_FILTER_KEYS + 1)]
         if len(few) > MAX_FILTER_KEYS:
+            n_tasks = _buckets_for(slots.count())
+            parts = [part if len(part.inputFiles()) >= n_tasks else part.repartition(n_tasks, _SLOT) for part in parts]
             found = [part.join(slots, _SLOT, "left_semi") for part in parts]
         else:
             found = [part.where(f"{_SLOT} IN ({', '.join(few) or 'NULL'})") for part in parts]
@@ -66,9 +72,9 @@ class KeyIndex:
         sizes = [folder.size(part) for part in parts]
         while parts and sizes[0] > max(SMALL_PART_BYTES, sum(sizes[1:])):
             del parts[0], sizes[0]
-        merged = [self._read(f"{folder.path}/{part}") for part in parts]
-        entries = reduce(DataFrame.unionByName, merged, self._slotted(self._entries(loads)))
-        n_buckets = max(self._spark.sparkContext.defaultParallelism, math.ceil(sum(sizes) / BUCKET_BYTES))
+        merged, added = [self._read(f"{folder.path}/{part}") for part in parts], self._entries(loads)
+        entries = reduce(DataFrame.unionByName, merged, self._slotted(added))
+        n_buckets = _buckets_for(added.count(), sum(sizes))
         folder.create_once(f"part={folder.next_number('part')}", partial(write_bucketed, entries, _SLOT, n_buckets))
         for load in loads:
             folder.create(f"covers={load}")
@@ -81,3 +87,7 @@ class KeyIndex:
     @cached_property
     def _schema(self) -> str:
         return ddl(self._slotted(self._entries([])))
+
+
+def _buckets_for(n_entries: int, stored_bytes: int = 0) -> int:
+    return max(math.ceil((n_entries * ENTRY_BYTES + stored_bytes) / BUCKET_BYTES), 1)

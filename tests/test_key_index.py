@@ -48,7 +48,24 @@ def written_plans(monkeypatch):
     return written
 
 
-def test_many_keys_go_to_the_buckets_and_few_prune_them(spark, tmp_path, configure):
+@pytest.fixture
+def small_buckets(monkeypatch):
+    """Makes a bucket hold a thousand entries."""
+    monkeypatch.setattr(key_index, "BUCKET_BYTES", 1000 * key_index.ENTRY_BYTES)
+
+
+@pytest.mark.parametrize(("n_entries", "n_files"), [(900, 1), (20_000, 20)])
+def test_buckets_follow_the_entries_and_many_keys_are_spread_over_a_small_part(
+    spark, tmp_path, configure, small_buckets, n_entries, n_files
+):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = index_of_numbers(spark, tmp_path, n_entries).find(spark.range(12_000), [0])
+    assert bag(found) == {(number, 0): 1 for number in range(min(n_entries, 12_000))}
+    assert len(list(tmp_path.glob("*/part=0/*/*.parquet"))) == n_files
+    assert found.rdd.getNumPartitions() == max(n_files, 12)
+
+
+def test_many_keys_go_to_the_buckets_and_few_prune_them(spark, tmp_path, configure, small_buckets):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     index = index_of_numbers(spark, tmp_path, 5000)
     many = index.find(spark.range(0, 20_000, 3).union(spark.range(9000).selectExpr("0")), [0, 1])
