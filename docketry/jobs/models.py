@@ -40,15 +40,47 @@ def _having_role(rows: DataFrame, role: str) -> DataFrame:
     return rows.where(F.col("role") == role)
 
 
-def _term_cues() -> Column:
-    """What a record shares with others of its term: its owner, its page, and when it was last updated."""
+def _term_cues() -> tuple[Column, Column, Column]:
+    """What a record shares with others of its term: its owner, its page, and the periods of its last update."""
 
     def cue(name: str, *parts: Column | str) -> Column:
         return F.when(F.isnotnull(parts[-1]), F.xxhash64(F.lit(name), *parts))
 
     day = F.unix_seconds("updated_at") / DAY_SECONDS
     periods = [cue(f"{days} days", F.floor(day / days)) for days in (7, 60, 365)]
-    return F.array_compact(F.array(cue("owner", "source", "owner_id"), cue("page", *PAGE), *periods))
+    return cue("owner", "source", "owner_id"), cue("page", *PAGE), F.array(*periods)
+
+
+def _pooled_votes(times: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each list of ``periods``, the sum of their votes as the map ``by_time``, and a list of its ``favourite``."""
+    votes = lookup(times.distinct().withColumn("cue", F.explode("periods")), weights, ["cue"], "inner")
+    sums = votes.select("periods", F.inline("votes")).groupBy("periods", "term").agg(F.sum("weight").alias("weight"))
+    return sums.groupBy("periods").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("by_time"),
+        F.array(F.max(F.struct("weight", "term"))["term"]).alias("favourite"),
+    )
+
+
+def _with_vote(records: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add ``voted``: the term that a record's cues weigh most, the later of equal ones, or null if none is known.
+
+    The votes are summed inside the record's row, so no task keeps a sum for each record and term.
+    Periods vote for nearly every term, but many records share them, so their votes are pooled first.
+    """
+    owner, page, periods = _term_cues()
+    rows, ballots = records, weights.select("cue", F.map_from_entries("votes").alias("votes"))
+    for name, cue in (("by_page", page), ("by_owner", owner)):
+        rows = lookup(rows.withColumn("cue", cue), ballots, ["cue"]).drop("cue").withColumnRenamed("votes", name)
+    pooled = materialize(_pooled_votes(records.select(periods.alias("periods")), weights), "periods")
+    rows = lookup(rows.withColumn("periods", periods), pooled, ["periods"])
+
+    def scored(term: Column) -> Column:
+        score = sum(F.zeroifnull(F.try_element_at(name, term)) for name in ("by_page", "by_owner", "by_time"))
+        return F.struct(score.alias("score"), term.alias("term"))
+
+    # Weights are positive, so a term that neither page nor owner votes for cannot beat the periods' favourite.
+    candidates = F.flatten(F.array_compact(F.array(F.map_keys("by_page"), F.map_keys("by_owner"), "favourite")))
+    return rows.select(*records.columns, F.array_max(F.transform(candidates, scored))["term"].alias("voted"))
 
 
 def impute_terms(manifest: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -62,7 +94,9 @@ def impute_terms(manifest: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
     records = materialize(latest(rows, RECORD, ARCHIVE_ORDER).withColumn("role", _role("own_term")), "records")
     train = _having_role(records, "train")
 
-    sightings = train.select("own_term", F.explode(_term_cues()).alias("cue")).groupBy("cue", "own_term").count()
+    owner, page, periods = _term_cues()
+    cues = F.explode(F.concat(F.array(owner, page), periods)).alias("cue")
+    sightings = train.select("own_term", cues).dropna(subset="cue").groupBy("cue", "own_term").count()
     # Whole-number weights add up to the same score in any order.
     weight = (F.log1p(F.col("count") / CUE_SMOOTHING) * 1000).cast("int").alias("weight")
     vote = F.struct(F.col("own_term").alias("term"), weight)
@@ -73,19 +107,8 @@ def impute_terms(manifest: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
         lambda: publish(train.agg(F.mode("own_term", True).alias("term")), f"{out_dir}/model/commonest_term"),
     )
 
-    # A record's few cues are brought together first, so its many votes are summed without a shuffle.
-    # The highest score wins, and of equal scores the later term.
-    winners = (
-        lookup(records.select(*RECORD, F.explode(_term_cues()).alias("cue")), weights, ["cue"])
-        .repartition(*RECORD)
-        .select(*RECORD, F.inline("votes"))
-        .groupBy(*RECORD, "term")
-        .agg(F.sum("weight").alias("score"))
-        .groupBy(*RECORD)
-        .agg(F.max_by("term", F.shiftleft("score", 32) + F.col("term")).alias("voted"))
-    )
-    predicted_term = F.coalesce("voted", F.lit(prior.first()["term"]).cast("int"))
-    predicted = records.join(winners, RECORD, "left").withColumn("predicted_term", predicted_term)
+    predicted_term = F.coalesce("voted", F.lit(prior.first()["term"]).cast("int")).alias("predicted_term")
+    predicted = _with_vote(records, weights).select(*RECORD, "page_id", "role", "own_term", predicted_term)
     predicted = materialize(predicted, "terms")
 
     page_guesses = train.groupBy(*PAGE).agg(F.min_by("own_term", "pos").alias("guess"))

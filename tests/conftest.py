@@ -2,6 +2,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from docketry.runtime import build_session
 from tests.odd_tables import odd_tables
@@ -60,6 +61,14 @@ def scattered(configure):
     )
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The DataFrames that are written as Parquet from now on."""
+    written, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(self._df) or parquet(self, path))
+    return written
+
+
 @pytest.fixture(scope="session", params=["sample", "odd", "empty"])
 def any_data_dir(request, spark, tmp_path_factory):
     """The sample tables, then tables of edge cases, then tables without rows."""

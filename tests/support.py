@@ -56,6 +56,21 @@ def bag(rows, *columns):
     return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
 
 
+def plan_steps(rows):
+    """The steps of a DataFrame's physical plan, for which adaptive execution must be off."""
+    waiting = [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        yield (step := waiting.pop())
+        waiting += [step.children().apply(number) for number in range(step.children().size())]
+
+
+def largest_metric(rows, name):
+    """Compute ``rows``, and give the greatest value that one of the :func:`plan_steps` has for a metric."""
+    rows.collect()
+    metrics = [step.metrics() for step in plan_steps(rows)]
+    return max(found.apply(name).value() for found in metrics if found.contains(name))
+
+
 def assert_matches_sql(result, sql, data_dir):
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -4,7 +4,6 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from docketry.jobs.attempts import in_legs
@@ -40,14 +39,6 @@ def index_of_numbers(spark, path, per_load):
     return KeyIndex(spark, f"{path}/it's an index", ["id"], entries)
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The DataFrames that are written as Parquet from now on."""
-    written, parquet = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(self._df) or parquet(self, path))
-    return written
-
-
 @pytest.fixture
 def small_buckets(monkeypatch):
     """Makes a bucket hold a thousand entries."""
