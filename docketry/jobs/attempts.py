@@ -14,7 +14,7 @@ from docketry.operators.keyed import latest
 from docketry.operators.manifest import DOCUMENT
 from docketry.operators.records import FILE_PATH, KIND, RECORD_ID
 from docketry.operators.triage import exclude_quarantined
-from docketry.runtime import concurrently, materialize, work_dir
+from docketry.runtime import concurrently, materialize, small_arrow_batches, work_dir
 from docketry.sources.corpus import INHERITED_LOAD, Corpus
 from docketry.sources.decoders import Decoder
 from docketry.sources.folders import Folder
@@ -72,7 +72,8 @@ def in_legs(requests: DataFrame, per_leg: int) -> Iterator[DataFrame]:
 def extract(answers: DataFrame, decoders: Mapping[str, Decoder]) -> DataFrame:
     """Store each answer's ``status``, ``text`` and ``n_words``, without its bytes."""
     extracted = extract_text(answers, decoders).withColumn("n_words", word_count(F.col("text")))
-    return materialize(extracted.drop("content"), "attempts")
+    with small_arrow_batches(answers.sparkSession):
+        return materialize(extracted.drop("content"), "attempts")
 
 
 def new_texts(attempts: DataFrame) -> DataFrame:

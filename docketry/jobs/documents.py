@@ -20,7 +20,7 @@ from docketry.operators.keyed import latest
 from docketry.operators.manifest import DOCUMENT
 from docketry.operators.owners import annotate_texts
 from docketry.operators.volume import FILE, decoded_texts, describe_files
-from docketry.runtime import concurrently, materialize
+from docketry.runtime import concurrently, materialize, small_arrow_batches
 from docketry.settings import DEFAULT_RULES, Rules
 from docketry.sources.decoders import Decoder
 from docketry.sources.loose_files import export_originals, export_texts, read_files
@@ -42,7 +42,8 @@ def extract_delivered(downloads: DataFrame, decoders: Mapping[str, Decoder], out
     """Decode every delivered file that has one of the decoders' extensions, and write the ``texts``."""
     wanted = downloads.where(delivered() & F.col("file_path").contains(".") & has_decoder(decoders))
     extracted = extract_text(wanted.withColumn("signature", signature(F.col("content"))), decoders)
-    results = materialize(extracted.drop("content").withColumn("n_words", word_count(F.col("text"))), "extracted")
+    with small_arrow_batches(downloads.sparkSession):
+        results = materialize(extracted.drop("content").withColumn("n_words", word_count(F.col("text"))), "extracted")
     publish(results.where(F.col("status") == "ok").drop("status", "error"), f"{out_dir}/texts", per_source=True)
     return results
 
@@ -55,7 +56,8 @@ def route_downloads(
     # Bytes that no decoder is offered go straight from the input to their table, and are written only once.
     turned_down = has_decoder(decoders) & (F.col("status") == "no_decoder")
     routes = {"destination": destination(), "content": F.when(turned_down, F.col("content"))}
-    judged = materialize(extract_text(downloads, decoders).withColumns(routes), "judged")
+    with small_arrow_batches(downloads.sparkSession):
+        judged = materialize(extract_text(downloads, decoders).withColumns(routes), "judged")
     not_offered = downloads.where(delivered() & ~has_decoder(decoders))
     undecoded = not_offered.union(judged.where(turned_down).select(*downloads.columns))
 

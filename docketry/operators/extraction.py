@@ -1,6 +1,6 @@
 """From downloaded bytes to text. A document that fails becomes a row with a status, never an exception."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from docketry.functions import paths, text
 from docketry.operators.downloads import delivered
 from docketry.operators.keyed import latest
-from docketry.runtime import compute_once
+from docketry.runtime import ARROW_BATCH_BYTES, compute_once
 from docketry.sources.binary_word import decode_binary_word
 from docketry.sources.decoders import CorruptDocument, Decoder, LegacyDecoder, UnsupportedDocument, decode_docx
 
@@ -37,6 +37,20 @@ def _decode(decoder: Decoder, content: bytes | None) -> dict:
         return {"failure": "error", "message": f"{type(error).__name__}: {error}"}
 
 
+def _decode_batch(decoders: Mapping[str, Decoder], formats: pa.Array, contents: pa.Array) -> Iterator[pa.Array]:
+    """The result for each file, flushed by size, since a small file can unpack to a long text."""
+    pending, size = [], 0
+    for name, content in zip(formats.to_pylist(), contents):
+        result = _decode(decoders[name], content.as_py()) if name else {}
+        pending.append(result)
+        size += len(result.get("body", b"")) + sum(map(len, result.get("boxes", ())))
+        if size >= ARROW_BATCH_BYTES:
+            yield pa.array(pending, _DECODED)
+            pending, size = [], 0
+    if pending:
+        yield pa.array(pending, _DECODED)
+
+
 def _decoder_key() -> Column:
     return F.lower(paths.extension("file_path"))
 
@@ -50,13 +64,13 @@ def extract_text(downloads: DataFrame, decoders: Mapping[str, Decoder] = DEFAULT
     """Give each fetched row a ``status`` and, if that is ``ok``, its ``text`` and ``n_boxes``.
 
     The other statuses are ``error``, ``http_error``, ``no_decoder``, ``corrupt`` and ``blank``.
-    Only bytes that have a decoder are sent to Python.
+    Only bytes that have a decoder are sent to Python. Compute the result under :func:`small_arrow_batches`.
     """
 
     @F.arrow_udf("body string, boxes array<string>, failure string, message string")
-    def decode(formats: pa.Array, contents: pa.Array) -> pa.Array:
-        files = zip(formats.to_pylist(), contents)
-        return pa.array([_decode(decoders[name], content.as_py()) if name else {} for name, content in files], _DECODED)
+    def decode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for formats, contents in batches:
+            yield from _decode_batch(decoders, formats, contents)
 
     file_format, readable = _decoder_key(), delivered() & has_decoder(decoders)
     # Marked non-deterministic so that a later filter cannot make Spark decode a file twice.

@@ -23,6 +23,9 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+ARROW_BATCH_BYTES = 4 * 1024 * 1024
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SCRATCH_PROPERTY = "docketry.scratch"
 
 
@@ -41,6 +44,22 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return session
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Have a block's actions send Python ``ARROW_BATCH_BYTES`` at a time, unless the session has a limit of its own.
+
+    Whole files fill Spark's default of 64 MiB, and every worker holds a batch several times over.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_LIMIT, ARROW_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_LIMIT)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -1,9 +1,14 @@
 """Decoding. The documents are made up, and the broken ones are broken on purpose."""
 
 import sys
+import tracemalloc
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from docketry.functions.text import MEBIBYTE
+from docketry.jobs.attempts import extract
 from docketry.jobs.documents import route_downloads, store_originals
 from docketry.plans.documents import legacy_doc_extraction
 from docketry.sources.decoders import CommandDecoder, CorruptDocument, decode_docx
@@ -87,6 +92,27 @@ def test_legacy_files_go_to_the_callers_decoder(spark, tmp_path):
     assert bag(legacy_doc_extraction(spark, data_dir).where("fetch_id < 2"), "status") == {("no_decoder",): 2}
 
 
+@pytest.mark.parametrize(("file_bytes", "text_bytes"), [(MEBIBYTE, 1), (1, MEBIBYTE)])
+def test_a_worker_holds_only_a_few_files_and_texts_at_once(spark, file_bytes, text_bytes):
+    def decoder(content):
+        # Arrow imports pandas when it first builds an array, which is not to be counted.
+        pa.array([1])
+        tracemalloc.start()
+        held, _ = tracemalloc.get_traced_memory()
+        if content.startswith(b"99"):
+            tracemalloc.stop()
+        return f"{held} {content[:2].decode()} {'x' * text_bytes}", []
+
+    answers = spark.range(0, 100, 1, 1).selectExpr(
+        "id", "'a.doc' AS file_path", "200 AS http_status", "'' AS error", f"binary(id || space({file_bytes})) content"
+    )
+    settings, words = spark.conf.getAll, F.split("text", " +")
+    results = extract(answers, {"doc": decoder}).select("id", words[1], F.length(words[2]), words[0]).collect()
+    assert sorted(row[:3] for row in results) == [(n, str(n), text_bytes) for n in range(100)]
+    assert max(int(row[3]) for row in results) < 20 * MEBIBYTE
+    assert spark.conf.getAll == settings
+
+
 def test_each_status_reaches_its_table(spark, tmp_path):
     answers = [
         answer(1, "ok.docx", docx(paragraph("old"))),
