@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docketry.operators.keyed import latest
 from docketry.operators.listings import MANIFEST_STORE_SCHEMA, current_manifest, manifest_changes
-from docketry.operators.manifest import ARCHIVE_ORDER, RECORD
+from docketry.operators.manifest import ARCHIVE_ORDER, RECORD, distinct_rows
 from docketry.operators.pages import RECENCY, valid_pages
 from docketry.operators.records import DOCUMENT_FIELDS, typed_records
 from docketry.sources.store import LOAD, Table
@@ -19,7 +19,8 @@ CURRENT_VALUES = ["title", "file_path", "updated_at"]
 def manifest_store(manifest: DataFrame, out_dir: str) -> Table:
     """The stored manifest under ``out_dir``, started from ``manifest`` if it is new."""
     store = Table(manifest.sparkSession, f"{out_dir}/manifest", MANIFEST_STORE_SCHEMA, per_source=True)
-    store.seed(manifest.distinct().withColumn("response_id", F.lit(None).cast("bigint")))
+    if not store.has_load(0):
+        store.seed(distinct_rows(manifest).withColumn("response_id", F.lit(None).cast("bigint")))
     return store
 
 

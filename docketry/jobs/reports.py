@@ -43,13 +43,15 @@ def report_backlog(spark: SparkSession, corpus_dir: str, out_dir: str, rules: Ru
     Writes the ``backlog`` per source and term, which it returns, ``retry_queue`` and ``record_counts``.
     """
     data = DataFolder(spark, corpus_dir)
-    manifest, state = data["manifest"], data.state()
+    (manifest, copies), state = data.stored_manifest(rules), data.state()
 
     def backlog() -> DataFrame:
         retries = publish(pending_retries(**state), f"{out_dir}/retry_queue")
-        return publish(backlog_per_term(of_feeds(manifest, data["feeds"]), state, retries, rules), f"{out_dir}/backlog")
+        per_term = backlog_per_term(of_feeds(manifest, data["feeds"]), state, retries, rules, copies)
+        return publish(per_term, f"{out_dir}/backlog")
 
-    return concurrently(spark, backlog, lambda: publish(count_records(manifest, rules), f"{out_dir}/record_counts"))[0]
+    counts = count_records(manifest, rules, copies)
+    return concurrently(spark, backlog, lambda: publish(counts, f"{out_dir}/record_counts"))[0]
 
 
 def report_formats(pages: DataFrame, feeds: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -52,9 +52,12 @@ def catalog(
     )
 
 
-def _listed_documents(manifest: DataFrame, text_files: DataFrame, quarantine: DataFrame, rules: Rules) -> DataFrame:
+def _listed_documents(
+    manifest: DataFrame, text_files: DataFrame, quarantine: DataFrame, rules: Rules, copies: DataFrame | None = None
+) -> DataFrame:
     """Each listed Word document, once per term, and its ``state``: ``extracted``, ``quarantined`` or ``pending``."""
-    documents = with_page_term(word_documents(manifest, rules), manifest, rules).select(*DOCUMENT, "term").distinct()
+    listings = with_page_term(word_documents(manifest, rules), manifest, rules, copies)
+    documents = listings.select(*DOCUMENT, "term").distinct()
     documents = flag_members(documents, stored_texts(text_files), "extracted")
     documents = flag_members(documents, quarantine.select("doc_name"), "quarantined")
     state = F.when(F.col("extracted"), "extracted").when(F.col("quarantined"), "quarantined").otherwise("pending")
@@ -75,10 +78,17 @@ def coverage_per_term(
 
 
 def backlog_per_term(
-    manifest: DataFrame, state: Mapping[str, DataFrame], retries: DataFrame, rules: Rules = DEFAULT_RULES
+    manifest: DataFrame,
+    state: Mapping[str, DataFrame],
+    retries: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
-    """The counts of :func:`coverage_per_term`, with pending documents split by what they wait for."""
-    documents = _listed_documents(manifest, state["text_files"], state["quarantine"], rules)
+    """The counts of :func:`coverage_per_term`, with pending documents split by what they wait for.
+
+    ``copies`` is as for :func:`with_page_term`.
+    """
+    documents = _listed_documents(manifest, state["text_files"], state["quarantine"], rules, copies)
     documents = flag_members(documents, undecoded_names(state["download_log"]), "undecoded")
     documents = flag_members(documents, retries.select(*DOCUMENT), "failed")
     reason = F.when(F.col("undecoded"), "awaiting_decoder").when(F.col("failed"), "retry").otherwise("other")

@@ -11,8 +11,10 @@ from docketry.operators.keyed import lookup
 from docketry.operators.ordered import number_runs, running_totals, with_next_run
 from docketry.runtime import materialize
 from docketry.settings import DEFAULT_RULES, UNKNOWN_TERM, Rules
+from docketry.sources.store import LOAD
 
 PAGE = ["source", "page_id"]
+PAGE_COPY = [*PAGE, LOAD]
 RECORD = ["source", "record_id"]
 DOCUMENT = ["source", "doc_name"]
 FORMAT_GROUP = ["source", "term", "file_format"]
@@ -36,19 +38,47 @@ def word_documents(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return with_path(records).where(paths.is_word_path("file_path", rules))
 
 
-def with_page_term(rows: DataFrame, manifest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def distinct_rows(manifest: DataFrame) -> DataFrame:
+    """``manifest`` without exact repeats, which can only be on pages where a position repeats.
+
+    Those pages are found on keys and stored, so Spark knows how few they are and need not shuffle the others.
+    """
+    rows = manifest.withColumn("_page", F.xxhash64(*PAGE))
+    # With one bit per position, a task reduces 64 rows of a page to one.
+    n_positions = F.zeroifnull(F.bit_count(F.bit_or(F.expr("shiftleft(1L, pmod(pos, 64))"))))
+    stretches = rows.groupBy("_page", F.shiftright("pos", 6)).agg((F.count("*") > n_positions).alias("repeats"))
+    repeating = materialize(stretches.where("repeats").select("_page"), "repeating")
+    thinned = rows.join(repeating, "_page", "left_semi").distinct()
+    return rows.join(repeating, "_page", "left_anti").unionByName(thinned).select(*manifest.columns)
+
+
+def page_summaries(manifest: DataFrame, rules: Rules = DEFAULT_RULES, keys: Sequence[str] = PAGE) -> DataFrame:
+    """Per page, the first ``term`` that a path on it shows, its ``n_rows``, and the ``n_rejected`` without a path."""
+    term = F.col("term")
+    per_page = manifest.withColumn("term", paths.own_term(F.col("file_path"), rules)).groupBy(*keys)
+    return per_page.agg(
+        F.min_by(term, F.when(term.isNotNull(), F.col("pos"))).alias("term"),
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("file_path").isNull()).alias("n_rejected"),
+    )
+
+
+def with_page_term(
+    rows: DataFrame, manifest: DataFrame, rules: Rules = DEFAULT_RULES, copies: DataFrame | None = None
+) -> DataFrame:
     """Add ``term``: the first term that a path on the row's page of ``manifest`` shows, else -1.
 
     The terms are reduced to one row per page and looked up, so ``rows`` may be filtered or
     aggregated first, and no page has to fit in one task.
+
+    For a manifest that holds pages in several loads, ``copies`` gives the :func:`page_summaries` of
+    each ``PAGE_COPY`` that counts. The same lookup then leaves out the rows of the others.
     """
-    term = F.col("term")
-    terms = (
-        manifest.select(*PAGE, "pos", paths.own_term(F.col("file_path"), rules).alias("term"))
-        .groupBy(*PAGE)
-        .agg(F.min_by(term, F.when(term.isNotNull(), F.col("pos"))).alias("term"))
-    )
-    return lookup(rows, terms, PAGE).fillna(UNKNOWN_TERM, ["term"])
+    if copies is None:
+        found = lookup(rows, page_summaries(manifest, rules).select(*PAGE, "term"), PAGE)
+    else:
+        found = lookup(rows, copies.select(*PAGE_COPY, "term"), PAGE_COPY, "inner")
+    return found.fillna(UNKNOWN_TERM, ["term"])
 
 
 def enrich(manifest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -66,17 +96,17 @@ def first_copies(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _digested(manifest: DataFrame, rules: Rules) -> DataFrame:
+def _digested(manifest: DataFrame, rules: Rules, copies: DataFrame | None = None) -> DataFrame:
     """Terms and format of each row with a path, and a SHA-256 ``digest`` that stands for its record in shuffles."""
     # JSON would cut a time to milliseconds.
     values = [F.unix_micros(name) if name == "updated_at" else name for name in RECORD_VALUES]
     narrow = with_path(manifest).select(
-        *PAGE,
+        *(PAGE if copies is None else PAGE_COPY),
         paths.file_format("file_path").alias("file_format"),
         F.coalesce(paths.own_term(F.col("file_path"), rules), F.lit(UNKNOWN_TERM)).alias("record_term"),
         F.unhex(F.sha2(F.to_json(F.struct("record_id", *values)), 256)).alias("digest"),
     )
-    return with_page_term(narrow, manifest, rules)
+    return with_page_term(narrow, manifest, rules, copies)
 
 
 def count_formats(manifest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -85,13 +115,15 @@ def count_formats(manifest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return records.groupBy(*FORMAT_GROUP).agg(F.count_distinct("digest").alias("n_files"))
 
 
-def count_records(manifest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Pages, rows, rows without a path and distinct records per source, beside the totals of all sources."""
-    distinct = _digested(manifest, rules).groupBy("source")
-    counts = manifest.groupBy("source").agg(
-        F.count_distinct("page_id").alias("n_pages"),
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("file_path").isNull()).alias("n_rejected"),
+def count_records(manifest: DataFrame, rules: Rules = DEFAULT_RULES, copies: DataFrame | None = None) -> DataFrame:
+    """Pages, rows, rows without a path and distinct records per source, beside the totals of all sources.
+
+    ``copies`` is as for :func:`with_page_term`.
+    """
+    distinct = _digested(manifest, rules, copies).groupBy("source")
+    pages = page_summaries(manifest, rules) if copies is None else copies
+    counts = pages.groupBy("source").agg(
+        F.count("page_id").alias("n_pages"), *[F.sum(name).alias(name) for name in ("n_rows", "n_rejected")]
     )
     counts = counts.join(distinct.agg(F.count_distinct("term", "digest").alias("n_distinct")), "source", "left")
     one_row_per_source = Window.partitionBy()

@@ -17,6 +17,7 @@ from docketry.jobs.refresh import refresh_texts
 from docketry.jobs.reports import archive_as_json_lines, report_archive_folder, report_backlog, report_volume
 from docketry.operators.chains import recorded_pager
 from docketry.operators.downloads import as_deliveries, recorded_fetcher
+from docketry.operators.manifest import distinct_rows
 from docketry.operators.ordered import instalments
 from docketry.operators.owners import owner_table
 from docketry.operators.pages import of_feeds
@@ -85,7 +86,7 @@ def crawled_corpus_report(
     """Ingest the crawl into a corpus that adopts the earlier tables, and tell from it what is done and what waits."""
     data = DataFolder(spark, data_dir)
     out_dir = out_dir or work_dir(spark, "backlog")
-    corpus = Corpus(spark, f"{out_dir}/corpus", data.state() | {"manifest": data["manifest"].distinct()})
+    corpus = Corpus(spark, f"{out_dir}/corpus", data.state() | {"manifest": distinct_rows(data["manifest"])})
     corpus.adopt()
     Ingest(corpus, data["feeds"], recorded_fetcher(data["file_responses"]), rules).run(data["feed_responses"])
     return report_backlog(spark, f"{out_dir}/corpus", f"{out_dir}/reports", rules)

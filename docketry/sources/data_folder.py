@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from docketry.functions.text import byte_count
-from docketry.runtime import spread
-from docketry.sources.corpus import Corpus
+from docketry.operators.manifest import PAGE_COPY, page_summaries
+from docketry.runtime import materialize, spread
+from docketry.settings import DEFAULT_RULES, Rules
+from docketry.sources.corpus import Corpus, standing
 from docketry.sources.folders import Folder
 from docketry.sources.tables import SCHEMAS, STATE_TABLES, empty_table
 
@@ -40,6 +42,17 @@ class DataFolder:
         """The texts and ledgers of earlier runs, by table name."""
         return {name: self[name] for name in STATE_TABLES}
 
+    def stored_manifest(self, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame | None]:
+        """The manifest's rows as they lie and, for a corpus, the summaries of the copies of pages that still count.
+
+        Replaced rows are still there, so that a reader can narrow the rows before the join that drops those.
+        """
+        if not self._corpus:
+            return self["manifest"], None
+        stored = self._corpus.read("manifest")
+        rows, newest = stored.dropna(subset="pos"), standing("manifest", stored.select(*PAGE_COPY).distinct())
+        return rows, materialize(page_summaries(rows, rules, PAGE_COPY).join(newest, PAGE_COPY, "left_semi"), "copies")
+
     def text_store(self) -> DataFrame:
         """The text files, ready to be measured: those of a corpus with the measures that it keeps."""
         return self._corpus.current("text_files").drop("sha256") if self._corpus else spread(self["text_files"])
