@@ -12,6 +12,7 @@ from docketry.jobs.attempts import download, extract, last_attempts, new_texts,
 from docketry.operators.downloads import Fetcher, as_downloads, summarize_attempts
 from docketry.operators.extraction import DEFAULT_DECODERS
 from docketry.operators.keyed import earliest, latest
+from docketry.operators.listings import with_listings
 from docketry.operators.manifest import DOCUMENT
 from docketry.operators.pages import of_feeds, summarize_responses
 from docketry.operators.records import FILE_PATH, KIND, RECORD_ID, page_records
@@ -57,7 +58,7 @@ class Ingest:
         """Write one load of the run that began with ``first_load``, or finish it if it was cut short.
 
         A run keeps the skip lists that it began with and tries each document once, so its result
-        does not depend on how it is cut into loads. Each page is parsed once. Downloads are stored
+        does not depend on how it is cut into loads. Each page and record is parsed once. Downloads are stored
         before anything reads them, so no lost executor, replay or rerun asks for them again. The load's
         working tables, which hold its pages and texts a second time, are removed when it ends.
         """
@@ -67,7 +68,7 @@ class Ingest:
 
     def _write_load(self, responses: DataFrame, load: int, first_load: int) -> None:
         corpus = self.corpus
-        parsed = materialize(summarize_responses(responses), "pages")
+        parsed = materialize(with_listings(summarize_responses(responses)), "pages")
         wanted = of_feeds(parsed, self.feeds)
 
         def archive() -> None:
@@ -81,7 +82,8 @@ class Ingest:
     def _try_documents(self, parsed: DataFrame, load: int, first_load: int) -> DataFrame:
         """Write the originals, texts, ledgers and outcomes of a load, and return its page report."""
         listed = page_records(parsed.where("valid"), (RECORD_ID, KIND, FILE_PATH), *self.precedence, keep_empty=True)
-        history = self.corpus.history(listed.select(paths.doc_name("file_path").alias("doc_name")))
+        listed_paths = parsed.select(F.explode("typed.file_path").alias("file_path"))
+        history = self.corpus.history(listed_paths.select(paths.doc_name("file_path").alias("doc_name")))
         records = self._triage(listed, history, first_load)
         wanted = records.where(F.col("decision") == "fetch").drop("decision")
         firsts = earliest(wanted, DOCUMENT, [*self.precedence, "pos"])

@@ -1,14 +1,13 @@
 """Following next links through stored responses, to put pages in feed order.
 
 Cursors are opaque, so only the links give the order. A range that is measured to be small is
-walked by one task, over its links alone. Larger ranges are walked by pointer doubling, which
-spreads them over the cluster and takes a number of joins that is logarithmic in their length.
+walked by one task, over its links alone and in a lot with others. Larger ranges are walked by pointer
+doubling, which spreads them over the cluster and takes a number of joins that is logarithmic in their length.
 """
 
 from collections.abc import Callable
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,8 @@ from docketry.runtime import LoopStore, materialize
 from docketry.sources.tables import RESPONSE_SCHEMA
 
 MAX_LINKS_PER_TASK = 100_000
+# Most ranges have only a few pages, and a call into Python for each would cost far more than its walk.
+LINKS_PER_LOT = 5_000
 
 # A pager takes cursors (range_id, source, token, end_token, n_pages) and a number of pages, and returns the
 # answers for so many more pages of each range. A failed answer has no n_records, and the page_no that it lacks.
@@ -72,7 +73,8 @@ def walk_ranges(
 
     pages = lookup(links.where(F.col("response_id").isNotNull()), ranges, ["range_id"], "inner")
     small = F.col("n_stored") <= max_links_per_task
-    visited = pages.where(small).groupBy("range_id").applyInArrow(_walk_in_memory, _WALK_SCHEMA)
+    lot = F.pmod(F.xxhash64("range_id"), F.lit(links.count() // LINKS_PER_LOT + 1))
+    visited = pages.where(small).withColumn("lot", lot).groupBy("lot").applyInArrow(_walk_in_memory, _WALK_SCHEMA)
     if not ranges.where(~small).isEmpty():
         visited = visited.unionByName(_walk_by_doubling(materialize(pages.where(~small), "long-chains")))
     visited = materialize(visited, "visited")
@@ -135,16 +137,21 @@ def _links(responses: DataFrame) -> DataFrame:
 
 
 def _walk_in_memory(pages: pa.Table) -> pa.Table:
-    unvisited = {token: row for row, token in enumerate(pages["token"].to_pylist())}
-    successors = pages["next_token"].to_pylist()
-    route, token = [], pages["start"][0].as_py()
-    while token in unvisited:
-        route.append(unvisited.pop(token))
-        token = successors[route[-1]]
+    """Walk each range of a lot from its ``start``."""
+    columns = (*_NODE, "next_token", "n_records", "start")
+    range_ids, tokens, successors, sizes, starts = (pages[name].to_pylist() for name in columns)
+    unvisited = {node: row for row, node in enumerate(zip(range_ids, tokens))}
+    route, page_nos, records_before = [], [], []
+    for range_id, token in dict(zip(range_ids, starts)).items():
+        n_pages = n_records = 0
+        while (row := unvisited.pop((range_id, token), None)) is not None:
+            route.append(row)
+            page_nos.append(n_pages)
+            records_before.append(n_records)
+            token, n_pages, n_records = successors[row], n_pages + 1, n_records + sizes[row]
     visited = pages.select(_PAGE_COLUMNS).take(pa.array(route, pa.int64()))
-    sizes = visited["n_records"].to_numpy().astype(np.int64)
-    numbered = visited.append_column("page_no", pa.array(np.arange(len(route), dtype=np.int32)))
-    return numbered.append_column("records_before", pa.array(sizes.cumsum() - sizes))
+    numbered = visited.append_column("page_no", pa.array(page_nos, pa.int32()))
+    return numbered.append_column("records_before", pa.array(records_before, pa.int64()))
 
 
 def _walk_by_doubling(pages: DataFrame) -> DataFrame:

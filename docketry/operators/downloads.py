@@ -50,7 +50,9 @@ def recorded_fetcher(file_responses: DataFrame) -> Fetcher:
     """
 
     def fetch(queue: DataFrame) -> DataFrame:
-        chosen = materialize(queue.join(latest_answers(file_responses), "file_path", "left"), "chosen")
+        # Spark applies a short queue before it groups the answers, so a small load does not sort them all.
+        answers = latest_answers(file_responses).join(queue.select("file_path"), "file_path", "left_semi")
+        chosen = materialize(queue.join(answers, "file_path", "left"), "chosen")
         bodies = file_responses.join(chosen.where(delivered()).select("fetch_id"), "fetch_id", "left_semi")
         return (
             chosen.join(bodies.select(F.col("url").alias("file_path"), "content"), "file_path", "left")

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.odata import LAST_PAGE_NAME, Field, page_name, typed_columns
+from docketry.functions.odata import LAST_PAGE_NAME, Field, page_name
 from docketry.operators.keyed import latest, lookup
 from docketry.operators.manifest import PAGE
-from docketry.operators.pages import RECENCY, explode_records
-from docketry.operators.records import DOCUMENT_FIELDS
+from docketry.operators.pages import RECENCY
+from docketry.operators.records import DOCUMENT_FIELDS, with_typed_records
 from docketry.sources.store import LOAD
 from docketry.sources.tables import SCHEMAS
 
@@ -20,6 +20,11 @@ def page_id() -> Column:
     return page_name(F.col("next_link"), F.concat_ws("_", F.lit(LAST_PAGE_NAME), "range_id")).alias("page_id")
 
 
+def with_listings(pages: DataFrame) -> DataFrame:
+    """Parsed pages with the fields that the manifest keeps of each record as ``typed``, unless they have them."""
+    return pages if "typed" in pages.columns else with_typed_records(pages, (*DOCUMENT_FIELDS, *OWNER_FIELDS))
+
+
 def crawled_copies(stored: DataFrame) -> DataFrame:
     """Which response each crawled copy of a page came from. This is all that :func:`manifest_changes` needs."""
     return stored.select(*PAGE, "archived_at", "response_id").dropna(subset="response_id").distinct()
@@ -30,17 +35,17 @@ def manifest_changes(stored: DataFrame, pages: DataFrame) -> DataFrame:
 
     An empty page gives one row without ``pos``, so that it too hides the earlier copy.
     """
-    copies = latest(pages.select("source", page_id(), *RECENCY, "records"), PAGE, RECENCY)
+    copies = latest(with_listings(pages).select("source", page_id(), *RECENCY, "typed"), PAGE, RECENCY)
     crawled = stored.where(F.col("response_id").isNotNull()).withColumnRenamed("archived_at", "received_at")
     held = crawled.groupBy(*PAGE).agg(F.max(F.struct(*RECENCY)).alias("held"))
     newer = copies.join(held, PAGE, "left").where(F.col("held").isNull() | (F.struct(*RECENCY) > F.col("held")))
-    return explode_records(newer, keep_empty=True).select(
+    return newer.select("*", F.posexplode_outer("typed").alias("pos", "listing")).select(
         *PAGE,
         "pos",
         "response_id",
         F.col("received_at").alias("archived_at"),
-        F.coalesce(*typed_columns(F.col("fields"), OWNER_FIELDS)).alias("owner_id"),
-        *typed_columns(F.col("fields"), DOCUMENT_FIELDS),
+        F.coalesce(*[f"listing.{field.column}" for field in OWNER_FIELDS]).alias("owner_id"),
+        *[f"listing.{field.column}" for field in DOCUMENT_FIELDS],
     )
 
 

@@ -52,10 +52,25 @@ COMMITTEE_SCHEMA = (
 OWNED_FEEDS = {SESSION_FEED: "plenum", COMMITTEE_FEED: "committees"}
 
 
+def with_typed_records(pages: DataFrame, schema: Sequence[Field]) -> DataFrame:
+    """Add ``typed`` to parsed pages: each record's columns of ``schema``. Stored, it spares all later parsing."""
+    records = F.transform("records", record_fields)
+    return pages.withColumn("typed", F.transform(records, lambda fields: F.struct(*typed_columns(fields, schema))))
+
+
 def page_records(pages: DataFrame, schema: Sequence[Field], *kept: str, keep_empty: bool = False) -> DataFrame:
-    """Every record of parsed pages, with its place, its JSON, the columns of ``schema`` and those ``kept``."""
+    """Every record of parsed pages, with its place, its JSON, the columns of ``schema`` and those ``kept``.
+
+    If the pages come from :func:`with_typed_records`, the columns are taken from there.
+    """
     columns = dict.fromkeys(["response_id", "pos", "source", "received_at", "record", *kept])
-    return explode_records(pages, keep_empty=keep_empty).select(*columns, *typed_columns(F.col("fields"), schema))
+    if "typed" not in pages.columns:
+        return explode_records(pages, keep_empty=keep_empty).select(*columns, *typed_columns(F.col("fields"), schema))
+    explode, names = F.posexplode_outer if keep_empty else F.posexplode, [field.column for field in schema]
+    lists = F.arrays_zip(F.col("records").alias("record"), *[F.col("typed")[name].alias(name) for name in names])
+    records = pages.select("*", explode(lists).alias("pos", "_record"))
+    values = {name: F.col("_record")[name] for name in ("record", *names)}
+    return records.withColumns(values).select(*columns, *names)
 
 
 def typed_records(responses: DataFrame, schema: Sequence[Field]) -> DataFrame:
